@@ -1,0 +1,165 @@
+"""Joins along time: the last value before an instant, and the intervals that cover one.
+
+Neither forms the pairs within a key, and both cut a key's timeline into pieces, so one very busy
+key is shared by many tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from chartloom.functions.columns import or_zero, present
+from chartloom.operators.frames import union_all
+from chartloom.operators.lookup import lookup
+from chartloom.workspace import materialize
+
+# No piece of a timeline is longer than 2**39 microseconds, about six days.
+_PIECE_BITS = 39
+# Each grid of cells is 2**3 times as coarse as the one below it.
+_GRID_STEP_BITS = 3
+
+
+def with_previous_value(
+    probes: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str
+) -> DataFrame:
+    """Add ``previous_at`` and ``previous_value``: the key's last history strictly before ``time``.
+
+    Of several values at one instant the greatest wins. A probe with a null key or time gets nulls.
+    ``probes`` is read several times, so it should come from storage.
+    """
+    instant = [*keys, time]
+    asked = probes.where(present(*instant)).select(*instant, F.lit(True).alias("asked"))
+    relevant = lookup(
+        history.where(present(*instant)).select(*instant, value),
+        asked.select(*keys).distinct(),
+        keys,
+        "left_semi",
+    )
+    timeline = (
+        union_all([relevant, asked])
+        .groupBy(*instant)
+        .agg(F.max(value).alias(value), F.max("asked").alias("asked"))
+        .withColumn("piece", F.shiftright(F.unix_micros(time), _PIECE_BITS))
+    )
+    known = F.when(
+        present(value),
+        F.struct(F.col(time).alias("previous_at"), F.col(value).alias("previous_value")),
+    )
+
+    # Settle what can be settled inside each piece, then keep only its probes and its last row.
+    in_piece = Window.partitionBy(*keys, "piece").orderBy(time)
+    earlier = F.last(known, True).over(in_piece.rowsBetween(Window.unboundedPreceding, -1))
+    marked = timeline.withColumns(
+        {"known": known, "earlier": earlier, "is_last": F.lead(time).over(in_piece).isNull()}
+    )
+    settled = materialize(marked.where(F.col("asked") | F.col("is_last")), "timeline")
+
+    earlier_pieces = (
+        Window.partitionBy(*keys).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = F.last(F.coalesce("known", "earlier"), True).over(earlier_pieces)
+    inherited = settled.where("is_last").select(*keys, "piece", carried.alias("carried"))
+    answers = (
+        settled.where("asked")
+        .join(inherited, [*keys, "piece"])
+        .select(*instant, F.coalesce("earlier", "carried").alias("previous"))
+    )
+    return lookup(probes, answers.select(*instant, "previous.*"), instant)
+
+
+def _cell(micros: Column, bits: Column) -> Column:
+    return F.call_function("shiftright", micros, bits)
+
+
+def _interval_parts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each interval at the cell borders of its grid.
+
+    An interval is at least as long as a cell, so every part touches a border. A part that reaches
+    the cell's end covers all that follows its start: it is met by sweeping forwards (1). Any
+    other part covers all that precedes its stop: it is met by sweeping backwards (-1).
+    """
+    first, last, bits = F.col("first"), F.col("last"), F.col("bits")
+    parts = spans.withColumn("cell", F.explode(F.sequence(_cell(first, bits), _cell(last, bits))))
+    reaches_end = _cell(last + 1, bits) > F.col("cell")
+    return parts.select(
+        *keys,
+        "bits",
+        "cell",
+        F.when(reaches_end, 1).otherwise(-1).alias("direction"),
+        F.when(reaches_end, first).otherwise(-last).alias("met_at"),
+        "candidate",
+    )
+
+
+def _probes(instants: DataFrame, keys: Sequence[str], time: str, grids: list[int]) -> DataFrame:
+    """Each instant once per grid and direction, in the cell that holds it."""
+    micros = F.unix_micros(time)
+    return (
+        instants.withColumn("bits", F.explode(F.lit(grids).cast("array<int>")))
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .select(
+            *keys,
+            "bits",
+            _cell(micros, F.col("bits")).alias("cell"),
+            "direction",
+            (micros * F.col("direction")).alias("met_at"),
+            time,
+        )
+    )
+
+
+def with_covering_interval(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    bounds: tuple[str, str],
+    label: str,
+) -> DataFrame:
+    """Add how many of the key's intervals cover ``time``, and the label of the latest to start.
+
+    The new columns are ``n_covering`` and ``latest_covering``; ties go to the smallest label.
+    Bounds are inclusive, and a null or reversed interval covers nothing. Each interval is filed
+    on a grid whose cells match its length, and each cell is swept once, so the work grows with
+    the rows and not with how many intervals overlap. ``points`` should come from storage.
+    """
+    instant = [*keys, time]
+    instants = points.where(present(*instant)).select(*instant)
+    micros = F.unix_micros(time)
+    reach = instants.groupBy(*keys).agg(F.min(micros).alias("_from"), F.max(micros).alias("_to"))
+
+    # Clipping to the key's points drops most intervals and tames open-ended ones.
+    start, stop = (F.unix_micros(bound) for bound in bounds)
+    clipped = lookup(
+        intervals.where(present(*bounds)).select(*keys, *bounds, label), reach, keys, "inner"
+    ).select(
+        *keys,
+        F.greatest(start, "_from").alias("first"),
+        F.least(stop, "_to").alias("last"),
+        F.struct((-start).alias("recency"), F.col(label).alias("label")).alias("candidate"),
+    )
+    length_bits = F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1
+    spans = clipped.where(F.col("first") <= F.col("last")).withColumn(
+        "bits", F.least(length_bits - length_bits % _GRID_STEP_BITS, F.lit(_PIECE_BITS))
+    )
+    grids = spans.agg(F.collect_set("bits")).first()[0]
+
+    sweep = (
+        Window.partitionBy(*keys, "bits", "cell", "direction")
+        .orderBy("met_at", F.col(time).isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    events = [_interval_parts(spans, keys), _probes(instants.distinct(), keys, time, grids)]
+    swept = union_all(events).select(
+        *instant,
+        F.count("candidate").over(sweep).alias("n_met"),
+        F.min("candidate").over(sweep).alias("best"),
+    )
+    answers = (
+        swept.where(present(time, "best"))
+        .groupBy(*instant)
+        .agg(F.sum("n_met").alias("n_covering"), F.min("best")["label"].alias("latest_covering"))
+    )
+    covered = lookup(points, materialize(answers, "covered-instants"), instant)
+    return covered.withColumn("n_covering", or_zero("n_covering"))
