@@ -56,7 +56,7 @@ def hot_key_hashes(keys: DataFrame) -> list[int]:
     fraction = min(1.0, _SAMPLE_HITS / threshold)
     hottest = (
         keys.sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64("*").alias("key_hash"))
+        .groupBy(F.xxhash64(*map(column, keys.columns)).alias("key_hash"))
         .count()
         .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"), "key_hash")

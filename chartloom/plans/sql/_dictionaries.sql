@@ -1,6 +1,5 @@
-SELECT column_name, cell AS entry_text,
-       row_number() OVER (PARTITION BY column_name ORDER BY cell) - 1 AS entry_no,
+SELECT column_name, entry_text,
+       row_number() OVER (PARTITION BY column_name ORDER BY entry_text) - 1 AS entry_no,
        count(*) AS n_rows
-FROM ({{cells observations}})
-WHERE cell IS NOT NULL AND column_name NOT IN ('observed_at', 'value_text')
-GROUP BY column_name, cell
+FROM ({{encoded_cells observations}})
+GROUP BY column_name, entry_text

@@ -5,6 +5,7 @@ import pytest
 
 from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
 from chartloom.session import build_session
+from tests.odd_records import OddRecords
 from tests.support import settings
 
 
@@ -15,7 +16,8 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -40,6 +42,13 @@ def large_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    OddRecords().write(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Make small test data take the routes of large data: shuffled joins and salted keys."""
