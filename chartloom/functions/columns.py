@@ -1,6 +1,6 @@
 """Small building blocks for other expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -19,12 +19,12 @@ def column(value: ColumnOrName) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def present(*values: ColumnOrName) -> Column:
@@ -47,6 +47,12 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return or_zero(F.sum(column(value) if where is None else F.when(where, column(value))))
 
 
+def row_hash(names: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so their places are hashed too."""
+    values = [column(name) for name in names]
+    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+
+
 def computed_once(value: Column) -> Column:
     """The value itself, shielded from filters further down the plan.
 

@@ -10,14 +10,14 @@ from chartloom.functions.columns import ColumnOrName, column, wholly_matches
 from chartloom.functions.numbers import INTEGER_PATTERN, to_number
 from chartloom.functions.times import to_date, to_instant
 
-# A field and the comma after it. A doubled quote reads as two quoted runs that touch.
-_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+# A field and the comma after it. The group is the field without its outer quotes.
+_FIELD = r'"?((?<=")[^"]*(?:""[^"]*)*+|[^,]*)"?,'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of an RFC 4180 line, still with their quotes.
+    """The fields of an RFC 4180 line, without outer quotes but with inner ones still doubled.
 
-    ``from_csv`` needs the number of fields in advance, and is half as fast on plain lines.
+    ``from_csv`` needs the number of fields in advance, and is much slower on lines without quotes.
     """
     line = column(line)
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
@@ -25,18 +25,9 @@ def split_fields(line: ColumnOrName) -> Column:
 
 
 def field_text(field: Column, null_tokens: Sequence[str] = ()) -> Column:
-    """The content of a field. It is null if empty, quoted or not, or one of ``null_tokens``."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    missing = ["", *null_tokens]
-    return (
-        F.when(field.isin(*missing, *(f'"{token}"' for token in missing)), None)
-        .when(field.startswith('"') & field.endswith('"'), _undouble_quotes(inside))
-        .otherwise(field)
-    )
-
-
-def _undouble_quotes(text: Column) -> Column:
-    return F.replace(text, F.lit('""'), F.lit('"'))
+    """The content of a split field; null if it is empty or one of ``null_tokens``."""
+    is_filled = ~field.isin("", *null_tokens) if null_tokens else field != ""
+    return F.when(is_filled, F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:

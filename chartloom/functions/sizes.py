@@ -6,7 +6,8 @@ from pyspark.sql import types as T
 
 from chartloom.functions.columns import ColumnOrName, column, or_zero
 
-_OFFSET_BYTES = 4
+# Where a text cell begins is stored for every row, null or not.
+OFFSET_BYTES = 4
 _FIXED_BYTES = {
     T.BooleanType: 1,
     T.ByteType: 1,
@@ -24,7 +25,7 @@ _FIXED_BYTES = {
 
 def text_bytes(text: ColumnOrName) -> Column:
     """The UTF-8 bytes of a text, plus the offset that null cells need as well."""
-    return or_zero(F.octet_length(column(text))).cast("long") + _OFFSET_BYTES
+    return or_zero(F.octet_length(column(text))).cast("long") + OFFSET_BYTES
 
 
 def fixed_bytes(field: T.StructField) -> int | None:

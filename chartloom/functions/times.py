@@ -7,14 +7,14 @@ since the epoch instead, so a result never depends on where the job runs.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName, column, or_zero, wholly_matches
+from chartloom.functions.columns import ColumnOrName, column, wholly_matches
 
 SECONDS_PER_DAY = 86_400
 DAYS_PER_YEAR = 365.25
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_HOURS_AND_MINUTES = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_INSTANT = rf"{_DATE}T{_HOURS_AND_MINUTES}:[0-5][0-9](?:Z|[+-]{_HOURS_AND_MINUTES})?"
+_INSTANT = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2})?"
+_LENGTH_WITHOUT_ZONE = len("YYYY-MM-DDThh:mm:ss")
 
 
 def utc_day(instant: ColumnOrName) -> Column:
@@ -43,16 +43,8 @@ def to_instant(text: ColumnOrName) -> Column:
     The time may end in ``Z``, in an offset such as ``+05:30``, or in nothing, which means UTC.
     """
     text = column(text)
-
-    def two_digits(position: int) -> Column:
-        return F.substring(text, position, 2).try_cast("int")
-
-    midnight = _epoch_seconds(F.substring(text, 1, 10).try_cast("date"))
-    clock = two_digits(12) * 3600 + two_digits(15) * 60 + two_digits(18)
-    zone = F.substring(text, 20, 1)
-    sign = F.when(zone == "+", 1).when(zone == "-", -1)
-    offset = or_zero(sign * (two_digits(21) * 3600 + two_digits(24) * 60))
-    return F.when(wholly_matches(text, _INSTANT), F.timestamp_seconds(midnight + clock - offset))
+    zoned = F.when(F.octet_length(text) == _LENGTH_WITHOUT_ZONE, F.concat(text, F.lit("Z")))
+    return F.when(wholly_matches(text, _INSTANT), zoned.otherwise(text).try_cast("timestamp_ltz"))
 
 
 def age_in_years(birthdate: ColumnOrName, day: ColumnOrName) -> Column:

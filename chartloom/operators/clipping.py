@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.lookup import lookup, measure_bytes
@@ -10,40 +10,22 @@ from chartloom.operators.quantiles import MEDIAN, describe_counts, value_counts
 from chartloom.workspace import materialize
 
 
-def _clip_once(
-    counts: DataFrame, state: DataFrame, keys: Sequence[str], sigmas: float, state_bytes: int
-) -> DataFrame:
-    """The state of each group after one more pass. The kept values always form one interval."""
+def _moments_of_kept() -> list[Column]:
+    """Aggregates over the kept value counts that give a group's next state."""
     value, weight = F.col("value"), F.col("weight")
-    near = F.abs(value - F.col("mean")) <= sigmas * F.col("stddev")
-    kept = lookup(counts, state, keys, "inner", dimension_bytes=state_bytes).where(
-        value.between(F.col("lowest"), F.col("highest")) & near
-    )
     # Sums are taken around the median, so that a large offset cannot swamp a small spread.
-    offset = value - F.col("median")
-    n, offset_sum = F.sum(weight), F.sum(weight * offset)
+    offset = value - F.col("median_value")
+    n, offset_sum, median = F.sum(weight), F.sum(weight * offset), F.max("median_value")
     squares = F.sum(weight * offset * offset) - offset_sum * offset_sum / n
-    return _as_state(
-        kept.groupBy(*keys).agg(
-            F.max("n_numeric").alias("n_numeric"),
-            F.max("median").alias("median"),
-            n.alias("n_kept"),
-            F.min(value).alias("lowest"),
-            F.max(value).alias("highest"),
-            (F.max("median") + offset_sum / n).alias("mean"),
-            F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), n - 1)).alias("stddev"),
-        )
-    )
-
-
-def _as_state(moments: DataFrame) -> DataFrame:
-    varies = F.col("lowest") < F.col("highest")
-    return moments.withColumns(
-        {
-            "mean": F.when(varies, F.col("mean")).otherwise(F.col("lowest")),
-            "stddev": F.when(varies, F.col("stddev")).otherwise(0.0),
-        }
-    )
+    return [
+        F.max("n_numeric").alias("n_numeric"),
+        n.alias("n_kept"),
+        median.alias("median_value"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        (median + offset_sum / n).alias("value_mean"),
+        F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), n - 1)).alias("value_stddev"),
+    ]
 
 
 def clipped_limits(
@@ -55,25 +37,20 @@ def clipped_limits(
     far. The rows are read once; the passes work on the counts of distinct values.
     """
     counts = materialize(value_counts(df, keys, value), "value-counts")
-    start = describe_counts(counts, keys, MEDIAN).select(
-        *keys,
-        "n_numeric",
-        F.col("median_value").alias("median"),
-        F.col("n_numeric").alias("n_kept"),
-        F.col("min_value").alias("lowest"),
-        F.col("max_value").alias("highest"),
-        F.col("value_mean").alias("mean"),
-        F.col("value_stddev").alias("stddev"),
-    )
-    state = materialize(_as_state(start), "clipping-state")
+    start = describe_counts(counts, keys, MEDIAN).withColumn("n_kept", F.col("n_numeric"))
+    state = materialize(start, "clipping-state")
     state_bytes = measure_bytes(state)
+
+    # The kept values of a group always form one interval, so its two ends are all the state.
+    value, lowest, highest = F.col("value"), F.col("min_value"), F.col("max_value")
+    centre = F.when(lowest < highest, F.col("value_mean")).otherwise(lowest)
+    reach = F.when(lowest < highest, sigmas * F.col("value_stddev")).otherwise(0.0)
+    is_kept = value.between(lowest, highest) & (F.abs(value - centre) <= reach)
+    moments = _moments_of_kept()
     # A pass leaves a settled group as it is, so all passes go into one plan with no test between.
     for _ in range(max_passes):
-        state = _clip_once(counts, state, keys, sigmas, state_bytes)
-    return state.select(
-        *keys,
-        "n_numeric",
-        "n_kept",
-        (F.col("mean") - sigmas * F.col("stddev")).alias("low_limit"),
-        (F.col("mean") + sigmas * F.col("stddev")).alias("high_limit"),
-    )
+        judged = lookup(counts, state, keys, "inner", dimension_bytes=state_bytes)
+        state = judged.where(is_kept).groupBy(*keys).agg(*moments)
+
+    limits = [(centre - reach).alias("low_limit"), (centre + reach).alias("high_limit")]
+    return state.select(*keys, "n_numeric", "n_kept", *limits)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import column, present
-from chartloom.operators.frames import constant_rows, row_list, union_all
+from chartloom.operators.frames import constant_rows, union_all
 
 
 def pairwise_correlation(df: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def pairwise_correlation(df: DataFrame) -> DataFrame:
     Every pair appears, with ``column_a`` sorting first. The coefficient is null unless both
     columns vary on the shared rows.
     """
-    pairs = [{"column_a": a, "column_b": b} for a, b in combinations(sorted(df.columns), 2)]
-    values = row_list(
-        {**pair, "x": column(pair["column_a"]), "y": column(pair["column_b"])} for pair in pairs
-    )
-    shared = df.select(F.inline(values)).where(present("x", "y"))
+    pairs = list(combinations(sorted(df.columns), 2))
+    cells = [cell for a, b in pairs for cell in (F.lit(a), F.lit(b), column(a), column(b))]
+    stacked = F.stack(F.lit(len(pairs)), *cells).alias("column_a", "column_b", "x", "y")
+    shared = df.select(stacked).where(present("x", "y"))
+    every_pair = constant_rows(df.sparkSession, ({"column_a": a, "column_b": b} for a, b in pairs))
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        union_all([shared, constant_rows(df.sparkSession, pairs)])
+        union_all([shared, every_pair])
         .groupBy("column_a", "column_b")
         .agg(F.count("x").alias("n_rows"), F.when(both_vary, coefficient).alias("correlation"))
     )

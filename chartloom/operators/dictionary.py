@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, present
-from chartloom.functions.sizes import code_bytes, text_bytes
+from chartloom.functions.sizes import OFFSET_BYTES, code_bytes, text_bytes
 from chartloom.operators.lookup import lookup, row_bytes
 from chartloom.operators.numbering import with_position
 from chartloom.operators.profiling import cells, column_sizes, column_values
@@ -18,14 +18,19 @@ from chartloom.operators.profiling import cells, column_sizes, column_values
 CODE_SUFFIX = "_no"
 
 _ENTRY = ["column_name", "entry_text"]
-# A time as an export spells it, such as 2024-01-31T08:00:00Z, and the offset of its cell.
-_TIME_TEXT_BYTES = 20
-_TEXT_OFFSET_BYTES = 4
+# The lengths of a day and a time as an export spells them.
+_DATE_TEXT_BYTES = len("YYYY-MM-DD")
+_TIME_TEXT_BYTES = len("YYYY-MM-DDThh:mm:ssZ")
+
+
+def distinct_entries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's distinct non-null values with their ``n_rows``, not yet numbered."""
+    return column_values(df, columns).where(present("entry_text"))
 
 
 def build_dictionaries(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's distinct values in the order of their bytes, and count their rows."""
-    entries = column_values(df, columns).where(present("entry_text"))
+    entries = distinct_entries(df, columns)
     numbered = with_position(entries, ["entry_text"], "entry_no", within=["column_name"])
     return numbered.select(*_ENTRY, "entry_no", "n_rows")
 
@@ -103,7 +108,7 @@ def encoded_sizes(df: DataFrame, entries: DataFrame, columns: Sequence[str]) ->
     """Each column's ``storage``, and its logical bytes as loaded from text and once encoded.
 
     ``entries`` holds the distinct values of ``columns``, which become codes plus a dictionary.
-    Times go from text to instants. Every other column stays as it is.
+    Days and times go from text to numbers. Every other column stays as it is.
     """
     dictionary_sizes = entries.groupBy("column_name").agg(
         F.count("*").alias("n_entries"), F.sum(text_bytes("entry_text")).alias("entry_bytes")
@@ -111,16 +116,18 @@ def encoded_sizes(df: DataFrame, entries: DataFrame, columns: Sequence[str]) ->
     n_rows, data_type = F.col("n_rows"), F.col("data_type")
     is_encoded = F.col("column_name").isin(list(columns))
     as_codes = n_rows * code_bytes(or_zero("n_entries")) + or_zero("entry_bytes")
-    times_as_text = n_rows * _TEXT_OFFSET_BYTES + F.col("n_filled") * _TIME_TEXT_BYTES
+    text_length = F.when(data_type == "date", _DATE_TEXT_BYTES).when(
+        data_type == "timestamp", _TIME_TEXT_BYTES
+    )
+    as_text = n_rows * OFFSET_BYTES + F.col("n_filled") * text_length
     storage = F.when(is_encoded, "dictionary").when(data_type == "string", "text")
-    before = F.when(data_type == "timestamp", times_as_text)
     return (
         column_sizes(df)
         .join(dictionary_sizes, "column_name", "left")
         .select(
             "column_name",
             storage.otherwise(data_type).alias("storage"),
-            before.otherwise(F.col("n_bytes")).alias("bytes_before"),
+            F.coalesce(as_text, "n_bytes").alias("bytes_before"),
             F.when(is_encoded, as_codes).otherwise(F.col("n_bytes")).alias("bytes_after"),
         )
     )

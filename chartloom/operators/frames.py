@@ -25,21 +25,22 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
-def row_list(rows: Iterable[Mapping[str, Any]]) -> Column:
-    """An array of structs from mappings of name to expression or constant, for ``inline``."""
-    return F.array(
-        *(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
-    )
+def _row_array(rows: Iterable[Mapping[str, Any]]) -> tuple[Column, list[str]]:
+    """An array of structs from mappings of name to aggregate or constant, and those names."""
+    rows = list(rows)
+    return F.array(*(F.struct(*map(F.lit, row.values())) for row in rows)), list(rows[0])
 
 
 def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """Compute several rows of aggregates in one pass. All rows appear even if ``df`` is empty."""
-    return df.agg(row_list(rows).alias("rows")).select(F.inline_outer("rows"))
+    array, names = _row_array(rows)
+    return df.agg(array.alias("rows")).select(F.inline_outer("rows")).toDF(*names)
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A frame of a few constants that needs no Python worker to be read."""
-    return spark.range(0, 1, numPartitions=1).select(F.inline(row_list(rows)))
+    array, names = _row_array(rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(array)).toDF(*names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartloom.functions.columns import ColumnOrName, column, or_zero, total
+from chartloom.functions.columns import column, or_zero, row_hash, total
 from chartloom.functions.numbers import is_outside, is_text, percent
 from chartloom.operators.frames import aggregate_to_rows
 
@@ -36,8 +36,13 @@ def column_checks(df: DataFrame, mixed_columns: Sequence[str] = ()) -> DataFrame
 
 
 def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How far a key is from unique. Null equals null; a key seen three times has 2 surplus rows."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
+    """How far a key is from unique. Null equals null; a key seen three times has 2 surplus rows.
+
+    A key of several columns is shuffled as its 128-bit hash, a fraction of its size. Among a
+    trillion keys, the chance that any two share that hash is about 1e-15.
+    """
+    identity = keys if len(keys) == 1 else [row_hash(keys, seed) for seed in (1, 2)]
+    sizes = df.groupBy(*identity).agg(F.count("*").alias("_size"))
     return sizes.agg(
         total("_size").alias("n_rows"),
         F.count("*").alias("n_keys"),
@@ -47,9 +52,13 @@ def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def text_examples(df: DataFrame, value: str, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows whose value is present but not a number. Equal rows are not merged."""
-    return df.where(is_text(value)).orderBy(*order_by).limit(n)
+def text_examples(df: DataFrame, value: str, n: int, order_by: Sequence[str] = ()) -> DataFrame:
+    """``n`` rows whose value is present but not a number. Equal rows are not merged.
+
+    With ``order_by`` they are the first such rows. Without, they are any, and tasks stop early.
+    """
+    texts = df.where(is_text(value))
+    return (texts.orderBy(*order_by) if order_by else texts).limit(n)
 
 
 def outside_limits_summary(df: DataFrame, limits: Mapping[str, tuple[float, float]]) -> DataFrame:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import all_of, any_of, column, total
+from chartloom.functions.columns import all_of, any_of, column, row_hash, total
 
 
 def reconcile(
@@ -57,8 +57,6 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
 
     It takes one scan and no shuffle, where a row-by-row comparison would move both tables.
     """
-    values = [column(name) for name in df.columns]
-    # The hash skips nulls, so their places are hashed too.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    n_rows, hash_sum = df.agg(F.count("*"), total(row_hash.cast("decimal(28,0)"))).first()
+    hashes = row_hash(df.columns).cast("decimal(28,0)")
+    n_rows, hash_sum = df.agg(F.count("*"), total(hashes)).first()
     return n_rows, int(hash_sum)

@@ -15,8 +15,8 @@ from chartloom.operators.frames import aggregate_to_rows
 _SHARDS = 256
 # 2**14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
-# Gives a rank error of about 0.02%.
-_KLL_SIZE = 16_384
+# Gives a rank error of about 0.04%.
+_KLL_SIZE = 8192
 
 
 def _sharded(df: DataFrame) -> DataFrame:

@@ -140,9 +140,9 @@ def with_covering_interval(
         F.struct((-start).alias("recency"), F.col(label).alias("label")).alias("candidate"),
     )
     length_bits = F.length(F.bin(F.col("last") - F.col("first") + 1)) - 1
-    spans = clipped.where(F.col("first") <= F.col("last")).withColumn(
-        "bits", F.least(length_bits - length_bits % _GRID_STEP_BITS, F.lit(_PIECE_BITS))
-    )
+    bits = F.least(length_bits - length_bits % _GRID_STEP_BITS, F.lit(_PIECE_BITS))
+    covering = clipped.where(F.col("first") <= F.col("last"))
+    spans = materialize(covering.withColumn("bits", bits), "intervals")
     grids = spans.agg(F.collect_set("bits")).first()[0]
 
     sweep = (

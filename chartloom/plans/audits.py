@@ -40,11 +40,10 @@ def quality_findings(records: Records) -> DataFrame:
     )
 
 
-def earliest_text_values(observations: DataFrame) -> DataFrame:
+def some_text_values(observations: DataFrame) -> DataFrame:
     """A few examples of values that are not numbers. Most turn out to be valid answers."""
-    shown = ["observed_at", "code", "description", "value_text"]
-    order = [F.asc_nulls_last(name) for name in shown]
-    return text_examples(observations.select(*shown), "value_text", order, _N_EXAMPLES)
+    shown = observations.select("code", "description", "value_text")
+    return text_examples(shown, "value_text", _N_EXAMPLES)
 
 
 def quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ def quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     records = read_records(spark, data_dir)
     report, _ = Outputs(spark, output_dir).publish_together(
         quality_audit=quality_findings(records),
-        non_numeric_examples=earliest_text_values(records.observations),
+        non_numeric_examples=some_text_values(records.observations),
     )
     return report
 

@@ -1,6 +1,6 @@
 """Answers straight from a CSV export, without loading it first.
 
-No record is rejected here: fields that a short record lacks are null, and surplus ones are ignored.
+No record is rejected here: fields that a short record lacks are null, surplus ones are ignored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from chartloom.operators.quality import text_examples
 from chartloom.plans.analytes import code_stats
 from chartloom.plans.cohorts import cohort_size
 from chartloom.plans.encounters import count_encounters, typical_encounters
-from chartloom.schemas import ENCOUNTERS, OBSERVATIONS
+from chartloom.plans.summary import summary_report
+from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
 from chartloom.sources.folder import open_export, open_exports
 from chartloom.sources.records import first_records
 from chartloom.sources.store import Outputs
@@ -35,6 +36,19 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the report of ``clinical_summary`` for an export that has not been loaded."""
+    patients, encounters, observations = open_exports(spark, data_dir, *RECORD_TABLES)
+    visits = encounters.records(ENCOUNTERS.headers("id", "patient"))
+    systolic = observations.mentioning(SYSTOLIC.code)
+    return summary_report(
+        patients.records(PATIENTS.headers("id", "ethnicity", "gender")),
+        count_encounters(visits, ids_may_repeat=True),
+        observations.records(OBSERVATIONS.headers("code", "description")),
+        systolic_rows=systolic.records(OBSERVATIONS.headers("patient", "code", "value_text")),
+    )
+
+
 def prefix_cohort(spark: SparkSession, data_dir: str, n_records: int = 1_000_000) -> DataFrame:
     """Try the cohort rule on the start of an export: the first records, by file and line.
 
@@ -70,4 +84,4 @@ def non_numeric_examples(spark: SparkSession, data_dir: str, n_examples: int = 1
     shown = OBSERVATIONS.headers("description", "value_text")
     records = open_export(spark, data_dir, OBSERVATIONS).records(shown)
     place = ["file_id", "line_no"]
-    return text_examples(records.select(*place, *shown), "value_text", place, n_examples)
+    return text_examples(records.select(*place, *shown), "value_text", n_examples, place)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import all_of
 from chartloom.operators.frames import side_by_side, union_all
 from chartloom.plans.analytes import code_stats
-from chartloom.plans.audits import earliest_text_values, quality_findings
+from chartloom.plans.audits import quality_findings, some_text_values
 from chartloom.plans.encounters import count_encounters
 from chartloom.plans.lifespan import after_death, lifespan_counts, with_lifespan
 from chartloom.plans.linkage import join_records, join_report, require_unique_ids
@@ -23,7 +24,7 @@ from chartloom.workspace import run_together
 
 
 class _Analysis:
-    """One run over one version of the exports. Each step returns its figures for the summary."""
+    """One run over one version of the exports. Steps return their figures for the summary."""
 
     def __init__(self, spark: SparkSession, data_dir: str, outputs: Outputs):
         self._spark = spark
@@ -43,6 +44,15 @@ class _Analysis:
             loaded.replace(open_export(self._spark, self._data_dir, table), self._version)
         return loaded
 
+    def audit_values(self, records: Records) -> None:
+        """Write the quality report, and examples of values that are not numbers."""
+        self.once("quality_audit", lambda: quality_findings(records))
+        self.once("non_numeric_examples", lambda: some_text_values(records.observations))
+
+    def total_codes(self, records: Records) -> None:
+        """Write the count, sum and mean per code."""
+        self.once("code_stats", lambda: code_stats(records.observations))
+
     def audit_lifespans(self, records: Records) -> DataFrame:
         """Write the lifespan counts and the encounters to review."""
         lived = with_lifespan(records.encounters, records.patients, validate=False)
@@ -101,20 +111,14 @@ def full_analysis_run(
     loaded = run_together(spark, *(partial(analysis.load, table) for table in RECORD_TABLES))
     records = Records(*(table.accepted() for table in loaded))
 
-    # These don't depend on unique ids, so they are written even if the check stops the run.
-    run_together(
-        spark,
-        partial(require_unique_ids, records),
-        partial(analysis.once, "quality_audit", lambda: quality_findings(records)),
-        partial(analysis.once, "code_stats", lambda: code_stats(records.observations)),
-        partial(
-            analysis.once,
-            "non_numeric_examples",
-            lambda: earliest_text_values(records.observations),
-        ),
+    def perform(*steps: Callable[[Records], Any]) -> list[Any]:
+        return run_together(spark, *(partial(step, records) for step in steps))
+
+    # Two reports don't need unique ids, and are written even if the check stops the run.
+    perform(require_unique_ids, analysis.audit_values, analysis.total_codes)
+    figures = perform(
+        analysis.audit_lifespans, analysis.join, analysis.summarize, analysis.pivot_vitals
     )
-    steps = [analysis.audit_lifespans, analysis.join, analysis.summarize, analysis.pivot_vitals]
-    figures = run_together(spark, *(partial(step, records) for step in steps))
 
     sizes = [_counted(df, f"n_{name}") for name, df in records.by_name().items()]
     rejected = _counted(union_all(table.quarantined() for table in loaded), "n_rejected")

@@ -1,12 +1,13 @@
 """From CSV exports to typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.operators.frames import stack_labelled
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES, Table
 from chartloom.sources.folder import open_export, open_exports
 from chartloom.sources.loaded import LoadedTable
-from chartloom.sources.records import infer_column_types
+from chartloom.sources.records import infer_column_types, inferred_records, typed_records
 from chartloom.sources.store import Outputs
 
 
@@ -21,6 +22,29 @@ def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patients_as_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the patient files with no declared layout, typing each column by what it holds.
+
+    It keeps columns that the layout doesn't know, but takes postal codes for integers.
+    """
+    return inferred_records(open_export(spark, data_dir, PATIENTS))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per file and reason the records that a load would quarantine, writing nothing."""
+    exports = zip(RECORD_TABLES, open_exports(spark, data_dir, *RECORD_TABLES))
+    verdicts = {
+        table.name: typed_records(export, table).select("file_id", "line_no", "reason")
+        for table, export in exports
+    }
+    return (
+        stack_labelled("table_name", verdicts)
+        .where(F.col("reason").isNotNull())
+        .groupBy("table_name", "file_id", "reason")
+        .agg(F.count("*").alias("n_records"), F.min("line_no").alias("first_line_no"))
+    )
+
+
 def ingest(spark: SparkSession, data_dir: str, table: Table, output_dir: str | None) -> DataFrame:
     """Load a table's export by column name, quarantine what doesn't fit, and return the rest.
 

@@ -22,7 +22,7 @@ from chartloom.operators.temporal import with_covering_interval
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartloom.sources.folder import Records, read_records, read_table
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize, run_together
+from chartloom.workspace import materialize, run_together, spread
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def join_records(records: Records) -> DataFrame:
     The ids must have passed ``require_unique_ids``.
     """
     visited = left_join(
-        records.observations,
+        spread(records.observations),
         records.encounters,
         "encounter",
         "id",

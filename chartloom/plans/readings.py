@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.clinical import VITAL_SIGNS, VitalSign
-from chartloom.functions.columns import any_of, present
-from chartloom.functions.numbers import breached_side, is_number, is_outside
+from chartloom.functions.columns import any_of, computed_once, present
+from chartloom.functions.numbers import breached_side, is_number, is_outside, to_number
 from chartloom.functions.times import utc_day
 from chartloom.operators.lookup import lookup
 from chartloom.operators.reshape import wide_means
@@ -63,5 +63,8 @@ def daily_means(
 
 def judged(observations: DataFrame, limits: DataFrame) -> DataFrame:
     """The numeric rows whose code has a rule in ``limits``, with the ``side`` they break or null."""
-    ruled = lookup(numeric(observations), limits, ["code"], "inner")
-    return ruled.withColumn("side", breached_side("value_num", "low_limit", "high_limit"))
+    ruled = lookup(observations, limits, ["code"], "inner")
+    # A filter would be pushed below the join, and parse the values of all other codes too.
+    numbers = ruled.withColumn("value_num", computed_once(to_number("value_text")))
+    side = breached_side("value_num", "low_limit", "high_limit")
+    return numbers.where(present("value_num")).withColumn("side", side)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
+from chartloom.operators.aggregates import add_up
 from chartloom.operators.dictionary import (
     build_dictionaries,
     decode,
+    distinct_entries,
     encode,
     encoded_sizes,
     new_entries,
 )
-from chartloom.operators.frames import constant_rows
+from chartloom.operators.frames import constant_rows, stack_labelled
 from chartloom.operators.profiling import savings_report
 from chartloom.operators.reconcile import fingerprint
 from chartloom.schemas import OBSERVATION_FEED, OBSERVATIONS
@@ -24,6 +26,22 @@ from chartloom.workspace import run_together, scratch_folder
 
 # The observation columns whose strings repeat. Values mix numbers with answers and stay text.
 ENCODED_COLUMNS = ("patient", "encounter", "category", "code", "description", "units", "value_type")
+# The same for all three tables.
+CATEGORICAL_COLUMNS = {
+    "patients": (
+        "name_prefix",
+        "name_suffix",
+        "marital",
+        "race",
+        "ethnicity",
+        "gender",
+        "city",
+        "state_name",
+        "county",
+    ),
+    "encounters": ("encounterclass", "description", "reasondescription"),
+    "observations": ENCODED_COLUMNS,
+}
 REDUCTION_TARGET_PCT = 70
 
 
@@ -56,24 +74,36 @@ def compact_observations(
 ) -> DataFrame:
     """Store observations as codes and dictionaries, and report the logical saving per column.
 
-    The report is written only after the stored table has been decoded and found to match the input.
+    The report is written only once the stored table has been decoded and found to match.
     """
     observations = read_table(spark, data_dir, OBSERVATIONS)
     outputs = Outputs(spark, output_dir)
     dictionaries = _write_dictionaries(observations, outputs)
 
-    def store_and_read_back() -> tuple[int, int]:
+    def store_and_decode() -> tuple[int, int]:
         codes = encode(observations, dictionaries, ENCODED_COLUMNS)
         stored = outputs.publish("encoded_observations", codes)
         return fingerprint(decode(stored, dictionaries, ENCODED_COLUMNS))
 
-    restored, original = run_together(spark, store_and_read_back, partial(fingerprint, observations))
+    restored, original = run_together(spark, store_and_decode, partial(fingerprint, observations))
     if restored != original:
         raise RuntimeError("Decoding the stored observations does not restore the input rows.")
     sizes = encoded_sizes(observations, dictionaries, ENCODED_COLUMNS)
     return outputs.publish("size_report", savings_report(sizes, "column_name", target_pct))
 
 
+def typed_size_savings(
+    spark: SparkSession, data_dir: str, target_pct: float = REDUCTION_TARGET_PCT
+) -> DataFrame:
+    """Work out per table what parsed times and dictionaries would save, without writing either."""
+    sizes = {}
+    for name, df in read_records(spark, data_dir).by_name().items():
+        columns = CATEGORICAL_COLUMNS[name]
+        sizes[name] = encoded_sizes(df, distinct_entries(df, columns), columns)
+    per_column = stack_labelled("table_name", sizes).drop("column_name", "storage")
+    return savings_report(add_up(per_column, ["table_name"]), "table_name", target_pct)
+
+
 def extend_dictionaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

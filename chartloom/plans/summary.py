@@ -49,15 +49,22 @@ def _fixed_items(df: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
 
 
 def summary_report(
-    patients: DataFrame, encounter_counts: DataFrame, observations: DataFrame
+    patients: DataFrame,
+    encounter_counts: DataFrame,
+    observations: DataFrame,
+    systolic_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``."""
+    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``.
+
+    ``systolic_rows`` may name a source of all systolic observations that is cheaper to read.
+    """
+    readings = of_signs(observations if systolic_rows is None else systolic_rows, [SYSTOLIC])
     typical = {item: F.max(f"{item}_encounters") for item in ("mean", "median")}
-    distribution = describe(numeric(of_signs(observations, [SYSTOLIC])), ["code"], "value_num")
+    distribution = describe(numeric(readings), ["code"], "value_num")
     statistics = {item: F.max(name) for item, name in _DISTRIBUTION_ITEMS.items()}
     systolic = [
         _fixed_items(distribution, {"count": total("n_numeric"), **statistics}),
-        _fixed_items(cohort(observations), {"cohort": F.count("*")}),
+        _fixed_items(cohort(readings), {"cohort": F.count("*")}),
     ]
     return stack_labelled(
         "topic",

@@ -15,6 +15,7 @@ from chartloom.functions.columns import computed_once, total
 from chartloom.functions.fields import field_text, split_fields
 from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, lookup, row_bytes
 from chartloom.sources.text_files import TextFiles
+from chartloom.workspace import spread
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
@@ -102,6 +103,11 @@ class CsvExport:
         )
         return joined.where(F.col("line_no") > F.col("header_no")).drop("header_no")
 
+    def split_records(self, **header_numbers: Column) -> DataFrame:
+        """``record_lines``, each with its ``fields`` in the order of its file."""
+        lines = spread(self.record_lines(**header_numbers))
+        return lines.withColumn("fields", computed_once(split_fields("line_text")))
+
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per record, with a text column for each ``name: header`` in ``columns``.
 
@@ -112,12 +118,10 @@ class CsvExport:
             f"_place_{index}": (F.array_position("names", header) - 1).cast("int")
             for index, header in enumerate(columns.values())
         }
-        split = self.record_lines(n_names=F.size("names"), **places).withColumn(
-            "_fields", computed_once(split_fields("line_text"))
-        )
+        split = self.split_records(n_names=F.size("names"), **places)
         values = [
-            field_text(F.get("_fields", F.col(place)), self.null_tokens).alias(name)
+            field_text(F.get("fields", place), self.null_tokens).alias(name)
             for name, place in zip(columns, places)
         ]
-        n_fields = F.size("_fields").alias("n_fields")
+        n_fields = F.size("fields").alias("n_fields")
         return split.select("file_id", "line_no", "line_text", n_fields, "n_names", *values)

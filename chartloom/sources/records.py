@@ -5,33 +5,27 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chartloom.functions.columns import column, or_zero, total, wholly_matches
-from chartloom.functions.fields import field_text, split_fields, typed_value
+from chartloom.functions.fields import typed_value
 from chartloom.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
-from chartloom.functions.times import to_date, to_instant
-from chartloom.operators.lookup import lookup
-from chartloom.schemas import TEXT, Field, Table
+from chartloom.functions.times import to_date, to_instant, utc_midnight
+from chartloom.operators.lookup import lookup, row_bytes
+from chartloom.schemas import TEXT, Table
 from chartloom.sources.export import CsvExport
 from chartloom.workspace import materialize
 
 # What a field can look like, as bits, so that a column's fields are summed up by a bitwise or.
-_INTEGER, _FRACTION, _DATE, _INSTANT, _OTHER = 1, 2, 4, 8, 16
+_INTEGER, _LONG_INTEGER, _FRACTION, _DATE, _INSTANT, _OTHER = 1, 2, 4, 8, 16, 32
 # Each inferred type with the looks it covers, narrowest first.
 _COVERS = {
-    "integer": _INTEGER,
-    "number": _INTEGER | _FRACTION,
+    "integer": _INTEGER | _LONG_INTEGER,
+    "number": _INTEGER | _LONG_INTEGER | _FRACTION,
     "date": _DATE,
     "timestamp": _DATE | _INSTANT,
 }
-_SPARK_TYPES = {
-    "integer": T.LongType(),
-    "number": T.DoubleType(),
-    "date": T.DateType(),
-    "timestamp": T.TimestampType(),
-    "text": T.StringType(),
-}
+# Any integer of up to this many characters fits 64 bits.
+_SAFE_INTEGER_LENGTH = 18
 
 _LINES_PER_BLOCK = 65_536
 
@@ -66,35 +60,29 @@ def accepted_records(export: CsvExport, table: Table) -> DataFrame:
     return fitting.select(*map(column, table.columns))
 
 
-def _look(text: Column) -> Column:
+def _look(field: Column) -> Column:
+    fits = F.octet_length(field) <= _SAFE_INTEGER_LENGTH
+    integer = F.when(fits, _INTEGER).otherwise(_LONG_INTEGER)
+    number = F.when(wholly_matches(field, INTEGER_PATTERN), integer).otherwise(_FRACTION)
+    # Numbers and times begin with a sign, a point or a digit, which spares most text the patterns.
     return (
-        F.when(text.isNull(), 0)
-        .when(wholly_matches(text, INTEGER_PATTERN), _INTEGER)
-        .when(wholly_matches(text, NUMBER_PATTERN), _FRACTION)
-        .when(F.substring(text, 5, 1) != "-", _OTHER)
-        .when(to_date(text).isNotNull(), _DATE)
-        .when(to_instant(text).isNotNull(), _INSTANT)
+        F.when(~F.ascii(field).between(ord("+"), ord("9")), _OTHER)
+        .when(wholly_matches(field, NUMBER_PATTERN), number)
+        .when(F.substring(field, 5, 1) != "-", _OTHER)
+        .when(to_instant(field).isNotNull(), _INSTANT)
+        .when(to_date(field).isNotNull(), _DATE)
         .otherwise(_OTHER)
     )
 
 
-def infer_column_types(export: CsvExport) -> DataFrame:
-    """Per header name: the export's records, the filled fields, and the narrowest type for all.
-
-    Every field is looked at, so a single misfit anywhere changes the type. Fields are summed up
-    per file and position first; only those few rows are matched to names.
-    """
-    cells = export.record_lines().select(
-        "file_id", F.posexplode(split_fields("line_text")).alias("place", "field")
-    )
-    by_place = (
-        cells.withColumn("text", field_text(F.col("field"), export.null_tokens))
-        .groupBy("file_id", "place")
-        .agg(
-            F.count("*").alias("n_cells"),
-            F.count("text").alias("n_filled"),
-            F.bit_or(_look(F.col("text"))).alias("looks"),
-        )
+def _column_looks(export: CsvExport) -> DataFrame:
+    """Fields are summed up per file and position; only those few rows are matched to names."""
+    cells = export.split_records().select("file_id", F.posexplode("fields").alias("place", "field"))
+    is_filled = ~F.col("field").isin("", *export.null_tokens)
+    by_place = cells.groupBy("file_id", "place").agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(is_filled).alias("n_filled"),
+        F.bit_or(F.when(is_filled, _look(F.col("field")))).alias("looks"),
     )
     names = export.column_names().select(
         "file_id", F.posexplode("names").alias("place", "column_name")
@@ -111,19 +99,46 @@ def infer_column_types(export: CsvExport) -> DataFrame:
     inferred = F.when(F.col("looks") == 0, "text")
     for name, covered in _COVERS.items():
         inferred = inferred.when(F.col("looks").bitwiseOR(covered) == covered, name)
-    return by_name.select(
-        "column_name",
-        F.sum("n_leading").over(Window.partitionBy(F.lit(0))).alias("n_records"),
-        "n_filled",
-        inferred.otherwise("text").alias("inferred_type"),
-    )
+    return by_name.withColumn("inferred_type", inferred.otherwise("text"))
 
 
-def infer_table(export: CsvExport, name: str) -> Table:
-    """A layout for an export that has none declared, with its columns in alphabetical order."""
-    named = infer_column_types(export).where(F.col("column_name").isNotNull())
-    columns = sorted(named.select("column_name", "inferred_type").collect())
-    return Table(name, tuple(Field(name, _SPARK_TYPES[kind], name) for name, kind in columns))
+def infer_column_types(export: CsvExport) -> DataFrame:
+    """Per header name: the export's records, the filled fields, and the narrowest type for all.
+
+    Every field is looked at, so a single misfit anywhere changes the type.
+    """
+    n_records = F.sum("n_leading").over(Window.partitionBy(F.lit(0))).alias("n_records")
+    return _column_looks(export).select("column_name", n_records, "n_filled", "inferred_type")
+
+
+def _as_inferred(text: Column, inferred_type: str, looks: int) -> Column:
+    match inferred_type:
+        case "integer" if not looks & _LONG_INTEGER:
+            return text.cast("long")
+        case "number":
+            return text.cast("double")
+        case "date":
+            return to_date(text)
+        case "timestamp":
+            return F.coalesce(to_instant(text), utc_midnight(to_date(text)))
+    return text
+
+
+def inferred_records(export: CsvExport) -> DataFrame:
+    """Every record of an export that has no declared layout, at the price of a second scan.
+
+    Columns are named by the headers, in alphabetical order. Integers that may not fit 64 bits
+    stay text.
+    """
+    named = _column_looks(export).where(F.col("column_name").isNotNull())
+    columns = sorted(named.select("column_name", "inferred_type", "looks").collect())
+    raw = {f"_raw_{index}": name for index, (name, _, _) in enumerate(columns)}
+    return export.records(raw).select(
+        *(
+            _as_inferred(F.col(text), inferred_type, looks).alias(name)
+            for text, (name, inferred_type, looks) in zip(raw, columns)
+        )
+    )
 
 
 def first_records(export: CsvExport, columns: Mapping[str, str], n: int) -> DataFrame:
@@ -139,7 +154,11 @@ def first_records(export: CsvExport, columns: Mapping[str, str], n: int) -> Data
     n_before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(*block)) - F.col("count")
     quotas = leading.select(*block, (n - n_before).alias("quota")).where(F.col("quota") > 0)
 
-    candidates = lookup(lines, materialize(quotas, "leading-blocks"), block, "inner")
+    quotas = materialize(quotas, "leading-blocks")
+    last_file, n_bytes = quotas.agg(F.max("file_id"), total(row_bytes(quotas))).first()
+    # This bound is pushed into the scan, which then skips all later files.
+    early = lines.where(F.col("file_id") <= F.lit(last_file))
+    candidates = lookup(early, quotas, block, "inner", dimension_bytes=n_bytes)
     place = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
     taken = candidates.withColumn("place", place).where(F.col("place") <= F.col("quota"))
     return replace(export, lines=taken.select(*export.lines.columns)).records(columns)

@@ -43,7 +43,7 @@ class Commit(NamedTuple):
 
 
 class StoredTable:
-    """A Parquet table with a single writer.
+    """A table of Parquet or other files, with a single writer.
 
     Args:
         keys: The non-null columns that identify a row, for a table that takes upserts.
@@ -87,7 +87,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has ever finished."""
-        return any(commit.label == label for commit in self._finished_commits())
+        return bool(self._labelled(label))
 
     def is_at(self, label: str) -> bool:
         """Whether the last finished write has this label."""
@@ -109,9 +109,8 @@ class StoredTable:
         return self._merge(lambda part: self._scan(part).join(wanted, self.keys, "left_semi"))
 
     def written_as(self, label: str) -> DataFrame:
-        """The rows of the finished write with this label."""
-        commits = [commit for commit in self._finished_commits() if commit.label == label]
-        return self._scan(commits[-1:]).drop(_COMMIT)
+        """The rows of the first finished write with this label."""
+        return self._scan(self._labelled(label)[:1]).drop(_COMMIT)
 
     def replace(self, rows: DataFrame, label: str = "", **writer_options) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -128,15 +127,18 @@ class StoredTable:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
         self.append(rows, label)
         if len(self.current_commits()) > _MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+            self.replace(self.read(), label)
 
     def _started_commits(self) -> list[Commit]:
         return sorted(map(Commit.at, filesystem.find(self.spark, self.path, f"{_COMMIT}=*")))
 
-    def _finished_commits(self) -> list[Commit]:
-        markers = filesystem.find(self.spark, self.path, f"{_COMMIT}=*/_SUCCESS")
+    def _finished_commits(self, ending: str = "") -> list[Commit]:
+        markers = filesystem.find(self.spark, self.path, f"{_COMMIT}=*{ending}/_SUCCESS")
         return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
+    def _labelled(self, label: str) -> list[Commit]:
+        return [commit for commit in self._finished_commits(label) if commit.label == label]
+
     def _merge(self, scan: Callable[[Sequence[Commit]], DataFrame]) -> DataFrame:
         commits = self.current_commits()
         if not commits:

@@ -19,9 +19,14 @@ MAX_FILES_PER_DELIVERY = 10_000
 _MAX_ROWS_PER_FILE = 500_000
 
 
-def files_per_delivery(n_files: int) -> int:
-    """How many files a micro-batch takes."""
-    return min(max(math.ceil(n_files / DELIVERIES), 1), MAX_FILES_PER_DELIVERY)
+def delivery_options(waiting: DataFrame) -> dict[str, object]:
+    """Options for a file stream over the folder that ``waiting`` reads."""
+    per_delivery = math.ceil(len(waiting.inputFiles()) / DELIVERIES)
+    return {
+        "maxFilesPerTrigger": min(max(per_delivery, 1), MAX_FILES_PER_DELIVERY),
+        # By default, a file that is moved in with a timestamp over a week old is never read.
+        "maxFileAge": "36500d",
+    }
 
 
 def _split_into_files(rows: DataFrame, outputs: Outputs, name: str) -> str:
@@ -45,9 +50,8 @@ def stream_table(
     path = parquet_path(data_dir, table)
     if not filesystem.is_folder(spark, path):
         path = _split_into_files(rows, outputs, name)
-    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_delivery(n_files))
-    return reader.schema(table.schema).parquet(path).select(*columns)
+    options = delivery_options(spark.read.schema(table.schema).parquet(path))
+    return spark.readStream.schema(table.schema).options(**options).parquet(path).select(*columns)
 
 
 def run_available(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:

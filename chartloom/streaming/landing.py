@@ -10,7 +10,7 @@ from chartloom.sources.folder import export_path, is_archive, open_export
 from chartloom.sources.loaded import ACCEPTED, LoadedTable
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import archived_file_id, as_csv_files
-from chartloom.streaming.arrivals import delivery_label, files_per_delivery, for_each_delivery
+from chartloom.streaming.arrivals import delivery_label, delivery_options, for_each_delivery
 
 _NAME = "live_ingestion"
 
@@ -25,8 +25,7 @@ def load_landed_files(landing: str, outputs: Outputs) -> LoadedTable:
     loaded = LoadedTable(outputs, OBSERVATIONS)
     listing = {"format": "binaryFile", "path": landing, "recursiveFileLookup": True}
     waiting = spark.read.load(**listing)
-    batch_size = files_per_delivery(len(waiting.inputFiles()))
-    files = spark.readStream.load(schema=waiting.schema, maxFilesPerTrigger=batch_size, **listing)
+    files = spark.readStream.load(schema=waiting.schema, **listing, **delivery_options(waiting))
 
     def load(delivery: DataFrame, number: int) -> None:
         paths = [filesystem.literal_pattern(row.path) for row in delivery.collect()]

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ from chartloom import filesystem
 _RUN_NAME = f"chartloom-{uuid.uuid4().hex}"
 _SETUP_LOCK = threading.Lock()
 
+# Less input than this is done before a shuffle would be.
+_SPREAD_FROM_BYTES = 512 * 1024
+# Half of the smallest piece that Spark cuts from a file.
+_TASK_BYTES = 2 * 1024**2
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -57,6 +63,19 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share out rows whose files are too small to give every core a task; else do nothing.
+
+    Worth it only before work that costs far more per row than a shuffle, such as parsing.
+    """
+    spark = df.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
+    if not 0 < len(files) < cores:
+        return df
+    n_bytes = sum(filesystem.size_of(spark, unquote(uri)) for uri in files)
+    return df.repartition(cores) if _SPREAD_FROM_BYTES < n_bytes < cores * _TASK_BYTES else df
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster.
 
