@@ -24,7 +24,7 @@ _COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(\d+)-(full|delta)-?([^/]*)$")
 
 # Upserts that may pile up before they are folded into a new full copy.
-_MAX_PENDING_UPSERTS = 16
+MAX_PENDING_UPSERTS = 16
 
 
 class Commit(NamedTuple):
@@ -126,7 +126,7 @@ class StoredTable:
         if not self.keys:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
         self.append(rows, label)
-        if len(self.current_commits()) > _MAX_PENDING_UPSERTS:
+        if len(self.current_commits()) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), label)
 
     def _started_commits(self) -> list[Commit]:

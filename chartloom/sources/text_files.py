@@ -13,8 +13,8 @@ from chartloom.workspace import materialize
 # Up to this many files are worth addressing one by one.
 FEW_FILES = 64
 
-_MIN_SPLIT_BYTES = 4 * 1024**2
-_MAX_SPLIT_BYTES = 128 * 1024**2
+MIN_SPLIT_BYTES = 4 * 1024**2
+MAX_SPLIT_BYTES = 128 * 1024**2
 _SPLITS_PER_CORE = 3
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = 2**33 - 1
@@ -25,16 +25,14 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._spark = spark
-        self._scanner = _sibling_session(spark)
-        self._text = self._scanner.read.text(paths, recursiveFileLookup=True)
+        scanner = _sibling_session(spark)
+        self._text = scanner.read.text(paths, recursiveFileLookup=True)
         self.uris = self._text.inputFiles()
-        self.split_at(self._default_split_bytes())
-
-    def split_at(self, split_bytes: int) -> None:
-        """Cut the files every ``split_bytes``, and give each piece a task of its own."""
-        self._scanner.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        self._scanner.conf.set("spark.sql.files.openCostInBytes", split_bytes)
-        self._scanner.conf.unset("spark.sql.files.maxPartitionNum")
+        # With both sizes equal, files are cut at fixed offsets and no two pieces share a task.
+        split_bytes = self._split_bytes()
+        scanner.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        scanner.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+        scanner.conf.unset("spark.sql.files.maxPartitionNum")
 
     def lines(self) -> DataFrame:
         """Every line as ``file_id`` (the path), ``line_no`` and ``line_text``, with no shuffle.
@@ -57,12 +55,12 @@ class TextFiles:
         texts = (whole_files.read.text(filesystem.pattern_for_uri(uri)) for uri in self.uris)
         return union_all(_as_lines(text, F.lit(1)).limit(1) for text in texts)
 
-    def _default_split_bytes(self) -> int:
+    def _split_bytes(self) -> int:
         if len(self.uris) > FEW_FILES:
-            return _MAX_SPLIT_BYTES
+            return MAX_SPLIT_BYTES
         n_bytes = sum(filesystem.size_of(self._spark, unquote(uri)) for uri in self.uris)
         n_splits = self._spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE
-        return min(max(n_bytes // n_splits + 1, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
+        return min(max(n_bytes // n_splits + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
 
 
 def _sibling_session(spark: SparkSession) -> SparkSession:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -123,3 +124,17 @@ def executed_plan(df: DataFrame) -> str:
     """Run the frame, and describe the plan that adaptive execution ended up with."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def sql_result(data_dir: str, name: str, argument: str | None = None) -> pd.DataFrame:
+    return query(data_dir, reference_sql(name, argument)).to_pandas()
+
+
+def readings(data_dir: str) -> pd.DataFrame:
+    """The observations with ``value_num`` and ``obs_day``, worked out without Spark."""
+    return sql_result(data_dir, "_readings", "observations")
+
+
+def numbers_by_code(data_dir: str) -> dict[str, list[float]]:
+    numbers = readings(data_dir).dropna(subset=["code", "value_num"])
+    return numbers.groupby("code")["value_num"].agg(list).to_dict()
