@@ -41,7 +41,7 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def reference_sql(name: str, argument: str | None = None) -> str | None:
+def expected_sql(name: str, argument: str | None = None) -> str | None:
     """DuckDB SQL over views named like the tables, which computes a job's result independently.
 
     Estimates and models have none. In the ``sql`` folders, ``{{part argument}}`` stands for the
@@ -51,5 +51,5 @@ def reference_sql(name: str, argument: str | None = None) -> str | None:
         file = resources.files(package) / "sql" / f"{name}.sql"
         if file.is_file():
             text = file.read_text(encoding="utf-8").strip().replace("$input", argument or "")
-            return _INCLUDE.sub(lambda part: reference_sql(f"_{part[1]}", part[2]), text)
+            return _INCLUDE.sub(lambda part: expected_sql(f"_{part[1]}", part[2]), text)
     return None

@@ -19,9 +19,17 @@ def split_fields(line: ColumnOrName) -> Column:
 
     ``from_csv`` needs the number of fields in advance, and is much slower on lines without quotes.
     """
-    line = column(line)
+    return split_leading_fields(line, head=line)
+
+
+def split_leading_fields(line: ColumnOrName, head: ColumnOrName) -> Column:
+    """At least the fields in ``head``, which is the line up to one of its commas.
+
+    If the head has no quote, its commas all separate fields, and the rest need not be looked at.
+    """
+    line, head = column(line), column(head)
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.when(head.contains('"'), with_quotes).otherwise(F.split(head, ","))
 
 
 def field_text(field: Column, null_tokens: Sequence[str] = ()) -> Column:

@@ -92,10 +92,11 @@ def with_cluster(
 
     cluster = F.floor(F.col("_position") * k / n_points).cast("int")
     means, _ = _means(points, axes, cluster, cluster)
-    for _ in range(max_passes):
+    for n_done in range(max_passes):
         nearest = _nearest(_distances(axes, _refilled(points, axes, means, k)))
         next_means, n_moved = _means(points, axes, nearest, cluster)
-        if n_moved == 0 or (len(means) == k and n_moved <= settled_share * n_points):
+        is_settled = n_done > 0 and len(means) == k and n_moved <= settled_share * n_points
+        if is_settled or n_moved == 0:
             break
         cluster, means = nearest, next_means
     return points.withColumn("cluster_no", cluster).drop("_position")

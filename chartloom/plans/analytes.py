@@ -74,10 +74,8 @@ def code_unit_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = describe(readings, ["code", "units"], "value_num", MEDIAN)
     commonest_first = Window.partitionBy("code").orderBy(F.desc("n_numeric"), "units")
     is_usual = F.row_number().over(commonest_first) == 1
-    ranked = levels.withColumns(
-        {"is_usual": is_usual, "is_alone": is_usual & F.lead("units").over(commonest_first).isNull()}
-    )
-    conflicts = ranked.where(~F.col("is_alone"))
+    is_alone = is_usual & F.lead("units").over(commonest_first).isNull()
+    conflicts = levels.withColumns({"is_usual": is_usual, "mixed": ~is_alone}).where("mixed")
     return conflicts.select("code", "units", "n_numeric", "median_value", "is_usual")
 
 

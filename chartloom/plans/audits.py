@@ -115,7 +115,7 @@ def value_counters() -> list[Column]:
 
 
 def link_counters() -> list[Column]:
-    """Aggregates over ``with_link_checks`` that count null or unknown references."""
+    """Aggregates over ``with_link_checks`` that count null or unknown ids."""
     return [
         F.count_if(F.col("has_encounter").isNull()).alias("n_no_encounter"),
         F.count_if(F.col("has_patient").isNull()).alias("n_no_patient"),

@@ -89,15 +89,13 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         utc_day(F.min("start_at")).alias("first_day"),
         utc_day(F.max("start_at")).alias("last_day"),
     )
+    is_usable_day = present("obs_day") & F.col("mean").between(*SYSTOLIC.limits)
     systolic = (
         of_signs(observations, [SYSTOLIC])
         .groupBy("patient", utc_day("observed_at").alias("obs_day"))
         .agg(F.count("*").alias("n"), F.avg(to_number("value_text")).alias("mean"))
         .groupBy("patient")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.count_if(present("obs_day") & F.col("mean").between(*SYSTOLIC.limits)).alias("n_days"),
-        )
+        .agg(F.sum("n").alias("n_rows"), F.count_if(is_usable_day).alias("n_days"))
     )
     facts = (
         patients.withColumnRenamed("id", "patient")

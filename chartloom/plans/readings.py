@@ -62,7 +62,7 @@ def daily_means(
 
 
 def judged(observations: DataFrame, limits: DataFrame) -> DataFrame:
-    """The numeric rows whose code has a rule in ``limits``, with the ``side`` they break or null."""
+    """The numeric rows whose code has a rule, with the ``side`` of it that they break, if any."""
     ruled = lookup(observations, limits, ["code"], "inner")
     # A filter would be pushed below the join, and parse the values of all other codes too.
     numbers = ruled.withColumn("value_num", computed_once(to_number("value_text")))

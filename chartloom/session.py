@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketches are kept per code; beyond this many groups a task sorts its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A whole analysis generates more than the default 100 classes, and streams reuse theirs.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

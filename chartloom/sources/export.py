@@ -5,14 +5,14 @@ swaps columns when orders differ. Here each line is joined to the header of its
 Records may not span lines, so files of any size are split over tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import computed_once, total
-from chartloom.functions.fields import field_text, split_fields
+from chartloom.functions.fields import field_text, split_fields, split_leading_fields
 from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, lookup, row_bytes
 from chartloom.sources.text_files import TextFiles
 from chartloom.workspace import spread
@@ -21,6 +21,8 @@ LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _NUMBER_BYTES = 8
+# Cutting a line short costs a search, which pays off within this share of its fields.
+_EARLY_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -111,17 +113,37 @@ class CsvExport:
     def records(self, columns: Mapping[str, str]) -> DataFrame:
         """One row per record, with a text column for each ``name: header`` in ``columns``.
 
-        A field that the record or its file lacks is null. The rows also have the three columns
-        of their line, and its ``n_fields`` beside the header's ``n_names``.
+        A field that the record or its file lacks is null. The rows also have ``file_id`` and
+        ``line_no``. Where the wanted fields all come early, the rest of a line is not split.
         """
-        places = {
-            f"_place_{index}": (F.array_position("names", header) - 1).cast("int")
-            for index, header in enumerate(columns.values())
-        }
+        places = _places(columns)
+        wanted = F.lit(list(columns.values()))
+        n_wanted = F.array_max(F.transform(wanted, lambda name: F.array_position("names", name)))
+        n_leading = F.when(n_wanted <= F.size("names") * _EARLY_SHARE, n_wanted.cast("int"))
+        lines = spread(self.record_lines(n_leading=n_leading, **places))
+        head = F.call_function("substring_index", "line_text", F.lit(","), "n_leading")
+        split = lines.withColumn("head", F.coalesce(head, "line_text")).withColumn(
+            "fields", computed_once(split_leading_fields("line_text", "head"))
+        )
+        return split.select("file_id", "line_no", *self._texts(columns, places))
+
+    def whole_records(self, columns: Mapping[str, str]) -> DataFrame:
+        """``records``, with their ``line_text``, ``n_fields``, and the header's ``n_names``."""
+        places = _places(columns)
         split = self.split_records(n_names=F.size("names"), **places)
-        values = [
+        shape = ["line_text", F.size("fields").alias("n_fields"), "n_names"]
+        return split.select("file_id", "line_no", *shape, *self._texts(columns, places))
+
+    def _texts(self, names: Iterable[str], places: Iterable[str]) -> list[Column]:
+        return [
             field_text(F.get("fields", place), self.null_tokens).alias(name)
-            for name, place in zip(columns, places)
+            for name, place in zip(names, places)
         ]
-        n_fields = F.size("fields").alias("n_fields")
-        return split.select("file_id", "line_no", "line_text", n_fields, "n_names", *values)
+
+
+def _places(columns: Mapping[str, str]) -> dict[str, Column]:
+    """Where each wanted header stands among a file's names, from 0; -1 if it is not there."""
+    return {
+        f"_place_{index}": (F.array_position("names", header) - 1).cast("int")
+        for index, header in enumerate(columns.values())
+    }

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import column, or_zero, total, wholly_matches
+from chartloom.functions.columns import column, computed_once, or_zero, total, wholly_matches
 from chartloom.functions.fields import typed_value
 from chartloom.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from chartloom.functions.times import to_date, to_instant, utc_midnight
@@ -36,22 +36,21 @@ def typed_records(export: CsvExport, table: Table) -> DataFrame:
     A record is rejected if it has more or fewer fields than its header, or if a field doesn't
     fit its column's type. The reason names the first such problem, and is null otherwise.
     """
-    raw = {field.name: f"_raw_{index}" for index, field in enumerate(table.fields)}
-    texts = export.records({raw[name]: header for name, header in table.headers().items()})
-    typed = texts.withColumns(
-        {field.name: typed_value(raw[field.name], field.data_type) for field in table.fields}
-    )
+    texts = export.whole_records(table.headers())
+    typed = [field for field in table.fields if field.data_type != TEXT]
+    values = F.struct(*(typed_value(name, data_type).alias(name) for name, data_type, _ in typed))
+    # Parsing in a step of its own also keeps the generated code small enough to be compiled.
+    parsed = texts.withColumn("_typed", computed_once(values))
+
     reason = F.when(
         F.col("n_fields") != F.col("n_names"),
         F.format_string("%d fields under a header of %d", "n_fields", "n_names"),
     )
-    for name, data_type, header in table.fields:
-        if data_type != TEXT:
-            misfit = F.col(raw[name]).isNotNull() & column(name).isNull()
-            reason = reason.when(misfit, f"{header} is not a valid {data_type.simpleString()}")
-    return typed.select(
-        *map(column, table.columns), "file_id", "line_no", "line_text", reason.alias("reason")
-    )
+    replaced = {name: F.col("_typed")[name] for name, _, _ in typed}
+    for name, data_type, header in typed:
+        misfit = column(name).isNotNull() & replaced[name].isNull()
+        reason = reason.when(misfit, f"{header} is not a valid {data_type.simpleString()}")
+    return parsed.withColumns({**replaced, "reason": reason}).drop("_typed", "n_fields", "n_names")
 
 
 def accepted_records(export: CsvExport, table: Table) -> DataFrame:

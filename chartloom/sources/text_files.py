@@ -1,14 +1,15 @@
 """Text files as a table of lines that know their file and their place in it."""
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
-from chartloom.operators.frames import no_rows, union_all
-from chartloom.workspace import materialize
+from chartloom.operators.frames import constant_rows, no_rows
+from chartloom.workspace import materialize, run_together
 
 # Up to this many files are worth addressing one by one.
 FEW_FILES = 64
@@ -47,13 +48,16 @@ class TextFiles:
 
     def first_lines(self) -> DataFrame:
         """Line 1 of every file. A few files are only opened; many take a scan of their own."""
-        if not 0 < len(self.uris) <= FEW_FILES:
-            return materialize(self.lines().where(F.col("line_no") == 1), "first-lines")
-        whole_files = _sibling_session(self._spark)
-        whole_files.conf.set("spark.sql.files.maxPartitionBytes", 2**62)
-        whole_files.conf.set("spark.sql.files.minPartitionNum", 1)
-        texts = (whole_files.read.text(filesystem.pattern_for_uri(uri)) for uri in self.uris)
-        return union_all(_as_lines(text, F.lit(1)).limit(1) for text in texts)
+        if len(self.uris) <= FEW_FILES:
+            reads = (partial(self._first_line, uri) for uri in self.uris)
+            found = [row.asDict() for row in run_together(self._spark, *reads) if row]
+            if found:
+                return constant_rows(self._spark, found)
+        return materialize(self.lines().where(F.col("line_no") == 1), "first-lines")
+
+    def _first_line(self, uri: str) -> Row | None:
+        text = self._spark.read.text(filesystem.pattern_for_uri(uri))
+        return _as_lines(text, F.lit(1)).first()
 
     def _split_bytes(self) -> int:
         if len(self.uris) > FEW_FILES:

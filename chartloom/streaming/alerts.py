@@ -12,12 +12,8 @@ from chartloom.plans.readings import numeric, of_signs
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs, StoredTable
-from chartloom.streaming.arrivals import (
-    delivery_label,
-    for_each_delivery,
-    run_available,
-    stream_table,
-)
+from chartloom.streaming.arrivals import delivery_label, for_each_delivery, run_stream, stream_table
+from chartloom.workspace import materialize
 
 
 def stream_implausible_alerts(
@@ -42,7 +38,7 @@ def stream_implausible_alerts(
     alerts = judged.where(present("side")).dropDuplicates([*reading, "value_num"])
 
     path = f"{outputs.path}/{name}"
-    run_available(alerts.writeStream.format("parquet").option("path", path), outputs, name)
+    run_stream(alerts.writeStream.format("parquet").option("path", path), outputs, name)
     return spark.read.schema(alerts.schema).parquet(path)
 
 
@@ -57,9 +53,10 @@ def _counted_on(progress: StoredTable, rows: DataFrame) -> DataFrame:
     """The new progress of the patients in a delivery: their counts and first arrival times."""
     first_rows = first_per_group(rows, ["patient"], ["received_at"], COHORT_MIN_ROWS)
     times = first_rows.groupBy("patient").agg(F.collect_list("received_at").alias("arrived"))
-    arrivals = frequencies(rows, ["patient"], "n_arrived").join(times, "patient")
+    counts = frequencies(rows, ["patient"], "n_arrived")
+    arrivals = materialize(counts.join(times, "patient"), "arrivals")
     all_times = F.concat(F.coalesce("earliest", F.array()), "arrived")
-    return arrivals.join(progress.read_matching(rows), "patient", "left").select(
+    return arrivals.join(progress.read_matching(arrivals), "patient", "left").select(
         "patient",
         or_zero("n_history").alias("n_history"),
         (or_zero("n_feed") + F.col("n_arrived")).alias("n_feed"),

@@ -11,6 +11,8 @@ from chartloom.schemas import Table
 from chartloom.sources.folder import parquet_path, read_table
 from chartloom.sources.store import Outputs
 
+TRIGGER_INTERVAL = "spark.chartloom.triggerInterval"
+
 # The files that wait when a job starts are taken in this many micro-batches, or in more if they
 # would then exceed the limit of files per batch.
 DELIVERIES = 3
@@ -54,10 +56,15 @@ def stream_table(
     return spark.readStream.schema(table.schema).options(**options).parquet(path).select(*columns)
 
 
-def run_available(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    """Process everything that has arrived since the last run of the job called ``name``."""
+def run_stream(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
+    """Process everything that has arrived since the last run of the job called ``name``.
+
+    If the session sets ``spark.chartloom.triggerInterval``, go on until the query is stopped.
+    """
+    interval = outputs.spark.conf.get(TRIGGER_INTERVAL, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{outputs.path}/_checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -75,7 +82,7 @@ def for_each_delivery(
 
     After a failure the last number comes again with the same rows, and must then change nothing.
     """
-    run_available(stream.writeStream.outputMode(output_mode).foreachBatch(apply), outputs, name)
+    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(apply), outputs, name)
 
 
 def delivery_label(number: int) -> str:

@@ -8,21 +8,24 @@ from chartloom.session import build_session
 from tests.odd_records import OddRecords
 from tests.support import settings
 
+# With tiny inputs, time goes into compiling and allocating rather than into rows.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+SMALL_DATA = {
+    "spark.broadcast.compress": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.driver.memory": "3g",
+    "spark.log.level": "ERROR",
+    "spark.shuffle.compress": "false",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "chartloom-tests",
-        master="local[*]",
-        settings={
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "3g",
-            "spark.log.level": "ERROR",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = build_session("chartloom-tests", "local[*]", SMALL_DATA | shared)
     yield session
     session.stop()
 

@@ -85,7 +85,7 @@ class OddRecords:
     def _money(self) -> Decimal | None:
         return self._or_null(Decimal(self._pick(["0.00", "10.00", "10.01", "-3.50", "999999.99"])))
 
-    def _patient_reference(self) -> str | None:
+    def _some_patient(self) -> str | None:
         if self._random.random() < 0.35:
             return BUSY_PATIENT
         rare_to_common = [*PATIENT_IDS[2:], "stranger", None]
@@ -114,7 +114,7 @@ class OddRecords:
             "id": id_,
             "start_at": self._or_null(start),
             "stop_at": self._or_null(start + self._pick(DURATIONS)),
-            "patient": self._patient_reference(),
+            "patient": self._some_patient(),
             "encounterclass": self._or_null(self._pick(["wellness", "inpatient"])),
             "code": self._or_null(self._pick([444814009, 2**63 - 1])),
             "description": self._pick(LABELS),
@@ -125,7 +125,7 @@ class OddRecords:
     def _observation(self) -> dict:
         return {
             "observed_at": self._or_null(self._instant()),
-            "patient": self._patient_reference(),
+            "patient": self._some_patient(),
             "encounter": self._pick([None, "e0", "gone", *self._random.sample(ENCOUNTER_IDS, 3)]),
             "code": self._pick(CODES),
             "description": self._pick(LABELS),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartloom.catalog import reference_sql
+from chartloom.catalog import expected_sql
 from chartloom.schemas import Table
 
 
@@ -52,7 +52,10 @@ def write_table(folder: Path, table: Table, records: Iterable[dict], part: str =
     """Write ``NAME.parquet``, or with ``part`` one more file inside a folder of that name."""
     path = folder / f"{table.name}.parquet" / part
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(table.schema)), path)
+    # A running stream must never see half a file, and skips names that begin with a dot.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(table.schema)), draft)
+    draft.replace(path)
 
 
 def write_archive(folder: Path, table: Table, files: Mapping[int, list[str]]) -> None:
@@ -115,7 +118,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> None:
     """Compare a job's column names, types and rows with those of its SQL."""
-    found, wanted = result.toArrow(), query(data_dir, reference_sql(name))
+    found, wanted = result.toArrow(), query(data_dir, expected_sql(name))
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, wanted)
 
@@ -127,7 +130,7 @@ def executed_plan(df: DataFrame) -> str:
 
 
 def sql_result(data_dir: str, name: str, argument: str | None = None) -> pd.DataFrame:
-    return query(data_dir, reference_sql(name, argument)).to_pandas()
+    return query(data_dir, expected_sql(name, argument)).to_pandas()
 
 
 def readings(data_dir: str) -> pd.DataFrame:

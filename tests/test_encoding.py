@@ -90,5 +90,6 @@ def test_pivot_of_all_codes_matches_pandas(spark, odd_tables):
 
 def test_a_pivot_too_wide_is_refused_rather_than_cut(spark):
     table = frame(spark, "k int, code string, v double", [(1, code, 1.0) for code in "abc"])
-    with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(ValueError, match="over 2"):
+    narrow = {"spark.sql.pivotMaxValues": 2}
+    with settings(spark, narrow), pytest.raises(ValueError, match="over 2"):
         wide_means_of_all(table, ["k"], "code", "v")

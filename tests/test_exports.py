@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from chartloom.catalog import reference_sql
+from chartloom.catalog import expected_sql
 from chartloom.plans.ingestion import ingest_observations, patients_as_inferred, rejection_summary
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
 from chartloom.sources import text_files
@@ -100,8 +100,9 @@ def test_one_misfit_in_any_file_widens_the_inferred_type(spark):
 
 def test_inferred_reading_keeps_every_record_and_field(spark, small_tables):
     patients = patients_as_inferred(spark, small_tables).toArrow()
-    expected = query(small_tables, reference_sql("_inferred_types", "patients_csv"))
-    found = [(name, len(patients), len(patients[name].drop_null())) for name in patients.schema.names]
+    expected = query(small_tables, expected_sql("_inferred_types", "patients_csv"))
+    n_filled = {name: len(patients[name].drop_null()) for name in patients.schema.names}
+    found = [(name, len(patients), count) for name, count in n_filled.items()]
     assert_rows(found, expected.select(["column_name", "n_records", "n_filled"]))
 
 
@@ -126,8 +127,8 @@ def test_rejected_records_keep_their_text_and_a_rerun_doubles_nothing(spark, tmp
 def test_accepted_and_rejected_add_up_to_all_records(spark, odd_tables):
     summary = rejection_summary(spark, odd_tables).toPandas()
     for table in RECORD_TABLES:
-        n_records = len(query(odd_tables, reference_sql("_csv_records", f"{table.name}_csv")))
-        n_accepted = len(query(odd_tables, reference_sql(f"ingest_{table.name}")))
+        n_records = len(query(odd_tables, expected_sql("_csv_records", f"{table.name}_csv")))
+        n_accepted = len(query(odd_tables, expected_sql(f"ingest_{table.name}")))
         n_rejected = summary.n_records[summary.table_name == table.name].sum()
         assert 0 < n_rejected == n_records - n_accepted
 

@@ -2,19 +2,22 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from chartloom.catalog import jobs, reference_sql
+from chartloom.catalog import jobs, expected_sql
 from chartloom.schemas import ENCOUNTER_REVISIONS, OBSERVATION_FEED, OBSERVATIONS, Table
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.store import Outputs, StoredTable
+from chartloom.streaming.arrivals import TRIGGER_INTERVAL
 from chartloom.streaming.landing import stream_ingest_observations
 from chartloom.streaming.statistics import stream_code_stats
-from tests.support import assert_matches_sql, assert_rows, query, write_table
+from tests.support import assert_matches_sql, assert_rows, query, settings, write_table
 
 
 class ArrivingTable:
@@ -116,6 +119,21 @@ def test_a_single_file_is_replayed_in_several_deliveries_only_once(spark, odd_ta
     assert_matches_sql(result, odd_tables, "stream_code_stats")
 
 
+def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, odd_tables, tmp_path):
+    source = ArrivingTable(odd_tables, tmp_path / "data", OBSERVATIONS)
+    source.deliver(lambda row: row["units"] == "kg")
+    with settings(spark, {TRIGGER_INTERVAL: "100 milliseconds"}), ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_code_stats, spark, source.data_dir, str(tmp_path / "out"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        for running in spark.streams.active:
+            running.processAllAvailable()
+            source.deliver()
+            running.processAllAvailable()
+            running.stop()
+    assert_matches_sql(job.result(), odd_tables, "stream_code_stats")
+
+
 def test_each_landed_file_is_loaded_once_even_with_an_old_timestamp(spark, odd_tables, tmp_path):
     landing, output = tmp_path / "observations", str(tmp_path / "out")
     landing.mkdir()
@@ -134,7 +152,7 @@ def test_each_landed_file_is_loaded_once_even_with_an_old_timestamp(spark, odd_t
     os.utime(land(30), (86_400, 86_400))
     report = stream_ingest_observations(spark, str(tmp_path), output)
 
-    expected = query(odd_tables, reference_sql("stream_ingest_observations"))
+    expected = query(odd_tables, expected_sql("stream_ingest_observations"))
     assert_rows(report.drop("file_id"), expected.drop_columns("file_id"))
     loaded = LoadedTable(Outputs(spark, output), OBSERVATIONS)
     assert_matches_sql(loaded.accepted(), odd_tables, "ingest_observations")
