@@ -34,8 +34,8 @@ def split_leading_fields(line: ColumnOrName, head: ColumnOrName) -> Column:
 
 def field_text(field: Column, null_tokens: Sequence[str] = ()) -> Column:
     """The content of a split field; null if it is empty or one of ``null_tokens``."""
-    is_filled = ~field.isin("", *null_tokens) if null_tokens else field != ""
-    return F.when(is_filled, F.replace(field, F.lit('""'), F.lit('"')))
+    text = F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
+    return F.when(~field.isin(*null_tokens), text) if null_tokens else text
 
 
 def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:

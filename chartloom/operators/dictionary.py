@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, present
 from chartloom.functions.sizes import OFFSET_BYTES, code_bytes, text_bytes
-from chartloom.operators.lookup import lookup, row_bytes
+from chartloom.operators.lookup import lookup, narrowing_to, row_bytes
 from chartloom.operators.numbering import with_position
 from chartloom.operators.profiling import cells, column_sizes, column_values
 
@@ -43,13 +43,14 @@ def new_entries(
     They are ordered by ``first_arrival``, the lowest ``arrival`` among their rows, and then by
     text. So adding deliveries one by one or all at once gives the same codes.
     """
-    unknown = (
+    delivered = (
         cells(df, columns, keep=[arrival])
         .where(present("entry_text"))
         .groupBy(*_ENTRY)
         .agg(F.min(arrival).alias("first_arrival"))
-        .join(dictionaries, _ENTRY, "left_anti")
     )
+    known = dictionaries.transform(narrowing_to(delivered.select(*_ENTRY)))
+    unknown = delivered.join(known, _ENTRY, "left_anti")
     numbered = with_position(
         unknown, ["first_arrival", "entry_text"], "position", within=["column_name"]
     )

@@ -1,6 +1,6 @@
 """The many-to-one join that every job uses: broadcast when small, salted when not."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +47,17 @@ def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
     return size <= _setting(spark, BROADCAST_BYTES)
 
 
+def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that readies a large table for a join with ``keys``, on all columns of those.
+
+    If the keys can be broadcast, rows without a partner are dropped at the scan and never
+    shuffled. Otherwise the table is left as it is.
+    """
+    if not fits_broadcast(keys):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def hot_key_hashes(keys: DataFrame) -> list[int]:
     """Hashes of the combinations of all columns of ``keys`` that are too frequent for one task.
 
@@ -95,19 +106,24 @@ def lookup(
     right = [F.col(name) for name in hidden.values()]
     same_key = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right))
 
-    if fits_broadcast(dimension, dimension_bytes):
+    spark = facts.sparkSession
+    size = measure_bytes(dimension) if dimension_bytes is None else dimension_bytes
+    if fits_broadcast(dimension, size):
         return facts.join(F.broadcast(dimension), same_key, how).drop(*hidden.values())
 
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size / n_partitions <= _setting(spark, BROADCAST_BYTES):
+        # A task can hold its share of the dimension, which spares it sorting the facts.
+        dimension = dimension.hint("shuffle_hash")
     hot = hot_key_hashes(facts.select(*left) if fact_keys is None else fact_keys)
     if not hot:
         return facts.join(dimension, same_key, how).drop(*hidden.values())
 
     # The salt is the input partition. Unlike a random number it is the same when a lost task
     # runs again, and unlike a hash of the row it also spreads identical rows.
-    n_salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(F.xxhash64(*left).isin(hot), F.spark_partition_id() % n_salts).otherwise(0)
+    salt = F.when(F.xxhash64(*left).isin(hot), F.spark_partition_id() % n_partitions).otherwise(0)
     as_fact_keys = [key.try_cast(facts.schema[name].dataType) for name, key in zip(pairs, right)]
-    last_salt = F.when(F.xxhash64(*as_fact_keys).isin(hot), n_salts - 1).otherwise(0)
+    last_salt = F.when(F.xxhash64(*as_fact_keys).isin(hot), n_partitions - 1).otherwise(0)
     copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     return (
         facts.withColumn("_salt", salt)

@@ -17,7 +17,7 @@ from chartloom.operators.sketches import approx_quantiles
 from chartloom.operators.temporal import with_previous_value
 from chartloom.plans.readings import judged, numeric
 from chartloom.schemas import ANALYTE_LIMITS, ENCOUNTERS, OBSERVATIONS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import read_keyed, read_table
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize
 
@@ -46,7 +46,7 @@ def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_codes_by_encounter_class(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the commonest observations in each class of encounter."""
-    classes = read_table(spark, data_dir, ENCOUNTERS).select("id", "encounterclass")
+    classes = read_keyed(spark, data_dir, ENCOUNTERS).select("id", "encounterclass")
     linked = read_table(spark, data_dir, OBSERVATIONS).where(present("encounter"))
     classed = lookup(linked, classes, {"encounter": "id"}, "inner")
     counts = frequencies(classed, ["encounterclass", *LABELLED_CODE])

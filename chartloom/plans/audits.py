@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import present
+from chartloom.functions.columns import present, total
 from chartloom.functions.numbers import is_number, is_text, percent
 from chartloom.functions.times import utc_day
 from chartloom.operators.frames import stack_labelled, union_all
-from chartloom.operators.lookup import lookup
 from chartloom.operators.quality import column_checks, key_uniqueness, text_examples
 from chartloom.plans.lifespan import is_outside_life
 from chartloom.schemas import ENCOUNTER_REVISIONS, OBSERVATIONS
@@ -94,46 +93,48 @@ def non_numeric_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("text_pct", percent("n_text", "n_rows"))
 
 
-def with_link_checks(rows: DataFrame, encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add ``has_encounter`` and ``has_patient``, true or null, and the patient's birth and death.
+def quality_by_period(
+    rows: DataFrame, period: str, encounters: DataFrame, patients: DataFrame, **checks: Column
+) -> DataFrame:
+    """Per value of the column ``period``: the observations, and how many fail each check.
 
-    The ids of both tables must be unique.
+    Values, links and lifespans are always checked; ``checks`` names further conditions to count.
+    Rows are reduced to counts per id and period or day before they are joined, so the calendar
+    bounds what any one id, or null, brings to a join.
     """
-    visits = encounters.select("id", F.lit(True).alias("has_encounter"))
-    people = patients.select("id", "birthdate", "deathdate", F.lit(True).alias("has_patient"))
-    visited = lookup(rows, visits, {"encounter": "id"})
-    return lookup(visited, people, {"patient": "id"}, fact_keys=rows.select("patient"))
-
-
-def value_counters() -> list[Column]:
-    """Aggregates that count all rows, those without a value, and those with a text value."""
-    return [
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value_text").isNull()).alias("n_no_value"),
-        F.count_if(is_text("value_text")).alias("n_text"),
-    ]
-
+    unlinked = (
+        rows.groupBy(period, F.col("encounter").alias("id"))
+        .agg(F.count("*").alias("n_no_encounter"))
+        .join(encounters, "id", "left_anti")
+    )
 
-def link_counters() -> list[Column]:
-    """Aggregates over ``with_link_checks`` that count null or unknown ids."""
-    return [
-        F.count_if(F.col("has_encounter").isNull()).alias("n_no_encounter"),
-        F.count_if(F.col("has_patient").isNull()).alias("n_no_patient"),
-    ]
+    checks = {
+        "n_no_value": F.col("value_text").isNull(),
+        "n_text": is_text("value_text"),
+        **checks,
+    }
+    days = rows.groupBy(period, F.col("patient").alias("id"), utc_day("observed_at").alias("day"))
+    counted = days.agg(
+        F.count("*").alias("n_rows"), *(F.count_if(hit).alias(name) for name, hit in checks.items())
+    )
+    lives = patients.select("id", "birthdate", "deathdate", F.lit(True).alias("is_known"))
+    dated = counted.join(lives, "id", "left").select(
+        period,
+        "n_rows",
+        *checks,
+        F.when(F.col("is_known").isNull(), F.col("n_rows")).alias("n_no_patient"),
+        F.when(is_outside_life("day"), F.col("n_rows")).alias("n_outside_life"),
+    )
+    counters = ["n_rows", *checks, "n_no_encounter", "n_no_patient", "n_outside_life"]
+    totals = (total(name).alias(name) for name in counters)
+    return union_all([dated, unlinked]).groupBy(period).agg(*totals)
 
 
 def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the observation audits month by month, to see when a problem first appeared."""
-    patients, encounters, observations = read_records(spark, data_dir)
-    timed = observations.where(present("observed_at"))
-    day = utc_day("observed_at")
-    return (
-        with_link_checks(timed, encounters, patients)
-        .groupBy(F.trunc(day, "month").alias("obs_month"))
-        .agg(
-            *value_counters(),
-            F.count_if(F.col("units").isNull()).alias("n_no_units"),
-            *link_counters(),
-            F.count_if(is_outside_life(day)).alias("n_outside_life"),
-        )
+    patients, encounters, observations = read_records(spark, data_dir, keyed=True)
+    month = F.trunc(utc_day("observed_at"), "month")
+    timed = observations.where(present("observed_at")).withColumn("obs_month", month)
+    return quality_by_period(
+        timed, "obs_month", encounters, patients, n_no_units=F.col("units").isNull()
     )

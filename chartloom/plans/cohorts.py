@@ -83,7 +83,7 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     The stages: 1 registered, 2 has an encounter, 3 has three systolic rows, 4 has three days with
     a plausible systolic mean, 5 has no encounter on a day outside their life.
     """
-    patients, encounters, observations = read_records(spark, data_dir)
+    patients, encounters, observations = read_records(spark, data_dir, keyed=True)
     visits = encounters.groupBy("patient").agg(
         F.count("*").alias("n_encounters"),
         utc_day(F.min("start_at")).alias("first_day"),

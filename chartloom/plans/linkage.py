@@ -20,7 +20,7 @@ from chartloom.operators.joins import (
 from chartloom.operators.lookup import lookup
 from chartloom.operators.temporal import with_covering_interval
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import Records, read_records, read_table
+from chartloom.sources.folder import Records, read_keyed, read_records, read_table
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize, run_together, spread
 
@@ -144,7 +144,7 @@ def observation_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row gets the first verdict that applies.
     """
-    visits = read_table(spark, data_dir, ENCOUNTERS).select(
+    visits = read_keyed(spark, data_dir, ENCOUNTERS).select(
         "id", F.col("patient").alias("visitor"), "start_at", "stop_at", F.lit(True).alias("found")
     )
     cited = lookup(read_table(spark, data_dir, OBSERVATIONS), visits, {"encounter": "id"})

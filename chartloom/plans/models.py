@@ -15,7 +15,7 @@ from chartloom.operators.regression import LinearModel, fit_least_squares, fit_l
 from chartloom.operators.reshape import per_attribute
 from chartloom.plans.readings import PATIENT_DAY, daily_means, numeric, of_signs, sign_columns
 from chartloom.schemas import OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import read_keyed, read_table
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize
 
@@ -38,7 +38,7 @@ def impute_diastolic(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = read_table(spark, data_dir, OBSERVATIONS)
     pressures = daily_means(observations, [SYSTOLIC, DIASTOLIC], plausible_only=True)
     aged = (
-        _with_traits(pressures, read_table(spark, data_dir, PATIENTS), "birthdate")
+        _with_traits(pressures, read_keyed(spark, data_dir, PATIENTS), "birthdate")
         .where(present(SYSTOLIC.column, "birthdate"))
         .withColumn("age_days", F.datediff("obs_day", "birthdate"))
     )
@@ -127,8 +127,9 @@ def high_systolic_risk(
     The model is trained on the days before ``held_out_from`` and saved as a table of weights.
     Its quality on the held-out days is written beside that of using the previous value alone.
     """
-    tables = (read_table(spark, data_dir, table) for table in (OBSERVATIONS, PATIENTS))
-    examples = materialize(risk_examples(*tables), "risk-examples")
+    observations = read_table(spark, data_dir, OBSERVATIONS)
+    patients = read_keyed(spark, data_dir, PATIENTS)
+    examples = materialize(risk_examples(observations, patients), "risk-examples")
     is_held_out = F.col("obs_day") >= datetime.date.fromisoformat(held_out_from)
     model = fit_logistic(examples.where(~is_held_out), RISK_FEATURES, "is_high")
     scored = examples.where(is_held_out).withColumn("risk", model.probability())

@@ -10,7 +10,7 @@ from chartloom.operators.aggregates import frequencies
 from chartloom.operators.components import linked_groups
 from chartloom.operators.lookup import lookup
 from chartloom.schemas import MONEY_TOTAL, PATIENTS
-from chartloom.sources.folder import read_records, read_table
+from chartloom.sources.folder import read_keyed, read_records
 from chartloom.sources.store import Outputs
 
 DOCUMENT_COLUMNS = ("ssn", "drivers", "passport")
@@ -24,7 +24,7 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Encounters and observations are each reduced to one row per patient before they are joined,
     so neither multiplies the other.
     """
-    patients, encounters, observations = read_records(spark, data_dir)
+    patients, encounters, observations = read_records(spark, data_dir, keyed=True)
     care = encounters.groupBy(F.col("patient").alias("id")).agg(
         F.count("*").alias("n_encounters"),
         F.min("start_at").alias("first_start"),
@@ -58,7 +58,7 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people registered under several ids, through chains of shared document numbers."""
-    return linked_groups(read_table(spark, data_dir, PATIENTS), "id", DOCUMENT_COLUMNS)
+    return linked_groups(read_keyed(spark, data_dir, PATIENTS), "id", DOCUMENT_COLUMNS)
 
 
 def _is_drawn(patient: str, share: float, seed: int) -> Column:
@@ -78,7 +78,7 @@ def sample_patient_records(
     Unlike the first rows of a file, it keeps whole histories. The draw is a hash of the id alone,
     so it survives reordering and growth, and thins each table before anything is joined.
     """
-    patients, encounters, observations = read_records(spark, data_dir)
+    patients, encounters, observations = read_records(spark, data_dir, keyed=True)
     outputs = Outputs(spark, output_dir)
     drawn = patients.where(_is_drawn("id", share, seed))
     ids = outputs.publish("sampled_patients", drawn).select("id")

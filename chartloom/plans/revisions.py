@@ -15,7 +15,7 @@ from chartloom.operators.joins import require_unique
 from chartloom.operators.reconcile import reconcile
 from chartloom.plans.encounters import money_total
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import read_keyed, read_table
 from chartloom.sources.store import Outputs, StoredTable
 
 _VERSION = ["exported_at", "revision_id"]
@@ -59,7 +59,7 @@ def upsert_encounters(
     """
     table = Outputs(spark, output_dir).table("current_encounters", keys=["id"])
     if not table.exists():
-        table.replace(_as_first_loaded(read_table(spark, data_dir, ENCOUNTERS)))
+        table.replace(_as_first_loaded(read_keyed(spark, data_dir, ENCOUNTERS)))
     _apply_revisions(table, read_table(spark, data_dir, ENCOUNTER_REVISIONS))
 
     current = table.read()
@@ -83,7 +83,7 @@ def _totals(encounters: DataFrame) -> DataFrame:
 
 def reconcile_encounter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the patients whose encounter count, or cost by over a cent, a re-export changes."""
-    encounters = read_table(spark, data_dir, ENCOUNTERS)
+    encounters = read_keyed(spark, data_dir, ENCOUNTERS)
     revisions = read_table(spark, data_dir, ENCOUNTER_REVISIONS)
     winners = latest_revisions(revisions).select(*ENCOUNTERS.columns)
     unrevised = encounters.join(revisions.select("id").distinct(), "id", "left_anti")

@@ -10,7 +10,7 @@ from chartloom.operators.lookup import lookup
 from chartloom.operators.quantiles import MEDIAN, describe_counts, value_counts
 from chartloom.plans.readings import daily_means, dated, numeric, of_signs
 from chartloom.schemas import OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import read_keyed, read_table
 
 _AGE_BAND_YEARS = 10
 
@@ -22,7 +22,7 @@ def systolic_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     a few patients are measured far more often than the rest.
     """
     traits = ["ethnicity", "gender", "birthdate"]
-    people = read_table(spark, data_dir, PATIENTS).where(present(*traits)).select("id", *traits)
+    people = read_keyed(spark, data_dir, PATIENTS).where(present(*traits)).select("id", *traits)
     readings = numeric(dated(of_signs(read_table(spark, data_dir, OBSERVATIONS), [SYSTOLIC])))
     age = age_in_years("birthdate", "obs_day")
     banded = (

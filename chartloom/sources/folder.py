@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chartloom import filesystem
 from chartloom.functions.columns import or_zero
-from chartloom.schemas import RECORD_TABLES, Table
+from chartloom.operators.joins import require_unique
+from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import accepted_records
@@ -56,9 +57,22 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return accepted_records(open_export(spark, data_dir, table), table)
 
 
-def read_records(spark: SparkSession, data_dir: str) -> Records:
-    """The three tables that make up the health records."""
-    return Records(*(read_table(spark, data_dir, table) for table in RECORD_TABLES))
+def read_keyed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table that is safe to join on ``id``. Any form but typed rows is checked for repeats."""
+    rows = read_table(spark, data_dir, table)
+    if not is_curated(spark, data_dir, table):
+        require_unique(rows, ["id"], table.name)
+    return rows
+
+
+def read_records(spark: SparkSession, data_dir: str, keyed: bool = False) -> Records:
+    """The three tables that make up the health records; with ``keyed``, fit to be joined."""
+    read = read_keyed if keyed else read_table
+    return Records(
+        read(spark, data_dir, PATIENTS),
+        read(spark, data_dir, ENCOUNTERS),
+        read_table(spark, data_dir, OBSERVATIONS),
+    )
 
 
 def export_path(spark: SparkSession, data_dir: str, table: Table) -> str:

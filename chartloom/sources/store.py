@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from chartloom import filesystem
 from chartloom.functions.columns import column
 from chartloom.operators.aggregates import first_per_group
-from chartloom.operators.lookup import fits_broadcast
+from chartloom.operators.lookup import narrowing_to
 from chartloom.workspace import run_together, scratch_folder
 
 _COMMIT = "commit"
@@ -98,15 +98,9 @@ class StoredTable:
         return self._merge(self._scan)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """At least the current rows that share a key with ``rows``, for joining with them.
-
-        If the keys can be broadcast, all other rows are dropped at the scan and never shuffled.
-        """
-        keys = rows.select(*self.keys)
-        if not fits_broadcast(keys):
-            return self.read()
-        wanted = F.broadcast(keys)
-        return self._merge(lambda part: self._scan(part).join(wanted, self.keys, "left_semi"))
+        """At least the current rows that share a key with ``rows``, for joining with them."""
+        narrowed = narrowing_to(rows.select(*self.keys))
+        return self._merge(lambda commits: narrowed(self._scan(commits)))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the first finished write with this label."""

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import add_up
 from chartloom.operators.frames import no_rows
+from chartloom.operators.lookup import narrowing_to
 from chartloom.plans.analytes import code_stats
-from chartloom.plans.audits import link_counters, value_counters, with_link_checks
+from chartloom.plans.audits import quality_by_period
 from chartloom.plans.daily_table import DailyVitalsTable
 from chartloom.schemas import ENCOUNTERS, OBSERVATION_FEED, OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import read_keyed
 from chartloom.sources.store import Outputs
 from chartloom.streaming.arrivals import delivery_label, for_each_delivery, stream_table
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MONITORED = ("n_rows", "n_no_value", "n_text", "n_no_encounter", "n_no_patient", "n_late")
 
 
 def stream_code_stats(
@@ -57,16 +59,16 @@ def stream_quality_monitor(
     name, outputs = "live_quality", Outputs(spark, output_dir)
     columns = ["received_at", "observed_at", "patient", "encounter", "value_text"]
     stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, columns)
-    encounters, patients = (read_table(spark, data_dir, table) for table in (ENCOUNTERS, PATIENTS))
+    encounters, patients = (read_keyed(spark, data_dir, table) for table in (ENCOUNTERS, PATIENTS))
     report = outputs.table(name)
     delay = F.unix_micros("received_at") - F.unix_micros("observed_at")
-    late = F.count_if(delay > late_hours * _MICROS_PER_HOUR).alias("n_late")
+    is_late = delay > late_hours * _MICROS_PER_HOUR
 
     def daily_counts(rows: DataFrame) -> DataFrame:
-        days = with_link_checks(rows, encounters, patients).groupBy(
-            utc_day("received_at").alias("received_day")
-        )
-        return days.agg(*value_counters(), *link_counters(), late)
+        received = rows.withColumn("received_day", utc_day("received_at"))
+        cited = encounters.transform(narrowing_to(rows.select(F.col("encounter").alias("id"))))
+        counts = quality_by_period(received, "received_day", cited, patients, n_late=is_late)
+        return counts.select("received_day", *_MONITORED)
 
     def add(rows: DataFrame, number: int) -> None:
         if report.has(delivery_label(number)):

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
 from chartloom.session import build_session
 from tests.odd_records import OddRecords
-from tests.support import settings
+from tests.support import FAR_FROM_UTC, NOTHING_IS_SMALL, settings
 
 # With tiny inputs, time goes into compiling and allocating rather than into rows.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
@@ -54,13 +53,11 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make small test data take the routes of large data: shuffled joins and salted keys."""
-    limits = {BROADCAST_BYTES: 0, HOT_KEY_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    with settings(spark, NOTHING_IS_SMALL):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with settings(spark, FAR_FROM_UTC):
         yield

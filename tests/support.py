@@ -3,6 +3,7 @@
 import datetime
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -14,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartloom.catalog import expected_sql
+from chartloom.catalog import expected_sql, jobs
+from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
 from chartloom.schemas import Table
 
+# Make small test data take the routes of large data: shuffled joins and salted keys.
+NOTHING_IS_SMALL = {BROADCAST_BYTES: 0, HOT_KEY_ROWS: 5, "spark.sql.autoBroadcastJoinThreshold": -1}
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+
 
 def at(text: str) -> datetime.datetime:
     """The UTC instant of an ISO date or time without a zone."""
@@ -116,11 +122,35 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> None:
+def _in_order(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, name: str) -> None:
     """Compare a job's column names, types and rows with those of its SQL."""
-    found, wanted = result.toArrow(), query(data_dir, expected_sql(name))
+    found = result.toArrow() if isinstance(result, DataFrame) else result
+    wanted = query(data_dir, expected_sql(name))
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
-    assert_rows(found, wanted)
+    # Large results are usually equal bit for bit, which Arrow sees much faster than Python.
+    if not _in_order(found.cast(wanted.schema)).equals(_in_order(wanted)):
+        assert_rows(found, wanted)
+
+
+def run_ahead(request, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """For a fixture: start the job ``name`` of every selected test that uses it, a few at a time.
+
+    On small tables a job mostly waits for one task, so running them in turn would idle the cores.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+
+    def run(name: str) -> pa.Table:
+        return jobs()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def executed_plan(df: DataFrame) -> str:

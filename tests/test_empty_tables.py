@@ -3,13 +3,8 @@
 import pytest
 
 from chartloom.catalog import jobs
-from chartloom.schemas import (
-    ANALYTE_LIMITS,
-    ENCOUNTER_REVISIONS,
-    OBSERVATION_FEED,
-    RECORD_TABLES,
-)
-from tests.support import write_archive, write_table
+from chartloom.schemas import ANALYTE_LIMITS, ENCOUNTER_REVISIONS, OBSERVATION_FEED, RECORD_TABLES
+from tests.support import rows, run_ahead, write_archive, write_table
 
 # The reports that have rows even then: how many, and what each of them ends in.
 FIXED_REPORTS = {
@@ -38,17 +33,17 @@ FIXED_REPORTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory) -> str:
+def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in (*RECORD_TABLES, OBSERVATION_FEED, ENCOUNTER_REVISIONS, ANALYTE_LIMITS):
         write_table(folder, table, [])
     for table in RECORD_TABLES:
         write_archive(folder, table, {1: [",".join(table.headers().values())]})
-    return str(folder)
+    yield from run_ahead(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty_tables, name):
+def test_job_on_empty_tables(empty_results, name):
     n_rows, ending = FIXED_REPORTS.get(name, (0, ()))
-    found = jobs()[name](spark, empty_tables).collect()
+    found = rows(empty_results[name].result())
     assert [row[len(row) - len(ending) :] for row in found] == [ending] * n_rows

@@ -164,6 +164,8 @@ def test_a_repeated_id_stops_the_run_until_the_export_is_corrected(spark, tmp_pa
         "encounters_with_patients",
         "join_audit",
         "lifespan_audit",
+        "patient_summary",
+        "systolic_by_demographics",
     ],
 )
 def test_joins_refuse_a_repeated_patient_that_nothing_refers_to(spark, tmp_path, name):
