@@ -26,8 +26,13 @@ def _sums_and_counts(observations: DataFrame, *further_keys: Column) -> DataFram
     )
 
 
+def _with_means(sums: DataFrame) -> DataFrame:
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in VITAL_COLUMNS}
+    return sums.withColumns(means)
+
+
 class DailyVitalsTable:
-    """One row per patient and day, holding each sign's sum and count rather than its mean.
+    """One row per patient and day, holding each sign's sum and count beside its mean.
 
     So a late reading corrects an old day exactly, without the earlier readings being read again.
     Each row also lists the ``deliveries`` it contains, so none is ever added twice.
@@ -43,7 +48,7 @@ class DailyVitalsTable:
     def start_from(self, history: DataFrame) -> None:
         """Begin the table with these observations, of which there may be none."""
         origin = {"in_history": F.lit(True), "deliveries": F.array().cast("array<bigint>")}
-        self._stored.replace(_sums_and_counts(history).withColumns(origin))
+        self._stored.replace(_with_means(_sums_and_counts(history).withColumns(origin)))
 
     def add(self, observations: DataFrame, delivery: Column) -> None:
         """Upsert the days that these rows touch. ``delivery`` numbers the delivery of each row."""
@@ -60,7 +65,7 @@ class DailyVitalsTable:
             F.coalesce(F.first("old.in_history"), F.lit(False)).alias("in_history"),
             F.array_sort(F.concat(earlier, F.collect_list("delivery"))).alias("deliveries"),
         )
-        self._stored.upsert(changed)
+        self._stored.upsert(_with_means(changed))
 
     def means(self) -> DataFrame:
         """Each day's means, its ``n_numeric`` readings, and its ``row_status`` since the start."""
@@ -71,7 +76,7 @@ class DailyVitalsTable:
         )
         return self._stored.read().select(
             *PATIENT_DAY,
-            *(F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in VITAL_COLUMNS),
+            *VITAL_COLUMNS,
             sum(map(F.col, _COUNTS), F.lit(0)).alias("n_numeric"),
             status.alias("row_status"),
         )

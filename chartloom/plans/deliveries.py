@@ -74,7 +74,7 @@ def upsert_daily_vitals(
 
     ``row_status`` says whether the feed left a day ``kept``, ``updated`` it or ``inserted`` it.
     """
-    table = DailyVitalsTable(Outputs(spark, output_dir), "daily_vital_sums")
+    table = DailyVitalsTable(Outputs(spark, output_dir), "current_daily_vitals")
     if not table.exists():
         table.start_from(read_table(spark, data_dir, OBSERVATIONS))
     table.add(read_table(spark, data_dir, OBSERVATION_FEED), delivery=F.col("batch_no"))

@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes the header of one file and binds every file by position, which silently
 swaps columns when orders differ. Here each line is joined to the header of its own file instead.
-Records may not span lines, so files of any size are split over tasks.
+Files of any size are split over tasks.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import computed_once, total
 from chartloom.functions.fields import field_text, split_fields, split_leading_fields
 from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, lookup, row_bytes
+from chartloom.sources.multiline import join_continued_lines
 from chartloom.sources.text_files import TextFiles
 from chartloom.workspace import spread
 
@@ -46,7 +47,7 @@ class CsvExport:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvExport":
-        """An export that is archived as a table with one row per line."""
+        """An export given as one row per line. A file's lowest line is its header."""
         starts = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
         n_files, key_bytes, last_header_no = starts.agg(
             F.count("*"), total(row_bytes(starts)), F.max("header_no")
@@ -62,6 +63,11 @@ class CsvExport:
         )
         return cls(lines, headers, n_files, key_bytes)
 
+    @classmethod
+    def from_archive(cls, spark: SparkSession, path: str) -> "CsvExport":
+        """An export whose lines are stored as Parquet."""
+        return cls.from_lines(spark.read.schema(LINE_SCHEMA).parquet(path))
+
     @classmethod
     def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> "CsvExport":
         """An export in CSV files, folders or wildcard patterns. A file's id is its path."""
@@ -76,6 +82,10 @@ class CsvExport:
         """The same export, with these words read as null."""
         return replace(self, null_tokens=tokens)
 
+    def with_multiline_records(self) -> "CsvExport":
+        """The same export, allowing line breaks in quoted fields at the price of further scans."""
+        return replace(self, lines=join_continued_lines(self.lines))
+
     def mentioning(self, value: str) -> "CsvExport":
         """Only the lines in which some field could equal ``value``.
 

@@ -18,12 +18,15 @@ from chartloom import filesystem
 from chartloom.functions.columns import or_zero
 from chartloom.operators.joins import require_unique
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
-from chartloom.sources.export import LINE_SCHEMA, CsvExport
+from chartloom.sources.export import CsvExport
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import accepted_records
 from chartloom.sources.store import Outputs
 from chartloom.workspace import run_together
 
+MULTILINE_CSV = "spark.chartloom.multilineCsv"
+NULL_TOKENS = "spark.chartloom.nullTokens"
+
 
 class Records(NamedTuple):
     """Observations refer to encounters, and both refer to patients, many to one."""
@@ -90,11 +93,19 @@ def is_archive(path: str) -> bool:
 
 
 def open_export(spark: SparkSession, data_dir: str, table: Table) -> CsvExport:
-    """The CSV export of a table, from files or from archived lines."""
+    """The CSV export of a table, from files or archived lines, in the session's CSV dialect."""
     path = export_path(spark, data_dir, table)
     if is_archive(path):
-        return CsvExport.from_lines(spark.read.schema(LINE_SCHEMA).parquet(path))
-    return CsvExport.from_files(spark, path)
+        return in_session_dialect(CsvExport.from_archive(spark, path))
+    return in_session_dialect(CsvExport.from_files(spark, path))
+
+
+def in_session_dialect(export: CsvExport) -> CsvExport:
+    """Apply the session's settings for null words and for line breaks inside fields."""
+    settings = export.lines.sparkSession.conf
+    if settings.get(MULTILINE_CSV, "false").lower() == "true":
+        export = export.with_multiline_records()
+    return export.with_null_tokens(*filter(None, settings.get(NULL_TOKENS, "").split(",")))
 
 
 def open_exports(spark: SparkSession, data_dir: str, *tables: Table) -> list[CsvExport]:

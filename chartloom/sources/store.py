@@ -21,17 +21,17 @@ from chartloom.operators.lookup import narrowing_to
 from chartloom.workspace import run_together, scratch_folder
 
 _COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(\d+)-(full|delta)-?([^/]*)$")
+_COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(\d+)-(full|append|upsert)-?([^/]*)$")
 
 # Upserts that may pile up before they are folded into a new full copy.
 MAX_PENDING_UPSERTS = 16
 
 
 class Commit(NamedTuple):
-    """One write to a table."""
+    """One write to a table: a ``full`` copy, an ``append`` or an ``upsert``."""
 
     number: int
-    is_full: bool
+    kind: str
     label: str
     path: str
 
@@ -39,7 +39,7 @@ class Commit(NamedTuple):
     def at(cls, path: str) -> "Commit":
         """The write that a folder's name describes."""
         number, kind, label = _COMMIT_FOLDER.search(path).groups()
-        return cls(int(number), kind == "full", label, path)
+        return cls(int(number), kind, label, path)
 
 
 class StoredTable:
@@ -71,7 +71,7 @@ class StoredTable:
     def current_commits(self) -> list[Commit]:
         """The finished writes that make up the table: the last full one and all after it."""
         commits = self._finished_commits()
-        start = max((commit.number for commit in commits if commit.is_full), default=0)
+        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
     def superseded(self) -> list[str]:
@@ -113,13 +113,14 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with this label has already finished."""
         if not (label and self.has(label)):
-            self._write(rows, "delta", label)
+            self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert rows or replace those with their keys, writing only ``rows`` themselves."""
         if not self.keys:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
-        self.append(rows, label)
+        if not (label and self.has(label)):
+            self._write(rows, "upsert", label)
         if len(self.current_commits()) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), label)
 
@@ -138,8 +139,10 @@ class StoredTable:
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}.")
         first, *later = commits
-        if not (self.keys and later):
+        if all(commit.kind != "upsert" for commit in later):
             return scan(commits).drop(_COMMIT)
+        if not self.keys:
+            raise ValueError(f"{self.path} has taken upserts, so it must be opened with its keys.")
 
         changes = scan(later)
         unchanged = scan([first]).join(changes, self.keys, "left_anti")
@@ -187,6 +190,6 @@ class Outputs:
         writes = (partial(self.publish, name, rows) for name, rows in tables.items())
         return run_together(self.spark, *writes)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table that is only ever replaced or appended to."""
-        return self.table(name).read()
+    def read(self, name: str, keys: Sequence[str] = ()) -> DataFrame:
+        """The current rows of a table. One that takes upserts needs its ``keys``."""
+        return self.table(name, keys=keys).read()

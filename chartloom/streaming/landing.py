@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom import filesystem
 from chartloom.schemas import OBSERVATIONS
 from chartloom.sources.export import CsvExport
-from chartloom.sources.folder import export_path, is_archive, open_export
+from chartloom.sources.folder import export_path, in_session_dialect, is_archive, open_export
 from chartloom.sources.loaded import ACCEPTED, LoadedTable
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import archived_file_id, as_csv_files
@@ -30,7 +30,8 @@ def load_landed_files(landing: str, outputs: Outputs) -> LoadedTable:
     def load(delivery: DataFrame, number: int) -> None:
         paths = [filesystem.literal_pattern(row.path) for row in delivery.collect()]
         if paths:
-            loaded.append(CsvExport.from_files(spark, paths), delivery_label(number))
+            export = in_session_dialect(CsvExport.from_files(spark, paths))
+            loaded.append(export, delivery_label(number))
 
     for_each_delivery(files.select("path"), outputs, _NAME, load)
     return loaded

@@ -42,7 +42,7 @@ def stream_daily_vitals(
     No day can ever be closed, so the sums live in the stored table instead of in stream state,
     and each delivery rewrites only the patient-days it touches.
     """
-    name, outputs = "live_daily_vital_sums", Outputs(spark, output_dir)
+    name, outputs = "live_daily_vitals", Outputs(spark, output_dir)
     columns = ["patient", "observed_at", "code", "value_text"]
     stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, columns)
     table = DailyVitalsTable(outputs, name)

@@ -9,12 +9,13 @@ from chartloom.plans.ingestion import ingest_observations, patients_as_inferred,
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
 from chartloom.sources import text_files
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
-from chartloom.sources.folder import open_export, read_table
+from chartloom.sources.folder import MULTILINE_CSV, NULL_TOKENS, open_export, read_table
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import first_records, infer_column_types, inferred_records
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_csv_files, write_csv
-from tests.support import assert_rows, at, day, frame, query, write_archive
+from tests.odd_records import csv_line
+from tests.support import assert_rows, at, day, frame, query, settings, write_archive
 
 BOTH = {"a": "A", "b": "B"}
 
@@ -140,6 +141,16 @@ def test_a_table_survives_a_round_trip_through_csv(spark, small_tables, tmp_path
     assert_rows(read_table(spark, str(tmp_path), ENCOUNTERS), encounters)
 
 
+def test_records_that_span_lines_and_tasks_are_put_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MAX_SPLIT_BYTES", 400)
+    remarks = ["plain", "two\nlines", '\n"quoted"\n\n,\n', "long\n" * 300, "a, b", "last\none"]
+    lines = ["VALUE,CODE", *(csv_line([remark, "NA"]) for remark in remarks)]
+    (tmp_path / "observations.csv").write_text("\n".join(lines))
+    with settings(spark, {MULTILINE_CSV: True, NULL_TOKENS: "None,NA"}):
+        observations = read_table(spark, str(tmp_path), OBSERVATIONS)
+    assert_rows(observations.select("value_text", "code"), [(remark, None) for remark in remarks])
+
+
 def test_an_archive_unpacks_into_parts_that_each_have_the_header(spark, tmp_path):
     export = archive(spark, ["A,B", *(f"{n},x" for n in range(9))], ["B,A", "y,9"], ["A,B"])
     folder = tmp_path / "files"

@@ -44,6 +44,8 @@ def test_the_last_upsert_wins_before_and_after_folding(spark, tmp_path, monkeypa
         expected |= changes
         assert_rows(table.read(), expected.items())
     assert len(table.current_commits()) == 2
+    with pytest.raises(ValueError, match="must be opened with its keys"):
+        StoredTable(spark, str(tmp_path)).read()
     assert_rows(table.read_matching(frame(spark, PAIRS, [("busy", 0)])), [("busy", 4)])
 
 
