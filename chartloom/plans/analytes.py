@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import present
 from chartloom.functions.numbers import is_text, percent, to_number
 from chartloom.operators.aggregates import first_per_group, frequencies, partial_stats, with_mean
+from chartloom.operators.as_of import with_previous_value
 from chartloom.operators.clipping import clipped_limits
 from chartloom.operators.lookup import lookup
 from chartloom.operators.numbering import with_position
 from chartloom.operators.quantiles import MEDIAN, QUARTILES, describe
 from chartloom.operators.sketches import approx_quantiles
-from chartloom.operators.temporal import with_previous_value
 from chartloom.plans.readings import judged, numeric
 from chartloom.schemas import ANALYTE_LIMITS, ENCOUNTERS, OBSERVATIONS
 from chartloom.sources.folder import read_keyed, read_table

@@ -8,7 +8,7 @@ from chartloom.functions.columns import or_zero, total
 from chartloom.operators.reshape import per_attribute
 from chartloom.plans.readings import PATIENT_DAY, dated, numeric, of_signs, sign_columns
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import materialized_briefly
 
 _SUMS = sign_columns(suffix="_sum")
 _COUNTS = sign_columns(suffix="_count")
@@ -52,20 +52,20 @@ class DailyVitalsTable:
 
     def add(self, observations: DataFrame, delivery: Column) -> None:
         """Upsert the days that these rows touch. ``delivery`` numbers the delivery of each row."""
-        arrived = materialize(
-            _sums_and_counts(observations, delivery.cast("long").alias("delivery")), "new-days"
-        )
-        old = self._stored.read_matching(arrived).select(*PATIENT_DAY, F.struct("*").alias("old"))
+        sums = _sums_and_counts(observations, delivery.cast("long").alias("delivery"))
+        with materialized_briefly(sums, "new-days") as arrived:
+            self._stored.upsert(_with_means(self._changed_days(arrived)))
 
+    def _changed_days(self, arrived: DataFrame) -> DataFrame:
+        old = self._stored.read_matching(arrived).select(*PATIENT_DAY, F.struct("*").alias("old"))
         is_applied = F.array_contains("old.deliveries", F.col("delivery"))
         fresh = arrived.join(old, PATIENT_DAY, "left").where(~F.coalesce(is_applied, F.lit(False)))
         earlier = F.coalesce(F.first("old.deliveries"), F.array())
-        changed = fresh.groupBy(*PATIENT_DAY).agg(
+        return fresh.groupBy(*PATIENT_DAY).agg(
             *((F.sum(name) + or_zero(F.first(f"old.{name}"))).alias(name) for name in _AMOUNTS),
             F.coalesce(F.first("old.in_history"), F.lit(False)).alias("in_history"),
             F.array_sort(F.concat(earlier, F.collect_list("delivery"))).alias("deliveries"),
         )
-        self._stored.upsert(_with_means(changed))
 
     def means(self) -> DataFrame:
         """Each day's means, its ``n_numeric`` readings, and its ``row_status`` since the start."""

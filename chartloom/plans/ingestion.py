@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chartloom.operators.frames import stack_labelled
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES, Table
 from chartloom.sources.folder import open_export, open_exports
+from chartloom.sources.inference import infer_column_types, inferred_records
 from chartloom.sources.loaded import LoadedTable
-from chartloom.sources.records import infer_column_types, inferred_records, typed_records
+from chartloom.sources.records import typed_records
 from chartloom.sources.store import Outputs
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import present
 from chartloom.functions.times import age_in_years, utc_day
 from chartloom.operators.frames import stack_labelled
+from chartloom.operators.intervals import with_covering_interval
 from chartloom.operators.joins import (
     DuplicateKeyError,
     audit_left_join,
@@ -18,7 +19,6 @@ from chartloom.operators.joins import (
     require_unique,
 )
 from chartloom.operators.lookup import lookup
-from chartloom.operators.temporal import with_covering_interval
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartloom.sources.folder import Records, read_keyed, read_records, read_table
 from chartloom.sources.store import Outputs

@@ -22,7 +22,7 @@ from chartloom.schemas import OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_records, read_table
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import write_csv, write_encoded_parquet
-from chartloom.workspace import run_together, scratch_folder
+from chartloom.workspace import run_together, temporary_folder
 
 # The observation columns whose strings repeat. Values mix numbers with answers and stay text.
 ENCODED_COLUMNS = ("patient", "encounter", "category", "code", "description", "units", "value_type")
@@ -126,15 +126,15 @@ def stored_size_comparison(
 ) -> DataFrame:
     """Report the bytes each table really takes as plain CSV and as typed, encoded Parquet.
 
-    Both trial copies are written in full to scratch space and measured there.
+    Both trial copies are written in full to scratch space, measured, and removed again.
     """
     tables = read_records(spark, data_dir).by_name()
     forms = {"bytes_before": write_csv, "bytes_after": write_encoded_parquet}
 
     def stored_bytes(name: str, form: str) -> int:
-        path = scratch_folder(spark, name)
-        forms[form](tables[name], path)
-        return filesystem.size_of(spark, path)
+        with temporary_folder(spark, name) as path:
+            forms[form](tables[name], path)
+            return filesystem.size_of(spark, path)
 
     trials = [(name, form) for name in tables for form in forms]
     sizes = dict(zip(trials, run_together(spark, *(partial(stored_bytes, *t) for t in trials))))

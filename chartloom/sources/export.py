@@ -35,6 +35,7 @@ class CsvExport:
         headers: ``file_id``, ``header_no`` and ``header_text``, one row per file.
         n_files: The rows of ``headers``.
         key_bytes: What the file ids add to a broadcast.
+        n_lines: An upper bound on the rows of ``lines``, where one came for free.
         null_tokens: Words to read as null. By default only empty fields are, because ``None``
             and ``NA`` are valid answers.
     """
@@ -43,14 +44,17 @@ class CsvExport:
     headers: DataFrame
     n_files: int
     key_bytes: int
+    n_lines: int | None = None
     null_tokens: tuple[str, ...] = ()
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvExport":
         """An export given as one row per line. A file's lowest line is its header."""
-        starts = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
-        n_files, key_bytes, last_header_no = starts.agg(
-            F.count("*"), total(row_bytes(starts)), F.max("header_no")
+        files = lines.groupBy("file_id").agg(
+            F.min("line_no").alias("header_no"), F.count("*").alias("n_lines")
+        )
+        n_files, key_bytes, n_lines, last_header_no = files.agg(
+            F.count("*"), total(row_bytes(files)), total("n_lines"), F.max("header_no")
         ).first()
         # The bound is pushed into the scan, which then skips nearly all of the text.
         headers = (
@@ -61,7 +65,7 @@ class CsvExport:
                 F.min_by("line_text", "line_no").alias("header_text"),
             )
         )
-        return cls(lines, headers, n_files, key_bytes)
+        return cls(lines, headers, n_files, key_bytes, n_lines)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str) -> "CsvExport":

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from chartloom.clinical import COHORT_MIN_ROWS, SYSTOLIC
 from chartloom.functions.columns import or_zero, present
-from chartloom.functions.numbers import breached_side
 from chartloom.operators.aggregates import first_per_group, frequencies
-from chartloom.operators.lookup import fits_broadcast
-from chartloom.plans.readings import numeric, of_signs
+from chartloom.operators.frames import no_rows
+from chartloom.plans.readings import judged, of_signs
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs, StoredTable
-from chartloom.streaming.arrivals import delivery_label, for_each_delivery, run_stream, stream_table
-from chartloom.workspace import materialize
+from chartloom.streaming.arrivals import delivery_label, for_each_delivery, stream_table
+from chartloom.workspace import materialized_briefly
 
 
 def stream_implausible_alerts(
@@ -21,25 +20,26 @@ def stream_implausible_alerts(
 ) -> DataFrame:
     """Append one review alert for each arriving reading that breaks its code's limits.
 
-    A copy raises no second alert, however much later it comes. Plausible rows are dropped before
-    that check, so the stream's state holds only the alerts.
+    A copy raises no second alert, however much later it comes. The review table itself is the
+    memory of what was raised, and copies within a delivery are merged before they are shuffled.
     """
     name, outputs = "live_alerts", Outputs(spark, output_dir)
     reading = ["patient", "observed_at", "code"]
     stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, [*reading, "value_text"])
     limits = read_table(spark, data_dir, ANALYTE_LIMITS)
-    ruled = numeric(stream).join(F.broadcast(limits) if fits_broadcast(limits) else limits, "code")
-    # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-    judged = ruled.select(
-        *reading,
-        (F.col("value_num") + 0.0).alias("value_num"),
-        breached_side("value_num", "low_limit", "high_limit").alias("side"),
-    )
-    alerts = judged.where(present("side")).dropDuplicates([*reading, "value_num"])
+    raised = outputs.table(name)
+
+    def alerts_in(rows: DataFrame) -> DataFrame:
+        implausible = judged(rows, limits).where(present("side"))
+        return implausible.select(*reading, "value_num", "side").distinct()
+
+    def add(rows: DataFrame, number: int) -> None:
+        alerts = alerts_in(rows)
+        unseen = alerts.subtract(raised.read()) if raised.exists() else alerts
+        raised.append(unseen, delivery_label(number))
 
-    path = f"{outputs.path}/{name}"
-    run_stream(alerts.writeStream.format("parquet").option("path", path), outputs, name)
-    return spark.read.schema(alerts.schema).parquet(path)
+    for_each_delivery(stream, outputs, name, add)
+    return raised.read() if raised.exists() else alerts_in(no_rows(spark, stream.schema))
 
 
 def _history_counts(observations: DataFrame) -> DataFrame:
@@ -49,12 +49,14 @@ def _history_counts(observations: DataFrame) -> DataFrame:
     )
 
 
-def _counted_on(progress: StoredTable, rows: DataFrame) -> DataFrame:
-    """The new progress of the patients in a delivery: their counts and first arrival times."""
+def _arrivals(rows: DataFrame) -> DataFrame:
+    """Per patient in a delivery: the number of rows, and the first few arrival times."""
     first_rows = first_per_group(rows, ["patient"], ["received_at"], COHORT_MIN_ROWS)
     times = first_rows.groupBy("patient").agg(F.collect_list("received_at").alias("arrived"))
-    counts = frequencies(rows, ["patient"], "n_arrived")
-    arrivals = materialize(counts.join(times, "patient"), "arrivals")
+    return frequencies(rows, ["patient"], "n_arrived").join(times, "patient")
+
+
+def _counted_on(progress: StoredTable, arrivals: DataFrame) -> DataFrame:
     all_times = F.concat(F.coalesce("earliest", F.array()), "arrived")
     return arrivals.join(progress.read_matching(arrivals), "patient", "left").select(
         "patient",
@@ -88,7 +90,8 @@ def stream_systolic_cohort(
 
     def add(rows: DataFrame, number: int) -> None:
         label = delivery_label(number)
-        progress.upsert(_counted_on(progress, rows), label)
+        with materialized_briefly(_arrivals(rows), "arrivals") as arrivals:
+            progress.upsert(_counted_on(progress, arrivals), label)
         members.upsert(_new_members(progress.written_as(label)), label)
 
     columns = ["patient", "code", "received_at"]

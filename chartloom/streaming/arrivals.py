@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartloom import filesystem
 from chartloom.schemas import Table
@@ -56,21 +55,6 @@ def stream_table(
     return spark.readStream.schema(table.schema).options(**options).parquet(path).select(*columns)
 
 
-def run_stream(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    """Process everything that has arrived since the last run of the job called ``name``.
-
-    If the session sets ``spark.chartloom.triggerInterval``, go on until the query is stopped.
-    """
-    interval = outputs.spark.conf.get(TRIGGER_INTERVAL, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{outputs.path}/_checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def for_each_delivery(
     stream: DataFrame,
     outputs: Outputs,
@@ -78,11 +62,24 @@ def for_each_delivery(
     apply: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Call ``apply`` on each micro-batch and its number.
+    """Call ``apply`` on each new micro-batch and its number, for the job called ``name``.
 
     After a failure the last number comes again with the same rows, and must then change nothing.
+    The call ends when the stream has caught up or, if the session sets
+    ``spark.chartloom.triggerInterval``, when the query is stopped.
     """
-    run_stream(stream.writeStream.outputMode(output_mode).foreachBatch(apply), outputs, name)
+    interval = outputs.spark.conf.get(TRIGGER_INTERVAL, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(apply)
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{outputs.path}/_checkpoints/{name}")
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def delivery_label(number: int) -> str:

@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -52,15 +53,34 @@ def release_scratch(spark: SparkSession) -> None:
     filesystem.remove_folder(spark, _run_folder(spark))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch path, whose content is deleted when the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        filesystem.remove_folder(spark, path)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and continue from there.
 
     This cuts the lineage and gives the optimizer the real size of the result.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def materialized_briefly(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-lived stream leaves no litter."""
+    with temporary_folder(df.sparkSession, purpose) as path:
+        yield _written(df, path)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
 from chartloom.sources import text_files
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
 from chartloom.sources.folder import MULTILINE_CSV, NULL_TOKENS, open_export, read_table
+from chartloom.sources.inference import infer_column_types, inferred_records
 from chartloom.sources.loaded import LoadedTable
-from chartloom.sources.records import first_records, infer_column_types, inferred_records
+from chartloom.sources.records import first_records
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_csv_files, write_csv
 from tests.odd_records import csv_line

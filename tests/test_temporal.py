@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from chartloom.operators.temporal import with_covering_interval, with_previous_value
+from chartloom.operators.as_of import with_previous_value
+from chartloom.operators.intervals import with_covering_interval
 from tests.support import assert_rows, at, frame
 
 MICROSECOND = datetime.timedelta(microseconds=1)
@@ -80,8 +81,9 @@ def test_points_stay_when_no_interval_covers_any(spark):
     assert_rows(covering(spark, points, []), [("a", at("2020-01-01"), 0, None)] * 2)
 
 
-def test_heavy_overlap_is_counted_without_forming_pairs(spark):
-    times = [at("2020-01-01") + datetime.timedelta(seconds=n) for n in range(20_000)]
-    intervals = [("a", time, at("2021-01-01"), f"i{n}") for n, time in enumerate(times)]
+@pytest.mark.parametrize("gap", [1, 100_000])
+def test_heavy_overlap_is_counted_without_forming_pairs(spark, gap):
+    times = [at("2020-01-01") + datetime.timedelta(seconds=n * gap) for n in range(20_000)]
+    intervals = [("a", time, at("9999-12-31"), f"i{n}") for n, time in enumerate(times)]
     expected = [("a", time, n + 1, f"i{n}") for n, time in enumerate(times)]
     assert_rows(covering(spark, [("a", time) for time in times], intervals), expected)
