@@ -8,5 +8,3 @@ The layers, from the bottom up:
 - ``plans``: the batch jobs over patients, encounters and observations.
 - ``streaming``: the jobs that keep results current while data arrives.
 """
-
-__version__ = "0.1.0"

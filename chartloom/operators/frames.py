@@ -47,3 +47,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*nulls)
+
+
+def in_session(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows, to be computed by another session: that of a union's first input."""
+    return no_rows(spark, df.schema).union(df)

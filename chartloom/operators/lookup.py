@@ -38,22 +38,13 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(total(row_bytes(df))).first()[0]
 
 
-def fits_broadcast(df: DataFrame, known_bytes: int | None = None) -> bool:
-    """Whether ``df`` is small enough to copy to every executor, and the session allows that."""
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    size = measure_bytes(df) if known_bytes is None else known_bytes
-    return size <= _setting(spark, BROADCAST_BYTES)
-
-
 def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that readies a large table for a join with ``keys``, on all columns of those.
 
     If the keys can be broadcast, rows without a partner are dropped at the scan and never
     shuffled. Otherwise the table is left as it is.
     """
-    if not fits_broadcast(keys):
+    if measure_bytes(keys) > _setting(keys.sparkSession, BROADCAST_BYTES):
         return lambda table: table
     return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -108,11 +99,12 @@ def lookup(
 
     spark = facts.sparkSession
     size = measure_bytes(dimension) if dimension_bytes is None else dimension_bytes
-    if fits_broadcast(dimension, size):
+    limit = _setting(spark, BROADCAST_BYTES)
+    if size <= limit:
         return facts.join(F.broadcast(dimension), same_key, how).drop(*hidden.values())
 
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if size / n_partitions <= _setting(spark, BROADCAST_BYTES):
+    if size / n_partitions <= limit:
         # A task can hold its share of the dimension, which spares it sorting the facts.
         dimension = dimension.hint("shuffle_hash")
     hot = hot_key_hashes(facts.select(*left) if fact_keys is None else fact_keys)

@@ -9,24 +9,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import column, or_zero, total
-from chartloom.operators.frames import aggregate_to_rows
+from chartloom.functions.columns import ColumnOrName, column, total
+from chartloom.operators.frames import constant_rows, in_session, union_all
+from chartloom.session import sibling_session
+from chartloom.workspace import materialize
 
 _SHARDS = 256
 # 2**14 registers give a standard error of about 0.8%.
 _HLL_BITS = 14
 # Gives a rank error of about 0.04%.
 _KLL_SIZE = 8192
+# A sketch never outgrows the values it was fed, nor about 200 kB.
+_OPEN_SKETCHES = 4096
 
 
-def _sharded(df: DataFrame) -> DataFrame:
-    return df.withColumn("_shard", F.spark_partition_id() % _SHARDS)
+def _sharded(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    # Sketches interpret their argument row by row, so it is computed here, in generated code.
+    return df.select(*columns, (F.spark_partition_id() % _SHARDS).alias("_shard"))
 
 
-def _distinct_sketch(name: str) -> Column:
-    # The sketch takes few types and skips empty strings, so it is fed hashes.
+def _hashed(name: str) -> Column:
+    # The distinct sketch takes few types and skips empty strings, so it is fed hashes.
     value = column(name)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS)
+    return F.when(value.isNotNull(), F.xxhash64(value)).alias(name)
+
+
+def _with_many_open_sketches(result: DataFrame) -> DataFrame:
+    """Compute a result in a session that keeps many sketches in memory per task.
+
+    Beyond 128 groups, Spark by default sorts a task's rows instead, which takes twice as long.
+    """
+    roomy = sibling_session(result.sparkSession)
+    roomy.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", _OPEN_SKETCHES)
+    return in_session(result.sparkSession, materialize(in_session(roomy, result), "estimates"))
 
 
 def _estimate(sketch: Column) -> Column:
@@ -36,28 +51,26 @@ def _estimate(sketch: Column) -> Column:
 
 def approx_column_cardinalities(df: DataFrame) -> DataFrame:
     """Per column: the exact rows and filled cells, and an estimate of the distinct values."""
-    places = dict(enumerate(df.columns))
+    summaries = [
+        F.struct(F.lit(name), F.count(hashes), F.hll_sketch_agg(hashes, _HLL_BITS))
+        for name, hashes in zip(df.columns, map(column, df.columns))
+    ]
     shards = (
-        _sharded(df)
+        _sharded(df, *map(_hashed, df.columns))
         .groupBy("_shard")
+        .agg(F.count("*").alias("n_rows"), F.array(*summaries).alias("columns"))
+        .select("n_rows", F.inline_outer("columns").alias("column_name", "n_filled", "sketch"))
+    )
+    every_column = constant_rows(df.sparkSession, ({"column_name": name} for name in df.columns))
+    return (
+        union_all([shards, every_column])
+        .groupBy("column_name")
         .agg(
-            F.count("*").alias("n_rows"),
-            *(F.count(column(name)).alias(f"filled_{place}") for place, name in places.items()),
-            *(_distinct_sketch(name).alias(f"sketch_{place}") for place, name in places.items()),
+            total("n_rows").alias("n_rows"),
+            total("n_filled").alias("n_filled"),
+            _estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
     )
-    return aggregate_to_rows(
-        shards,
-        (
-            {
-                "column_name": name,
-                "n_rows": total("n_rows"),
-                "n_filled": total(f"filled_{place}"),
-                "approx_distinct": or_zero(_estimate(F.hll_union_agg(f"sketch_{place}"))),
-            }
-            for place, name in places.items()
-        ),
-    )
 
 
 def approx_running_distinct(
@@ -68,21 +81,22 @@ def approx_running_distinct(
     The columns are ``n_rows``, ``approx_in_period`` and ``approx_so_far``.
     """
     shards = (
-        _sharded(df)
+        _sharded(df, *keys, period, _hashed(counted))
         .groupBy(*keys, period, "_shard")
-        .agg(F.count("*").alias("n_rows"), _distinct_sketch(counted).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(counted, _HLL_BITS).alias("sketch"))
     )
     periods = shards.groupBy(*keys, period).agg(
         F.sum("n_rows").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy(*keys).orderBy(period))
-    return periods.withColumn("so_far", so_far).select(
+    estimates = periods.withColumn("so_far", so_far).select(
         *keys,
         period,
         "n_rows",
         _estimate(F.col("sketch")).alias("approx_in_period"),
         _estimate(F.col("so_far")).alias("approx_so_far"),
     )
+    return _with_many_open_sketches(estimates)
 
 
 def approx_quantiles(
@@ -94,12 +108,12 @@ def approx_quantiles(
     their estimates can differ slightly between runs.
     """
     shards = (
-        _sharded(df)
+        _sharded(df, *keys, value)
         .groupBy(*keys, "_shard")
         .agg(F.kll_sketch_agg_double(value, _KLL_SIZE).alias("sketch"))
     )
     groups = shards.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
-    return groups.select(
+    estimates = groups.select(
         *keys,
         F.kll_sketch_get_n_double("sketch").alias("n_numeric"),
         *(
@@ -107,3 +121,4 @@ def approx_quantiles(
             for name, p in quantiles.items()
         ),
     )
+    return _with_many_open_sketches(estimates)

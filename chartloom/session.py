@@ -8,8 +8,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Sketches are kept per code; beyond this many groups a task sorts its rows instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A whole analysis generates more than the default 100 classes, and streams reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every expression makes wide plans slow to build.
@@ -27,3 +25,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without touching the caller's."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling

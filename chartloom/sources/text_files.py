@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
-from chartloom.operators.frames import constant_rows, no_rows
+from chartloom.operators.frames import constant_rows, in_session
+from chartloom.session import sibling_session
 from chartloom.workspace import materialize, run_together
 
 # Up to this many files are worth addressing one by one.
@@ -26,7 +27,7 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._spark = spark
-        scanner = _sibling_session(spark)
+        scanner = sibling_session(spark)
         self._text = scanner.read.text(paths, recursiveFileLookup=True)
         self.uris = self._text.inputFiles()
         # With both sizes equal, files are cut at fixed offsets and no two pieces share a task.
@@ -43,8 +44,8 @@ class TextFiles:
         """
         row_in_piece = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
         lines = _as_lines(self._text, F.col("_metadata.file_block_start") + row_in_piece + 1)
-        # A frame belongs to the session of its first input; the scan keeps its own file settings.
-        return no_rows(self._spark, lines.schema).unionByName(lines)
+        # The scan keeps the file settings of the session that created it.
+        return in_session(self._spark, lines)
 
     def first_lines(self) -> DataFrame:
         """Line 1 of every file. A few files are only opened; many take a scan of their own."""
@@ -67,16 +68,6 @@ class TextFiles:
         return min(max(n_bytes // n_splits + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
 
 
-def _sibling_session(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, which can be changed without touching the caller's."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
 def _as_lines(text: DataFrame, line_no: Column) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),

@@ -45,6 +45,7 @@ def test_identical_rows_of_a_hot_key_are_shared_by_all_tasks(spark, hot_key):
     shuffled = {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
+        BROADCAST_BYTES: 0,
         HOT_KEY_ROWS: 1000,
     }
     with settings(spark, shuffled):
