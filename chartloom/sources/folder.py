@@ -80,7 +80,9 @@ def read_records(spark: SparkSession, data_dir: str, keyed: bool = False) -> Rec
 
 def export_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     """Where the CSV export of a table lies."""
-    names = [f"{table.name}_csv.parquet", f"{table.name}.csv", table.name]
+    names = [f"{table.name}_csv.parquet", f"{table.name}.csv"]
+    if not Outputs(spark, data_dir).table(table.name).exists():
+        names.append(table.name)
     for name in names:
         if filesystem.exists(spark, f"{data_dir}/{name}"):
             return f"{data_dir}/{name}"

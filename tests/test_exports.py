@@ -116,6 +116,8 @@ def test_rejected_records_keep_their_text_and_a_rerun_doubles_nothing(spark, tmp
         accepted = ingest_observations(spark, str(tmp_path), output)
     assert_rows(accepted.select("observed_at", "value_text"), [(at("2020-01-01"), "NA")])
     assert_rows(read_table(spark, output, OBSERVATIONS), accepted)
+    with pytest.raises(FileNotFoundError, match="holds no export"):
+        open_export(spark, output, OBSERVATIONS)
     assert_rows(
         LoadedTable(Outputs(spark, output), OBSERVATIONS).quarantined(),
         [
