@@ -13,7 +13,7 @@ from chartloom.operators.quality import text_examples
 from chartloom.plans.analytes import code_stats
 from chartloom.plans.cohorts import cohort_size
 from chartloom.plans.encounters import count_encounters, typical_encounters
-from chartloom.plans.summary import summary_report
+from chartloom.plans.summary import parsed_once, summary_report
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
 from chartloom.sources.folder import open_export, open_exports
 from chartloom.sources.records import first_records
@@ -40,12 +40,11 @@ def export_clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the report of ``clinical_summary`` for an export that has not been loaded."""
     patients, encounters, observations = open_exports(spark, data_dir, *RECORD_TABLES)
     visits = encounters.records(ENCOUNTERS.headers("id", "patient"))
-    systolic = observations.mentioning(SYSTOLIC.code)
+    needed = OBSERVATIONS.headers("patient", "code", "description", "value_text")
     return summary_report(
         patients.records(PATIENTS.headers("id", "ethnicity", "gender")),
         count_encounters(visits, ids_may_repeat=True),
-        observations.records(OBSERVATIONS.headers("code", "description")),
-        systolic_rows=systolic.records(OBSERVATIONS.headers("patient", "code", "value_text")),
+        parsed_once(observations.records(needed)),
     )
 
 

@@ -15,8 +15,9 @@ from chartloom.plans.cohorts import cohort
 from chartloom.plans.encounters import encounters_per_patient, typical_encounters
 from chartloom.plans.readings import numeric, of_signs
 from chartloom.schemas import OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import read_table
+from chartloom.sources.folder import is_curated, read_table
 from chartloom.sources.store import Outputs
+from chartloom.workspace import materialize
 
 TOP_CODES = 10
 
@@ -48,17 +49,18 @@ def _fixed_items(df: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def parsed_once(observations: DataFrame) -> DataFrame:
+    """What the report needs of observations that come from CSV, stored for its three scans."""
+    is_systolic = F.col("code") == SYSTOLIC.code
+    details = [F.when(is_systolic, F.col(name)).alias(name) for name in ("patient", "value_text")]
+    return materialize(observations.select(*LABELLED_CODE, *details), "summary-input")
+
+
 def summary_report(
-    patients: DataFrame,
-    encounter_counts: DataFrame,
-    observations: DataFrame,
-    systolic_rows: DataFrame | None = None,
+    patients: DataFrame, encounter_counts: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``.
-
-    ``systolic_rows`` may name a source of all systolic observations that is cheaper to read.
-    """
-    readings = of_signs(observations if systolic_rows is None else systolic_rows, [SYSTOLIC])
+    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``."""
+    readings = of_signs(observations, [SYSTOLIC])
     typical = {item: F.max(f"{item}_encounters") for item in ("mean", "median")}
     distribution = describe(numeric(readings), ["code"], "value_num")
     statistics = {item: F.max(name) for item, name in _DISTRIBUTION_ITEMS.items()}
@@ -81,10 +83,11 @@ def clinical_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write one report of demographics, encounters per patient, top codes and systolic pressure."""
+    observations = read_table(spark, data_dir, OBSERVATIONS)
     report = summary_report(
         read_table(spark, data_dir, PATIENTS),
         encounters_per_patient(spark, data_dir),
-        read_table(spark, data_dir, OBSERVATIONS),
+        observations if is_curated(spark, data_dir, OBSERVATIONS) else parsed_once(observations),
     )
     return Outputs(spark, output_dir).publish("clinical_summary", report)
 

@@ -23,8 +23,8 @@ from chartloom.workspace import run_together, scratch_folder
 _COMMIT = "commit"
 _COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(\d+)-(full|append|upsert)-?([^/]*)$")
 
-# Upserts that may pile up before they are folded into a new full copy.
-MAX_PENDING_UPSERTS = 16
+# Writes that may pile up before they are folded into a new full copy.
+MAX_PENDING_WRITES = 16
 
 
 class Commit(NamedTuple):
@@ -121,8 +121,13 @@ class StoredTable:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
         if not (label and self.has(label)):
             self._write(rows, "upsert", label)
-        if len(self.current_commits()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), label)
+        self.fold_if_fragmented()
+
+    def fold_if_fragmented(self) -> None:
+        """Write a new full copy once many small writes have piled up, to keep reading cheap."""
+        commits = self.current_commits()
+        if len(commits) > MAX_PENDING_WRITES:
+            self.replace(self.read(), commits[-1].label)
 
     def _started_commits(self) -> list[Commit]:
         return sorted(map(Commit.at, filesystem.find(self.spark, self.path, f"{_COMMIT}=*")))

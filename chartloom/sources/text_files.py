@@ -58,7 +58,7 @@ class TextFiles:
 
     def _first_line(self, uri: str) -> Row | None:
         text = self._spark.read.text(filesystem.pattern_for_uri(uri))
-        return _as_lines(text, F.lit(1)).first()
+        return _as_lines(text.where("_metadata.file_block_start = 0"), F.lit(1)).first()
 
     def _split_bytes(self) -> int:
         if len(self.uris) > FEW_FILES:

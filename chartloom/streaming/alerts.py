@@ -37,6 +37,7 @@ def stream_implausible_alerts(
         alerts = alerts_in(rows)
         unseen = alerts.subtract(raised.read()) if raised.exists() else alerts
         raised.append(unseen, delivery_label(number))
+        raised.fold_if_fragmented()
 
     for_each_delivery(stream, outputs, name, add)
     return raised.read() if raised.exists() else alerts_in(no_rows(spark, stream.schema))

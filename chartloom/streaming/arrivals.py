@@ -23,6 +23,9 @@ _MAX_ROWS_PER_FILE = 500_000
 def delivery_options(waiting: DataFrame) -> dict[str, object]:
     """Options for a file stream over the folder that ``waiting`` reads."""
     per_delivery = math.ceil(len(waiting.inputFiles()) / DELIVERIES)
+    if waiting.sparkSession.conf.get(TRIGGER_INTERVAL, None):
+        # What waits now says nothing about how fast files will come later.
+        per_delivery = MAX_FILES_PER_DELIVERY
     return {
         "maxFilesPerTrigger": min(max(per_delivery, 1), MAX_FILES_PER_DELIVERY),
         # By default, a file that is moved in with a timestamp over a week old is never read.

@@ -35,7 +35,7 @@ def test_a_labelled_append_happens_once(spark, tmp_path):
 
 
 def test_the_last_upsert_wins_before_and_after_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(store, "MAX_PENDING_WRITES", 3)
     table, expected = StoredTable(spark, str(tmp_path), keys=["k"]), {"kept": 0, "busy": 0}
     table.replace(frame(spark, PAIRS, expected.items()))
     for number in range(1, 5):
