@@ -1,6 +1,6 @@
 """Limits learned from the data by repeatedly setting aside values far from the mean."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from chartloom.operators.lookup import lookup, measure_bytes
 from chartloom.operators.quantiles import MEDIAN, describe_counts, value_counts
 from chartloom.workspace import materialize
 
+MAX_VALUES_PER_TASK = 50_000
+
 
 def _moments_of_kept() -> list[Column]:
     """Aggregates over the kept value counts that give a group's next state."""
@@ -28,6 +30,21 @@ def _moments_of_kept() -> list[Column]:
     ]
 
 
+def _joiner(
+    counts: DataFrame, keys: Sequence[str], state_bytes: int
+) -> Callable[[DataFrame], DataFrame]:
+    """How each pass puts the state of a group beside its value counts.
+
+    If every group has few distinct values, one partitioning by group serves all passes, which
+    then need no further shuffle. Otherwise groups stay split, and each pass is a lookup.
+    """
+    sizes = counts.groupBy(*keys).count()
+    if sizes.where(F.col("count") > MAX_VALUES_PER_TASK).isEmpty():
+        by_group = counts.repartition(*keys)
+        return lambda state: by_group.join(state.hint("merge"), list(keys))
+    return lambda state: lookup(counts, state, keys, "inner", dimension_bytes=state_bytes)
+
+
 def clipped_limits(
     df: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
@@ -39,7 +56,7 @@ def clipped_limits(
     counts = materialize(value_counts(df, keys, value), "value-counts")
     start = describe_counts(counts, keys, MEDIAN).withColumn("n_kept", F.col("n_numeric"))
     state = materialize(start, "clipping-state")
-    state_bytes = measure_bytes(state)
+    join = _joiner(counts, keys, measure_bytes(state))
 
     # The kept values of a group always form one interval, so its two ends are all the state.
     value, lowest, highest = F.col("value"), F.col("min_value"), F.col("max_value")
@@ -49,8 +66,7 @@ def clipped_limits(
     moments = _moments_of_kept()
     # A pass leaves a settled group as it is, so all passes go into one plan with no test between.
     for _ in range(max_passes):
-        judged = lookup(counts, state, keys, "inner", dimension_bytes=state_bytes)
-        state = judged.where(is_kept).groupBy(*keys).agg(*moments)
+        state = join(state).where(is_kept).groupBy(*keys).agg(*moments)
 
     limits = [(centre - reach).alias("low_limit"), (centre + reach).alias("high_limit")]
     return state.select(*keys, "n_numeric", "n_kept", *limits)

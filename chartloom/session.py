@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def sibling_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which can be changed without touching the caller's."""
     sibling = spark.newSession()

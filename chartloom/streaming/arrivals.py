@@ -1,12 +1,13 @@
 """Streams over a data folder, and running them from a checkpoint."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from chartloom import filesystem
 from chartloom.schemas import Table
+from chartloom.session import overridden
 from chartloom.sources.folder import parquet_path, read_table
 from chartloom.sources.store import Outputs
 
@@ -64,6 +65,7 @@ def for_each_delivery(
     name: str,
     apply: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, object] | None = None,
 ) -> None:
     """Call ``apply`` on each new micro-batch and its number, for the job called ``name``.
 
@@ -73,12 +75,10 @@ def for_each_delivery(
     """
     interval = outputs.spark.conf.get(TRIGGER_INTERVAL, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{outputs.path}/_checkpoints/{name}")
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    # A query copies the session's settings when it starts.
+    with overridden(outputs.spark, settings or {}):
+        query = writer.start(checkpointLocation=f"{outputs.path}/_checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

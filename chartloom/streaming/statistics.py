@@ -15,6 +15,10 @@ from chartloom.sources.folder import read_keyed
 from chartloom.sources.store import Outputs
 from chartloom.streaming.arrivals import delivery_label, for_each_delivery, stream_table
 
+# Each shuffle partition is a state store that every micro-batch must commit. One sum per code
+# needs few of them, however large the cluster; the scan and the partial sums are unaffected.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 8}
+
 _MICROS_PER_HOUR = 3_600_000_000
 _MONITORED = ("n_rows", "n_no_value", "n_text", "n_no_encounter", "n_no_patient", "n_late")
 
@@ -30,7 +34,7 @@ def stream_code_stats(
     def publish(current: DataFrame, number: int) -> None:
         table.replace(current, delivery_label(number))
 
-    for_each_delivery(stats, outputs, name, publish, output_mode="complete")
+    for_each_delivery(stats, outputs, name, publish, "complete", _FEW_STATE_STORES)
     return table.read() if table.exists() else no_rows(spark, stats.schema)
 
 

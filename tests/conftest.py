@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from chartloom.session import build_session
+from chartloom.session import build_session, overridden
 from tests.odd_records import OddRecords
-from tests.support import FAR_FROM_UTC, NOTHING_IS_SMALL, settings
+from tests.support import FAR_FROM_UTC, NOTHING_IS_SMALL
 
 # With tiny inputs, time goes into compiling and allocating rather than into rows.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
@@ -53,11 +53,11 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    with settings(spark, NOTHING_IS_SMALL):
+    with overridden(spark, NOTHING_IS_SMALL):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with settings(spark, FAR_FROM_UTC):
+    with overridden(spark, FAR_FROM_UTC):
         yield

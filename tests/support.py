@@ -4,7 +4,6 @@ import datetime
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,21 +32,6 @@ def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def frame(spark: SparkSession, ddl: str, data: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in data]

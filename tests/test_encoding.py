@@ -10,10 +10,11 @@ from chartloom.operators.reshape import wide_means_of_all
 from chartloom.plans import storage
 from chartloom.plans.vitals import daily_wide_all_codes
 from chartloom.schemas import OBSERVATIONS
+from chartloom.session import overridden
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import write_csv, write_encoded_parquet
-from tests.support import assert_rows, at, frame, readings, settings
+from tests.support import assert_rows, at, frame, readings
 
 
 def test_decoding_restores_the_rows_and_their_columns(spark):
@@ -48,7 +49,7 @@ def test_no_saving_is_reported_for_a_lossy_encoding(spark, small_tables, tmp_pat
 def test_distinct_values_ignore_signed_zeros_and_clock_changes(spark):
     # In New York these two instants both read 01:30.
     values = [(0.0, at("2024-11-03T05:30")), (-0.0, at("2024-11-03T06:30"))]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         profile = column_profile(frame(spark, "zero double, time timestamp", values))
         assert_rows(profile.select("column_name", "n_distinct"), [("zero", 1), ("time", 2)])
 
@@ -91,5 +92,5 @@ def test_pivot_of_all_codes_matches_pandas(spark, odd_tables):
 def test_a_pivot_too_wide_is_refused_rather_than_cut(spark):
     table = frame(spark, "k int, code string, v double", [(1, code, 1.0) for code in "abc"])
     narrow = {"spark.sql.pivotMaxValues": 2}
-    with settings(spark, narrow), pytest.raises(ValueError, match="over 2"):
+    with overridden(spark, narrow), pytest.raises(ValueError, match="over 2"):
         wide_means_of_all(table, ["k"], "code", "v")

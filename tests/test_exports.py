@@ -7,6 +7,7 @@ import pytest
 from chartloom.catalog import expected_sql
 from chartloom.plans.ingestion import ingest_observations, patients_as_inferred, rejection_summary
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
+from chartloom.session import overridden
 from chartloom.sources import text_files
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
 from chartloom.sources.folder import MULTILINE_CSV, NULL_TOKENS, open_export, read_table
@@ -16,7 +17,7 @@ from chartloom.sources.records import first_records
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_csv_files, write_csv
 from tests.odd_records import csv_line
-from tests.support import assert_rows, at, day, frame, query, settings, write_archive
+from tests.support import assert_rows, at, day, frame, query, write_archive
 
 BOTH = {"a": "A", "b": "B"}
 
@@ -149,7 +150,7 @@ def test_records_that_span_lines_and_tasks_are_put_together(spark, tmp_path, mon
     remarks = ["plain", "two\nlines", '\n"quoted"\n\n,\n', "long\n" * 300, "a, b", "last\none"]
     lines = ["VALUE,CODE", *(csv_line([remark, "NA"]) for remark in remarks)]
     (tmp_path / "observations.csv").write_text("\n".join(lines))
-    with settings(spark, {MULTILINE_CSV: True, NULL_TOKENS: "None,NA"}):
+    with overridden(spark, {MULTILINE_CSV: True, NULL_TOKENS: "None,NA"}):
         observations = read_table(spark, str(tmp_path), OBSERVATIONS)
     assert_rows(observations.select("value_text", "code"), [(remark, None) for remark in remarks])
 

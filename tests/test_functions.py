@@ -8,8 +8,7 @@ import re
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,8 +18,9 @@ from chartloom.functions.numbers import breached_side, is_text, percent, to_numb
 from chartloom.functions.sizes import code_bytes, text_bytes
 from chartloom.functions.times import age_in_years, to_date, to_instant, utc_day, utc_midnight
 from chartloom.schemas import INT, LONG, MONEY
+from chartloom.session import overridden
 from tests.odd_records import NUMBERS, TEXTS, csv_line
-from tests.support import assert_rows, at, day, frame, settings
+from tests.support import assert_rows, at, day, frame
 
 
 def assert_maps(spark, input_type, expression, cases):
@@ -37,7 +37,7 @@ def python_number(text):
 def test_numbers_are_finite_decimal_numerals_only(spark, ansi):
     short = ("".join(letters) for letters in itertools.product("1.e- d", repeat=4))
     texts = {*NUMBERS, *filter(None, TEXTS), *short, "9" * 400, "0." + "3" * 20_000}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, "string", to_number("x"), {text: python_number(text) for text in texts})
 
 
@@ -103,7 +103,7 @@ def test_age_matches_the_calendar_around_a_leap_day(spark):
     assert_rows(pairs.select("*", age_in_years("born", "on")), expected)
 
 
-@hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(
     records=st.lists(st.lists(st.text('a,"\\ é', max_size=4), min_size=2), min_size=40),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chartloom.operators.joins import DuplicateKeyError, audit_left_join, left_join
 from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS, lookup, measure_bytes
 from chartloom.operators.reconcile import fingerprint, reconcile
-from tests.support import assert_rows, executed_plan, frame, settings
+from chartloom.session import overridden
+from tests.support import assert_rows, executed_plan, frame
 
 
 @pytest.fixture
@@ -48,17 +49,29 @@ def test_identical_rows_of_a_hot_key_are_shared_by_all_tasks(spark, hot_key):
         BROADCAST_BYTES: 0,
         HOT_KEY_ROWS: 1000,
     }
-    with settings(spark, shuffled):
+    with overridden(spark, shuffled):
         joined = lookup(skewed, spark.range(24_000).withColumn("v", F.lit(1)), {"k": "id"})
         per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 24_000
     assert max(per_task) < 24_000 / 4
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_rerun_task_sends_each_row_where_it_went_before(spark):
+    def destinations(seed: int):
+        # After a shuffle, a task that runs again sees the same rows in another order.
+        hot = spark.range(0, 400, numPartitions=4).sortWithinPartitions(F.rand(seed))
+        joined = lookup(hot.withColumn("k", F.col("id") % 2), spark.range(2).toDF("k"), ["k"])
+        return joined.select("id", F.spark_partition_id())
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        assert_rows(destinations(1), destinations(2))
+
+
 def test_a_dimension_is_broadcast_only_within_the_measured_limit(spark, facts, dimension):
     size = measure_bytes(dimension)
     for limit, expected in [(size, True), (size - 1, False)]:
-        with settings(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": 0}):
+        with overridden(spark, {BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": 0}):
             plan = executed_plan(lookup(facts, dimension, {"k": "id"}))
         assert ("BroadcastHashJoin" in plan) == expected
 

@@ -9,9 +9,10 @@ from chartloom.operators.clustering import with_cluster
 from chartloom.operators.regression import fit_least_squares, fit_logistic
 from chartloom.plans import models
 from chartloom.schemas import OBSERVATIONS, PATIENTS
+from chartloom.session import overridden
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs
-from tests.support import assert_rows, at, day, frame, readings, settings
+from tests.support import assert_rows, at, day, frame, readings
 
 
 def pairwise_auc(scores: pd.Series, is_high: pd.Series) -> float:
@@ -78,7 +79,7 @@ def test_an_emptied_cluster_is_refilled_the_same_way_on_any_partitioning(spark):
     table = frame(spark, "id int, x double", enumerate(values)).withColumn("flat", F.lit(1.0))
     clustered = with_cluster(table, ["x", "flat"], 4, ["x", "id"])
     assert {row.cluster_no for row in clustered.collect()} == {0, 1, 2, 3}
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert_rows(with_cluster(table.repartition(5), ["x", "flat"], 4, ["x", "id"]), clustered)
 
 

@@ -12,12 +12,13 @@ import pytest
 
 from chartloom.catalog import jobs, expected_sql
 from chartloom.schemas import ENCOUNTER_REVISIONS, OBSERVATION_FEED, OBSERVATIONS, Table
+from chartloom.session import overridden
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.store import Outputs, StoredTable
 from chartloom.streaming.arrivals import TRIGGER_INTERVAL
 from chartloom.streaming.landing import stream_ingest_observations
 from chartloom.streaming.statistics import stream_code_stats
-from tests.support import assert_matches_sql, assert_rows, query, settings, write_table
+from tests.support import assert_matches_sql, assert_rows, query, write_table
 
 
 class ArrivingTable:
@@ -122,7 +123,7 @@ def test_a_single_file_is_replayed_in_several_deliveries_only_once(spark, odd_ta
 def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, odd_tables, tmp_path):
     source = ArrivingTable(odd_tables, tmp_path / "data", OBSERVATIONS)
     source.deliver(lambda row: row["units"] == "kg")
-    with settings(spark, {TRIGGER_INTERVAL: "100 milliseconds"}), ThreadPoolExecutor() as pool:
+    with overridden(spark, {TRIGGER_INTERVAL: "100 milliseconds"}), ThreadPoolExecutor() as pool:
         job = pool.submit(stream_code_stats, spark, source.data_dir, str(tmp_path / "out"))
         while not (spark.streams.active or job.done()):
             time.sleep(0.05)

@@ -12,7 +12,8 @@ from chartloom.operators.correlation import pairwise_correlation
 from chartloom.operators.numbering import with_position
 from chartloom.operators.quantiles import describe
 from chartloom.plans.analytes import clipped_analyte_limits
-from tests.support import assert_rows, frame, numbers_by_code, rows, settings
+from chartloom.session import overridden
+from tests.support import assert_rows, frame, numbers_by_code, rows
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -64,7 +65,9 @@ def test_description_of_a_whole_table(spark, samples):
     assert_rows(describe(whole, [], "v"), [numpy_description(samples["long tail"])])
 
 
-def test_clipping_matches_a_loop_over_the_values(spark, samples):
+@pytest.mark.parametrize("values_per_task", [100, 1000], ids=["split groups", "whole groups"])
+def test_clipping_matches_a_loop_over_the_values(spark, samples, monkeypatch, values_per_task):
+    monkeypatch.setattr("chartloom.operators.clipping.MAX_VALUES_PER_TASK", values_per_task)
     expected = [(key, *clipped_by_hand(values)) for key, values in samples.items() if key]
     assert_rows(clipped_limits(as_frame(spark, samples), ["k"], "v"), expected)
 
@@ -79,7 +82,7 @@ def test_positions_have_no_gaps_when_a_group_spans_many_ranges(spark):
     draw = random.Random(2)
     groups = {"big": draw.sample(range(10**6), 900), "small": [4, 2], "single": [9]}
     values = [(key, value) for key, group in groups.items() for value in group]
-    with settings(spark, UNMERGED_PARTITIONS):
+    with overridden(spark, UNMERGED_PARTITIONS):
         numbered = with_position(frame(spark, "k string, v int", values), [F.desc("v")], "n", ["k"])
     expected = [
         (key, value, position)
