@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ from chartloom.workspace import release_scratch
 def _add_job(commands, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    parser.set_defaults(function=job)
     parser.add_argument("data_dir", help="folder of Parquet tables or CSV exports")
     for parameter in inspect.signature(job).parameters.values():
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
@@ -23,17 +25,18 @@ def _add_job(commands, name: str, job: Job) -> None:
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif default is not inspect.Parameter.empty:
-            kind = parameter.annotation
+            # Of an optional type such as ``float | None``, the first part reads the argument.
+            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     parser.add_argument("--save", metavar="DIR", help="store the result as a table in this folder")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="chartloom", description="Analyse health records.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One command per job, by default those on health records, with its parameters as options."""
+    parser = argparse.ArgumentParser(prog="chartloom", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         _add_job(commands, name, job)
     return parser
 
@@ -42,15 +45,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, store its result if asked to, and print its first rows."""
     options = dict(vars(arguments))
     name, save_dir, n_shown = options.pop("job"), options.pop("save"), options.pop("show")
-    result = jobs()[name](spark, **options)
+    result = options.pop("function")(spark, **options)
     if save_dir:
         result = Outputs(spark, save_dir).publish(name, result)
     result.show(n_shown, truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run a job in a session of its own, and clear this run's scratch space afterwards."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(offered).parse_args(argv)
     spark = build_session(f"chartloom {arguments.job}")
     try:
         run(spark, arguments)

@@ -1,5 +1,6 @@
 """Small building blocks for other expressions."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -53,6 +54,27 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A literal array of numbers, texts or records, sent to Spark in one piece however long."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def count_below(bounds: Sequence[int], value: ColumnOrName) -> Column:
+    """How many of the ascending ``bounds`` are smaller than ``value``, by binary search."""
+    table, value = constant_array(bounds, "long"), column(value)
+    steps = [2**power for power in reversed(range(len(bounds).bit_length()))]
+
+    def advance(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(table, n_below + step - 1) < value, n_below + step).otherwise(n_below)
+
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
+
+def hash_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a uniform number from 0 up to, but not including, 1."""
+    return F.shiftrightunsigned(hashed, 11) / float(2**53)
+
+
 def computed_once(value: Column) -> Column:
     """The value itself, shielded from filters further down the plan.
 

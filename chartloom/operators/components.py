@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.lookup import lookup, measure_bytes
 from chartloom.operators.profiling import cells
-from chartloom.workspace import materialize
+from chartloom.workspace import LatestTable, Store, materialize
 
 
 def shared_value_edges(df: DataFrame, id_column: str, columns: Sequence[str]) -> DataFrame:
@@ -55,14 +55,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return uses.where(F.col("is_node") & (F.col("n") > 1)).isEmpty()
 
 
-def smallest_connected(edges: DataFrame) -> DataFrame:
+def smallest_connected(edges: DataFrame, store: Store | None = None) -> DataFrame:
     """Point each ``node`` at the smallest id of its component, which itself gets no row.
 
-    Every edge must lead from a ``node`` to a smaller ``parent``.
+    Every edge must lead from a ``node`` to a smaller ``parent``. Each pass is written with
+    ``store``; by default, to a table that replaces that of the pass before.
     """
-    edges = materialize(edges, "edges")
+    store = store or LatestTable().replace
+    edges = store(edges, "edges")
     while not _are_stars(edges):
-        edges = materialize(_contract(edges, measure_bytes(edges)), "edges")
+        edges = store(_contract(edges, measure_bytes(edges)), "edges")
     return edges
 
 

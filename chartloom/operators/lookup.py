@@ -3,11 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import all_of, column, total
-from chartloom.functions.sizes import cell_bytes
+from chartloom.functions.columns import all_of, column, constant_array, total
+from chartloom.functions.sizes import OFFSET_BYTES, cell_bytes, fixed_bytes
+from chartloom.session import shuffle_partitions
+
+How = Literal["left", "inner", "left_semi", "left_anti"]
+Keys = Mapping[str, str] | Sequence[str]
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = "spark.chartloom.broadcastBytes"
@@ -19,9 +23,10 @@ ROW_OVERHEAD_BYTES = 48
 
 # A key at the threshold shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
-# Only this many keys are salted. Any other holds under a thousandth of the rows, is joined
-# unsalted with the same result, and is left to adaptive execution.
-_MAX_SALTED_KEYS = 1000
+# Any key beyond this many per shuffle partition holds under a quarter of one task's rows.
+_HOT_KEYS_PER_PARTITION = 4
+# Fewer rows than this are never worth splitting.
+_MIN_SHARE_ROWS = 200
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -38,87 +43,170 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(total(row_bytes(df))).first()[0]
 
 
+def broadcast_bytes(df: DataFrame) -> int | None:
+    """The measured size of ``df``, or None if its row count alone rules out a broadcast."""
+    least = ROW_OVERHEAD_BYTES + sum(fixed_bytes(field) or OFFSET_BYTES for field in df.schema)
+    too_many = df.count() * least > _setting(df.sparkSession, BROADCAST_BYTES)
+    return None if too_many else measure_bytes(df)
+
+
+def fits_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
+    """Whether a size is known and within ``spark.chartloom.broadcastBytes``."""
+    return n_bytes is not None and n_bytes <= _setting(spark, BROADCAST_BYTES)
+
+
 def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that readies a large table for a join with ``keys``, on all columns of those.
 
     If the keys can be broadcast, rows without a partner are dropped at the scan and never
     shuffled. Otherwise the table is left as it is.
     """
-    if measure_bytes(keys) > _setting(keys.sparkSession, BROADCAST_BYTES):
+    if not fits_broadcast(keys.sparkSession, measure_bytes(keys)):
         return lambda table: table
     return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """Hashes of the combinations of all columns of ``keys`` that are too frequent for one task.
+def task_share(rows: DataFrame) -> int:
+    """The rows that each task gets from an even shuffle. A key with more of them is hot."""
+    return max(rows.count() // shuffle_partitions(rows.sparkSession), _MIN_SHARE_ROWS)
+
+
+def hot_keys(keys: DataFrame, min_rows: int, counted_in: str | None = None) -> DataFrame | None:
+    """The combinations of the columns of ``keys`` that have ``min_rows`` rows; None without any.
 
-    The sample only decides how rows are spread over tasks, never which rows are joined.
+    Each is given as ``_hot_hash``, its ``xxhash64``, and ``_n_salts``, the tasks it should be
+    spread over. There are a few per shuffle partition at most, so the result can be broadcast.
+
+    Args:
+        counted_in: A column that holds each key's number of rows. Without one, a sample is
+            counted. It only decides how rows are spread over tasks, never which are used.
     """
-    threshold = _setting(keys.sparkSession, HOT_KEY_ROWS)
-    fraction = min(1.0, _SAMPLE_HITS / threshold)
+    spark = keys.sparkSession
+    key_hash = F.xxhash64(*(column(name) for name in keys.columns if name != counted_in))
+    if counted_in:
+        n_rows = F.sum(column(counted_in))
+    else:
+        fraction = min(1.0, _SAMPLE_HITS / min_rows)
+        keys, n_rows = keys.sample(fraction=fraction, seed=0), F.count("*") / fraction
+    n_partitions = shuffle_partitions(spark)
+    n_salts = F.least(F.floor(F.col("n_rows") / min_rows) + 1, F.lit(n_partitions))
     hottest = (
-        keys.sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*map(column, keys.columns)).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(_MAX_SALTED_KEYS)
+        keys.groupBy(key_hash.alias("_hot_hash"))
+        .agg(n_rows.alias("n_rows"))
+        .where(F.col("n_rows") >= min_rows)
+        .orderBy(F.desc("n_rows"), "_hot_hash")
+        .limit(_HOT_KEYS_PER_PARTITION * n_partitions)
+        .select("_hot_hash", n_salts.alias("_n_salts"))
+    )
+    found = [row.asDict() for row in hottest.collect()]
+    if not found:
+        return None
+    records = constant_array(found, "struct<_hot_hash: long, _n_salts: int>")
+    return F.broadcast(spark.range(0, 1, numPartitions=1).select(F.inline(records)))
+
+
+def _key_pairs(on: Keys) -> dict[str, str]:
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
+def _join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Keys,
+    how: How,
+    null_safe: bool,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    pairs = _key_pairs(on)
+    hidden = {name: f"_dimension_key_{place}" for place, name in enumerate(pairs.values())}
+    dimension = dimension.withColumnsRenamed(hidden)
+    left = [column(name) for name in pairs]
+    right = [F.col(name) for name in hidden.values()]
+    same_key = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right))
+    if hot is None:
+        return facts.join(dimension, same_key, how).drop(*hidden.values())
+
+    def salted(side: DataFrame, keys: list[Column], name: str, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_hash"), "left")
+        return marked.withColumn(name, salt).drop(*hot.columns)
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    as_fact_keys = [key.try_cast(facts.schema[name].dataType) for name, key in zip(pairs, right)]
+    copies = salted(dimension, as_fact_keys, "_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The salt is the input partition. Unlike a random number it is the same when a lost task
+    # runs again, and unlike a hash of the row it also spreads identical rows.
+    return (
+        salted(facts, left, "_salt", F.spark_partition_id() % n_salts)
+        .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
+        .drop("_salt", "_copy", *hidden.values())
     )
-    return [row.key_hash for row in hottest.collect()]
 
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
-    on: Mapping[str, str] | Sequence[str],
-    how: Literal["left", "inner", "left_semi", "left_anti"] = "left",
+    on: Keys,
+    how: How = "left",
     *,
     dimension_bytes: int | None = None,
     fact_keys: DataFrame | None = None,
+    counted_in: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Add to each fact the other columns of the dimension row that has its key.
 
     A dimension within ``spark.chartloom.broadcastBytes`` is broadcast. Otherwise both sides are
-    shuffled; the facts of a hot key, null included, are spread over all partitions, and the one
-    dimension row they need is copied to each.
+    shuffled; the facts of a hot key, null included, are spread over several partitions, and the
+    one dimension row they need is copied to each.
 
     Args:
         on: Key columns of the facts, mapped to those of the dimension if named differently.
         dimension_bytes: An upper bound on the dimension's size, which saves measuring it.
         fact_keys: The key columns of the facts from a cheaper source, such as the table before
             an earlier join. Hot keys are looked for there.
+        counted_in: A further column of ``fact_keys`` that holds the number of facts per key.
         null_safe: Whether a null key matches a null key.
     """
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    hidden = {name: f"_dimension_key_{place}" for place, name in enumerate(pairs.values())}
-    dimension = dimension.withColumnsRenamed(hidden)
-    left = [column(name) for name in pairs]
-    right = [F.col(name) for name in hidden.values()]
-    same_key = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right))
-
     spark = facts.sparkSession
-    size = measure_bytes(dimension) if dimension_bytes is None else dimension_bytes
-    limit = _setting(spark, BROADCAST_BYTES)
-    if size <= limit:
-        return facts.join(F.broadcast(dimension), same_key, how).drop(*hidden.values())
+    size = broadcast_bytes(dimension) if dimension_bytes is None else dimension_bytes
+    if fits_broadcast(spark, size):
+        return _join(facts, F.broadcast(dimension), on, how, null_safe)
 
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if size / n_partitions <= limit:
+    if size is not None and fits_broadcast(spark, size // shuffle_partitions(spark)):
         # A task can hold its share of the dimension, which spares it sorting the facts.
         dimension = dimension.hint("shuffle_hash")
-    hot = hot_key_hashes(facts.select(*left) if fact_keys is None else fact_keys)
-    if not hot:
-        return facts.join(dimension, same_key, how).drop(*hidden.values())
+    if fact_keys is None:
+        fact_keys = facts.select(*map(column, _key_pairs(on)))
+    hot = hot_keys(fact_keys, _setting(spark, HOT_KEY_ROWS), counted_in)
+    return _join(facts, dimension, on, how, null_safe, hot)
 
-    # The salt is the input partition. Unlike a random number it is the same when a lost task
-    # runs again, and unlike a hash of the row it also spreads identical rows.
-    salt = F.when(F.xxhash64(*left).isin(hot), F.spark_partition_id() % n_partitions).otherwise(0)
-    as_fact_keys = [key.try_cast(facts.schema[name].dataType) for name, key in zip(pairs, right)]
-    last_salt = F.when(F.xxhash64(*as_fact_keys).isin(hot), n_partitions - 1).otherwise(0)
-    copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
-        .drop("_salt", "_copy", *hidden.values())
-    )
+
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, on: Keys, how: How = "left", null_safe: bool = False
+) -> DataFrame:
+    """``lookup`` for a dimension that grows with the facts, and is not worth measuring.
+
+    Keys with more than one task's share of the facts are salted. The key columns of the facts
+    are read beforehand, so these should be cheap to compute.
+    """
+    keys = facts.select(*map(column, _key_pairs(on)))
+    return _join(facts, dimension, on, how, null_safe, hot_keys(keys, task_share(keys)))
+
+
+def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add to each row aggregates over all rows with its non-null ``key``, in one shuffle.
+
+    Ordinary keys go through a window. The rows of a hot key stay where they are: they are
+    aggregated in part on every task, and the few results are broadcast back. ``rows`` are read
+    several times, so they should be a stored table.
+    """
+    group = Window.partitionBy(key)
+    windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    hot = hot_keys(rows.select(key), task_share(rows))
+    if hot is None:
+        return rows.withColumns(windowed)
+    is_hot = F.xxhash64(key) == F.col("_hot_hash")
+    crowd = rows.join(hot, is_hot, "left_semi")
+    values = crowd.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    others = rows.join(hot, is_hot, "left_anti").withColumns(windowed)
+    return others.unionByName(rows.join(F.broadcast(values), key))

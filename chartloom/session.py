@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A join hashes its smaller side instead of sorting both, if every task's share is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A whole analysis generates more than the default 100 classes, and streams reuse theirs.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every expression makes wide plans slow to build.
@@ -28,6 +30,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
 
@@ -15,9 +17,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom import filesystem
+from chartloom.session import overridden
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 _RUN_NAME = f"chartloom-{uuid.uuid4().hex}"
 _SETUP_LOCK = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writer options for tables of long values: little disk, and row groups that a task can hold.
+BULKY = {"compression": "zstd", "parquet.block.size": str(16 * 1024**2)}
 
 # Less input than this is done before a shuffle would be.
 _SPREAD_FROM_BYTES = 512 * 1024
@@ -25,18 +34,22 @@ _SPREAD_FROM_BYTES = 512 * 1024
 _TASK_BYTES = 2 * 1024**2
 
 
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="chartloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     with _SETUP_LOCK:
-        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if configured:
-            return configured
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="chartloom-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
-        return context.getCheckpointDir()
+        return _single_machine_folder()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -63,17 +76,28 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.remove_folder(spark, path)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _written(df: DataFrame, path: str, **writer_options: str) -> DataFrame:
+    df.write.options(**writer_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, **writer_options: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and continue from there.
 
     This cuts the lineage and gives the optimizer the real size of the result.
     """
-    return _written(df, scratch_folder(df.sparkSession, purpose))
+    return _written(df, scratch_folder(df.sparkSession, purpose), **writer_options)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialize`` for work of many large steps, whose tables end with the block.
+
+    Inside the block, a step's shuffle files go as soon as its table is written, so that local
+    disks need room for the largest step rather than for all of them.
+    """
+    with temporary_folder(spark, purpose) as folder, overridden(spark, {_SHUFFLE_CLEANUP: True}):
+        yield lambda df, name: _written(df, f"{folder}/{name}-{uuid.uuid4().hex[:12]}", **BULKY)
 
 
 @contextmanager
@@ -83,6 +107,22 @@ def materialized_briefly(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(df, path)
 
 
+class LatestTable:
+    """The state of an iteration: a scratch table that is deleted once its successor is written."""
+
+    def __init__(self, **writer_options: str):
+        self._writer_options = writer_options
+        self._path: str | None = None
+
+    def replace(self, df: DataFrame, purpose: str) -> DataFrame:
+        """``materialize`` the next state. Frames that read the previous one become unusable."""
+        previous, self._path = self._path, scratch_folder(df.sparkSession, purpose)
+        stored = _written(df, self._path, **self._writer_options)
+        if previous:
+            filesystem.remove_folder(df.sparkSession, previous)
+        return stored
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share out rows whose files are too small to give every core a task; else do nothing.
 
