@@ -24,7 +24,15 @@ from chartloom.llm.rows import unwrapped, wrapped
 
 # A template wins if it saves this share of what it would save on an exact copy of itself.
 _MIN_SAVING = 0.25
-_LEVEL = 12
+# With a target length, the fast strategy leaves unmatched bytes uncoded. A saving then measures
+# what was matched, whereas entropy coding would hide a short notice in its noise.
+_PARAMETERS = {
+    "strategy": zstandard.STRATEGY_FAST,
+    "target_length": 1,
+    "min_match": 6,
+    "hash_log": 12,
+    "window_log": 17,
+}
 # A negation this many words before a notice still belongs to it.
 _LEAD_WORDS = 2
 # A template up to this long is a notice, in which every number is a version.
@@ -58,12 +66,16 @@ def _normal(word: str) -> str:
 
 
 def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(_LEVEL, raw if dictionary else None)
+    # Blanks stand in for no dictionary, so that both sizes come from the same search for matches.
+    raw = zstandard.ZstdCompressionDict(dictionary.ljust(8), zstandard.DICT_TYPE_RAWCONTENT)
+    parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
 def _as_bytes(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+    """The words and some blanks, without which a block that saves little would be stored as is."""
+    text = f" {' '.join(words)}".encode()
+    return text + b" " * (32 + len(text) // 32)
 
 
 def _changes_meaning(expected: Sequence[str], found: Sequence[str], is_notice: bool) -> bool:
