@@ -18,7 +18,7 @@ from chartloom.llm.quality import judge_quality
 from chartloom.llm.rows import utf8
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.similarity import Similarity
-from chartloom.llm.substring_dedup import remove_repeated_passages
+from chartloom.llm.substring_dedup import PassageRule, remove_repeated_passages
 from chartloom.llm.url_filter import UrlRule, judge_urls, rule_table
 from chartloom.llm.warc import read_archives, write_archives
 from chartloom.workspace import scratch_folder
@@ -87,7 +87,7 @@ def mixed_documents(
 
 def deduplicated_passages(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Give each text without the passages that come earlier in the corpus, and where they were."""
-    return remove_repeated_passages(_texts(spark, data_dir), min_words)
+    return remove_repeated_passages(_texts(spark, data_dir), PassageRule(min_words))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

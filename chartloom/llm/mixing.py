@@ -100,6 +100,7 @@ def mix_sources(
     size: ColumnOrName | None = None,
     epochs: float = 1.0,
     seed: int = 0,
+    annotate: bool = True,
     id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
@@ -112,6 +113,7 @@ def mix_sources(
     Args:
         size: What the weights are shares of, such as a count of tokens. By default, documents.
         epochs: The expected size of the mix as a multiple of the corpus.
+        annotate: Whether to add the columns below, or to keep to those of the documents.
 
     Returns:
         A row for each copy, with ``copy_no`` from 0, the source's ``repetition_rate``, and
@@ -135,8 +137,10 @@ def mix_sources(
 
     # The keys are uniform, so equal ranges of them need no sampling pass to be found.
     n_partitions = shuffle_partitions(docs.sparkSession)
-    return (
-        unwrapped(copies, "copy_no", "repetition_rate", "shuffle_key")
+    added = ["copy_no", "repetition_rate", "shuffle_key"]
+    shuffled = (
+        copies.select("row", *added)
         .repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))
         .sortWithinPartitions("shuffle_key")
     )
+    return unwrapped(shuffled, *added) if annotate else unwrapped(shuffled)

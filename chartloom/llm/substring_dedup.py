@@ -8,6 +8,8 @@ A passage that was pasted into the middle of another paragraph, or that spans pa
 makes no two paragraphs similar. Exact copies of that kind are added by ``repeated_runs``.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +24,25 @@ from chartloom.llm.spans import SPAN, Spans, cut_out, map_to_spans, spans_by_doc
 from chartloom.llm.words import Words
 from chartloom.workspace import materialize, scratch_tables
 
-# There are several paragraphs to a document, so their signatures are kept shorter.
-PARAGRAPH_SIMILARITY = Similarity(recall=0.999, max_slots=96)
+
+@dataclass(frozen=True)
+class PassageRule:
+    """Which passages count as repeated.
+
+    Attributes:
+        min_words: Shorter passages, such as headings and stock phrases, are left alone.
+        similarity: When two paragraphs are near duplicates. There are several to a document, so
+            their signatures are kept shorter.
+        within_paragraphs: Whether to cut exact copies that are not whole paragraphs as well.
+    """
+
+    min_words: int = 50
+    similarity: Similarity = Similarity(recall=0.999, max_slots=96)
+    within_paragraphs: bool = True
+
+    def __post_init__(self):
+        if self.min_words < 1:
+            raise ValueError("A passage needs at least one word.")
 
 
 def paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
@@ -53,12 +72,26 @@ def similar_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity)
     return grouped.where(F.struct(*SPAN) != F.col("leader")).drop("n_shingles")
 
 
+def _cut(docs: DataFrame, rule: PassageRule, id_column: str, text_column: str) -> DataFrame:
+    """The wrapped documents beside their remaining ``text`` and their ``removed`` spans."""
+    texts = keyed_texts(docs, id_column, text_column).where(F.col("id").isNotNull())
+    spans = similar_paragraphs(texts, rule.min_words, rule.similarity).select(*SPAN)
+    with scratch_tables(docs.sparkSession, "repeated-runs") as store:
+        if rule.within_paragraphs:
+            spans = spans.union(repeated_runs(texts, rule.min_words, store))
+        cuts = materialize(spans_by_document(spans), "repeated-passages")
+
+    text, has_cuts = F.col("row")[text_column], F.col("spans").isNotNull()
+    marked = keyed_documents(docs, id_column, text_column).join(cuts, DOCUMENT_KEY, "left")
+    # Texts without a cut never leave the JVM.
+    cut = marked.withColumn("cut", computed_once(cut_out(F.when(has_cuts, text), F.col("spans"))))
+    remaining = F.when(has_cuts, F.col("cut.text").cast("string")).otherwise(text)
+    return cut.select("row", remaining.alias("text"), "cut.removed")
+
+
 def remove_repeated_passages(
     docs: DataFrame,
-    min_words: int = 50,
-    similarity: Similarity = PARAGRAPH_SIMILARITY,
-    *,
-    within_paragraphs: bool = True,
+    rule: PassageRule = PassageRule(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -68,31 +101,35 @@ def remove_repeated_passages(
     text. A null or empty text, and that of a document without an id, stays as it is. Rows that are
     equal in id and text count as one document. An empty table gives an empty one.
 
-    Args:
-        min_words: Shorter passages, such as headings and stock phrases, are left alone.
-        within_paragraphs: Whether to cut exact copies that are not whole paragraphs as well.
-
     Returns:
         The documents with their remaining text, ``removed_words``, and ``removed_spans``. Each of
         those has its ``start`` and ``end`` in code points of the original text, and ``n_words``.
     """
-    if min_words < 1:
-        raise ValueError("A passage needs at least one word.")
-    texts = keyed_texts(docs, id_column, text_column).where(F.col("id").isNotNull())
-    spans = similar_paragraphs(texts, min_words, similarity).select(*SPAN)
-    with scratch_tables(docs.sparkSession, "repeated-runs") as store:
-        if within_paragraphs:
-            spans = spans.union(repeated_runs(texts, min_words, store))
-        cuts = materialize(spans_by_document(spans), "repeated-passages")
-
-    text, has_cuts = F.col("row")[text_column], F.col("spans").isNotNull()
-    marked = keyed_documents(docs, id_column, text_column).join(cuts, DOCUMENT_KEY, "left")
-    # Texts without a cut never leave the JVM.
-    cut = marked.withColumn("cut", computed_once(cut_out(F.when(has_cuts, text), F.col("spans"))))
-    n_removed = F.aggregate("cut.removed.n_words", F.lit(0).cast("long"), lambda n, more: n + more)
+    n_removed = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda n, more: n + more)
     results = {
-        text_column: F.when(has_cuts, F.col("cut.text").cast("string")).otherwise(text),
+        text_column: F.col("text"),
         "removed_words": n_removed,
-        "removed_spans": F.col("cut.removed"),
+        "removed_spans": F.col("removed"),
     }
+    return unwrapped(_cut(docs, rule, id_column, text_column), **results)
+
+
+def drop_repeated_passages(
+    docs: DataFrame,
+    rule: PassageRule = PassageRule(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length_column: str | None = None,
+) -> DataFrame:
+    """``remove_repeated_passages`` without its added columns, or documents left with no word.
+
+    A document without cuts stays exactly as it is. In the others, ``length_column`` becomes the
+    code points of the remaining text.
+    """
+    was_cut = F.size("removed") > 0
+    cut = _cut(docs, rule, id_column, text_column).where(~was_cut | F.col("text").rlike(r"\S"))
+    results = {text_column: F.col("text")}
+    if length_column:
+        given = F.col("row")[length_column]
+        results[length_column] = F.when(was_cut, F.length("text")).otherwise(given)
     return unwrapped(cut, **results)

@@ -5,15 +5,13 @@ columns of the documents, so a stage can be left out or run on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartloom.functions.columns import column
 from chartloom.llm.jobs import read_documents
 from chartloom.llm.mixing import mix_sources, tempered_weights
 from chartloom.llm.near_dedup import drop_near_duplicates
 from chartloom.llm.packing import pack_documents
 from chartloom.llm.quality import drop_low_quality
-from chartloom.llm.substring_dedup import remove_repeated_passages
+from chartloom.llm.substring_dedup import drop_repeated_passages
 from chartloom.workspace import BULKY, LatestTable
 
 MIXING_TEMPERATURE = 2.0
@@ -38,10 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if the cuts leave it no word. One without cuts stays exactly as it is.
     """
-    was_cut = F.col("removed_words") > 0
-    cut = remove_repeated_passages(docs).where(~was_cut | F.col("text").rlike(r"\S"))
-    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars).select(*map(column, docs.columns))
+    return drop_repeated_passages(docs, length_column="n_chars")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +44,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Copies share their ``doc_id``. Documents without a source are a source of their own.
     """
-    mixed = mix_sources(docs, tempered_weights(MIXING_TEMPERATURE), size="n_chars")
-    return mixed.select(*map(column, docs.columns))
+    return mix_sources(docs, tempered_weights(MIXING_TEMPERATURE), size="n_chars", annotate=False)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
