@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Mapping, Sequence
-from typing import get_args
+import json
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,13 @@ from chartloom.sources.store import Outputs
 from chartloom.workspace import release_scratch
 
 
+def _reader(annotation: type) -> Callable[[str], object]:
+    """What turns an argument into a parameter of this type. A mapping is given as JSON."""
+    if isinstance(annotation, UnionType):
+        annotation, *_ = get_args(annotation)
+    return json.loads if get_origin(annotation) is Mapping else annotation
+
+
 def _add_job(commands, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -25,8 +34,7 @@ def _add_job(commands, name: str, job: Job) -> None:
         elif isinstance(default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif default is not inspect.Parameter.empty:
-            # Of an optional type such as ``float | None``, the first part reads the argument.
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+            kind = _reader(parameter.annotation)
             parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     parser.add_argument("--save", metavar="DIR", help="store the result as a table in this folder")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")

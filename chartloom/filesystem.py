@@ -46,6 +46,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return storage.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any that lead to it."""
+    storage, location = _locate(spark, path)
+    storage.mkdirs(location)
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files that a writer has just put in ``folder`` from ``*old`` to ``*new``."""
     storage, _ = _locate(spark, folder)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from chartloom.functions.columns import ColumnOrName, column, wholly_matches
 from chartloom.functions.numbers import INTEGER_PATTERN, to_number
-from chartloom.functions.times import to_date, to_instant
+from chartloom.functions.times import to_date, to_instant, to_lenient_instant
 
 # A field and the comma after it. The group is the field without its outer quotes.
 _FIELD = r'"?((?<=")[^"]*(?:""[^"]*)*+|[^,]*)"?,'
@@ -38,7 +38,7 @@ def field_text(field: Column, null_tokens: Sequence[str] = ()) -> Column:
     return F.when(~field.isin(*null_tokens), text) if null_tokens else text
 
 
-def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:
+def typed_value(text: ColumnOrName, data_type: T.DataType, lenient_times: bool = False) -> Column:
     """The text as a value of the type, or null if it isn't one or would lose a digit."""
     text = column(text)
     match data_type:
@@ -47,7 +47,7 @@ def typed_value(text: ColumnOrName, data_type: T.DataType) -> Column:
         case T.DateType():
             return to_date(text)
         case T.TimestampType():
-            return to_instant(text)
+            return to_lenient_instant(text) if lenient_times else to_instant(text)
         case T.DoubleType():
             return to_number(text)
         case T.IntegralType():

@@ -13,7 +13,11 @@ SECONDS_PER_DAY = 86_400
 DAYS_PER_YEAR = 365.25
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INSTANT = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:Z|[+-][0-9]{2}:[0-9]{2})?"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_INSTANT = rf"{_DATE}T{_TIME}{_ZONE}?"
+_LENIENT_INSTANT = rf"{_DATE}(?:[T ]{_TIME}(?:\.[0-9]{{1,9}})?{_ZONE}?)?"
+_DATE_LENGTH = len("YYYY-MM-DD")
 _LENGTH_WITHOUT_ZONE = len("YYYY-MM-DDThh:mm:ss")
 
 
@@ -47,6 +51,33 @@ def to_instant(text: ColumnOrName) -> Column:
     return F.when(wholly_matches(text, _INSTANT), zoned.otherwise(text).try_cast("timestamp_ltz"))
 
 
+def to_lenient_instant(text: ColumnOrName) -> Column:
+    """``to_instant`` that also takes a space for the ``T``, fractions of a second, and bare days.
+
+    Up to nine digits of a fraction are cut to microseconds. A day means its midnight in UTC.
+    """
+    text = column(text)
+    ending = (
+        F.when(F.octet_length(text) == _DATE_LENGTH, "T00:00:00Z")
+        .when(text.rlike(rf"{_ZONE}\z"), "")
+        .otherwise("Z")
+    )
+    is_time = wholly_matches(text, _LENIENT_INSTANT)
+    return F.when(is_time, F.concat(text, ending).try_cast("timestamp_ltz"))
+
+
+def instant_text(instant: ColumnOrName) -> Column:
+    """An instant as ``YYYY-MM-DDThh:mm:ssZ``, with six more digits if it has microseconds."""
+    instant = column(instant)
+
+    def formatted(seconds: str) -> Column:
+        options = {"timeZone": "UTC", "timestampFormat": f"yyyy-MM-dd'T'HH:mm:{seconds}XXX"}
+        return F.to_csv(F.struct(instant), options)
+
+    is_whole = F.unix_micros(instant) % 1_000_000 == 0
+    return F.when(is_whole, formatted("ss")).when(~is_whole, formatted("ss.SSSSSS"))
+
+
 def age_in_years(birthdate: ColumnOrName, day: ColumnOrName) -> Column:
     """Completed years on a day, null before birth.
 

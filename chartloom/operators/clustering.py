@@ -84,6 +84,7 @@ def with_cluster(
     Args:
         start_order: A total order of the rows. Its ``k`` equal slices are the first clusters.
         settled_share: Passes stop once no more than this share of the rows would move.
+        max_passes: If the clusters have not settled by then, ``RuntimeError`` is raised.
     """
     points = with_position(df, start_order, "_position")
     n_points, axes = _standardized(points, features)
@@ -97,6 +98,6 @@ def with_cluster(
         next_means, n_moved = _means(points, axes, nearest, cluster)
         is_settled = n_done > 0 and len(means) == k and n_moved <= settled_share * n_points
         if is_settled or n_moved == 0:
-            break
+            return points.withColumn("cluster_no", cluster).drop("_position")
         cluster, means = nearest, next_means
-    return points.withColumn("cluster_no", cluster).drop("_position")
+    raise RuntimeError(f"The clusters have not settled within {max_passes} passes.")

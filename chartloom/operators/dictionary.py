@@ -4,6 +4,7 @@ The dictionaries of all columns share one table of ``column_name``, ``entry_text
 ``entry_no``. Codes are dense and start at 0 in each column. Null has no entry and stays null.
 """
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, present
 from chartloom.functions.sizes import OFFSET_BYTES, code_bytes, text_bytes
+from chartloom.operators.frames import constant_rows, union_all
 from chartloom.operators.lookup import lookup, narrowing_to, row_bytes
 from chartloom.operators.numbering import with_position
 from chartloom.operators.profiling import cells, column_sizes, column_values
@@ -61,6 +63,12 @@ def new_entries(
     )
 
 
+def _key_counts(entries: DataFrame, given: str) -> DataFrame:
+    """The rows per key. Null has no entry that would count it, so it is always taken for hot."""
+    nulls = constant_rows(entries.sparkSession, [{"n_rows": sys.maxsize}])
+    return union_all([entries.select(given, "n_rows"), nulls])
+
+
 def _translate(
     df: DataFrame,
     dictionaries: DataFrame,
@@ -75,7 +83,7 @@ def _translate(
 
     # Large dictionaries cost a shuffle, so they are applied while the other columns are codes.
     order = sorted(names, key=lambda name: sizes.get(name, 0), reverse=wanted == "entry_text")
-    result = df
+    result, has_counts = df, "n_rows" in dictionaries.columns
     for name in order:
         old, new = names[name]
         entries = dictionaries.where(F.col("column_name") == name)
@@ -84,7 +92,8 @@ def _translate(
             entries.select(given, F.col(wanted).alias(new)),
             {old: given},
             dimension_bytes=sizes.get(name, 0),
-            fact_keys=df.select(old),
+            fact_keys=_key_counts(entries, given) if has_counts else df.select(old),
+            counted_in="n_rows" if has_counts else None,
         ).drop(old)
     renamed = dict(names.values())
     return result.select(*(renamed.get(name, name) for name in df.columns))

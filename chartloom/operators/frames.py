@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.session import shuffle_partitions
+
+_COPIES_PER_TASK = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates. Columns that a frame lacks are null."""
@@ -25,6 +29,16 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+def repeat_rows(df: DataFrame, count: str) -> DataFrame:
+    """Each row as many times as its column ``count`` says. Many tasks share a very large count."""
+    n, first = F.col(count), F.col("_first_copy")
+    firsts = F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_TASK))
+    batches = df.where(n > 0).withColumn("_first_copy", F.explode(firsts))
+    copies = F.sequence(first, F.least(first + _COPIES_PER_TASK, n) - 1)
+    spread = batches.repartition(shuffle_partitions(df.sparkSession))
+    return spread.withColumn("_copy_no", F.explode(copies)).drop("_first_copy", "_copy_no")
+
+
 def _row_array(rows: Iterable[Mapping[str, Any]]) -> tuple[Column, list[str]]:
     """An array of structs from mappings of name to aggregate or constant, and those names."""
     rows = list(rows)

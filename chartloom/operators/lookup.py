@@ -21,6 +21,9 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 1024**2, HOT_KEY_ROWS: 200_000}
 # What a hash table spends on a row besides its values.
 ROW_OVERHEAD_BYTES = 48
 
+# The most values that a scan is asked for one by one.
+MAX_LISTED_VALUES = 500
+
 # A key at the threshold shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
 # Any key beyond this many per shuffle partition holds under a quarter of one task's rows.
@@ -66,6 +69,25 @@ def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def among(values: DataFrame) -> Column:
+    """A condition that holds at least where the one column of ``values`` has any of them.
+
+    It is a list of the values, or their range if they are many. Unlike a join, it is pushed into
+    a scan, which then skips the parts of a sorted table that cannot match.
+    """
+    ((name, data_type),) = values.dtypes
+    value = column(name)
+
+    def constants(found: Sequence[str | None]) -> list[Column]:
+        return [F.lit(text).cast(data_type) for text in found if text is not None]
+
+    listed = values.distinct().select(value.cast("string")).take(MAX_LISTED_VALUES + 1)
+    if len(listed) <= MAX_LISTED_VALUES:
+        return value.isin(constants([text for (text,) in listed])) | value.isNull()
+    bounds = values.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    return value.between(*constants(bounds)) | value.isNull()
+
+
 def task_share(rows: DataFrame) -> int:
     """The rows that each task gets from an even shuffle. A key with more of them is hot."""
     return max(rows.count() // shuffle_partitions(rows.sparkSession), _MIN_SHARE_ROWS)
@@ -105,6 +127,15 @@ def hot_keys(keys: DataFrame, min_rows: int, counted_in: str | None = None) -> D
     return F.broadcast(spark.range(0, 1, numPartitions=1).select(F.inline(records)))
 
 
+def split_off_hot(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups under ``spark.chartloom.hotKeyRows``, and those of any larger ones."""
+    hot = hot_keys(df.select(*keys), _setting(df.sparkSession, HOT_KEY_ROWS))
+    if hot is None:
+        return df, None
+    is_hot = F.xxhash64(*keys) == F.col("_hot_hash")
+    return df.join(hot, is_hot, "left_anti"), df.join(hot, is_hot, "left_semi")
+
+
 def _key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 

@@ -1,15 +1,23 @@
-"""Gap-free row numbers in sort order, without sorting everything in one task."""
+"""Row numbers and running sums in sort order, without sorting everything in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import ColumnOrName
+from chartloom.functions.columns import ColumnOrName, or_zero
 from chartloom.operators.lookup import lookup
 from chartloom.workspace import materialize
 
 
+def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The rows with their ``_range`` of the order, and a ``_serial`` that counts through each."""
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # Range bounds come from a sample, so all uses must see one and the same run.
+    return materialize(ranges.withColumns(places), "sorted-ranges")
+
+
 def with_position(
     df: DataFrame, order_by: Sequence[ColumnOrName], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -18,15 +26,7 @@ def with_position(
     The rows are split into ranges, which are sorted and numbered independently. Each range is
     then shifted by the rows before it. For a repeatable result the order must have no ties.
     """
-    order = [*within, *order_by]
-    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range bounds come from a sample, so both uses below must see one and the same run.
-    numbered = materialize(
-        ranges.withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "sorted-ranges",
-    )
+    numbered = _sorted_ranges(df, [*within, *order_by])
     run = [*within, "_range"]
     runs = numbered.groupBy(*run).agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
     in_order = Window.partitionBy(*within or [F.lit(0)]).orderBy("_range")
@@ -35,3 +35,24 @@ def with_position(
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(
         "_range", "_serial", "_shift"
     )
+
+
+def with_running_sums(
+    df: DataFrame, within: Sequence[str], order_by: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Add, for each ``name: column``, the column's sum up to and including each row of its group.
+
+    Like ``with_position``, this sums up ranges independently, however large a group is. The keys
+    and the summed columns must not be null.
+    """
+    ranged, run = _sorted_ranges(df, [*within, *order_by]), [*within, "_range"]
+    carried = {name: f"_before_{name}" for name in sums}
+    earlier = Window.partitionBy(*within).orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*run).agg(*(F.sum(part).alias(name) for name, part in sums.items()))
+    before = totals.select(*run, *(F.sum(name).over(earlier).alias(carried[name]) for name in sums))
+    # Only a group that began in an earlier range carries anything over: one per range at most.
+    shifted = lookup(ranged, before.dropna(), run)
+    so_far = Window.partitionBy(*run).orderBy("_serial")
+    running = {name: F.sum(sums[name]).over(so_far) + or_zero(carried[name]) for name in sums}
+    return shifted.withColumns(running).drop("_range", "_serial", *carried.values())

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import column
+from chartloom.operators.lookup import split_off_hot
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 MEDIAN = {"median_value": 0.5}
@@ -115,3 +116,15 @@ def describe(
 ) -> DataFrame:
     """``describe_counts`` over the rows of each group."""
     return describe_counts(value_counts(df, keys, value), keys, quantiles)
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact ``median_value``, for very many groups of which nearly all are small.
+
+    Those take a single shuffle. Only hot groups go through the bands of ``describe``.
+    """
+    small, large = split_off_hot(df, keys)
+    medians = small.groupBy(*keys).agg(F.median(value).alias("median_value"))
+    if large is None:
+        return medians
+    return medians.unionByName(describe(large, keys, value, MEDIAN).select(*medians.columns))

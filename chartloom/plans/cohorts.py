@@ -30,19 +30,25 @@ def cohort(
     return frequent_groups(readings, ["patient"], min_rows, *measures)
 
 
-def cohort_size(observations: DataFrame) -> DataFrame:
-    """One row with the number of patients in the systolic cohort."""
-    return cohort(observations).agg(F.count("*").alias("cohort_size"))
+def cohort_size(
+    observations: DataFrame, code: str = SYSTOLIC.code, min_rows: int = COHORT_MIN_ROWS
+) -> DataFrame:
+    """One row with the number of patients in the cohort."""
+    return cohort(observations, code=code, min_rows=min_rows).agg(F.count("*").alias("cohort_size"))
 
 
 def systolic_cohort_members(
-    spark: SparkSession, data_dir: str, min_rows: int = COHORT_MIN_ROWS
+    spark: SparkSession, data_dir: str, min_rows: int = COHORT_MIN_ROWS, code: str = SYSTOLIC.code
 ) -> DataFrame:
-    """List the patients with repeated systolic measurements, and the period these span."""
+    """List the patients with repeated systolic measurements, and the period these span.
+
+    Another ``code`` gives the cohort of that analyte instead.
+    """
     return cohort(
         read_table(spark, data_dir, OBSERVATIONS),
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
+        code=code,
         min_rows=min_rows,
     )
 

@@ -39,7 +39,7 @@ class DailyVitalsTable:
     """
 
     def __init__(self, outputs: Outputs, name: str):
-        self._stored = outputs.table(name, keys=PATIENT_DAY)
+        self._stored = outputs.table(name, keys=PATIENT_DAY, sorted_by="obs_day")
 
     def exists(self) -> bool:
         """Whether the table has been started."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import present, total
 from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import distinct_per_group, median_count
+from chartloom.operators.episodes import merge_intervals
 from chartloom.schemas import ENCOUNTERS, MONEY_TOTAL
 from chartloom.sources.folder import is_curated, read_table
 
@@ -71,3 +72,22 @@ def encounter_use_and_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         money_total("cost").alias("total_cost"),
         money_total("coverage").alias("total_coverage"),
     )
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each patient's overlapping encounters into episodes, with cost and days until return.
+
+    So the visits within a stay don't count as returns. An encounter without a stop, or with one
+    before its start, lasts an instant.
+    """
+    timed = read_table(spark, data_dir, ENCOUNTERS).where(present("patient", "start_at"))
+    visits = timed.withColumn("stop_at", F.greatest("start_at", "stop_at"))
+    return merge_intervals(visits, "patient", "start_at", "stop_at", "total_claim_cost").select(
+        "patient",
+        "episode_no",
+        "episode_start",
+        "episode_end",
+        F.col("n_intervals").alias("n_encounters"),
+        F.col("total_amount").cast(MONEY_TOTAL).alias("total_cost"),
+        F.datediff(utc_day("next_start"), utc_day("episode_end")).alias("days_to_next"),
+    )

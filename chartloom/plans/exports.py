@@ -1,6 +1,7 @@
 """Answers straight from a CSV export, without loading it first.
 
 No record is rejected here: fields that a short record lacks are null, surplus ones are ignored.
+A file whose header lacks a needed column fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +14,34 @@ from chartloom.operators.quality import text_examples
 from chartloom.plans.analytes import code_stats
 from chartloom.plans.cohorts import cohort_size
 from chartloom.plans.encounters import count_encounters, typical_encounters
-from chartloom.plans.summary import parsed_once, summary_report
+from chartloom.plans.summary import counted_once, summary_report
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
-from chartloom.sources.folder import open_export, open_exports
-from chartloom.sources.records import first_records
+from chartloom.sources.beginnings import first_records
+from chartloom.sources.folder import export_beginnings, open_export, open_exports
 from chartloom.sources.store import Outputs
+from chartloom.workspace import LatestTable
 
+# First guesses at the lines to read: headers and empty lines come on top of the records, and
+# text values are common.
+_SPARE_LINES = 100
+_LINES_PER_RECORD = 1.05
+_LINES_PER_EXAMPLE = 50
 
-def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def headline_metrics(
+    spark: SparkSession, data_dir: str, code: str = SYSTOLIC.code, min_rows: int = COHORT_MIN_ROWS
+) -> DataFrame:
     """Give the mean and median encounters per patient, and the size of the systolic cohort.
 
-    The cohort is the patients with at least three systolic records. Only the observation lines
-    that mention that code are split into fields.
+    The cohort is the patients with at least ``min_rows`` records of ``code``. Only the observation
+    lines that mention that code are split into fields.
     """
     encounters, observations = open_exports(spark, data_dir, ENCOUNTERS, OBSERVATIONS)
     visits = encounters.records(ENCOUNTERS.headers("id", "patient"))
-    readings = observations.mentioning(SYSTOLIC.code).records(
-        OBSERVATIONS.headers("patient", "code")
-    )
+    readings = observations.mentioning(code).records(OBSERVATIONS.headers("patient", "code"))
     return side_by_side(
-        typical_encounters(count_encounters(visits, ids_may_repeat=True)), cohort_size(readings)
+        typical_encounters(count_encounters(visits, ids_may_repeat=True)),
+        cohort_size(readings, code, min_rows),
     )
 
 
@@ -44,22 +53,28 @@ def export_clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_report(
         patients.records(PATIENTS.headers("id", "ethnicity", "gender")),
         count_encounters(visits, ids_may_repeat=True),
-        parsed_once(observations.records(needed)),
+        counted_once(observations.records(needed)),
     )
 
 
-def prefix_cohort(spark: SparkSession, data_dir: str, n_records: int = 1_000_000) -> DataFrame:
+def prefix_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    n_records: int = 1_000_000,
+    code: str = SYSTOLIC.code,
+    min_rows: int = COHORT_MIN_ROWS,
+) -> DataFrame:
     """Try the cohort rule on the start of an export: the first records, by file and line.
 
-    The cut comes before the filter on code, as it would when reading the top of a file.
+    The cut comes before the filter on code, and little more than those records is read.
     """
-    export = open_export(spark, data_dir, OBSERVATIONS)
-    taken = first_records(export, OBSERVATIONS.headers("patient", "code"), n_records)
+    n_lines = int(n_records * _LINES_PER_RECORD) + _SPARE_LINES
+    beginnings = export_beginnings(spark, data_dir, OBSERVATIONS, n_lines)
+    taken = first_records(beginnings, OBSERVATIONS.headers("patient", "code"), n_records)
     patients = taken.groupBy("patient").agg(
-        F.count("*").alias("n_records"),
-        F.count_if(F.col("code") == SYSTOLIC.code).alias("n_systolic"),
+        F.count("*").alias("n_records"), F.count_if(F.col("code") == code).alias("n_readings")
     )
-    is_member = present("patient") & (F.col("n_systolic") >= COHORT_MIN_ROWS)
+    is_member = present("patient") & (F.col("n_readings") >= min_rows)
     return patients.agg(
         total("n_records").alias("n_records"), F.count_if(is_member).alias("cohort_size")
     )
@@ -79,8 +94,15 @@ def chunked_code_stats(
 
 
 def non_numeric_examples(spark: SparkSession, data_dir: str, n_examples: int = 10) -> DataFrame:
-    """Preview the first records of an export whose value is present but not a number."""
-    shown = OBSERVATIONS.headers("description", "value_text")
-    records = open_export(spark, data_dir, OBSERVATIONS).records(shown)
-    place = ["file_id", "line_no"]
-    return text_examples(records.select(*place, *shown), "value_text", n_examples, place)
+    """Preview the first records of an export whose value is present but not a number.
+
+    The search stops soon after the last example, and reaches the end only if there are too few.
+    """
+    shown, place = OBSERVATIONS.headers("description", "value_text"), ["file_id", "line_no"]
+    n_lines, latest = n_examples * _LINES_PER_EXAMPLE + _SPARE_LINES, LatestTable()
+    for export in export_beginnings(spark, data_dir, OBSERVATIONS, n_lines, numbered=True):
+        found = text_examples(export.records(shown), "value_text", n_examples, place)
+        examples = latest.replace(found, "examples")
+        if examples.count() == n_examples:
+            break
+    return examples.orderBy(*place)

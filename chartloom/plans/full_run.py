@@ -41,7 +41,8 @@ class _Analysis:
         """Write a typed table and its quarantine."""
         loaded = LoadedTable(self._outputs, table)
         if not loaded.stored.is_at(self._version):
-            loaded.replace(open_export(self._spark, self._data_dir, table), self._version)
+            export = open_export(self._spark, self._data_dir, table, numbered=True)
+            loaded.replace(export, self._version)
         return loaded
 
     def audit_values(self, records: Records) -> None:

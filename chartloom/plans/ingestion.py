@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.frames import stack_labelled
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES, Table
-from chartloom.sources.folder import open_export, open_exports
+from chartloom.sources.folder import export_version, open_export, open_exports
 from chartloom.sources.inference import infer_column_types, inferred_records
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import typed_records
@@ -33,7 +33,7 @@ def patients_as_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per file and reason the records that a load would quarantine, writing nothing."""
-    exports = zip(RECORD_TABLES, open_exports(spark, data_dir, *RECORD_TABLES))
+    exports = zip(RECORD_TABLES, open_exports(spark, data_dir, *RECORD_TABLES, numbered=True))
     verdicts = {
         table.name: typed_records(export, table).select("file_id", "line_no", "reason")
         for table, export in exports
@@ -49,10 +49,10 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, data_dir: str, table: Table, output_dir: str | None) -> DataFrame:
     """Load a table's export by column name, quarantine what doesn't fit, and return the rest.
 
-    A rerun replaces the earlier load.
+    That includes all records of a file that lacks a column. A rerun replaces the earlier load.
     """
     loaded = LoadedTable(Outputs(spark, output_dir), table)
-    loaded.replace(open_export(spark, data_dir, table))
+    loaded.replace(open_export(spark, data_dir, table, numbered=True))
     return loaded.accepted()
 
 
@@ -73,3 +73,30 @@ def ingest_observations(
 ) -> DataFrame:
     """Load the observation files into a typed table that keeps the mixed values as text."""
     return ingest(spark, data_dir, OBSERVATIONS, output_dir)
+
+
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give rejected observation records a lenient second reading, and load those that then fit.
+
+    Short records and the other usual ways to write an ISO time are allowed. The export is loaded
+    first unless this version of it already is, and replaying again adds nothing. Each record that
+    the load rejected gets the ``outcome`` recovered, missing_column, too_many_fields or bad_time.
+    """
+    loaded = LoadedTable(Outputs(spark, output_dir), OBSERVATIONS)
+    version = export_version(spark, data_dir, OBSERVATIONS)
+    is_loaded = loaded.stored.is_at(version)
+    export = open_export(spark, data_dir, OBSERVATIONS, numbered=not is_loaded)
+    if not is_loaded:
+        loaded.replace(export, version)
+
+    fits = F.col("reason").isNull()
+    outcome = (
+        F.when(fits, "recovered")
+        .when(F.col("lacking").isNotNull(), "missing_column")
+        .when(F.col("n_fields") > F.col("n_names"), "too_many_fields")
+        .otherwise("bad_time")
+    )
+    values = (F.when(fits, F.col(name)).alias(name) for name in OBSERVATIONS.columns)
+    return loaded.replay(export).select("file_id", "line_no", outcome.alias("outcome"), *values)

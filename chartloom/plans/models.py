@@ -10,7 +10,7 @@ from chartloom.functions.columns import or_zero, present
 from chartloom.functions.times import DAYS_PER_YEAR
 from chartloom.operators.clustering import with_cluster
 from chartloom.operators.frames import side_by_side
-from chartloom.operators.quantiles import MEDIAN, describe
+from chartloom.operators.quantiles import group_medians
 from chartloom.operators.regression import LinearModel, fit_least_squares, fit_logistic, roc_auc
 from chartloom.operators.reshape import per_attribute
 from chartloom.plans.readings import PATIENT_DAY, daily_means, numeric, of_signs, sign_columns
@@ -62,7 +62,7 @@ def vital_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> Da
     readings = numeric(of_signs(observations, PROFILE_SIGNS))
     features = sign_columns(PROFILE_SIGNS)
     profiles = (
-        describe(readings, ["patient", "code"], "value_num", MEDIAN)
+        group_medians(readings, ["patient", "code"], "value_num")
         .groupBy("patient")
         .agg(*per_attribute(F.max, "code", "median_value", features))
         .where(present(*features))

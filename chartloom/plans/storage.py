@@ -21,8 +21,8 @@ from chartloom.operators.reconcile import fingerprint
 from chartloom.schemas import OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_records, read_table
 from chartloom.sources.store import Outputs
-from chartloom.sources.writers import write_csv, write_encoded_parquet
-from chartloom.workspace import run_together, temporary_folder
+from chartloom.sources.writers import ENCODED_PARQUET, PLAIN_CSV, with_time_texts
+from chartloom.workspace import run_together
 
 # The observation columns whose strings repeat. Values mix numbers with answers and stay text.
 ENCODED_COLUMNS = ("patient", "encounter", "category", "code", "description", "units", "value_type")
@@ -122,21 +122,26 @@ def extend_dictionaries(
 
 
 def stored_size_comparison(
-    spark: SparkSession, data_dir: str, target_pct: float = REDUCTION_TARGET_PCT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target_pct: float = REDUCTION_TARGET_PCT,
 ) -> DataFrame:
-    """Report the bytes each table really takes as plain CSV and as typed, encoded Parquet.
+    """Write each table as plain CSV and as typed, encoded Parquet, and report the bytes of both."""
+    outputs = Outputs(spark, output_dir)
 
-    Both trial copies are written in full to scratch space, measured, and removed again.
-    """
-    tables = read_records(spark, data_dir).by_name()
-    forms = {"bytes_before": write_csv, "bytes_after": write_encoded_parquet}
+    def stored_bytes(name: str, rows: DataFrame, file_format: str, options: dict) -> int:
+        table = outputs.table(name, file_format=file_format)
+        table.replace(rows, **options)
+        return filesystem.size_of(spark, table.current_commits()[0].path)
 
-    def stored_bytes(name: str, form: str) -> int:
-        with temporary_folder(spark, name) as path:
-            forms[form](tables[name], path)
-            return filesystem.size_of(spark, path)
+    def measure(name: str, rows: DataFrame) -> dict:
+        return {
+            "table_name": name,
+            "bytes_before": stored_bytes(f"plain_{name}", with_time_texts(rows), "csv", PLAIN_CSV),
+            "bytes_after": stored_bytes(f"typed_{name}", rows, "parquet", ENCODED_PARQUET),
+        }
 
-    trials = [(name, form) for name in tables for form in forms]
-    sizes = dict(zip(trials, run_together(spark, *(partial(stored_bytes, *t) for t in trials))))
-    rows = ({"table_name": name, **{form: sizes[name, form] for form in forms}} for name in tables)
-    return savings_report(constant_rows(spark, rows), "table_name", target_pct)
+    tables = read_records(spark, data_dir).by_name()
+    sizes = run_together(spark, *(partial(measure, *table) for table in tables.items()))
+    return savings_report(constant_rows(spark, sizes), "table_name", target_pct)

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.clinical import SYSTOLIC
-from chartloom.functions.columns import total
+from chartloom.clinical import COHORT_MIN_ROWS, SYSTOLIC
+from chartloom.functions.columns import present, total
 from chartloom.operators.aggregates import distinct_per_group, most_frequent
 from chartloom.operators.frames import aggregate_to_rows, stack_labelled, union_all
-from chartloom.operators.quantiles import describe
+from chartloom.operators.quantiles import describe_counts
 from chartloom.plans.analytes import LABELLED_CODE
-from chartloom.plans.cohorts import cohort
 from chartloom.plans.encounters import encounters_per_patient, typical_encounters
 from chartloom.plans.readings import numeric, of_signs
 from chartloom.schemas import OBSERVATIONS, PATIENTS
@@ -49,31 +48,47 @@ def _fixed_items(df: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def parsed_once(observations: DataFrame) -> DataFrame:
-    """What the report needs of observations that come from CSV, stored for its three scans."""
+def counted_once(observations: DataFrame) -> DataFrame:
+    """Reduce observations that are costly to read to the counts that the report needs.
+
+    There is one per code and description. Only systolic rows are told apart by patient and value.
+    """
     is_systolic = F.col("code") == SYSTOLIC.code
     details = [F.when(is_systolic, F.col(name)).alias(name) for name in ("patient", "value_text")]
-    return materialize(observations.select(*LABELLED_CODE, *details), "summary-input")
+    counts = observations.groupBy(*LABELLED_CODE, *details).agg(F.count("*").alias("weight"))
+    return materialize(counts, "summary-counts")
+
+
+def _weights(observations: DataFrame, *keys: str) -> DataFrame:
+    """The ``weight``, or else the number, of the rows of each combination of non-null keys."""
+    weight = F.sum("weight") if "weight" in observations.columns else F.count("*")
+    return observations.where(present(*keys)).groupBy(*keys).agg(weight.alias("weight"))
 
 
 def summary_report(
     patients: DataFrame, encounter_counts: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``."""
+    """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``.
+
+    The observations are scanned three times, and may be the result of ``counted_once``.
+    """
     readings = of_signs(observations, [SYSTOLIC])
     typical = {item: F.max(f"{item}_encounters") for item in ("mean", "median")}
-    distribution = describe(numeric(readings), ["code"], "value_num")
+    values = _weights(numeric(readings).withColumnRenamed("value_num", "value"), "code", "value")
+    distribution = describe_counts(values, ["code"])
     statistics = {item: F.max(name) for item, name in _DISTRIBUTION_ITEMS.items()}
+    members = _weights(readings, "patient").where(F.col("weight") >= COHORT_MIN_ROWS)
     systolic = [
         _fixed_items(distribution, {"count": total("n_numeric"), **statistics}),
-        _fixed_items(cohort(readings), {"cohort": F.count("*")}),
+        _fixed_items(members, {"cohort": F.count("*")}),
     ]
+    by_frequency = _weights(observations, *LABELLED_CODE).orderBy(F.desc("weight"), *LABELLED_CODE)
     return stack_labelled(
         "topic",
         {
             "demographics": _counted_items(_demographics(patients)),
             "encounters": _fixed_items(typical_encounters(encounter_counts), typical),
-            "top_codes": _counted_items(most_frequent(observations, LABELLED_CODE, TOP_CODES)),
+            "top_codes": _counted_items(by_frequency.limit(TOP_CODES)),
             "systolic": union_all(systolic),
         },
     )
@@ -87,7 +102,7 @@ def clinical_summary(
     report = summary_report(
         read_table(spark, data_dir, PATIENTS),
         encounters_per_patient(spark, data_dir),
-        observations if is_curated(spark, data_dir, OBSERVATIONS) else parsed_once(observations),
+        observations if is_curated(spark, data_dir, OBSERVATIONS) else counted_once(observations),
     )
     return Outputs(spark, output_dir).publish("clinical_summary", report)
 

@@ -4,6 +4,8 @@ Implausible values are flagged for review and never removed: they may be errors,
 real extremes.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,10 @@ def repeat_report(days: DataFrame) -> DataFrame:
     return _repeat_totals(days.select(F.explode(F.array(*_ROW_COUNTS)).alias("n_rows")))
 
 
-def plausibility_report(days: DataFrame) -> DataFrame:
+def plausibility_report(days: DataFrame, signs: Sequence[VitalSign] = LIMITED_SIGNS) -> DataFrame:
     """Per code with limits: the days that have a mean, and those whose mean is implausible."""
-    by_code = days.select(*(F.col(sign.column).alias(sign.code) for sign in LIMITED_SIGNS))
-    summary = outside_limits_summary(by_code, {sign.code: sign.limits for sign in LIMITED_SIGNS})
+    summary = outside_limits_summary(days, {sign.column: sign.limits for sign in signs})
+    summary = summary.replace({sign.column: sign.code for sign in signs}, subset=["column_name"])
     return summary.toDF("code", "n_days", "n_implausible", "implausible_pct")
 
 
@@ -100,10 +102,17 @@ def daily_vitals(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return wide
 
 
-def plausibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the daily means outside wide physiological limits, as a share of the measured days."""
-    observations = read_table(spark, data_dir, OBSERVATIONS)
-    return plausibility_report(daily_means(observations, LIMITED_SIGNS))
+def plausibility_summary(
+    spark: SparkSession, data_dir: str, limits: Mapping[str, tuple[float, float]] | None = None
+) -> DataFrame:
+    """Count the daily means outside wide physiological limits, as a share of the measured days.
+
+    ``limits`` gives the lowest and highest plausible value by code, in place of the built-in ones.
+    """
+    signs = LIMITED_SIGNS
+    if limits:
+        signs = [VitalSign(code, f"mean_{n}", tuple(limits[code])) for n, code in enumerate(limits)]
+    return plausibility_report(daily_means(read_table(spark, data_dir, OBSERVATIONS), signs), signs)
 
 
 def repeated_measurements(
@@ -111,10 +120,12 @@ def repeated_measurements(
 ) -> DataFrame:
     """List the same-day repeats of a vital sign that a daily mean collapses, with their spread.
 
-    Writes the list, and beside it the number of such groups and the size of the largest.
+    Writes the list, and beside it the number of such groups and the size of the largest of all
+    groups, which is 1 if nothing repeats.
     """
+    rows = _vital_rows(read_table(spark, data_dir, OBSERVATIONS))
     groups = frequent_groups(
-        _vital_rows(read_table(spark, data_dir, OBSERVATIONS)),
+        rows,
         [*PATIENT_DAY, "code"],
         2,
         F.min("value_num").alias("min_value"),
@@ -122,7 +133,8 @@ def repeated_measurements(
     )
     outputs = Outputs(spark, output_dir)
     repeats = outputs.publish("repeated_measurements", groups)
-    outputs.publish("repeat_totals", _repeat_totals(repeats))
+    any_group = rows.select(F.lit(1).alias("n_rows")).limit(1)
+    outputs.publish("repeat_totals", _repeat_totals(repeats.select("n_rows").union(any_group)))
     return repeats
 
 

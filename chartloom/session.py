@@ -30,6 +30,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_enabled(spark: SparkSession, setting: str) -> bool:
+    """Whether the session turns on a setting that is off by default."""
+    return spark.conf.get(setting, "false").lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,7 +16,6 @@ from chartloom.functions.fields import field_text, split_fields, split_leading_f
 from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, lookup, row_bytes
 from chartloom.sources.multiline import join_continued_lines
 from chartloom.sources.text_files import TextFiles
-from chartloom.workspace import spread
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
@@ -35,26 +34,26 @@ class CsvExport:
         headers: ``file_id``, ``header_no`` and ``header_text``, one row per file.
         n_files: The rows of ``headers``.
         key_bytes: What the file ids add to a broadcast.
-        n_lines: An upper bound on the rows of ``lines``, where one came for free.
+        is_numbered: Whether ``line_no`` is each line's true number, rather than just rising.
         null_tokens: Words to read as null. By default only empty fields are, because ``None``
             and ``NA`` are valid answers.
+        lenient_times: Whether times may have any of the forms of ``to_lenient_instant``.
     """
 
     lines: DataFrame
     headers: DataFrame
     n_files: int
     key_bytes: int
-    n_lines: int | None = None
+    is_numbered: bool = True
     null_tokens: tuple[str, ...] = ()
+    lenient_times: bool = False
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvExport":
         """An export given as one row per line. A file's lowest line is its header."""
-        files = lines.groupBy("file_id").agg(
-            F.min("line_no").alias("header_no"), F.count("*").alias("n_lines")
-        )
-        n_files, key_bytes, n_lines, last_header_no = files.agg(
-            F.count("*"), total(row_bytes(files)), total("n_lines"), F.max("header_no")
+        files = lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+        n_files, key_bytes, last_header_no = files.agg(
+            F.count("*"), total(row_bytes(files)), F.max("header_no")
         ).first()
         # The bound is pushed into the scan, which then skips nearly all of the text.
         headers = (
@@ -65,7 +64,7 @@ class CsvExport:
                 F.min_by("line_text", "line_no").alias("header_text"),
             )
         )
-        return cls(lines, headers, n_files, key_bytes, n_lines)
+        return cls(lines, headers, n_files, key_bytes)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, path: str) -> "CsvExport":
@@ -73,14 +72,46 @@ class CsvExport:
         return cls.from_lines(spark.read.schema(LINE_SCHEMA).parquet(path))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths: str | Sequence[str]) -> "CsvExport":
-        """An export in CSV files, folders or wildcard patterns. A file's id is its path."""
-        files = TextFiles(spark, paths)
+    def from_files(
+        cls,
+        spark: SparkSession,
+        paths: str | Sequence[str],
+        numbered: bool = True,
+        line_end: str | None = None,
+    ) -> "CsvExport":
+        """An export in CSV files, folders or wildcard patterns. A file's id is its path.
+
+        Args:
+            numbered: Whether true line numbers are worth a scan that counts the lines.
+            line_end: As in ``TextFiles``.
+        """
+        files = TextFiles(spark, paths, line_end)
         headers = files.first_lines().select(
             "file_id", F.lit(1).alias("header_no"), F.col("line_text").alias("header_text")
         )
         key_bytes = sum(len(uri) + ROW_OVERHEAD_BYTES for uri in files.uris)
-        return cls(files.lines(), headers, len(files.uris), key_bytes)
+        lines = files.numbered_lines() if numbered else files.ordered_lines()
+        return cls(lines, headers, len(files.uris), key_bytes, numbered)
+
+    @property
+    def place(self) -> str:
+        """The column that orders a file's records. It is only called ``line_no`` if it is that."""
+        return "line_no" if self.is_numbered else "line_order"
+
+    def followed_by(self, other: "CsvExport") -> "CsvExport":
+        """This export with the files of another."""
+        return replace(
+            self,
+            lines=self.lines.union(other.lines),
+            headers=self.headers.union(other.headers),
+            n_files=self.n_files + other.n_files,
+            key_bytes=self.key_bytes + other.key_bytes,
+            is_numbered=self.is_numbered and other.is_numbered,
+        )
+
+    def with_lenient_times(self) -> "CsvExport":
+        """The same export, allowing the other usual ways to write an ISO time."""
+        return replace(self, lenient_times=True)
 
     def with_null_tokens(self, *tokens: str) -> "CsvExport":
         """The same export, with these words read as null."""
@@ -121,32 +152,42 @@ class CsvExport:
 
     def split_records(self, **header_numbers: Column) -> DataFrame:
         """``record_lines``, each with its ``fields`` in the order of its file."""
-        lines = spread(self.record_lines(**header_numbers))
+        lines = self.record_lines(**header_numbers)
         return lines.withColumn("fields", computed_once(split_fields("line_text")))
 
-    def records(self, columns: Mapping[str, str]) -> DataFrame:
+    def records(self, columns: Mapping[str, str], required: bool = True) -> DataFrame:
         """One row per record, with a text column for each ``name: header`` in ``columns``.
 
-        A field that the record or its file lacks is null. The rows also have ``file_id`` and
-        ``line_no``. Where the wanted fields all come early, the rest of a line is not split.
+        A field that the record lacks is null. A header that its file lacks fails the read, or is
+        null as well if not ``required``. The rows also have ``file_id`` and the column ``place``.
+        Where the wanted fields all come early, the rest of a line is not split.
         """
-        places = _places(columns)
+        places = _places(columns, required)
         wanted = F.lit(list(columns.values()))
         n_wanted = F.array_max(F.transform(wanted, lambda name: F.array_position("names", name)))
         n_leading = F.when(n_wanted <= F.size("names") * _EARLY_SHARE, n_wanted.cast("int"))
-        lines = spread(self.record_lines(n_leading=n_leading, **places))
+        lines = self.record_lines(n_leading=n_leading, **places)
         head = F.call_function("substring_index", "line_text", F.lit(","), "n_leading")
         split = lines.withColumn("head", F.coalesce(head, "line_text")).withColumn(
             "fields", computed_once(split_leading_fields("line_text", "head"))
         )
-        return split.select("file_id", "line_no", *self._texts(columns, places))
+        return split.select(*self._origin(), *self._texts(columns, places))
 
     def whole_records(self, columns: Mapping[str, str]) -> DataFrame:
-        """``records``, with their ``line_text``, ``n_fields``, and the header's ``n_names``."""
-        places = _places(columns)
-        split = self.split_records(n_names=F.size("names"), **places)
-        shape = ["line_text", F.size("fields").alias("n_fields"), "n_names"]
-        return split.select("file_id", "line_no", *shape, *self._texts(columns, places))
+        """``records``, with their ``line_text`` and what tells whether they are well-formed.
+
+        That is ``n_fields``, the header's ``n_names``, and the first name that it is ``lacking``.
+        """
+        places, wanted = _places(columns, required=False), F.lit(list(columns.values()))
+        positions = F.transform(wanted, lambda name: F.array_position("names", name))
+        first_lacking = (F.array_position(positions, 0) - 1).cast("int")
+        split = self.split_records(n_names=F.size("names"), first_lacking=first_lacking, **places)
+        lacking = F.get(wanted, "first_lacking").alias("lacking")
+        shape = ["line_text", F.size("fields").alias("n_fields"), "n_names", lacking]
+        return split.select(*self._origin(), *shape, *self._texts(columns, places))
+
+    def _origin(self) -> list[Column]:
+        return [F.col("file_id"), F.col("line_no").alias(self.place)]
 
     def _texts(self, names: Iterable[str], places: Iterable[str]) -> list[Column]:
         return [
@@ -155,9 +196,15 @@ class CsvExport:
         ]
 
 
-def _places(columns: Mapping[str, str]) -> dict[str, Column]:
+def _places(columns: Mapping[str, str], required: bool) -> dict[str, Column]:
     """Where each wanted header stands among a file's names, from 0; -1 if it is not there."""
-    return {
-        f"_place_{index}": (F.array_position("names", header) - 1).cast("int")
-        for index, header in enumerate(columns.values())
-    }
+
+    def place(header: str) -> Column:
+        found = (F.array_position("names", header) - 1).cast("int")
+        if not required:
+            return found
+        file_id = F.col("file_id").cast("string")
+        complaint = F.format_string("The header of file %s lacks %s.", file_id, F.lit(header))
+        return F.when(found >= 0, found).otherwise(F.raise_error(complaint))
+
+    return {f"_place_{index}": place(header) for index, header in enumerate(columns.values())}

@@ -8,6 +8,7 @@ For a table ``NAME``, the folder may hold:
 - ``NAME_csv.parquet``: CSV files archived as one row per line.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,12 +19,15 @@ from chartloom import filesystem
 from chartloom.functions.columns import or_zero
 from chartloom.operators.joins import require_unique
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
+from chartloom.session import is_enabled
+from chartloom.sources.beginnings import archive_beginnings, file_beginnings
 from chartloom.sources.export import CsvExport
 from chartloom.sources.loaded import LoadedTable
-from chartloom.sources.records import accepted_records
+from chartloom.sources.records import checked_records
 from chartloom.sources.store import Outputs
 from chartloom.workspace import run_together
 
+LENIENT_TIMES = "spark.chartloom.lenientTimes"
 MULTILINE_CSV = "spark.chartloom.multilineCsv"
 NULL_TOKENS = "spark.chartloom.nullTokens"
 
@@ -51,13 +55,13 @@ def is_curated(spark: SparkSession, data_dir: str, table: Table) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The typed rows of a table. Of a CSV export, these are the records that fit the layout."""
+    """The typed rows of a table. A CSV export must pass ``checked_records``, so none is lost."""
     if is_curated(spark, data_dir, table):
         return spark.read.schema(table.schema).parquet(parquet_path(data_dir, table))
     loaded = LoadedTable(Outputs(spark, data_dir), table)
     if loaded.stored.exists():
         return loaded.accepted()
-    return accepted_records(open_export(spark, data_dir, table), table)
+    return checked_records(open_export(spark, data_dir, table), table)
 
 
 def read_keyed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -94,30 +98,56 @@ def is_archive(path: str) -> bool:
     return path.endswith("_csv.parquet")
 
 
-def open_export(spark: SparkSession, data_dir: str, table: Table) -> CsvExport:
-    """The CSV export of a table, from files or archived lines, in the session's CSV dialect."""
+def open_export(
+    spark: SparkSession, data_dir: str, table: Table, numbered: bool = False
+) -> CsvExport:
+    """The CSV export of a table, from files or archived lines, in the session's CSV dialect.
+
+    With ``numbered``, records have their ``line_no``. For files, that takes a scan of its own.
+    """
     path = export_path(spark, data_dir, table)
     if is_archive(path):
         return in_session_dialect(CsvExport.from_archive(spark, path))
-    return in_session_dialect(CsvExport.from_files(spark, path))
+    return in_session_dialect(CsvExport.from_files(spark, path, numbered))
+
+
+def export_beginnings(
+    spark: SparkSession, data_dir: str, table: Table, n_lines: int, numbered: bool = False
+) -> Iterator[CsvExport]:
+    """Ever longer beginnings of ``open_export``, from about ``n_lines`` up to the whole."""
+    path = export_path(spark, data_dir, table)
+    # A cut inside a file could fall inside a record that spans lines.
+    whole_files = is_enabled(spark, MULTILINE_CSV)
+    if is_archive(path):
+        return map(in_session_dialect, archive_beginnings(spark, path, n_lines, whole_files))
+    return map(in_session_dialect, file_beginnings(spark, path, n_lines, whole_files, numbered))
 
 
 def in_session_dialect(export: CsvExport) -> CsvExport:
-    """Apply the session's settings for null words and for line breaks inside fields."""
-    settings = export.lines.sparkSession.conf
-    if settings.get(MULTILINE_CSV, "false").lower() == "true":
+    """Apply the session's settings for null words, for times and for line breaks inside fields."""
+    spark = export.lines.sparkSession
+    if is_enabled(spark, MULTILINE_CSV):
         export = export.with_multiline_records()
-    return export.with_null_tokens(*filter(None, settings.get(NULL_TOKENS, "").split(",")))
+    if is_enabled(spark, LENIENT_TIMES):
+        export = export.with_lenient_times()
+    return export.with_null_tokens(*filter(None, spark.conf.get(NULL_TOKENS, "").split(",")))
 
 
-def open_exports(spark: SparkSession, data_dir: str, *tables: Table) -> list[CsvExport]:
+def open_exports(
+    spark: SparkSession, data_dir: str, *tables: Table, numbered: bool = False
+) -> list[CsvExport]:
     """The CSV exports of several tables, opened at the same time."""
-    return run_together(spark, *(partial(open_export, spark, data_dir, table) for table in tables))
+    openings = (partial(open_export, spark, data_dir, table, numbered) for table in tables)
+    return run_together(spark, *openings)
 
 
-def export_version(spark: SparkSession, data_dir: str, *tables: Table) -> str:
-    """A short label that changes when a file of these exports is added, removed or rewritten."""
-    paths = [export_path(spark, data_dir, table) for table in tables]
-    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A short label that changes when a file at these paths is added, removed or rewritten."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return files.agg(F.hex(or_zero(digest))).first()[0]
+
+
+def export_version(spark: SparkSession, data_dir: str, *tables: Table) -> str:
+    """The ``files_version`` of some tables' exports."""
+    return files_version(spark, *(export_path(spark, data_dir, table) for table in tables))

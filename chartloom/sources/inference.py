@@ -1,5 +1,7 @@
 """Column types of a CSV export that has no declared layout, found by looking at every field."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,18 @@ _COVERS = {
     "date": _DATE,
     "timestamp": _DATE | _INSTANT,
 }
-# Any integer of up to this many characters fits 64 bits.
-_SAFE_INTEGER_LENGTH = 18
+
+
+class InferredColumn(NamedTuple):
+    """A header name, its ``inferred_type``, and whether it has an integer beyond 64 bits."""
+
+    name: str
+    inferred_type: str
+    overflows: bool
 
 
 def _look(field: Column) -> Column:
-    fits = F.octet_length(field) <= _SAFE_INTEGER_LENGTH
+    fits = field.try_cast("long").isNotNull()
     integer = F.when(fits, _INTEGER).otherwise(_LONG_INTEGER)
     number = F.when(wholly_matches(field, INTEGER_PATTERN), integer).otherwise(_FRACTION)
     # Numbers and times begin with a sign, a point or a digit, which spares most text the patterns.
@@ -72,9 +80,18 @@ def infer_column_types(export: CsvExport) -> DataFrame:
     return _column_looks(export).select("column_name", n_records, "n_filled", "inferred_type")
 
 
-def _as_inferred(text: Column, inferred_type: str, looks: int) -> Column:
-    match inferred_type:
-        case "integer" if not looks & _LONG_INTEGER:
+def inferred_columns(export: CsvExport) -> list[InferredColumn]:
+    """The columns of an export, in alphabetical order."""
+    named = _column_looks(export).where(F.col("column_name").isNotNull())
+    return sorted(
+        InferredColumn(row.column_name, row.inferred_type, bool(row.looks & _LONG_INTEGER))
+        for row in named.collect()
+    )
+
+
+def _as_inferred(text: Column, inferred: InferredColumn) -> Column:
+    match inferred.inferred_type:
+        case "integer" if not inferred.overflows:
             return text.cast("long")
         case "number":
             return text.cast("double")
@@ -85,18 +102,15 @@ def _as_inferred(text: Column, inferred_type: str, looks: int) -> Column:
     return text
 
 
-def inferred_records(export: CsvExport) -> DataFrame:
+def inferred_records(export: CsvExport, columns: list[InferredColumn] | None = None) -> DataFrame:
     """Every record of an export that has no declared layout, at the price of a second scan.
 
-    Columns are named by the headers, in alphabetical order. Integers that may not fit 64 bits
-    stay text.
+    Integers that don't fit 64 bits stay text, and a column that a file lacks is null there.
+
+    Args:
+        columns: The export's ``inferred_columns``, if they are already known.
     """
-    named = _column_looks(export).where(F.col("column_name").isNotNull())
-    columns = sorted(named.select("column_name", "inferred_type", "looks").collect())
-    raw = {f"_raw_{index}": name for index, (name, _, _) in enumerate(columns)}
-    return export.records(raw).select(
-        *(
-            _as_inferred(F.col(text), inferred_type, looks).alias(name)
-            for text, (name, inferred_type, looks) in zip(raw, columns)
-        )
-    )
+    raw = {f"_raw_{index}": each for index, each in enumerate(columns or inferred_columns(export))}
+    texts = export.records({text: each.name for text, each in raw.items()}, required=False)
+    typed = (_as_inferred(F.col(text), each).alias(each.name) for text, each in raw.items())
+    return texts.select(*typed)

@@ -1,9 +1,13 @@
 """Typed tables loaded from CSV, each stored together with the records that didn't fit."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartloom import filesystem
 from chartloom.functions.columns import column
 from chartloom.operators.frames import no_rows
 from chartloom.schemas import LONG, TEXT, Table
@@ -13,15 +17,17 @@ from chartloom.sources.store import Outputs
 
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+RECOVERED = "recovered"
 
+_LINE = ["file_id", "line_no"]
 _PROVENANCE = {"file_id": TEXT, "line_no": LONG, "raw_text": TEXT, "reason": TEXT, "outcome": TEXT}
 
 
 class LoadedTable:
     """A typed table and its quarantine.
 
-    They are the two partitions, by ``outcome``, of one stored table. So an export is parsed only
-    once, and no failure can leave one of the two written without the other.
+    They are partitions, by ``outcome``, of one stored table. So an export is parsed only once, and
+    no failure can leave one of the two written without the other. Exports must be numbered.
     """
 
     def __init__(self, outputs: Outputs, table: Table):
@@ -32,11 +38,28 @@ class LoadedTable:
 
     def replace(self, export: CsvExport, label: str = "") -> None:
         """Load an export in place of whatever was loaded before."""
-        self.stored.replace(self._sorted_out(export), label)
+        self.stored.replace(self._sorted_out(typed_records(export, self._table), ACCEPTED), label)
 
     def append(self, export: CsvExport, label: str) -> None:
         """Load further files, unless a load with this label has already finished."""
-        self.stored.append(self._sorted_out(export), label)
+        self.stored.append(self._sorted_out(typed_records(export, self._table), ACCEPTED), label)
+
+    def replay(self, export: CsvExport) -> DataFrame:
+        """Read the records that the load rejected again, allowing short ones and lenient times.
+
+        Those that fit now move from the quarantine to the typed table, once. Of the export, only
+        the headers are read. Returns the ``typed_records`` of this second reading.
+        """
+        file_id = F.col("file_id").cast(export.lines.schema["file_id"].dataType)
+        lines = self._with_outcome(QUARANTINED).select(
+            file_id, "line_no", F.col("raw_text").alias("line_text")
+        )
+        lenient = replace(export, lines=lines, is_numbered=True).with_lenient_times()
+        reread = typed_records(lenient, self._table, allow_short=True)
+        fitting = self._sorted_out(reread.where(F.col("reason").isNull()), RECOVERED)
+        unseen = fitting.join(self._with_outcome(RECOVERED), _LINE, "left_anti")
+        self.stored.append_any(unseen.select(*map(column, fitting.columns)))
+        return reread
 
     def records(self) -> DataFrame:
         """Every record loaded so far, with the file and line it came from and its ``outcome``."""
@@ -46,21 +69,29 @@ class LoadedTable:
 
     def accepted(self) -> DataFrame:
         """The typed table."""
-        rows = self.records().where(F.col("outcome") == ACCEPTED)
-        return rows.select(*map(column, self._table.columns))
+        return self._with_outcome(ACCEPTED, RECOVERED).select(*map(column, self._table.columns))
+
+    def accepted_in(self, files: Sequence[str]) -> DataFrame:
+        """The part of the typed table that lies in some of the stored files."""
+        typed = [path for path in files if f"/outcome={QUARANTINED}/" not in path]
+        reader = self.stored.spark.read.schema(self._table.schema)
+        return reader.parquet(*map(filesystem.literal_pattern, typed))
 
     def quarantined(self) -> DataFrame:
         """The rejected records: where each came from, its raw text, and the reason."""
-        rows = self.records().where(F.col("outcome") == QUARANTINED)
-        return rows.select("file_id", "line_no", "raw_text", "reason")
+        rejected = self._with_outcome(QUARANTINED).select(*_LINE, "raw_text", "reason")
+        return rejected.join(self._with_outcome(RECOVERED), _LINE, "left_anti")
+
+    def _with_outcome(self, *outcomes: str) -> DataFrame:
+        return self.records().where(F.col("outcome").isin(*outcomes))
 
-    def _sorted_out(self, export: CsvExport) -> DataFrame:
+    def _sorted_out(self, records: DataFrame, if_fitting: str) -> DataFrame:
         rejected = F.col("reason").isNotNull()
-        return typed_records(export, self._table).select(
+        return records.select(
             *map(column, self._table.columns),
             F.col("file_id").cast("string"),
             "line_no",
             F.when(rejected, F.col("line_text")).alias("raw_text"),
             "reason",
-            F.when(rejected, QUARANTINED).otherwise(ACCEPTED).alias("outcome"),
+            F.when(rejected, QUARANTINED).otherwise(if_fitting).alias("outcome"),
         )

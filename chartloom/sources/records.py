@@ -1,71 +1,68 @@
-"""The records of a CSV export as typed rows, and the first records of an export."""
+"""The records of a CSV export as typed rows."""
 
-from collections.abc import Mapping
-from dataclasses import replace
+import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import column, computed_once, total
+from chartloom.functions.columns import column, computed_once, present
 from chartloom.functions.fields import typed_value
-from chartloom.operators.lookup import lookup, row_bytes
 from chartloom.schemas import TEXT, Table
+from chartloom.session import is_enabled
 from chartloom.sources.export import CsvExport
-from chartloom.workspace import materialize
 
-_LINES_PER_BLOCK = 65_536
+logger = logging.getLogger(__name__)
 
+SKIP_REJECTED = "spark.chartloom.skipRejectedRecords"
 
-def typed_records(export: CsvExport, table: Table) -> DataFrame:
-    """Every record with the table's typed columns, its line, and any ``reason`` to reject it.
 
-    A record is rejected if it has more or fewer fields than its header, or if a field doesn't
-    fit its column's type. The reason names the first such problem, and is null otherwise.
+class RejectedRecordsError(ValueError):
+    """An export was read as a typed table, and some of its records don't fit."""
+
+    def __init__(self, table: str, n_rejected: int, reason: str):
+        self.n_rejected = n_rejected
+        super().__init__(
+            f"{n_rejected} records of {table} don't fit its layout, for example: {reason}. Load "
+            f"the export with an ingest job, which quarantines them, or set {SKIP_REJECTED}."
+        )
+
+
+def typed_records(export: CsvExport, table: Table, allow_short: bool = False) -> DataFrame:
+    """``whole_records`` with the table's typed columns, and any ``reason`` to reject a record.
+
+    A record is rejected if its file lacks a column, if it has more or fewer fields than its
+    header, or if a field doesn't fit its column's type. The reason names the first such problem,
+    and is null otherwise. With ``allow_short``, missing fields at the end are null instead.
     """
     texts = export.whole_records(table.headers())
     typed = [field for field in table.fields if field.data_type != TEXT]
-    values = F.struct(*(typed_value(name, data_type).alias(name) for name, data_type, _ in typed))
+    values = (typed_value(name, kind, export.lenient_times).alias(name) for name, kind, _ in typed)
     # Parsing in a step of its own also keeps the generated code small enough to be compiled.
-    parsed = texts.withColumn("_typed", computed_once(values))
+    parsed = texts.withColumn("_typed", computed_once(F.struct(*values)))
 
-    reason = F.when(
-        F.col("n_fields") != F.col("n_names"),
-        F.format_string("%d fields under a header of %d", "n_fields", "n_names"),
+    n_fields, n_names = F.col("n_fields"), F.col("n_names")
+    reason = F.when(present("lacking"), F.format_string("the header lacks %s", "lacking")).when(
+        n_fields > n_names if allow_short else n_fields != n_names,
+        F.format_string("%d fields under a header of %d", n_fields, n_names),
     )
     replaced = {name: F.col("_typed")[name] for name, _, _ in typed}
     for name, data_type, header in typed:
         misfit = column(name).isNotNull() & replaced[name].isNull()
         reason = reason.when(misfit, f"{header} is not a valid {data_type.simpleString()}")
-    return parsed.withColumns({**replaced, "reason": reason}).drop("_typed", "n_fields", "n_names")
+    return parsed.withColumns({**replaced, "reason": reason}).drop("_typed")
 
 
-def accepted_records(export: CsvExport, table: Table) -> DataFrame:
-    """The records that fit the table, as its typed columns."""
-    fitting = typed_records(export, table).where(F.col("reason").isNull())
-    return fitting.select(*map(column, table.columns))
+def checked_records(export: CsvExport, table: Table) -> DataFrame:
+    """The typed rows of an export, after a scan has shown that all its records fit.
 
-
-def first_records(export: CsvExport, columns: Mapping[str, str], n: int) -> DataFrame:
-    """The given text columns of the first ``n`` records, by file and then line.
-
-    A sort with a limit would send up to ``n`` rows from every task to a single one. Instead,
-    records are counted per block of lines, and only the leading blocks are numbered and parsed.
+    Otherwise ``RejectedRecordsError`` is raised. If the session sets
+    ``spark.chartloom.skipRejectedRecords``, the misfits are counted in a warning and left out.
     """
-    if export.n_lines is not None and export.n_lines <= n:
-        return export.records(columns)
-
-    lines = export.record_lines().withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
-    block = ["file_id", "block"]
-    # No block is empty, so the first n blocks are enough and bound the window below.
-    leading = lines.groupBy(*block).count().orderBy(*block).limit(n)
-    n_before = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(*block)) - F.col("count")
-    quotas = leading.select(*block, (n - n_before).alias("quota")).where(F.col("quota") > 0)
-
-    quotas = materialize(quotas, "leading-blocks")
-    last_file, n_bytes = quotas.agg(F.max("file_id"), total(row_bytes(quotas))).first()
-    # This bound is pushed into the scan, which then skips all later files.
-    early = lines.where(F.col("file_id") <= F.lit(last_file))
-    candidates = lookup(early, quotas, block, "inner", dimension_bytes=n_bytes)
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
-    taken = candidates.withColumn("place", place).where(F.col("place") <= F.col("quota"))
-    return replace(export, lines=taken.select(*export.lines.columns)).records(columns)
+    records = typed_records(export, table)
+    example = F.min(F.format_string("%s in file %s", "reason", F.col("file_id").cast("string")))
+    n_rejected, reason = records.where(present("reason")).agg(F.count("*"), example).first()
+    if n_rejected:
+        if not is_enabled(export.lines.sparkSession, SKIP_REJECTED):
+            raise RejectedRecordsError(table.name, n_rejected, reason)
+        logger.warning("Skipping %d records of %s, for example: %s", n_rejected, table.name, reason)
+    return records.where(F.col("reason").isNull()).select(*map(column, table.columns))

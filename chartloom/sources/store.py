@@ -5,10 +5,9 @@ its ``_SUCCESS`` marker there, so readers never see half of one, and a job that
 nothing. Nothing is overwritten or deleted; ``superseded`` lists what retention may remove.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import NamedTuple
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +16,16 @@ from pyspark.sql import types as T
 from chartloom import filesystem
 from chartloom.functions.columns import column
 from chartloom.operators.aggregates import first_per_group
-from chartloom.operators.lookup import narrowing_to
-from chartloom.workspace import run_together, scratch_folder
+from chartloom.operators.lookup import among, narrowing_to
+from chartloom.sources.commits import COMMIT, GROUPS, Commit, CommitFolders
+from chartloom.workspace import materialized_briefly, run_together, scratch_folder
 
-_COMMIT = "commit"
-_COMMIT_FOLDER = re.compile(rf"/{_COMMIT}=(\d+)-(full|append|upsert)-?([^/]*)$")
-
-# Writes that may pile up before they are folded into a new full copy.
+# Writes that may pile up before the latest of them are folded into one.
 MAX_PENDING_WRITES = 16
-
-
-class Commit(NamedTuple):
-    """One write to a table: a ``full`` copy, an ``append`` or an ``upsert``."""
-
-    number: int
-    kind: str
-    label: str
-    path: str
-
-    @classmethod
-    def at(cls, path: str) -> "Commit":
-        """The write that a folder's name describes."""
-        number, kind, label = _COMMIT_FOLDER.search(path).groups()
-        return cls(int(number), kind, label, path)
+# A fold takes in the write before it unless that is more than this many times as large.
+_FOLD_RATIO = 2
+# A job only ever repeats its last step, so labels are looked for among this many writes.
+_RECENT_WRITES = 8
 
 
 class StoredTable:
@@ -47,6 +33,7 @@ class StoredTable:
 
     Args:
         keys: The non-null columns that identify a row, for a table that takes upserts.
+        sorted_by: The column by which rows are stored and looked up; by default the first key.
         schema: The columns, if known; otherwise they come from the first write or the files.
         partition_by: Columns that become sub-folders of each write.
     """
@@ -57,6 +44,7 @@ class StoredTable:
         path: str,
         *,
         keys: Sequence[str] = (),
+        sorted_by: str | None = None,
         schema: T.StructType | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
@@ -64,115 +52,146 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.commits = CommitFolders(spark, path)
+        self._order = list(dict.fromkeys(filter(None, [sorted_by, *keys])))
         self._schema = schema
         self._partition_by = list(partition_by)
         self._format = file_format
 
     def current_commits(self) -> list[Commit]:
-        """The finished writes that make up the table: the last full one and all after it."""
-        commits = self._finished_commits()
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        """The finished writes that make up the table, oldest first."""
+        return self.commits.current()
 
     def superseded(self) -> list[str]:
         """Folders of older or abandoned writes, which no new reader will open."""
-        current = self.current_commits()
-        newest = current[-1].number if current else 0
-        started = self._started_commits()
-        return [old.path for old in started if old.number < newest and old not in current]
+        current = {commit.number for commit in self.current_commits()}
+        newest, started = max(current, default=0), sorted(self.commits.started())
+        return [old.path for old in started if old.number < newest and old.number not in current]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._finished_commits())
+        return any(self.commits.finished())
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has ever finished."""
+        """Whether one of the last few finished writes has this label."""
         return bool(self._labelled(label))
 
     def is_at(self, label: str) -> bool:
-        """Whether the last finished write has this label."""
-        return any(commit.label == label for commit in self._finished_commits()[-1:])
+        """Whether the table was last replaced under this label."""
+        return any(commit.label == label for commit in self.current_commits()[:1])
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change a frame that was already returned."""
-        return self._merge(self._scan)
+        return self._merge(self.current_commits(), self._scan)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """At least the current rows that share a key with ``rows``, for joining with them."""
-        narrowed = narrowing_to(rows.select(*self.keys))
-        return self._merge(lambda commits: narrowed(self._scan(commits)))
+        """At least the current rows that agree with one of ``rows`` in the keys and sort column."""
+        in_reach = among(rows.select(self._order[0]))
+        narrowed = narrowing_to(rows.select(*self.keys)) if self.keys else lambda stored: stored
+        return self._merge(
+            self.current_commits(), lambda commits: narrowed(self._scan(commits).where(in_reach))
+        )
+
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """The rows of one write."""
+        return self._scan([commit]).drop(COMMIT)
 
     def written_as(self, label: str) -> DataFrame:
-        """The rows of the first finished write with this label."""
-        return self._scan(self._labelled(label)[:1]).drop(_COMMIT)
+        """The rows that were recently written with this label."""
+        return self.read_commit(self._labelled(label)[-1])
 
     def replace(self, rows: DataFrame, label: str = "", **writer_options) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(rows, "full", label, **writer_options)]).drop(_COMMIT)
+        return self.read_commit(self._write(rows, "full", label, **writer_options))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, unless a write with this label has already finished."""
+        """Add rows, unless a write with this label has just finished."""
         if not (label and self.has(label)):
             self._write(rows, "append", label)
 
+    def append_any(self, rows: DataFrame, label: str = "") -> None:
+        """``append`` for rows of which there may be none, in which case nothing is written."""
+        self._write_any(rows, "append", label)
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert rows or replace those with their keys, writing only ``rows`` themselves."""
+        """Insert rows or replace those with their keys, writing only ``rows``, if there are any."""
         if not self.keys:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
-        if not (label and self.has(label)):
-            self._write(rows, "upsert", label)
+        self._write_any(rows, "upsert", label)
         self.fold_if_fragmented()
 
     def fold_if_fragmented(self) -> None:
-        """Write a new full copy once many small writes have piled up, to keep reading cheap."""
-        commits = self.current_commits()
-        if len(commits) > MAX_PENDING_WRITES:
-            self.replace(self.read(), commits[-1].label)
-
-    def _started_commits(self) -> list[Commit]:
-        return sorted(map(Commit.at, filesystem.find(self.spark, self.path, f"{_COMMIT}=*")))
-
-    def _finished_commits(self, ending: str = "") -> list[Commit]:
-        markers = filesystem.find(self.spark, self.path, f"{_COMMIT}=*{ending}/_SUCCESS")
-        return sorted(Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
+        """Once many writes have piled up, merge the latest into one to keep reading cheap.
+
+        An earlier write joins in only when those after it are a real share of its bytes. So a row
+        is rewritten a logarithmic number of times, and small deliveries leave a large table alone.
+        """
+        older = self.current_commits()
+        if len(older) <= MAX_PENDING_WRITES:
+            return
+        folded, n_bytes = [], 0
+        while older:
+            size = filesystem.size_of(self.spark, older[-1].path)
+            if len(folded) > 1 and size > _FOLD_RATIO * n_bytes:
+                break
+            folded.insert(0, older.pop())
+            n_bytes += size
+        rows, label = self._merge(folded, self._scan), folded[-1].label
+        if older:
+            kind = "upsert" if any(commit.kind == "upsert" for commit in folded) else "append"
+            self._write(rows, kind, label, since=folded[0].since)
+        else:
+            self._write(rows, "full", label)
 
     def _labelled(self, label: str) -> list[Commit]:
-        return [commit for commit in self._finished_commits(label) if commit.label == label]
+        recent = islice(self.commits.finished(), _RECENT_WRITES)
+        return [commit for commit in recent if commit.label == label]
 
-    def _merge(self, scan: Callable[[Sequence[Commit]], DataFrame]) -> DataFrame:
-        commits = self.current_commits()
+    def _merge(
+        self, commits: Sequence[Commit], scan: Callable[[Sequence[Commit]], DataFrame]
+    ) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}.")
         first, *later = commits
         if all(commit.kind != "upsert" for commit in later):
-            return scan(commits).drop(_COMMIT)
+            return scan(commits).drop(COMMIT)
         if not self.keys:
             raise ValueError(f"{self.path} has taken upserts, so it must be opened with its keys.")
 
         changes = scan(later)
         unchanged = scan([first]).join(changes, self.keys, "left_anti")
         if len(later) > 1:
-            changes = first_per_group(changes, self.keys, [F.desc(_COMMIT)]).drop("rank_no")
-        return changes.unionByName(unchanged).drop(_COMMIT)
-
-    def _write(self, rows: DataFrame, kind: str, label: str, **options) -> Commit:
-        if not re.fullmatch(r"[\w-]*", label):
-            raise ValueError(f"The label {label!r} cannot be part of a folder name.")
-        number = 1 + max((commit.number for commit in self._started_commits()), default=0)
-        path = f"{self.path}/{_COMMIT}={number:09d}-{kind}" + (f"-{label}" if label else "")
+            changes = first_per_group(changes, self.keys, [F.desc(COMMIT)]).drop("rank_no")
+        return changes.unionByName(unchanged).drop(COMMIT)
+
+    def _write_any(self, rows: DataFrame, kind: str, label: str) -> None:
+        if not (label and self.has(label)):
+            with materialized_briefly(rows, "changes") as changes:
+                if not changes.isEmpty():
+                    self._write(changes, kind, label)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str, since: int | None = None, **options
+    ) -> Commit:
+        commit = self.commits.next_commit(kind, label, since)
+        if self._order and commit.since < commit.number:
+            rows = rows.orderBy(*self._order)
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+            options[f"parquet.bloom.filter.enabled#{self._order[0]}"] = True
+        elif self._order:
+            rows = rows.sortWithinPartitions(*self._order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path, self._format, partitionBy=self._partition_by, **options)
+        writer.save(commit.path, self._format, partitionBy=self._partition_by, **options)
         self._schema = rows.schema
-        return Commit.at(path)
+        return commit
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self._format).option("basePath", self.path)
         paths = [filesystem.literal_pattern(commit.path) for commit in commits]
         if self._schema is None:
-            return reader.load(paths)
-        schema = T.StructType([*self._schema, T.StructField(_COMMIT, T.StringType())])
-        rows = reader.schema(schema).load(paths)
-        return rows.select(*map(column, schema.names)) if self._partition_by else rows
+            return reader.load(paths).drop(*GROUPS)
+        schema = T.StructType([*self._schema, T.StructField(COMMIT, T.StringType())])
+        return reader.schema(schema).load(paths).select(*map(column, schema.names))
 
 
 class Outputs:

@@ -1,14 +1,16 @@
 """Text files as a table of lines that know their file and their place in it."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
+from chartloom.functions.columns import or_zero, present
 from chartloom.operators.frames import constant_rows, in_session
+from chartloom.operators.lookup import lookup
 from chartloom.session import sibling_session
 from chartloom.workspace import materialize, run_together
 
@@ -20,15 +22,26 @@ MAX_SPLIT_BYTES = 128 * 1024**2
 _SPLITS_PER_CORE = 3
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_MASK = 2**33 - 1
+_PIECE = ["file_id", "piece_start"]
 
 
 class TextFiles:
-    """The files at some paths, folders or wildcard patterns, as listed when this is created."""
+    """The files at some paths, folders or wildcard patterns, as listed when this is created.
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
+    Lines are rows of ``file_id`` (the path), ``line_no`` and ``line_text``. Large files are cut
+    into pieces that different tasks read; no result depends on where the cuts fall.
+
+    Args:
+        line_end: What alone ends a line. By default a line feed, a carriage return or both do.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None
+    ):
         self._spark = spark
+        self._line_end = line_end
         scanner = sibling_session(spark)
-        self._text = scanner.read.text(paths, recursiveFileLookup=True)
+        self._text = scanner.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
         self.uris = self._text.inputFiles()
         # With both sizes equal, files are cut at fixed offsets and no two pieces share a task.
         split_bytes = self._split_bytes()
@@ -36,16 +49,18 @@ class TextFiles:
         scanner.conf.set("spark.sql.files.openCostInBytes", split_bytes)
         scanner.conf.unset("spark.sql.files.maxPartitionNum")
 
-    def lines(self) -> DataFrame:
-        """Every line as ``file_id`` (the path), ``line_no`` and ``line_text``, with no shuffle.
+    def ordered_lines(self) -> DataFrame:
+        """Every line in a single scan. ``line_no`` starts at 1 and rises, but may have gaps."""
+        return _as_lines(self._scan(), F.col("piece_start") + F.col("row_no"))
 
-        ``line_no`` rises through a file and is the true line number in its first piece. Each
-        later piece counts on from its byte offset, so that no task needs another's count.
-        """
-        row_in_piece = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
-        lines = _as_lines(self._text, F.col("_metadata.file_block_start") + row_in_piece + 1)
-        # The scan keeps the file settings of the session that created it.
-        return in_session(self._spark, lines)
+    def numbered_lines(self) -> DataFrame:
+        """Every line with its true number, for which all pieces are counted beforehand."""
+        counts = self._survey.groupBy(*_PIECE).agg(F.sum("count").alias("n_lines"))
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("piece_start"))
+        offsets = counts.select(*_PIECE, (so_far - F.col("n_lines")).alias("n_before"))
+        later_pieces = offsets.where(F.col("n_before") > 0)
+        placed = lookup(self._scan(), later_pieces, _PIECE, fact_keys=counts, counted_in="n_lines")
+        return _as_lines(placed, or_zero("n_before") + F.col("row_no"))
 
     def first_lines(self) -> DataFrame:
         """Line 1 of every file. A few files are only opened; many take a scan of their own."""
@@ -54,11 +69,27 @@ class TextFiles:
             found = [row.asDict() for row in run_together(self._spark, *reads) if row]
             if found:
                 return constant_rows(self._spark, found)
-        return materialize(self.lines().where(F.col("line_no") == 1), "first-lines")
+        return _as_lines(self._survey.where(present("value")), F.lit(1))
+
+    def _scan(self) -> DataFrame:
+        rows = self._text.select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("piece_start"),
+            (F.monotonically_increasing_id().bitwiseAND(_ROW_MASK) + 1).alias("row_no"),
+            "value",
+        )
+        # The scan keeps the file settings of the session that created it.
+        return in_session(self._spark, rows)
+
+    @cached_property
+    def _survey(self) -> DataFrame:
+        """The lines per piece, with each file's first counted apart under its ``value``."""
+        is_first = (F.col("piece_start") == 0) & (F.col("row_no") == 1)
+        value = F.when(is_first, F.col("value")).alias("value")
+        return materialize(self._scan().groupBy(*_PIECE, value).count(), "line-counts")
 
     def _first_line(self, uri: str) -> Row | None:
-        text = self._spark.read.text(filesystem.pattern_for_uri(uri))
-        return _as_lines(text.where("_metadata.file_block_start = 0"), F.lit(1)).first()
+        return leading_lines(self._spark, uri, 1, self._line_end).first()
 
     def _split_bytes(self) -> int:
         if len(self.uris) > FEW_FILES:
@@ -68,9 +99,16 @@ class TextFiles:
         return min(max(n_bytes // n_splits + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
 
 
+def leading_lines(
+    spark: SparkSession, uri: str, n_lines: int, line_end: str | None = None
+) -> DataFrame:
+    """The first lines of one file with their true numbers. One task reads them, and no further."""
+    text = spark.read.text(filesystem.pattern_for_uri(uri), lineSep=line_end)
+    head = text.select(F.col("_metadata.file_path").alias("file_id"), "value").coalesce(1)
+    return _as_lines(head.limit(n_lines), F.monotonically_increasing_id() + 1)
+
+
 def _as_lines(text: DataFrame, line_no: Column) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        line_no.cast("long").alias("line_no"),
-        F.col("value").alias("line_text"),
+        "file_id", line_no.cast("long").alias("line_no"), F.col("value").alias("line_text")
     )

@@ -1,29 +1,33 @@
-"""Tables in exchange formats. The writers refuse a path that already exists."""
+"""Tables in exchange formats."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.times import instant_text
 from chartloom.sources.export import CsvExport
 
+# Uncompressed RFC 4180 files with headers and untrimmed text.
+PLAIN_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "compression": "none",
+}
+ENCODED_PARQUET = {"parquet.enable.dictionary": True, "compression": "zstd"}
+
 _LINES_PER_PART = 250_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write uncompressed RFC 4180 files with headers, UTC times and untrimmed text."""
-    df.write.option("timeZone", "UTC").csv(
-        path,
-        header=True,
-        escape='"',
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ssXXX",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        compression="none",
-    )
+def with_time_texts(df: DataFrame) -> DataFrame:
+    """Spell every instant as an export does: in UTC, and to the microsecond where it has any."""
+    instants = [name for name, data_type in df.dtypes if data_type == "timestamp"]
+    return df.withColumns({name: instant_text(name) for name in instants})
 
 
-def write_encoded_parquet(df: DataFrame, path: str) -> None:
-    """Write typed columns with dictionary encoding and Zstandard compression."""
-    df.write.option("parquet.enable.dictionary", "true").parquet(path, compression="zstd")
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write the rows as ``PLAIN_CSV`` to a path that does not exist yet."""
+    with_time_texts(df).write.options(**PLAIN_CSV).csv(path)
 
 
 def as_csv_files(export: CsvExport, lines_per_part: int = _LINES_PER_PART) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from chartloom.clinical import COHORT_MIN_ROWS, SYSTOLIC
 from chartloom.functions.columns import or_zero, present
+from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import first_per_group, frequencies
-from chartloom.operators.frames import no_rows
 from chartloom.plans.readings import judged, of_signs
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs, StoredTable
-from chartloom.streaming.arrivals import delivery_label, for_each_delivery, stream_table
-from chartloom.workspace import materialized_briefly
+from chartloom.streaming.arrivals import Arrivals, delivery_label, no_delivery
+from chartloom.workspace import materialize
 
 
 def stream_implausible_alerts(
@@ -21,26 +21,28 @@ def stream_implausible_alerts(
     """Append one review alert for each arriving reading that breaks its code's limits.
 
     A copy raises no second alert, however much later it comes. The review table itself is the
-    memory of what was raised, and copies within a delivery are merged before they are shuffled.
+    memory of what was raised. It is sorted by day, and a delivery reads only its own days of it.
     """
     name, outputs = "live_alerts", Outputs(spark, output_dir)
     reading = ["patient", "observed_at", "code"]
-    stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, [*reading, "value_text"])
+    columns = [*reading, "value_text"]
     limits = read_table(spark, data_dir, ANALYTE_LIMITS)
-    raised = outputs.table(name)
+    raised = outputs.table(name, sorted_by="obs_day")
 
     def alerts_in(rows: DataFrame) -> DataFrame:
         implausible = judged(rows, limits).where(present("side"))
-        return implausible.select(*reading, "value_num", "side").distinct()
+        alerts = implausible.select(*reading, "value_num", "side").distinct()
+        return alerts.withColumn("obs_day", utc_day("observed_at"))
 
     def add(rows: DataFrame, number: int) -> None:
-        alerts = alerts_in(rows)
-        unseen = alerts.subtract(raised.read()) if raised.exists() else alerts
-        raised.append(unseen, delivery_label(number))
+        alerts = materialize(alerts_in(rows), "alerts")
+        raised.append_any(alerts.subtract(raised.read_matching(alerts)), delivery_label(number))
         raised.fold_if_fragmented()
 
-    for_each_delivery(stream, outputs, name, add)
-    return raised.read() if raised.exists() else alerts_in(no_rows(spark, stream.schema))
+    if not raised.exists():
+        raised.replace(alerts_in(no_delivery(spark, OBSERVATION_FEED, columns)))
+    Arrivals(outputs, name).for_new_rows(data_dir, OBSERVATION_FEED, columns, add)
+    return raised.read().drop("obs_day")
 
 
 def _history_counts(observations: DataFrame) -> DataFrame:
@@ -90,12 +92,12 @@ def stream_systolic_cohort(
         members.replace(_new_members(start.limit(0)))
 
     def add(rows: DataFrame, number: int) -> None:
-        label = delivery_label(number)
-        with materialized_briefly(_arrivals(rows), "arrivals") as arrivals:
-            progress.upsert(_counted_on(progress, arrivals), label)
-        members.upsert(_new_members(progress.written_as(label)), label)
+        label, readings = delivery_label(number), of_signs(rows, [SYSTOLIC])
+        arrivals = materialize(_arrivals(readings.where(present("patient"))), "arrivals")
+        progress.upsert(_counted_on(progress, arrivals), label)
+        if progress.has(label):
+            members.upsert(_new_members(progress.written_as(label)), label)
 
     columns = ["patient", "code", "received_at"]
-    stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, columns)
-    for_each_delivery(of_signs(stream, [SYSTOLIC]).where(present("patient")), outputs, name, add)
+    Arrivals(outputs, name).for_new_rows(data_dir, OBSERVATION_FEED, columns, add)
     return members.read()

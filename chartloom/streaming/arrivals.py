@@ -1,15 +1,42 @@
-"""Streams over a data folder, and running them from a checkpoint."""
+"""Streams over a data folder, and running them from a checkpoint.
+
+A job passes a function that is called with each micro-batch and its number. After a failure the
+last number comes again with the same rows, and must then change nothing. Scratch tables that the
+function makes end with its call.
+
+A stream ends when it has caught up. If the session sets ``spark.chartloom.triggerInterval``, one
+that watches a folder or a loaded table runs until it is stopped.
+"""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from chartloom import filesystem
+from chartloom.operators.frames import no_rows
 from chartloom.schemas import Table
-from chartloom.session import overridden
-from chartloom.sources.folder import parquet_path, read_table
-from chartloom.sources.store import Outputs
+from chartloom.sources.commits import Commit
+from chartloom.sources.export import CsvExport
+from chartloom.sources.folder import (
+    export_path,
+    files_version,
+    in_session_dialect,
+    is_archive,
+    is_curated,
+    parquet_path,
+    read_table,
+)
+from chartloom.sources.loaded import LoadedTable
+from chartloom.sources.records import checked_records
+from chartloom.sources.store import Outputs, StoredTable
+from chartloom.workspace import scratch_scope
+
+OnRows = Callable[[DataFrame, int], None]
+OnFiles = Callable[[list[str], int], None]
+OnExport = Callable[[CsvExport, int], None]
 
 TRIGGER_INTERVAL = "spark.chartloom.triggerInterval"
 
@@ -21,70 +48,151 @@ MAX_FILES_PER_DELIVERY = 10_000
 _MAX_ROWS_PER_FILE = 500_000
 
 
-def delivery_options(waiting: DataFrame) -> dict[str, object]:
-    """Options for a file stream over the folder that ``waiting`` reads."""
-    per_delivery = math.ceil(len(waiting.inputFiles()) / DELIVERIES)
-    if waiting.sparkSession.conf.get(TRIGGER_INTERVAL, None):
-        # What waits now says nothing about how fast files will come later.
-        per_delivery = MAX_FILES_PER_DELIVERY
-    return {
-        "maxFilesPerTrigger": min(max(per_delivery, 1), MAX_FILES_PER_DELIVERY),
-        # By default, a file that is moved in with a timestamp over a week old is never read.
-        "maxFileAge": "36500d",
-    }
+class SourceChangedError(RuntimeError):
+    """What a stream has already read was rewritten, so its results cannot be kept current."""
 
+    def __init__(self, source: str):
+        super().__init__(
+            f"{source} has changed since the stream read it. Start over with a new output folder, "
+            "and deliver further rows as further files in a folder."
+        )
 
-def _split_into_files(rows: DataFrame, outputs: Outputs, name: str) -> str:
-    landing = outputs.table(f"{name}_deliveries")
-    if not landing.exists():
-        per_file = min(max(math.ceil(rows.count() / DELIVERIES), 1), _MAX_ROWS_PER_FILE)
-        landing.replace(rows, maxRecordsPerFile=per_file)
-    return landing.current_commits()[0].path
 
+def delivery_label(number: int) -> str:
+    """The label under which a micro-batch is written to a stored table."""
+    return f"delivery{number}"
 
-def stream_table(
-    outputs: Outputs, name: str, data_dir: str, table: Table, columns: Sequence[str]
-) -> DataFrame:
-    """Columns of a table as a stream with a declared schema, for the job called ``name``.
 
-    A folder of Parquet files is watched where it lies, so later files are picked up. A table in
-    any other form is first split, once, into files that are then replayed.
-    """
-    spark = outputs.spark
-    rows = read_table(spark, data_dir, table).select(*columns)
-    path = parquet_path(data_dir, table)
-    if not filesystem.is_folder(spark, path):
-        path = _split_into_files(rows, outputs, name)
-    options = delivery_options(spark.read.schema(table.schema).parquet(path))
-    return spark.readStream.schema(table.schema).options(**options).parquet(path).select(*columns)
-
-
-def for_each_delivery(
-    stream: DataFrame,
-    outputs: Outputs,
-    name: str,
-    apply: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-    settings: Mapping[str, object] | None = None,
-) -> None:
-    """Call ``apply`` on each new micro-batch and its number, for the job called ``name``.
-
-    After a failure the last number comes again with the same rows, and must then change nothing.
-    The call ends when the stream has caught up or, if the session sets
-    ``spark.chartloom.triggerInterval``, when the query is stopped.
-    """
-    interval = outputs.spark.conf.get(TRIGGER_INTERVAL, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-    # A query copies the session's settings when it starts.
-    with overridden(outputs.spark, settings or {}):
-        query = writer.start(checkpointLocation=f"{outputs.path}/_checkpoints/{name}")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def no_delivery(spark: SparkSession, table: Table, columns: Sequence[str]) -> DataFrame:
+    """A delivery without rows, for the results of a stream to which nothing has come yet."""
+    return no_rows(spark, T.StructType([table.schema[name] for name in columns]))
 
 
-def delivery_label(number: int) -> str:
-    """The label under which a micro-batch is written to a stored table."""
-    return f"delivery{number}"
+def as_exports(spark: SparkSession, apply: OnExport, **options) -> OnFiles:
+    """Let ``apply`` take each delivery's files as an export, opened with these options.
+
+    That binds every file by its own header, and splits large ones over tasks.
+    """
+
+    def open_and_apply(paths: list[str], number: int) -> None:
+        patterns = list(map(filesystem.literal_pattern, paths))
+        apply(in_session_dialect(CsvExport.from_files(spark, patterns, **options)), number)
+
+    return open_and_apply
+
+
+class Arrivals:
+    """The stream of the job called ``name``, whose checkpoint lies with its outputs."""
+
+    def __init__(self, outputs: Outputs, name: str):
+        self._spark = outputs.spark
+        self._copy = outputs.table(f"{name}_deliveries")
+        self._checkpoint = f"{outputs.path}/_checkpoints/{name}"
+
+    def for_new_rows(
+        self, data_dir: str, table: Table, columns: Sequence[str], apply: OnRows
+    ) -> None:
+        """Call ``apply`` on the typed rows that are new in a table of a data folder.
+
+        Folders of Parquet or CSV files, and loaded tables, are watched where they lie. A single
+        file or an archive is delivered once, and ``SourceChangedError`` is raised if it differs on
+        a later run. The same goes for a loaded table that was replaced.
+        """
+        spark, loaded = self._spark, LoadedTable(Outputs(self._spark, data_dir), table)
+
+        def read_loaded(files: list[str], number: int) -> None:
+            apply(loaded.accepted_in(files).select(*columns), number)
+
+        def parse(export: CsvExport, number: int) -> None:
+            apply(checked_records(export, table).select(*columns), number)
+
+        is_typed = is_curated(spark, data_dir, table)
+        if not is_typed and loaded.stored.exists():
+            return self.for_new_writes(loaded.stored, read_loaded)
+        path = parquet_path(data_dir, table) if is_typed else export_path(spark, data_dir, table)
+        if not (is_typed or is_archive(path)):
+            return self.for_new_csv(path, parse, numbered=False)
+
+        grows = is_typed and filesystem.is_folder(spark, path)
+        self._require_same(path, "parquet-folder" if grows else files_version(spark, path))
+        if not grows:
+            path = self._split_into_files(data_dir, table, columns)
+        source = {"format": "parquet", "path": path, "schema": table.schema}
+        return self._run(source, columns, apply, grows)
+
+    def for_new_csv(self, path: str, apply: OnExport, numbered: bool) -> None:
+        """Call ``apply`` on the CSV files that are new in a folder, or on a single one once."""
+        grows = filesystem.is_folder(self._spark, path)
+        self._require_same(path, "csv-folder" if grows else files_version(self._spark, path))
+        # A file stream takes a folder or a pattern, so a single file is given as one.
+        pattern = path if grows else f"{path[:-1]}[{path[-1]}]"
+        self._for_new_files(pattern, as_exports(self._spark, apply, numbered=numbered), grows)
+
+    def for_new_writes(self, source: StoredTable, apply: OnFiles, is_copy: bool = False) -> None:
+        """Call ``apply`` on a stored table's new files, unless superseded or abandoned.
+
+        Args:
+            is_copy: Whether the job fills the table itself, so that waiting would bring nothing.
+        """
+        first = source.current_commits()[0].number
+        self._require_same(source.path, f"write-{first}")
+
+        def apply_to_finished(paths: list[str], number: int) -> None:
+            finished = []
+            for commit, files in groupby(paths, Commit.at):
+                if commit.number >= first and source.commits.will_finish(commit):
+                    if commit.number > max(first, commit.since):
+                        raise SourceChangedError(source.path)
+                    finished.extend(files)
+            if finished:
+                apply(finished, number)
+
+        self._for_new_files(filesystem.literal_pattern(source.path), apply_to_finished, not is_copy)
+
+    def _require_same(self, source: str, version: str) -> None:
+        """Note the source's version on the first run, and refuse any other on later ones."""
+        folder = f"{self._checkpoint}_source"
+        noted = filesystem.find(self._spark, folder, "*")
+        if not noted:
+            filesystem.make_folder(self._spark, f"{folder}/{version}")
+        elif not noted[0].endswith(f"/{version}"):
+            raise SourceChangedError(source)
+
+    def _split_into_files(self, data_dir: str, table: Table, columns: Sequence[str]) -> str:
+        if not self._copy.exists():
+            rows = read_table(self._spark, data_dir, table).select(*columns)
+            per_file = min(max(math.ceil(rows.count() / DELIVERIES), 1), _MAX_ROWS_PER_FILE)
+            self._copy.replace(rows, maxRecordsPerFile=per_file)
+        return self._copy.current_commits()[0].path
+
+    def _for_new_files(self, pattern: str, apply: OnFiles, grows: bool) -> None:
+        def apply_to_paths(delivery: DataFrame, number: int) -> None:
+            if paths := sorted(row.path for row in delivery.collect()):
+                apply(paths, number)
+
+        listing = {"format": "binaryFile", "path": pattern, "recursiveFileLookup": True}
+        self._run(listing, ["path"], apply_to_paths, grows)
+
+    def _run(self, source: dict, columns: Sequence[str], apply: OnRows, grows: bool) -> None:
+        interval = self._spark.conf.get(TRIGGER_INTERVAL, None) if grows else None
+        waiting = self._spark.read.load(**source)
+        # What waits now says nothing about how fast files will come to a stream that runs on.
+        per_delivery = math.inf if interval else math.ceil(len(waiting.inputFiles()) / DELIVERIES)
+        stream = self._spark.readStream.load(
+            **{"schema": waiting.schema} | source,
+            maxFilesPerTrigger=min(max(per_delivery, 1), MAX_FILES_PER_DELIVERY),
+            # By default, a file that is moved in with a timestamp over a week old is never read.
+            maxFileAge="36500d",
+        )
+
+        def apply_and_tidy(delivery: DataFrame, number: int) -> None:
+            with scratch_scope(self._spark, "delivery"):
+                apply(delivery, number)
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.select(*columns).writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+        query = writer.start(checkpointLocation=self._checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

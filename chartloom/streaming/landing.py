@@ -1,47 +1,47 @@
 """Loading observation files as they land in a folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom import filesystem
+from chartloom.operators.lookup import among, lookup
 from chartloom.schemas import OBSERVATIONS
 from chartloom.sources.export import CsvExport
-from chartloom.sources.folder import export_path, in_session_dialect, is_archive, open_export
-from chartloom.sources.loaded import ACCEPTED, LoadedTable
-from chartloom.sources.store import Outputs
+from chartloom.sources.folder import export_path, is_archive, open_export
+from chartloom.sources.loaded import ACCEPTED, QUARANTINED, LoadedTable
+from chartloom.sources.store import Outputs, StoredTable
 from chartloom.sources.writers import archived_file_id, as_csv_files
-from chartloom.streaming.arrivals import delivery_label, delivery_options, for_each_delivery
-
-_NAME = "live_ingestion"
+from chartloom.streaming.arrivals import Arrivals, SourceChangedError, as_exports, delivery_label
 
 
-def load_landed_files(landing: str, outputs: Outputs) -> LoadedTable:
-    """Append the records of every CSV file that is new in ``landing``, quarantining bad ones.
+def _unpack_new_files(export: CsvExport, outputs: Outputs) -> StoredTable:
+    """Write the archive's files that have not been unpacked yet as text, each exactly once.
 
-    The stream only discovers files. Each delivery's files are then read as an export, which
-    binds every file by its own header and splits large ones over tasks.
+    Their ids are listed first and unpacked under the number of that list. A run that stopped
+    between the two is completed before further files are listed.
     """
-    spark = outputs.spark
-    loaded = LoadedTable(outputs, OBSERVATIONS)
-    listing = {"format": "binaryFile", "path": landing, "recursiveFileLookup": True}
-    waiting = spark.read.load(**listing)
-    files = spark.readStream.load(schema=waiting.schema, **listing, **delivery_options(waiting))
-
-    def load(delivery: DataFrame, number: int) -> None:
-        paths = [filesystem.literal_pattern(row.path) for row in delivery.collect()]
-        if paths:
-            export = in_session_dialect(CsvExport.from_files(spark, paths))
-            loaded.append(export, delivery_label(number))
-
-    for_each_delivery(files.select("path"), outputs, _NAME, load)
-    return loaded
+    listed = outputs.table("unpacked_file_ids")
+    landing = outputs.table("landed_files", file_format="text", partition_by=["file_id", "part"])
 
+    def unpack_last_list() -> None:
+        last = next(listed.commits.finished())
+        if not landing.has(label := f"list{last.number}"):
+            ids = listed.read_commit(last).select("file_id")
+            lines = lookup(export.lines.where(among(ids)), ids, ["file_id"], "left_semi")
+            landing.append(as_csv_files(replace(export, lines=lines)), label)
 
-def _unpack_archive(export: CsvExport, outputs: Outputs) -> str:
-    landing = outputs.table("landed_files", file_format="text", partition_by=["file_id", "part"])
-    if not landing.exists():
-        landing.append(as_csv_files(export))
-    return landing.current_commits()[0].path
+    files = export.lines.groupBy("file_id").agg(F.count("*").alias("n_lines"))
+    if listed.exists():
+        unpack_last_list()
+        unlisted = files.join(listed.read(), files.columns, "left_anti")
+        if changed := unlisted.join(listed.read(), "file_id", "left_semi").first():
+            raise SourceChangedError(f"File {changed.file_id} of the archive")
+        listed.append_any(unlisted)
+    else:
+        listed.append(files)
+    unpack_last_list()
+    return landing
 
 
 def stream_ingest_observations(
@@ -49,21 +49,30 @@ def stream_ingest_observations(
 ) -> DataFrame:
     """Load each arriving observation file exactly once, and report what each one held.
 
-    The job watches the export's folder of CSV files, and names files by path. An archived export
-    is unpacked into such a folder first, and its files keep their numbers.
+    The job watches the export's folder of CSV files, and names files by path. Of an archived
+    export, every run first unpacks the files that are new, which keep their numbers.
     """
     outputs = Outputs(spark, output_dir)
-    landing, file_id = export_path(spark, data_dir, OBSERVATIONS), F.col("file_id")
-    if is_archive(landing):
-        landing = _unpack_archive(open_export(spark, data_dir, OBSERVATIONS), outputs)
+    arrivals, loaded = Arrivals(outputs, "live_ingestion"), LoadedTable(outputs, OBSERVATIONS)
+
+    def load(export: CsvExport, number: int) -> None:
+        loaded.append(export, delivery_label(number))
+
+    path, file_id = export_path(spark, data_dir, OBSERVATIONS), F.col("file_id")
+    if is_archive(path):
+        landing = _unpack_new_files(open_export(spark, data_dir, OBSERVATIONS), outputs)
+        # An archived line may hold a carriage return, which must not end it now.
+        arrivals.for_new_writes(landing, as_exports(spark, load, line_end="\n"), is_copy=True)
         file_id = archived_file_id(file_id)
+    else:
+        arrivals.for_new_csv(path, load, numbered=True)
 
     accepted = F.col("outcome") == ACCEPTED
     accepted_at = F.when(accepted, F.col("observed_at"))
-    records = load_landed_files(landing, outputs).records()
+    records = loaded.records()
     return records.groupBy(file_id.alias("file_id")).agg(
         F.count_if(accepted).alias("n_accepted"),
-        F.count_if(~accepted).alias("n_rejected"),
+        F.count_if(F.col("outcome") == QUARANTINED).alias("n_rejected"),
         F.count_if(accepted & F.col("value_text").isNull()).alias("n_no_value"),
         F.min(accepted_at).alias("first_at"),
         F.max(accepted_at).alias("last_at"),

@@ -1,41 +1,48 @@
 """Running totals over arriving observations."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.times import utc_day
-from chartloom.operators.aggregates import add_up
-from chartloom.operators.frames import no_rows
+from chartloom.operators.aggregates import add_up, merge_stats
 from chartloom.operators.lookup import narrowing_to
 from chartloom.plans.analytes import code_stats
 from chartloom.plans.audits import quality_by_period
 from chartloom.plans.daily_table import DailyVitalsTable
 from chartloom.schemas import ENCOUNTERS, OBSERVATION_FEED, OBSERVATIONS, PATIENTS
 from chartloom.sources.folder import read_keyed
-from chartloom.sources.store import Outputs
-from chartloom.streaming.arrivals import delivery_label, for_each_delivery, stream_table
-
-# Each shuffle partition is a state store that every micro-batch must commit. One sum per code
-# needs few of them, however large the cluster; the scan and the partial sums are unaffected.
-_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": 8}
+from chartloom.sources.store import Outputs, StoredTable
+from chartloom.streaming.arrivals import Arrivals, delivery_label, no_delivery
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MONITORED = ("n_rows", "n_no_value", "n_text", "n_no_encounter", "n_no_patient", "n_late")
 
 
+def _fold_in(
+    totals: StoredTable, arrived: DataFrame, number: int, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace a small table of totals by its merge with one delivery's, unless that was done."""
+    if not totals.has(label := delivery_label(number)):
+        if totals.exists():
+            arrived = merge(arrived.unionByName(totals.read()))
+        totals.replace(arrived, label)
+
+
 def stream_code_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the count, sum and mean per code current. The state is one count and sum per code."""
     name, outputs = "live_code_stats", Outputs(spark, output_dir)
-    stream = stream_table(outputs, name, data_dir, OBSERVATIONS, ["code", "value_text"])
-    stats, table = code_stats(stream), outputs.table(name)
+    table, columns = outputs.table(name), ["code", "value_text"]
 
-    def publish(current: DataFrame, number: int) -> None:
-        table.replace(current, delivery_label(number))
+    def add(rows: DataFrame, number: int) -> None:
+        _fold_in(table, code_stats(rows), number, partial(merge_stats, keys=["code"]))
 
-    for_each_delivery(stats, outputs, name, publish, "complete", _FEW_STATE_STORES)
-    return table.read() if table.exists() else no_rows(spark, stats.schema)
+    Arrivals(outputs, name).for_new_rows(data_dir, OBSERVATIONS, columns, add)
+    return table.read() if table.exists() else code_stats(no_delivery(spark, OBSERVATIONS, columns))
 
 
 def stream_daily_vitals(
@@ -48,11 +55,12 @@ def stream_daily_vitals(
     """
     name, outputs = "live_daily_vitals", Outputs(spark, output_dir)
     columns = ["patient", "observed_at", "code", "value_text"]
-    stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, columns)
     table = DailyVitalsTable(outputs, name)
     if not table.exists():
-        table.start_from(no_rows(spark, stream.schema))
-    for_each_delivery(stream, outputs, name, lambda rows, number: table.add(rows, F.lit(number)))
+        table.start_from(no_delivery(spark, OBSERVATION_FEED, columns))
+    Arrivals(outputs, name).for_new_rows(
+        data_dir, OBSERVATION_FEED, columns, lambda rows, number: table.add(rows, F.lit(number))
+    )
     return table.means().drop("row_status")
 
 
@@ -62,7 +70,6 @@ def stream_quality_monitor(
     """Count, per day of arrival, the feed's missing and text values, broken links and late rows."""
     name, outputs = "live_quality", Outputs(spark, output_dir)
     columns = ["received_at", "observed_at", "patient", "encounter", "value_text"]
-    stream = stream_table(outputs, name, data_dir, OBSERVATION_FEED, columns)
     encounters, patients = (read_keyed(spark, data_dir, table) for table in (ENCOUNTERS, PATIENTS))
     report = outputs.table(name)
     delay = F.unix_micros("received_at") - F.unix_micros("observed_at")
@@ -70,17 +77,17 @@ def stream_quality_monitor(
 
     def daily_counts(rows: DataFrame) -> DataFrame:
         received = rows.withColumn("received_day", utc_day("received_at"))
-        cited = encounters.transform(narrowing_to(rows.select(F.col("encounter").alias("id"))))
-        counts = quality_by_period(received, "received_day", cited, patients, n_late=is_late)
+        cited = [
+            table.transform(narrowing_to(rows.select(F.col(key).alias("id")).distinct()))
+            for table, key in [(encounters, "encounter"), (patients, "patient")]
+        ]
+        counts = quality_by_period(received, "received_day", *cited, n_late=is_late)
         return counts.select("received_day", *_MONITORED)
 
     def add(rows: DataFrame, number: int) -> None:
-        if report.has(delivery_label(number)):
-            return
-        counts = daily_counts(rows)
-        if report.exists():
-            counts = add_up(counts.unionByName(report.read()), ["received_day"])
-        report.replace(counts, delivery_label(number))
-
-    for_each_delivery(stream, outputs, name, add)
-    return report.read() if report.exists() else daily_counts(no_rows(spark, stream.schema))
+        _fold_in(report, daily_counts(rows), number, partial(add_up, keys=["received_day"]))
+
+    Arrivals(outputs, name).for_new_rows(data_dir, OBSERVATION_FEED, columns, add)
+    if report.exists():
+        return report.read()
+    return daily_counts(no_delivery(spark, OBSERVATION_FEED, columns))

@@ -8,10 +8,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +22,13 @@ from chartloom.session import overridden
 Store = Callable[[DataFrame, str], DataFrame]
 
 _RUN_NAME = f"chartloom-{uuid.uuid4().hex}"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _SETUP_LOCK = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Writer options for tables of long values: little disk, and row groups that a task can hold.
 BULKY = {"compression": "zstd", "parquet.block.size": str(16 * 1024**2)}
 
-# Less input than this is done before a shuffle would be.
-_SPREAD_FROM_BYTES = 512 * 1024
-# Half of the smallest piece that Spark cuts from a file.
-_TASK_BYTES = 2 * 1024**2
-
 
 @cache
 def _single_machine_folder() -> str:
@@ -58,7 +54,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path inside this run's own folder below ``spark.checkpoint.dir``."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_SCOPE.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -76,6 +72,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         filesystem.remove_folder(spark, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Delete all scratch tables that are made inside the block when it ends."""
+    with temporary_folder(spark, purpose) as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def _written(df: DataFrame, path: str, **writer_options: str) -> DataFrame:
     df.write.options(**writer_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -123,24 +130,12 @@ class LatestTable:
         return stored
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share out rows whose files are too small to give every core a task; else do nothing.
-
-    Worth it only before work that costs far more per row than a shuffle, such as parsing.
-    """
-    spark = df.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, df.inputFiles()
-    if not 0 < len(files) < cores:
-        return df
-    n_bytes = sum(filesystem.size_of(spark, unquote(uri)) for uri in files)
-    return df.repartition(cores) if _SPREAD_FROM_BYTES < n_bytes < cores * _TASK_BYTES else df
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that one's last tasks don't idle the cluster.
 
     Returns their results in order. If any fails, the others finish before the error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

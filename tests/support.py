@@ -59,6 +59,19 @@ def write_archive(folder: Path, table: Table, files: Mapping[int, list[str]]) ->
     pq.write_table(pa.Table.from_pylist(lines[::-1], schema), folder / f"{table.name}_csv.parquet")
 
 
+def with_all_columns(table: Table, lines: Iterable[str]) -> list[str]:
+    """Complete CSV lines that spell out only some columns, by empty fields before those."""
+    header, *records = lines
+    absent = [name for name in table.headers().values() if name not in header.split(",")]
+    return [",".join([*absent, header]), *(line and "," * len(absent) + line for line in records)]
+
+
+def write_csv_file(path: Path, table: Table, lines: Iterable[str]) -> None:
+    """Write lines as completed by ``with_all_columns``."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(with_all_columns(table, lines)) + "\n")
+
+
 def query(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

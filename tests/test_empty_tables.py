@@ -17,14 +17,17 @@ FIXED_REPORTS = {
     "compact_observations": (10, (0, 0, None, None)),
     "duplicate_key_audit": (5, (0, 0, 0, 0, 0)),
     "export_clinical_summary": (11, ()),
+    "export_header_check": (52, ("ok", True)),
     "full_analysis_run": (1, (0, 0, 0, 0, 0, 0, 0, None, None, 0, 0)),
     "headline_metrics": (1, (None, None, 0)),
     "infer_export_schemas": (52, (0, 0, "text")),
     "join_audit": (3, (0, 0, 0, 0, 0, None)),
     "lifespan_audit": (1, (0, 0, 0, 0, 0, 0)),
+    "load_exports_inferred": (52, ("text", 0, 0, 0, None, None, None, None)),
     "plausibility_summary": (4, (0, 0, None)),
     "prefix_cohort": (1, (0, 0)),
     "quality_audit": (54, (0, 0, None)),
+    "raw_export_audit": (57, (0, 0, None)),
     "recommend_column_types": (52, ()),
     "stored_size_comparison": (4, (False,)),
     "typed_size_savings": (4, (0, 0, None, None)),

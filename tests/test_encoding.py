@@ -13,7 +13,6 @@ from chartloom.schemas import OBSERVATIONS
 from chartloom.session import overridden
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs
-from chartloom.sources.writers import write_csv, write_encoded_parquet
 from tests.support import assert_rows, at, frame, readings
 
 
@@ -70,11 +69,13 @@ def test_storage_advice_at_its_thresholds(spark):
 
 
 def test_stored_sizes_are_those_of_real_files(spark, small_tables, tmp_path):
-    report = storage.stored_size_comparison(spark, small_tables).toPandas().set_index("table_name")
-    observations = read_table(spark, small_tables, OBSERVATIONS)
-    for form, write in [("bytes_before", write_csv), ("bytes_after", write_encoded_parquet)]:
-        write(observations, str(tmp_path / form))
-        on_disk = sum(file.stat().st_size for file in (tmp_path / form).glob("part-*"))
+    report = storage.stored_size_comparison(spark, small_tables, str(tmp_path))
+    report = report.toPandas().set_index("table_name")
+    typed = Outputs(spark, str(tmp_path)).read("typed_observations")
+    assert_rows(typed, read_table(spark, small_tables, OBSERVATIONS))
+    for form, kind in [("bytes_before", "plain"), ("bytes_after", "typed")]:
+        files = (tmp_path / f"{kind}_observations").rglob("part-*")
+        on_disk = sum(file.stat().st_size for file in files)
         assert report.loc["observations", form] == on_disk
         assert report.loc["total", form] == report[form].drop("total").sum()
     assert report.loc["observations", "meets_target"]

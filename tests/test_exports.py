@@ -1,23 +1,48 @@
 """Reading CSV files and archives. The broken records are made up for the test."""
 
 import gzip
+import logging
 
 import pytest
 
 from chartloom.catalog import expected_sql
-from chartloom.plans.ingestion import ingest_observations, patients_as_inferred, rejection_summary
-from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
+from chartloom.plans.exports import chunked_code_stats, non_numeric_examples, prefix_cohort
+from chartloom.plans.ingestion import (
+    ingest_observations,
+    patients_as_inferred,
+    rejection_summary,
+    replay_quarantine,
+)
+from chartloom.plans.raw_exports import export_header_check
+from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
 from chartloom.session import overridden
 from chartloom.sources import text_files
+from chartloom.sources.beginnings import archive_beginnings, file_beginnings, first_records
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
-from chartloom.sources.folder import MULTILINE_CSV, NULL_TOKENS, open_export, read_table
+from chartloom.sources.folder import (
+    LENIENT_TIMES,
+    MULTILINE_CSV,
+    NULL_TOKENS,
+    open_export,
+    read_table,
+)
 from chartloom.sources.inference import infer_column_types, inferred_records
 from chartloom.sources.loaded import LoadedTable
-from chartloom.sources.records import first_records
+from chartloom.sources.records import SKIP_REJECTED, RejectedRecordsError
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_csv_files, write_csv
 from tests.odd_records import csv_line
-from tests.support import assert_rows, at, day, frame, query, write_archive
+from tests.support import (
+    assert_rows,
+    at,
+    day,
+    executed_plan,
+    frame,
+    query,
+    with_all_columns,
+    write_archive,
+    write_csv_file,
+)
 
 BOTH = {"a": "A", "b": "B"}
 
@@ -40,7 +65,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, few_
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"B\n8\n"))
     (tmp_path / "header_only.csv").write_text("A,B\n")
     (tmp_path / "empty.csv").write_text("")
-    records = CsvExport.from_files(spark, str(tmp_path)).records(BOTH)
+    records = CsvExport.from_files(spark, str(tmp_path)).records(BOTH, required=False)
     assert records.sparkSession is spark
     assert_rows(
         records.select("line_no", "a", "b"),
@@ -53,10 +78,32 @@ def test_a_split_file_keeps_its_order_and_a_single_first_line(spark, tmp_path, m
     texts = [str(number) for number in range(500)]
     for name in ("x", "y"):
         (tmp_path / name).write_text("\n".join(texts))
-    lines = text_files.TextFiles(spark, str(tmp_path)).lines()
+    files = text_files.TextFiles(spark, str(tmp_path))
+    lines = files.ordered_lines()
     assert lines.rdd.getNumPartitions() > 30
     assert [row.line_text for row in lines.orderBy("file_id", "line_no").collect()] == texts * 2
     assert_rows(lines.where("line_no = 1").select("line_text"), [("0",), ("0",)])
+    assert_rows(files.numbered_lines().drop("file_id"), list(enumerate(texts, start=1)) * 2)
+    assert "line_no" not in CsvExport.from_files(spark, str(tmp_path), False).records({}).columns
+
+
+@pytest.mark.parametrize("n_files", [1, 65])
+def test_reported_line_numbers_are_true_in_any_split(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(text_files, "MAX_SPLIT_BYTES", 4000)
+    lines = ["DATE,VALUE", *[",1", ""] * 1500]
+    lines[2344] = "yesterday,word"
+    write_csv_file(tmp_path / "observations" / "z.csv", OBSERVATIONS, lines)
+    for number in range(1, n_files):
+        write_csv_file(tmp_path / "observations" / f"{number}.csv", OBSERVATIONS, lines[:1])
+    for table in (PATIENTS, ENCOUNTERS):
+        write_csv_file(tmp_path / f"{table.name}.csv", table, ["Id"])
+
+    data_dir, output = str(tmp_path), str(tmp_path / "out")
+    assert_rows(non_numeric_examples(spark, data_dir).select("line_no"), [(2345,)])
+    assert_rows(rejection_summary(spark, data_dir).select("first_line_no"), [(2345,)])
+    ingest_observations(spark, data_dir, output)
+    quarantine = LoadedTable(Outputs(spark, output), OBSERVATIONS).quarantined()
+    assert_rows(quarantine.select("line_no"), [(2345,)])
 
 
 def test_the_header_is_the_lowest_line_whatever_its_number(spark):
@@ -77,10 +124,109 @@ def test_searching_lines_never_loses_a_quoted_match(spark):
 
 
 @pytest.mark.parametrize("n", [0, 1, 4, 5, 7, 100])
-def test_first_records_cut_across_blocks_and_files(spark, n):
+def test_first_records_cut_across_blocks_and_files(spark, tmp_path, n):
     files = ["A", "1", "", "2", "3", "4"], ["A"], ["B,A", ",5", "", ",6", ",7"]
-    taken = first_records(archive(spark, *files, step=30_000), {"a": "A"}, n)
-    assert_rows(taken.select("a"), [(text,) for text in "1234567"[:n]])
+    archive(spark, *files, step=30_000).lines.write.parquet(str(tmp_path / "archive"))
+    (tmp_path / "files").mkdir()
+    for number, lines in enumerate(files):
+        (tmp_path / "files" / f"{number}.csv").write_text("\n".join(lines) + "\n" * 500)
+    for beginnings in (
+        archive_beginnings(spark, str(tmp_path / "archive"), 2),
+        file_beginnings(spark, str(tmp_path / "files"), 1, whole_files=n % 2 == 0, numbered=False),
+    ):
+        taken = first_records(beginnings, {"a": "A"}, n)
+        assert_rows(taken, [(text,) for text in "1234567"[:n]])
+
+
+def test_a_prefix_reads_neither_later_files_nor_the_rest_of_its_last(spark, tmp_path):
+    lines = ["PATIENT,CODE,VALUE", *(f"p{n // 3},8480-6,word" for n in range(100_000))]
+    write_csv_file(tmp_path / "observations" / "1.csv", OBSERVATIONS, lines[:8])
+    whole = gzip.compress("\n".join(with_all_columns(OBSERVATIONS, lines)).encode())
+    # Reading the end of the second file, or any of the third, would fail.
+    (tmp_path / "observations" / "2.csv.gz").write_bytes(whole[:-100])
+    (tmp_path / "observations" / "3.csv.gz").write_bytes(b"not compressed")
+    assert_rows(prefix_cohort(spark, str(tmp_path), n_records=100), [(100, 31)])
+    examples = non_numeric_examples(spark, str(tmp_path)).collect()
+    assert [row.line_no for row in examples] == [2, 3, 4, 5, 6, 7, 8, 2, 3, 4]
+
+
+def test_the_bounds_of_an_archive_prefix_reach_the_scan(spark, small_tables):
+    first = next(archive_beginnings(spark, f"{small_tables}/observations_csv.parquet", 10))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "LessThanOrEqual(file_id," in executed_plan(first.lines)
+
+
+def test_a_lone_example_in_the_last_file_is_found(spark, tmp_path):
+    for number in range(6):
+        lines = ["VALUE", *["1" * 100] * 900, "word" if number == 5 else "2"]
+        write_csv_file(tmp_path / "observations" / f"{number}.csv", OBSERVATIONS, lines)
+    (example,) = non_numeric_examples(spark, str(tmp_path)).collect()
+    assert (example.file_id[-5:], example.line_no, example.value_text) == ("5.csv", 902, "word")
+
+
+def test_rejected_records_fail_a_typed_read_unless_skipped_or_forgiven(spark, tmp_path, caplog):
+    times = ["2020-01-01T10:00:00Z", "2020-01-02 10:00:00", "2020-01-03T10:00:00.5Z", "2020-01-04"]
+    write_csv_file(tmp_path / "observations.csv", OBSERVATIONS, ["DATE", *times])
+    with pytest.raises(RejectedRecordsError, match="3 records .* DATE .*observations.csv.* ingest"):
+        read_table(spark, str(tmp_path), OBSERVATIONS)
+    with overridden(spark, {SKIP_REJECTED: True}), caplog.at_level(logging.WARNING):
+        assert read_table(spark, str(tmp_path), OBSERVATIONS).count() == 1
+    assert "Skipping 3 records" in caplog.text
+    with overridden(spark, {LENIENT_TIMES: True, "spark.sql.session.timeZone": "Asia/Kolkata"}):
+        lenient = read_table(spark, str(tmp_path), OBSERVATIONS).select("observed_at")
+        assert_rows(lenient, [(at(time.removesuffix("Z")),) for time in times])
+
+
+def test_a_file_that_lacks_a_column_is_reported_and_never_read_as_nulls(spark, tmp_path):
+    whole = ",".join(OBSERVATIONS.headers().values())
+    files = {1: [f"X,{whole},X"], 2: [whole.replace("VALUE", "value"), ",p,,,c,,1,,"]}
+    write_archive(tmp_path, OBSERVATIONS, files | {3: [f'{whole},"CODE"']})
+    for table in (PATIENTS, ENCOUNTERS):
+        write_archive(tmp_path, table, {})
+    data_dir, output = str(tmp_path), str(tmp_path / "out")
+
+    check = export_header_check(spark, data_dir).drop("table_name")
+    assert check.count() == 29
+    assert_rows(
+        check.where("verdict <> 'ok' OR column_name = 'DATE'"),
+        [
+            (1, "X", 1, "unexpected", True),
+            (1, "DATE", 2, "ok", True),
+            (2, "DATE", 1, "ok", False),
+            (2, "VALUE", None, "missing", False),
+            (2, "value", 7, "unexpected", False),
+            (3, "DATE", 1, "ok", False),
+            (3, "CODE", 5, "repeated", False),
+        ],
+    )
+    with pytest.raises(Exception, match="The header of file 2 lacks VALUE"):
+        chunked_code_stats(spark, data_dir)
+    assert ingest_observations(spark, data_dir, output).isEmpty()
+    quarantine = LoadedTable(Outputs(spark, output), OBSERVATIONS).quarantined()
+    assert_rows(quarantine, [("2", 2, ",p,,,c,,1,,", "the header lacks VALUE")])
+
+
+def test_a_replay_moves_recovered_records_out_of_the_quarantine_once(spark, tmp_path):
+    times = ["2020-01-01T00:00:00", "2020-01-02 01:00:00.123456789+01:00", "2020-02-30"]
+    lines = ["VALUE,DATE", *(f"{n},{time}" for n, time in enumerate(times)), "3", "3", "4,,surplus"]
+    write_archive(tmp_path, OBSERVATIONS, {9: with_all_columns(OBSERVATIONS, lines)})
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        replayed = replay_quarantine(spark, str(tmp_path), output)
+    assert_rows(
+        replayed.select("file_id", "line_no", "outcome", "observed_at", "value_text"),
+        [
+            (9, 3, "recovered", at("2020-01-02T00:00:00.123456"), "1"),
+            (9, 4, "bad_time", None, None),
+            (9, 5, "recovered", None, "3"),
+            (9, 6, "recovered", None, "3"),
+            (9, 7, "too_many_fields", None, None),
+        ],
+    )
+    loaded = LoadedTable(Outputs(spark, output), OBSERVATIONS)
+    assert_rows(loaded.accepted().select("value_text"), [(text,) for text in "0133"])
+    assert_rows(loaded.quarantined().select("line_no"), [(4,), (7,)])
+    assert len(loaded.stored.current_commits()) == 2
 
 
 def test_one_misfit_in_any_file_widens_the_inferred_type(spark):
@@ -111,7 +257,7 @@ def test_inferred_reading_keeps_every_record_and_field(spark, small_tables):
 
 def test_rejected_records_keep_their_text_and_a_rerun_doubles_nothing(spark, tmp_path):
     lines = ["VALUE,DATE", "NA,2020-01-01T00:00:00", "1,yesterday", "", "2", "3,,surplus"]
-    write_archive(tmp_path, OBSERVATIONS, {9: lines})
+    write_archive(tmp_path, OBSERVATIONS, {9: with_all_columns(OBSERVATIONS, lines)})
     output = str(tmp_path / "out")
     for _ in range(2):
         accepted = ingest_observations(spark, str(tmp_path), output)
@@ -122,9 +268,9 @@ def test_rejected_records_keep_their_text_and_a_rerun_doubles_nothing(spark, tmp
     assert_rows(
         LoadedTable(Outputs(spark, output), OBSERVATIONS).quarantined(),
         [
-            ("9", 3, "1,yesterday", "DATE is not a valid timestamp"),
-            ("9", 5, "2", "1 fields under a header of 2"),
-            ("9", 6, "3,,surplus", "3 fields under a header of 2"),
+            ("9", 3, ",,,,,,,1,yesterday", "DATE is not a valid timestamp"),
+            ("9", 5, ",,,,,,,2", "8 fields under a header of 9"),
+            ("9", 6, ",,,,,,,3,,surplus", "10 fields under a header of 9"),
         ],
     )
 
@@ -145,11 +291,18 @@ def test_a_table_survives_a_round_trip_through_csv(spark, small_tables, tmp_path
     assert_rows(read_table(spark, str(tmp_path), ENCOUNTERS), encounters)
 
 
+def test_written_times_keep_their_microseconds(spark, tmp_path, far_from_utc):
+    times = [at("1969-12-31T23:59:59.000001"), at("2020-01-01T10:00:00"), None]
+    write_csv(frame(spark, "n int, t timestamp", enumerate(times)), str(tmp_path / "times"))
+    lines = spark.read.text(str(tmp_path / "times")).where("value <> 'n,t'")
+    assert_rows(lines, [("0,1969-12-31T23:59:59.000001Z",), ("1,2020-01-01T10:00:00Z",), ("2,",)])
+
+
 def test_records_that_span_lines_and_tasks_are_put_together(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "MAX_SPLIT_BYTES", 400)
     remarks = ["plain", "two\nlines", '\n"quoted"\n\n,\n', "long\n" * 300, "a, b", "last\none"]
     lines = ["VALUE,CODE", *(csv_line([remark, "NA"]) for remark in remarks)]
-    (tmp_path / "observations.csv").write_text("\n".join(lines))
+    write_csv_file(tmp_path / "observations.csv", OBSERVATIONS, lines)
     with overridden(spark, {MULTILINE_CSV: True, NULL_TOKENS: "None,NA"}):
         observations = read_table(spark, str(tmp_path), OBSERVATIONS)
     assert_rows(observations.select("value_text", "code"), [(remark, None) for remark in remarks])

@@ -83,6 +83,12 @@ def test_an_emptied_cluster_is_refilled_the_same_way_on_any_partitioning(spark):
         assert_rows(with_cluster(table.repartition(5), ["x", "flat"], 4, ["x", "id"]), clustered)
 
 
+def test_clusters_that_have_not_settled_are_refused(spark):
+    table = frame(spark, "id int, x double", [(n, float(n**4)) for n in range(50)])
+    with pytest.raises(RuntimeError, match="not settled within 1 passes"):
+        with_cluster(table, ["x"], 4, ["id"], max_passes=1)
+
+
 def test_risk_beats_the_previous_value_on_held_out_years(spark, large_tables, tmp_path):
     scored = models.high_systolic_risk(spark, large_tables, str(tmp_path))
     systolic = readings(large_tables).query("code == '8480-6' and 40 <= value_num <= 300")

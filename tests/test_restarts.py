@@ -77,8 +77,8 @@ def test_revisions_may_arrive_in_any_order_and_again(spark, odd_tables, tmp_path
     upsert(spark, revisions.data_dir, output)
 
     assert_matches_sql(upsert(spark, revisions.data_dir, output), odd_tables, "upsert_encounters")
-    last_write = Outputs(spark, output).table("current_encounters").current_commits()[-1]
-    assert spark.read.parquet(last_write.path).isEmpty()
+    writes = Outputs(spark, output).table("current_encounters").current_commits()
+    assert [commit.kind for commit in writes] == ["full", "upsert", "upsert"]
 
 
 @pytest.mark.parametrize(
@@ -116,7 +116,7 @@ def test_readings_resent_after_a_restart_raise_no_second_alert(spark, odd_tables
 def test_a_single_file_is_replayed_in_several_deliveries_only_once(spark, odd_tables, tmp_path):
     for _ in range(2):
         result = stream_code_stats(spark, odd_tables, str(tmp_path))
-    assert len(list(tmp_path.glob("live_code_stats/*/_SUCCESS"))) == 3
+    assert len(list(tmp_path.glob("live_code_stats/**/_SUCCESS"))) == 3
     assert_matches_sql(result, odd_tables, "stream_code_stats")
 
 

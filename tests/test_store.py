@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom import workspace
+from chartloom import filesystem, workspace
+from chartloom.session import overridden
 from chartloom.sources import store
 from chartloom.sources.store import StoredTable
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plan, frame
 
 PAIRS = "k string, v int"
 
@@ -43,12 +44,72 @@ def test_the_last_upsert_wins_before_and_after_folding(spark, tmp_path, monkeypa
         table.upsert(frame(spark, PAIRS, changes.items()))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert len(table.current_commits()) == 2
+    assert [commit.number for commit in table.current_commits()] == [1, 5, 6]
     with pytest.raises(ValueError, match="must be opened with its keys"):
         StoredTable(spark, str(tmp_path)).read()
     assert_rows(table.read_matching(frame(spark, PAIRS, [("busy", 0)])), [("busy", 4)])
 
 
+def test_small_and_empty_upserts_never_rewrite_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_WRITES", 5)
+    table = StoredTable(spark, str(tmp_path), keys=["k"])
+    table.replace(spark.range(20_000).selectExpr("sha1(string(id)) AS k", "-1 AS v"))
+    for number in range(40):
+        table.upsert(frame(spark, PAIRS, [(f"k{number % 7}", number)] if number % 2 else []))
+
+    base, *later = table.current_commits()
+    assert (base.number, base.kind) == (1, "full") and len(later) < 5
+    assert sum(commit.since == commit.number for commit in table.commits.started()) == 20
+    assert_rows(table.read().where("v >= 0"), [(f"k{n % 7}", n) for n in range(27, 40, 2)])
+    assert table.read().count() == 20_007
+
+
+def test_the_base_is_rewritten_once_the_changes_rival_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_WRITES", 2)
+    table = StoredTable(spark, str(tmp_path), keys=["id"])
+    table.replace(spark.range(10))
+    for start in (5, 5000):
+        table.upsert(spark.range(start, 9000))
+    assert [(commit.number, commit.kind) for commit in table.current_commits()] == [(4, "full")]
+    assert_rows(table.read(), spark.range(9000))
+
+
+def test_a_delivery_is_pushed_into_the_scan_of_the_stored_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), keys=["id"])
+    table.replace(spark.range(5000))
+    few, many = spark.range(7, 9), spark.range(1000, 2000)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "In(id, [7,8])" in executed_plan(table.read_matching(few))
+        assert "LessThanOrEqual(id,1999)" in executed_plan(table.read_matching(many))
+    assert_rows(table.read_matching(many), many)
+
+
+def test_finding_the_current_writes_does_not_depend_on_their_age(spark, tmp_path, monkeypatch):
+    for number in range(1, 10_151):
+        groups = f"commit_era={number // 10_000:05d}0000/commit_span={number // 100:07d}00"
+        kind = {1: "full", 10_149: "upsert.2"}.get(number, "upsert")
+        (tmp_path / groups / f"commit={number:09d}-{kind}-d{number}/_SUCCESS").mkdir(parents=True)
+    table, listed, find = StoredTable(spark, str(tmp_path)), [], filesystem.find
+
+    def find_and_note(*arguments):
+        listed.extend(paths := find(*arguments))
+        return paths
+
+    monkeypatch.setattr(filesystem, "find", find_and_note)
+    assert table.exists() and table.has("d10150")
+    assert [commit.number for commit in table.current_commits()] == [1, 10_149, 10_150]
+    assert table.commits.next_commit("append", "").number == 10_151
+    assert len(listed) < 500
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    latest = workspace.LatestTable()
+    first = latest.replace(spark.range(3), "state")
+    files = [Path(uri.removeprefix("file://")) for uri in first.inputFiles()]
+    assert_rows(latest.replace(first.where("id > 1"), "state"), [(2,)])
+    assert not any(file.exists() for file in files)
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path)).replace(spark.range(1), "../elsewhere")

@@ -11,8 +11,11 @@ from chartloom.operators.joins import DuplicateKeyError
 from chartloom.plans import full_run
 from chartloom.plans.exports import headline_metrics, non_numeric_examples, prefix_cohort
 from chartloom.plans.linkage import join_key_violations
+from chartloom.schemas import RECORD_TABLES
+from chartloom.session import overridden
+from chartloom.sources.records import SKIP_REJECTED, RejectedRecordsError
 from chartloom.sources.store import Outputs
-from tests.support import assert_rows, day
+from tests.support import assert_rows, at, day, write_csv_file
 
 PATIENT_FILE = """\
 Id,BIRTHDATE,DEATHDATE,ETHNICITY,GENDER
@@ -50,10 +53,9 @@ SUMMARY = (5, 7, 10, 1, 1, 2, 0, 1.75, 1.5, 2, 4)
 
 
 def write_export(folder: Path, more_patients: str = "") -> str:
-    folder.mkdir(exist_ok=True)
-    (folder / "patients.csv").write_text(PATIENT_FILE + more_patients)
-    (folder / "encounters.csv").write_text(ENCOUNTER_FILE)
-    (folder / "observations.csv").write_text(OBSERVATION_FILE)
+    texts = PATIENT_FILE + more_patients, ENCOUNTER_FILE, OBSERVATION_FILE
+    for table, text in zip(RECORD_TABLES, texts):
+        write_csv_file(folder / f"{table.name}.csv", table, text.splitlines())
     return str(folder)
 
 
@@ -81,6 +83,56 @@ def test_the_prefix_is_cut_before_the_code_is_filtered(spark, export_dir):
     assert_rows(prefix_cohort(spark, export_dir, n_records=6), [(6, 1)])
 
 
+def test_the_cohort_rule_takes_any_code(spark, export_dir):
+    rule = {"code": "ASKED", "min_rows": 2}
+    assert_rows(headline_metrics(spark, export_dir, **rule), [(1.75, 1.5, 1)])
+    assert_rows(prefix_cohort(spark, export_dir, n_records=9, **rule), [(9, 0)])
+    members = jobs()["systolic_cohort_members"](spark, export_dir, **rule)
+    assert_rows(members.select("patient", "n_rows"), [("p4", 2)])
+
+
+def test_limits_can_be_given_on_the_command_line(spark, export_dir, tmp_path):
+    limits = '{"8480-6": [41, 301], "absent.code": [0, 1]}'
+    words = ["plausibility_summary", export_dir, "--limits", limits, "--save", str(tmp_path)]
+    cli.run(spark, cli.build_parser().parse_args(words))
+    summary = Outputs(spark, str(tmp_path)).read("plausibility_summary")
+    assert_rows(summary, [("8480-6", 3, 1, 100 / 3), ("absent.code", 0, 0, None)])
+
+
+def test_a_malformed_record_stops_the_typed_audit_and_counts_in_the_raw_one(spark, tmp_path):
+    export = write_export(tmp_path / "export", "p3,1900-01-01,,,\n")
+    with pytest.raises(RejectedRecordsError, match="1 records of patients .* BIRTHDATE is not"):
+        jobs()["quality_audit"](spark, export)
+
+    report = jobs()["raw_export_audit"](spark, export, str(tmp_path)).drop("table_name")
+    assert_rows(
+        report.where("check_name <> 'missing' OR column_name IN ('ETHNICITY', 'BIRTHDATE')"),
+        [
+            ("missing", "ETHNICITY", 7, 2, 28.57),
+            ("missing", "BIRTHDATE", 7, 0, 0.0),
+            ("duplicate_id", "Id", 7, 1, 14.29),
+            ("non_numeric", "VALUE", 10, 3, 30.0),
+            ("before_birth", "START", 7, 0, 0.0),
+            ("after_death", "START", 7, 2, 28.57),
+            ("after_death_day", "START", 7, 1, 14.29),
+        ],
+    )
+    outputs = Outputs(spark, str(tmp_path))
+    assert_rows(outputs.read("raw_encounters_after_death").select("id"), [("e4",), ("e5",)])
+    assert outputs.read("raw_non_numeric_examples").count() == 3
+
+
+def test_one_table_can_be_loaded_with_inferred_types(spark, export_dir, tmp_path):
+    report = jobs()["load_exports_inferred"](spark, export_dir, str(tmp_path), table="encounters")
+    assert_rows(
+        report.where("column_name = 'START'").drop("table_name", "min_number", "max_number"),
+        [("START", "timestamp", 7, 0, 7, at("2019-06-14T23:59:59"), at("2021-01-01T12:00"))],
+    )
+    assert [path.name for path in tmp_path.iterdir()] == ["inferred_encounters"]
+    loaded = Outputs(spark, str(tmp_path)).read("inferred_encounters")
+    assert ("START", "timestamp") in loaded.dtypes
+
+
 def test_examples_come_in_file_order(spark, export_dir):
     examples = non_numeric_examples(spark, export_dir, n_examples=2)
     assert examples.select("line_no", "value_text").collect() == [(7, "Refused"), (10, "1d")]
@@ -88,7 +140,7 @@ def test_examples_come_in_file_order(spark, export_dir):
 
 def test_a_resumed_run_writes_every_table_exactly_once(reports):
     assert_rows(reports.read("run_summary"), [SUMMARY])
-    writes = [len(list(table.glob("*/_SUCCESS"))) for table in Path(reports.path).iterdir()]
+    writes = [len(list(table.rglob("_SUCCESS"))) for table in Path(reports.path).iterdir()]
     assert writes == [1] * 16
 
 
@@ -162,6 +214,7 @@ def test_a_repeated_id_stops_the_run_until_the_export_is_corrected(spark, tmp_pa
         "denormalize_observations",
         "encounters_after_death",
         "encounters_with_patients",
+        "flag_observations",
         "join_audit",
         "lifespan_audit",
         "patient_summary",
@@ -169,7 +222,8 @@ def test_a_repeated_id_stops_the_run_until_the_export_is_corrected(spark, tmp_pa
     ],
 )
 def test_joins_refuse_a_repeated_patient_that_nothing_refers_to(spark, tmp_path, name):
-    with pytest.raises(DuplicateKeyError, match="id repeats in patients, for example: 'p5'"):
+    refusal = pytest.raises(DuplicateKeyError, match="id repeats in patients, for example: 'p5'")
+    with overridden(spark, {SKIP_REJECTED: True}), refusal:
         jobs()[name](spark, write_export(tmp_path, "p5,,,,\n"))
 
 
