@@ -50,13 +50,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages as web archives, each payload once, and index what the archives hold."""
+    """Write the pages as web archives, each payload once, and list what the archives hold."""
     path = f"{output_dir}/archives" if output_dir else scratch_folder(spark, "archives")
     write_archives(read_pages(spark, data_dir), path)
-    return read_archives(spark, path).select(
-        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        *("url", "archive", "archive_offset", "stored_bytes"),
-    )
+    records = read_archives(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:

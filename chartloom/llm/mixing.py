@@ -49,13 +49,14 @@ def tempered_weights(temperature: float) -> Weights:
 
 
 def _repetition_rates(sized: DataFrame, weights: Weights, epochs: float) -> DataFrame:
-    """The ``repetition_rate`` of each source that has both a size and a weight."""
-    sizes = sized.groupBy("source").agg(total("size").alias("size")).where(F.col("size") > 0)
-    weighted = sizes.withColumn("weight", weights(F.col("source"), F.col("size")))
-    weighted = materialize(weighted, "source-weights")
-    corpus_size, all_weights = weighted.agg(total("size"), total("weight")).first()
-    target_size = F.try_divide("weight", F.lit(all_weights)) * (epochs * corpus_size)
-    rates = weighted.select("source", (target_size / F.col("size")).alias("repetition_rate"))
+    """The ``repetition_rate`` of each source that is to appear in the mix."""
+    source, size = F.col("source"), F.col("size")
+    sizes = materialize(sized.groupBy(source).agg(total(size).alias("size")), "source-sizes")
+    weight = F.when(size > 0, weights(source, size))
+    corpus_size, all_weights = sizes.agg(total(size), total(weight)).first()
+    target_size = F.try_divide(weight, F.lit(all_weights)) * (epochs * corpus_size)
+    rate = F.when(size > 0, target_size / size).when(weights(source, F.lit(1.0)) > 0, float(epochs))
+    rates = sizes.select(source, rate.alias("repetition_rate"))
     return rates.where(F.col("repetition_rate") > 0)
 
 
@@ -106,9 +107,10 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat and thin out documents until the sources have their weights, in random order.
 
-    Documents without a source form one source. A source without size or weight is left out, and
-    a null or negative size counts as 0. Rows with the same id, null included, share one draw.
-    An empty table gives an empty one. The documents are shuffled once, evenly whatever the sources.
+    Documents without a source form one source, and a source of weight 0 is left out. A null or
+    negative size counts as 0; a source of size 0 has no share to steer, and is repeated ``epochs``
+    times. Rows with the same id, null included, share one draw. Texts play no part, whatever their
+    length, and an empty table gives an empty one. The documents are shuffled once, and evenly.
 
     Args:
         size: What the weights are shares of, such as a count of tokens. By default, documents.

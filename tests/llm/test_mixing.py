@@ -69,6 +69,7 @@ def test_odd_rows_and_clashing_columns(spark):
         (1, 38, 2),
         (None, 38, 1),
         (2, 38, 1),
+        (3, 20, 1),
     }
     assert mix_sources(docs, fixed_weights({})).isEmpty()
 

@@ -99,7 +99,7 @@ def test_damage_is_noticed():
         list(parse_archive(memoryview(archive[:-1] + bytes([archive[-1] ^ 1]))))
 
 
-def test_the_job_indexes_every_page_and_overwrites_nothing(spark, small_tables, tmp_path):
+def test_the_job_lists_every_page_and_overwrites_nothing(spark, small_tables, tmp_path):
     payloads = {row.page_id: row.html.encode() for row in read_pages(spark, small_tables).collect()}
     index = archived_pages(spark, small_tables, str(tmp_path))
     expected = [(page_id, len(payload), digest(payload)) for page_id, payload in payloads.items()]
