@@ -69,9 +69,9 @@ def test_the_base_is_rewritten_once_the_changes_rival_it(spark, tmp_path, monkey
     table = StoredTable(spark, str(tmp_path), keys=["id"])
     table.replace(spark.range(10))
     for start in (5, 5000):
-        table.upsert(spark.range(start, 9000))
+        table.upsert(spark.range(start, 90_000))
     assert [(commit.number, commit.kind) for commit in table.current_commits()] == [(4, "full")]
-    assert_rows(table.read(), spark.range(9000))
+    assert_rows(table.read(), spark.range(90_000))
 
 
 def test_a_delivery_is_pushed_into_the_scan_of_the_stored_table(spark, tmp_path):
