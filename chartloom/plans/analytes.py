@@ -19,7 +19,7 @@ from chartloom.plans.readings import judged, numeric
 from chartloom.schemas import ANALYTE_LIMITS, ENCOUNTERS, OBSERVATIONS
 from chartloom.sources.folder import read_keyed, read_table
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import leaves_no_scratch, materialize
 
 # A code with two descriptions competes as two entries.
 LABELLED_CODE = ["code", "description"]
@@ -115,6 +115,7 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_no_scratch
 def implausible_reading_review(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from chartloom.schemas import RECORD_TABLES, Table
 from chartloom.sources.folder import Records, export_version, open_export
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.store import Outputs
-from chartloom.workspace import run_together
+from chartloom.workspace import leaves_no_scratch, run_together
 
 
 class _Analysis:
@@ -99,6 +99,7 @@ def _counted(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count("*").alias(name))
 
 
+@leaves_no_scratch
 def full_analysis_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

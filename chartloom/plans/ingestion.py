@@ -10,6 +10,7 @@ from chartloom.sources.inference import infer_column_types, inferred_records
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import typed_records
 from chartloom.sources.store import Outputs
+from chartloom.workspace import leaves_no_scratch
 
 
 def infer_export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,7 @@ def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_no_scratch
 def ingest(spark: SparkSession, data_dir: str, table: Table, output_dir: str | None) -> DataFrame:
     """Load a table's export by column name, quarantine what doesn't fit, and return the rest.
 

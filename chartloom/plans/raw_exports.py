@@ -23,7 +23,7 @@ from chartloom.sources.inference import (
     inferred_records,
 )
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize, run_together
+from chartloom.workspace import leaves_no_scratch, materialize, run_together
 
 _N_EXAMPLES = 10
 _LIFESPAN_CHECKS = ["before_birth", "after_death", "after_death_day"]
@@ -117,6 +117,7 @@ def _own_findings(
     }
 
 
+@leaves_no_scratch
 def raw_export_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

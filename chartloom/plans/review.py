@@ -15,7 +15,7 @@ from chartloom.plans.linkage import require_unique_ids
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATIONS
 from chartloom.sources.folder import Records, read_records, read_table
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import leaves_no_scratch, materialize
 
 # A mean this close to a limit is on it: the order of summation must not decide a verdict.
 _TOLERANCE = 1e-9
@@ -67,6 +67,7 @@ def flagged(records: Records, limits: DataFrame) -> DataFrame:
     return published(checked, False).union(published(repeat_rows(checked, "n_copies"), True))
 
 
+@leaves_no_scratch
 def flag_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from chartloom.schemas import OBSERVATIONS
 from chartloom.sources.folder import open_export, read_table
 from chartloom.sources.records import typed_records
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import leaves_no_scratch, materialize
 
 _SIDES = ("n_stored", "n_export")
 
@@ -33,6 +33,7 @@ def _mean(side: str) -> Column:
     return F.try_divide(F.sum(F.col("number") * F.col(side)), total(side, present("number")))
 
 
+@leaves_no_scratch
 def compare_site_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from chartloom.schemas import OBSERVATION_FEED, OBSERVATIONS
 from chartloom.sources.folder import read_records, read_table
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import ENCODED_PARQUET, PLAIN_CSV, with_time_texts
-from chartloom.workspace import run_together
+from chartloom.workspace import leaves_no_scratch, run_together
 
 # The observation columns whose strings repeat. Values mix numbers with answers and stay text.
 ENCODED_COLUMNS = ("patient", "encounter", "category", "code", "description", "units", "value_type")
@@ -49,6 +49,7 @@ def _write_dictionaries(observations: DataFrame, outputs: Outputs) -> DataFrame:
     return outputs.publish("dictionaries", build_dictionaries(observations, ENCODED_COLUMNS))
 
 
+@leaves_no_scratch
 def column_dictionaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +67,7 @@ def dictionary_encode_observations(
     return encode(observations, dictionaries, ENCODED_COLUMNS)
 
 
+@leaves_no_scratch
 def compact_observations(
     spark: SparkSession,
     data_dir: str,
@@ -104,6 +106,7 @@ def typed_size_savings(
     return savings_report(add_up(per_column, ["table_name"]), "table_name", target_pct)
 
 
+@leaves_no_scratch
 def extend_dictionaries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

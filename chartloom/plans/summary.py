@@ -16,7 +16,7 @@ from chartloom.plans.readings import numeric, of_signs
 from chartloom.schemas import OBSERVATIONS, PATIENTS
 from chartloom.sources.folder import is_curated, read_table
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import leaves_no_scratch, materialize
 
 TOP_CODES = 10
 
@@ -94,6 +94,7 @@ def summary_report(
     )
 
 
+@leaves_no_scratch
 def clinical_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from chartloom.plans.readings import (
 from chartloom.schemas import OBSERVATIONS
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs
-from chartloom.workspace import materialize
+from chartloom.workspace import leaves_no_scratch, materialize
 
 _ROW_COUNTS = sign_columns(suffix="_rows")
 
@@ -88,6 +88,7 @@ def vital_sign_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_no_scratch
 def daily_vitals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the six vital signs as daily means per patient, with flags on implausible ones.
 

@@ -18,7 +18,7 @@ from chartloom.functions.columns import column
 from chartloom.operators.aggregates import first_per_group
 from chartloom.operators.lookup import among, narrowing_to
 from chartloom.sources.commits import COMMIT, GROUPS, Commit, CommitFolders
-from chartloom.workspace import materialized_briefly, run_together, scratch_folder
+from chartloom.workspace import lasting_folder, materialized_briefly, run_together
 
 # Writes that may pile up before the latest of them are folded into one.
 MAX_PENDING_WRITES = 16
@@ -199,7 +199,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = path or scratch_folder(spark, "output")
+        self.path = path or lasting_folder(spark, "output")
 
     def table(self, name: str, **options) -> StoredTable:
         """The table of this name, opened with the options of ``StoredTable``."""

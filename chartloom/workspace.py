@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 from typing import Any
 
@@ -52,9 +52,18 @@ def _run_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{_RUN_NAME}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def _new_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """A new path inside this run's own folder below ``spark.checkpoint.dir``."""
-    return f"{_SCOPE.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _new_path(_run_folder(spark), purpose)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``lasting_folder``, but ending with the ``scratch_scope`` that it is asked for in."""
+    return _new_path(_SCOPE.get() or _run_folder(spark), purpose)
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -83,6 +92,17 @@ def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
             _SCOPE.reset(outer)
 
 
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a ``scratch_scope``. Its result must be read from the tables that it writes."""
+
+    @wraps(job)
+    def run_and_tidy(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark, job.__name__):
+            return job(spark, *arguments, **options)
+
+    return run_and_tidy
+
+
 def _written(df: DataFrame, path: str, **writer_options: str) -> DataFrame:
     df.write.options(**writer_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -104,7 +124,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     disks need room for the largest step rather than for all of them.
     """
     with temporary_folder(spark, purpose) as folder, overridden(spark, {_SHUFFLE_CLEANUP: True}):
-        yield lambda df, name: _written(df, f"{folder}/{name}-{uuid.uuid4().hex[:12]}", **BULKY)
+        yield lambda df, name: _written(df, _new_path(folder, name), **BULKY)
 
 
 @contextmanager
@@ -119,11 +139,13 @@ class LatestTable:
 
     def __init__(self, **writer_options: str):
         self._writer_options = writer_options
+        self._scope = _SCOPE.get()
         self._path: str | None = None
 
     def replace(self, df: DataFrame, purpose: str) -> DataFrame:
         """``materialize`` the next state. Frames that read the previous one become unusable."""
-        previous, self._path = self._path, scratch_folder(df.sparkSession, purpose)
+        folder = self._scope or _run_folder(df.sparkSession)
+        previous, self._path = self._path, _new_path(folder, purpose)
         stored = _written(df, self._path, **self._writer_options)
         if previous:
             filesystem.remove_folder(df.sparkSession, previous)

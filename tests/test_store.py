@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom import filesystem, workspace
+from chartloom.catalog import jobs
 from chartloom.session import overridden
 from chartloom.sources import store
 from chartloom.sources.store import StoredTable
@@ -110,6 +111,14 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
     assert not any(file.exists() for file in files)
 
 
+@pytest.mark.parametrize("name", ["column_dictionaries", "daily_vitals"])
+def test_a_job_that_writes_its_result_leaves_no_scratch(spark, odd_tables, tmp_path, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    assert jobs()[name](spark, odd_tables, str(tmp_path)).count()
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_label_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path)).replace(spark.range(1), "../elsewhere")
