@@ -171,12 +171,14 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Stor
     return linked(_covering_tiles(store(_with_component(cells, stars), "cells"), share, store))
 
 
-def group_similar(units: DataFrame, order_by: Sequence[str], similarity: Similarity) -> DataFrame:
+def group_similar(
+    units: DataFrame, order_by: Sequence[str], similarity: Similarity, keep: Store = materialize
+) -> DataFrame:
     """Group the rows whose ``text`` is similar, directly or through a chain of others.
 
     Every link is confirmed on the full sets, so only a pair that collides in no band can be
     missed. Texts without words are similar to nothing. The work is done at once, and of its
-    intermediate tables only the result stays.
+    intermediate tables only the result stays, written with ``keep``.
 
     Returns:
         For each row, the columns ``order_by``; ``n_shingles``; and ``leader``, a struct of those
@@ -199,4 +201,4 @@ def group_similar(units: DataFrame, order_by: Sequence[str], similarity: Similar
         rows = sketches.select(*order_by, "n_shingles", *_SET)
         led = salted_lookup(rows, leaders.select(*_SET, "leader"), _SET)
         result = led.select(*order_by, "n_shingles", F.coalesce("leader", place).alias("leader"))
-        return materialize(result, "similar-groups")
+        return keep(result, "similar-groups")

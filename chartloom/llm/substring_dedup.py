@@ -22,7 +22,7 @@ from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwra
 from chartloom.llm.similarity import Similarity, group_similar
 from chartloom.llm.spans import SPAN, Spans, cut_out, map_to_spans, spans_by_document
 from chartloom.llm.words import Words
-from chartloom.workspace import materialize, scratch_tables
+from chartloom.workspace import Store, materialize, scratch_tables
 
 
 @dataclass(frozen=True)
@@ -66,17 +66,19 @@ def paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
     return map_to_spans(texts, find, "text binary")
 
 
-def similar_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
+def similar_paragraphs(
+    texts: DataFrame, min_words: int, similarity: Similarity, keep: Store = materialize
+) -> DataFrame:
     """The span of each paragraph that is not the first, its ``leader``, in its component."""
-    grouped = group_similar(paragraphs(texts, min_words), SPAN, similarity)
+    grouped = group_similar(paragraphs(texts, min_words), SPAN, similarity, keep)
     return grouped.where(F.struct(*SPAN) != F.col("leader")).drop("n_shingles")
 
 
 def _cut(docs: DataFrame, rule: PassageRule, id_column: str, text_column: str) -> DataFrame:
     """The wrapped documents beside their remaining ``text`` and their ``removed`` spans."""
     texts = keyed_texts(docs, id_column, text_column).where(F.col("id").isNotNull())
-    spans = similar_paragraphs(texts, rule.min_words, rule.similarity).select(*SPAN)
-    with scratch_tables(docs.sparkSession, "repeated-runs") as store:
+    with scratch_tables(docs.sparkSession, "passages") as store:
+        spans = similar_paragraphs(texts, rule.min_words, rule.similarity, store).select(*SPAN)
         if rule.within_paragraphs:
             spans = spans.union(repeated_runs(texts, rule.min_words, store))
         cuts = materialize(spans_by_document(spans), "repeated-passages")

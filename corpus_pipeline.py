@@ -12,7 +12,7 @@ from chartloom.llm.near_dedup import drop_near_duplicates
 from chartloom.llm.packing import pack_documents
 from chartloom.llm.quality import drop_low_quality
 from chartloom.llm.substring_dedup import drop_repeated_passages
-from chartloom.workspace import BULKY, LatestTable
+from chartloom.workspace import BULKY, LatestTable, scratch_scope
 
 MIXING_TEMPERATURE = 2.0
 SEQUENCE_LENGTH = 1024
@@ -70,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last_stage) = STAGES
     docs, latest = read_documents(spark, sf_dir), LatestTable(**BULKY)
     for name, stage in cleaning:
-        docs = latest.replace(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark, name):
+            docs = latest.replace(stage(spark, docs, sf_dir), name)
     return last_stage(spark, docs, sf_dir)
