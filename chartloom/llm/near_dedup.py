@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwrapped
-from chartloom.llm.similarity import Similarity, group_similar
+from chartloom.llm.similarity import SKETCH, Similarity, group_similar, sketcher
 
 
 def _grouped(
@@ -16,7 +16,8 @@ def _grouped(
 ) -> DataFrame:
     texts = keyed_texts(docs, id_column, text_column)
     comparable = texts.withColumn("text", F.when(F.col("id").isNotNull(), F.col("text")))
-    return group_similar(comparable, DOCUMENT_KEY, similarity)
+    sketch = F.arrow_udf(sketcher(similarity), SKETCH)
+    return group_similar(comparable.withColumn("sketch", sketch("text")), DOCUMENT_KEY, similarity)
 
 
 def near_duplicate_groups(

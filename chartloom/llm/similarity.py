@@ -11,7 +11,7 @@
    component meets all the others. So no colliding pair is ever passed over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ from chartloom.llm.union_find import components
 from chartloom.operators.lookup import lookup, salted_lookup, with_group_values
 from chartloom.workspace import Store, materialize, scratch_tables
 
+SKETCH = "struct<n_shingles: long, digest_high: long, digest_low: long, bands: array<long>>"
+
 _SET = ["digest_high", "digest_low"]
 _N_ROUNDS = 3
 # However long its texts are, a tile has room for about this many of them.
@@ -58,8 +60,11 @@ class Similarity:
         return tune_bands(self.min_percent / 100, self.recall, self.max_slots)
 
 
-def _sketched(units: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add a unique ``node``, the size and a 128-bit digest of the set, and its ``bands``."""
+def sketcher(similarity: Similarity) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks that gives each text's ``SKETCH``.
+
+    That is the size and a 128-bit digest of its shingle set, and the keys of its bands.
+    """
     banding, shingle_words = similarity.banding(), similarity.shingle_words
 
     def sketch_chunk(texts: pa.Array) -> pa.Array:
@@ -70,13 +75,10 @@ def _sketched(units: DataFrame, similarity: Similarity) -> DataFrame:
         columns = [np.diff(bounds), *digests, bands]
         return pa.StructArray.from_arrays(columns, ["n_shingles", *_SET, "bands"])
 
-    @F.arrow_udf("n_shingles long, digest_high long, digest_low long, bands array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([sketch_chunk(texts[chunk]) for chunk in chunks(texts)])
 
-    sketched = units.withColumn("sketch", sketch("text"))
-    node = F.monotonically_increasing_id().alias("node")
-    return sketched.select(*units.columns, "sketch.*", node)
+    return sketch
 
 
 def _cells(buckets: DataFrame, label: str, store: Store) -> DataFrame:
@@ -180,13 +182,17 @@ def group_similar(
     missed. Texts without words are similar to nothing. The work is done at once, and of its
     intermediate tables only the result stays, written with ``keep``.
 
+    Args:
+        units: Rows with a ``text`` and the ``sketch`` that ``sketcher`` gives for it.
+
     Returns:
         For each row, the columns ``order_by``; ``n_shingles``; and ``leader``, a struct of those
         columns for the row of its group that comes first by them.
     """
     place = F.struct(*order_by)
     with scratch_tables(units.sparkSession, "similarity") as store:
-        sketches = store(_sketched(units.select(*order_by, "text"), similarity), "sketches")
+        node = F.monotonically_increasing_id().alias("node")
+        sketches = store(units.select(*order_by, "text", "sketch.*", node), "sketches")
         copies = sketches.where(F.col("n_shingles") > 0).groupBy(*_SET, "n_shingles")
         sets = copies.agg(
             F.min("node").alias("node"),

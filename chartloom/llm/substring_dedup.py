@@ -19,7 +19,7 @@ from chartloom.functions.columns import computed_once
 from chartloom.llm.arrays import binary_array
 from chartloom.llm.repeated_runs import repeated_runs
 from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwrapped
-from chartloom.llm.similarity import Similarity, group_similar
+from chartloom.llm.similarity import SKETCH, Similarity, group_similar, sketcher
 from chartloom.llm.spans import SPAN, Spans, cut_out, map_to_spans, spans_by_document
 from chartloom.llm.words import Words
 from chartloom.workspace import Store, materialize, scratch_tables
@@ -45,12 +45,13 @@ class PassageRule:
             raise ValueError("A passage needs at least one word.")
 
 
-def paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
-    """The span and ``text`` of every paragraph that has ``min_words``.
+def paragraphs(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The span, ``text`` and ``sketch`` of every paragraph that has the rule's ``min_words``.
 
     A line of that length is a paragraph. Shorter lines that follow one another without a blank
     line form one together, as in a list or in wrapped text.
     """
+    min_words, sketch = rule.min_words, sketcher(rule.similarity)
 
     def find(words: Words, _batch: pa.RecordBatch) -> Spans:
         line_bounds = words.line_bounds()
@@ -61,16 +62,14 @@ def paragraphs(texts: DataFrame, min_words: int) -> DataFrame:
         bounds = np.searchsorted(words.starts, byte_bounds)
         is_long = np.diff(bounds) >= min_words
         content = binary_array(words.data, byte_bounds).filter(is_long).cast(pa.binary())
-        return Spans(bounds[:-1][is_long], bounds[1:][is_long], [content])
+        return Spans(bounds[:-1][is_long], bounds[1:][is_long], [content, sketch(content)])
 
-    return map_to_spans(texts, find, "text binary")
+    return map_to_spans(texts, find, f"text binary, sketch {SKETCH}")
 
 
-def similar_paragraphs(
-    texts: DataFrame, min_words: int, similarity: Similarity, keep: Store = materialize
-) -> DataFrame:
+def similar_paragraphs(texts: DataFrame, rule: PassageRule, keep: Store = materialize) -> DataFrame:
     """The span of each paragraph that is not the first, its ``leader``, in its component."""
-    grouped = group_similar(paragraphs(texts, min_words), SPAN, similarity, keep)
+    grouped = group_similar(paragraphs(texts, rule), SPAN, rule.similarity, keep)
     return grouped.where(F.struct(*SPAN) != F.col("leader")).drop("n_shingles")
 
 
@@ -78,7 +77,7 @@ def _cut(docs: DataFrame, rule: PassageRule, id_column: str, text_column: str) -
     """The wrapped documents beside their remaining ``text`` and their ``removed`` spans."""
     texts = keyed_texts(docs, id_column, text_column).where(F.col("id").isNotNull())
     with scratch_tables(docs.sparkSession, "passages") as store:
-        spans = similar_paragraphs(texts, rule.min_words, rule.similarity, store).select(*SPAN)
+        spans = similar_paragraphs(texts, rule, store).select(*SPAN)
         if rule.within_paragraphs:
             spans = spans.union(repeated_runs(texts, rule.min_words, store))
         cuts = materialize(spans_by_document(spans), "repeated-passages")

@@ -7,6 +7,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,8 +19,10 @@ from chartloom.llm.words import is_space
 TOKEN_BYTES = 4
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED = 1_000_000
-_MAX_REMEMBERED_BYTES = 64
+# The words that a worker has seen and their ids, up to this size: about a million of them.
+_Memory = dict[str, pa.Array]
+_MEMORY_BYTES = 40 * 1024**2
+_LONGEST_REMEMBERED = 64
 _TEXTS_PER_CALL = 256
 
 
@@ -28,12 +31,14 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    return [
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    decoded = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+    ids = [
         array("I", encoding.ids).tobytes()
-        for batch in batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL)
+        for batch in batched(decoded, _TEXTS_PER_CALL)
         for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False)
     ]
+    return pa.array(ids, pa.large_binary())
 
 
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
@@ -66,25 +71,34 @@ def _can_encode_by_fragment(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode_by_fragment(
-    tokenizer: Tokenizer, remembered: dict[bytes, bytes], texts: pa.Array
-) -> pa.Array:
+def _fragment_ids(tokenizer: Tokenizer, memory: _Memory, distinct: pa.Array) -> pa.Array:
+    """The ids of each distinct fragment. Those in ``memory`` are looked up, and the rest added."""
+    nothing = pa.array([], pa.large_binary())
+    known, known_ids = memory.get("fragments", nothing), memory.get("ids", nothing)
+    places = pc.index_in(known, distinct)
+    found = places.drop_null().to_numpy()
+    is_new = np.ones(len(distinct), dtype=bool)
+    is_new[found] = False
+
+    new = distinct.filter(is_new)
+    new_ids = _encode_each(tokenizer, new)
+    if known.nbytes + known_ids.nbytes < _MEMORY_BYTES:
+        is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED)
+        memory["fragments"] = pa.concat_arrays([known, new.filter(is_short)])
+        memory["ids"] = pa.concat_arrays([known_ids, new_ids.filter(is_short)])
+    ids = pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids])
+    return ids.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+
+
+def _encode_by_fragment(tokenizer: Tokenizer, memory: _Memory, texts: pa.Array) -> pa.Array:
     """Encode each distinct word once, which gives the same ids several times as fast."""
     data, bounds = text_bytes(texts)
     is_cut = np.append(_fragment_starts(data), True)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     fragments = binary_array(data, cuts).dictionary_encode()
-    distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-    ids = list(map(remembered.get, distinct))
-    unknown = [place for place, known in enumerate(ids) if known is None]
-    for place, encoded in zip(unknown, _encode_each(tokenizer, [distinct[at] for at in unknown])):
-        ids[place] = encoded
-        if len(remembered) < _MAX_REMEMBERED and len(distinct[place]) <= _MAX_REMEMBERED_BYTES:
-            remembered[distinct[place]] = encoded
-
-    all_ids, id_bounds = text_bytes(pa.array(ids, pa.large_binary()).take(fragments.indices))
+    ids = _fragment_ids(tokenizer, memory, fragments.dictionary).take(fragments.indices)
+    all_ids, id_bounds = text_bytes(ids)
     return binary_array(all_ids, id_bounds[np.searchsorted(cuts, bounds)])
 
 
@@ -104,10 +118,13 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array
     def encode(texts: pa.Array) -> pa.Array:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        own_tokenizer, remembered = shared.value
+        own_tokenizer, memory = shared.value
         if by_fragment:
-            return _encode_by_fragment(own_tokenizer, remembered, texts)
-        whole_texts = binary_array(*text_bytes(texts)).to_pylist()
-        return pa.array(_encode_each(own_tokenizer, whole_texts), pa.large_binary())
+            ids = _encode_by_fragment(own_tokenizer, memory, texts)
+        else:
+            ids = _encode_each(own_tokenizer, binary_array(*text_bytes(texts)))
+        # Workers outlive their tasks, and Arrow would keep their largest working set for them.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     return encode

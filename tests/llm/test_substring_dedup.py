@@ -65,7 +65,7 @@ def test_worked_examples(spark):
 
 def test_short_lines_form_a_paragraph_until_a_blank_or_long_one(spark):
     text = "a b\nc d\n\ne f\ng h i j\nk\nl m"
-    found = paragraphs(keyed(documents(spark, [text, "n"])), 3)
+    found = paragraphs(keyed(documents(spark, [text, "n"])), PassageRule(min_words=3))
     assert_rows(
         found.select("first_word", "end_word", "text"),
         [(0, 4, b"a b\nc d\n"), (6, 10, b"g h i j\n"), (10, 13, b"k\nl m")],
@@ -74,10 +74,11 @@ def test_short_lines_form_a_paragraph_until_a_blank_or_long_one(spark):
 
 def test_paragraph_clusters_match_all_pairs(spark, small_tables):
     texts = keyed(read_documents(spark, small_tables))
-    units = {(row.id, row.first_word): row.text.decode() for row in paragraphs(texts, 50).collect()}
+    rows = paragraphs(texts, PassageRule()).collect()
+    units = {(row.id, row.first_word): row.text.decode() for row in rows}
     leaders = groups_by_all_pairs(units, 5)
     expected = [(*place, *leader) for place, leader in leaders.items() if place != leader]
-    found = similar_paragraphs(texts, 50, PassageRule().similarity)
+    found = similar_paragraphs(texts, PassageRule())
     assert expected
     places = found.selectExpr("id", "first_word", "leader.id AS a", "leader.first_word AS b")
     assert_rows(places, expected)
