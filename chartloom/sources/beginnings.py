@@ -30,10 +30,9 @@ _MAX_HEAD_LINES = 10_000_000
 
 def _reaching(rows: DataFrame, groups: Sequence[str], n: int) -> Row | None:
     """The group, in sort order, that holds row number ``n``, with the rows ``n_before`` it."""
-    # No group is empty, so the first n are enough and bound the window below.
-    leading = rows.groupBy(*groups).count().orderBy(*groups).limit(max(n, 1))
+    # The window below sees one row per file, or per block of lines.
     so_far = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy(*groups))
-    counted = leading.withColumn("n_before", so_far - F.col("count"))
+    counted = rows.groupBy(*groups).count().withColumn("n_before", so_far - F.col("count"))
     return counted.where(F.col("n_before") + F.col("count") >= n).orderBy(*groups).first()
 
 
@@ -49,7 +48,7 @@ def archive_beginnings(
     Of the later files only the ids are read: the bounds of a beginning are pushed into the scan.
     """
     lines, file_id = spark.read.schema(LINE_SCHEMA).parquet(path), F.col("file_id")
-    while n_lines < 2**31 and (last := _reaching(lines, ["file_id"], n_lines)):
+    while last := _reaching(lines, ["file_id"], n_lines):
         is_early = file_id <= last.file_id
         if not whole_files:
             blocks = _in_blocks(lines.where(file_id == last.file_id), "line_no")
