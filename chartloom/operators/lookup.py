@@ -88,9 +88,10 @@ def among(values: DataFrame) -> Column:
     return value.between(*constants(bounds)) | value.isNull()
 
 
-def task_share(rows: DataFrame) -> int:
-    """The rows that each task gets from an even shuffle. A key with more of them is hot."""
-    return max(rows.count() // shuffle_partitions(rows.sparkSession), _MIN_SHARE_ROWS)
+def _uneven_from(rows: DataFrame) -> int:
+    """The rows of one key that would unbalance a shuffle: a quarter of each task's share."""
+    n_parts = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return max(rows.count() // n_parts, _MIN_SHARE_ROWS)
 
 
 def hot_keys(keys: DataFrame, min_rows: int, counted_in: str | None = None) -> DataFrame | None:
@@ -217,11 +218,11 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` for a dimension that grows with the facts, and is not worth measuring.
 
-    Keys with more than one task's share of the facts are salted. The key columns of the facts
-    are read beforehand, so these should be cheap to compute.
+    Keys that would unbalance the shuffle are salted. The key columns of the facts are read
+    beforehand, so these should be cheap to compute.
     """
     keys = facts.select(*map(column, _key_pairs(on)))
-    return _join(facts, dimension, on, how, null_safe, hot_keys(keys, task_share(keys)))
+    return _join(facts, dimension, on, how, null_safe, hot_keys(keys, _uneven_from(keys)))
 
 
 def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
@@ -233,7 +234,7 @@ def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFr
     """
     group = Window.partitionBy(key)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    hot = hot_keys(rows.select(key), task_share(rows))
+    hot = hot_keys(rows.select(key), _uneven_from(rows))
     if hot is None:
         return rows.withColumns(windowed)
     is_hot = F.xxhash64(key) == F.col("_hot_hash")
