@@ -86,21 +86,21 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(explode, schema)
 
 
-def rare_shingle_buckets(
+def rare_shingle_cells(
     texts: DataFrame, shingle_words: int, min_percent: int, store: Store
 ) -> DataFrame:
-    """Put texts in buckets such that any two similar ones of different components share one.
+    """Put texts in cells such that any two similar ones of different components share one.
 
     This is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
     Duplicate Detection", 2008). With shingles sorted from rare to common, two sets can share no
     more than each has left at the first one that they share. So texts that merely have a common
-    passage get no bucket at all, however many they are.
+    passage get no cell at all, however many they are.
 
     Args:
         texts: ``node``, ``component``, ``n_shingles`` and ``text``.
 
     Returns:
-        The same columns with ``bucket`` in place of ``text``.
+        The same columns with ``cell`` in place of ``text``.
     """
     counted = with_group_values(
         store(_shingles(texts, shingle_words), "shingles"),
@@ -115,13 +115,21 @@ def rare_shingle_buckets(
         counted.where(F.col("lowest") != F.col("highest"))
         .withColumn("n_left", F.row_number().over(common_first).cast("long"))
         .where(100 * n_left >= min_percent * size)
-        .select("node", "component", "n_shingles", "n_left", F.col("shingle").alias("bucket"))
+        .select("node", "component", "n_shingles", "n_left", "shingle")
     )
     # Sets that share n are similar if (100 + percent) * n >= percent * (one size + the other).
     allowance = (100 + min_percent) * n_left - min_percent * size
     bounded = with_group_values(
-        store(prefixes, "prefixes"), "bucket", smallest=F.min(size), most=F.max(allowance)
+        store(prefixes, "prefixes"),
+        "shingle",
+        smallest=F.min(size),
+        most=F.max(allowance),
+        cell=F.min("component"),
+        highest=F.max("component"),
+    )
+    may_link = (
+        (F.col("cell") != F.col("highest"))
+        & (min_percent * F.col("smallest") <= allowance)
+        & (min_percent * size <= F.col("most"))
     )
-    accepts_any = min_percent * F.col("smallest") <= allowance
-    kept = bounded.where(accepts_any & (min_percent * size <= F.col("most")))
-    return store(kept.select("node", "component", "n_shingles", "bucket"), "buckets")
+    return bounded.where(may_link).select("node", "component", "n_shingles", "cell").distinct()

@@ -6,8 +6,8 @@
 3. A cell of bounded size is one *tile*. A task compares all its sets exactly, and keeps only the
    links that union-find needs. A crowded cell is dealt into overlapping tiles, which is enough to
    join up a group of near copies of any size.
-4. Crowded cells that still hold several components go through steps 2 and 3 again, with buckets
-   from a lossless filter in place of bands. In the last round, every text outside a cell's main
+4. If a crowded cell still holds several components, a lossless filter sets aside the texts that
+   cannot link any two of them, and puts the rest in new cells. There, every text outside the main
    component meets all the others. So no colliding pair is ever passed over.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.arrays import chunks, scrambled, sums_within
-from chartloom.llm.jaccard import links_within_tiles, rare_shingle_buckets
+from chartloom.llm.jaccard import links_within_tiles, rare_shingle_cells
 from chartloom.llm.minhash import Banding, band_keys, shingle_sets, signatures, tune_bands
 from chartloom.llm.union_find import components
 from chartloom.operators.lookup import lookup, salted_lookup, with_group_values
@@ -29,7 +29,10 @@ from chartloom.workspace import Store, materialize, scratch_tables
 SKETCH = "struct<n_shingles: long, digest_high: long, digest_low: long, bands: array<long>>"
 
 _SET = ["digest_high", "digest_low"]
-_N_ROUNDS = 3
+# In step 4, a cell's texts are moved once per tile that its outsiders fill. Beyond this many
+# tiles, step 3 is repeated first to join up more of them.
+_FEW_TILES = 4
+_MAX_DEALS = 2
 # However long its texts are, a tile has room for about this many of them.
 _MIN_TILE_SETS = 4
 # What a set weighs in a tile besides its shingles.
@@ -81,9 +84,13 @@ def sketcher(similarity: Similarity) -> Callable[[pa.Array], pa.Array]:
     return sketch
 
 
-def _cells(buckets: DataFrame, label: str, store: Store) -> DataFrame:
-    """Each ``node`` of each ``cell``. Any bucket with two values of ``label`` lies within one."""
-    labelled = with_group_values(buckets, "bucket", pivot=F.min(label), last=F.max(label))
+def _band_cells(sets: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` of each ``cell``. Every bucket of two nodes or more lies within one.
+
+    A bucket is named by its smallest node, and goes to the smallest name that this node is under.
+    """
+    buckets = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    labelled = with_group_values(buckets, "bucket", pivot=F.min("node"), last=F.max("node"))
     colliding = labelled.where(F.col("pivot") != F.col("last"))
     members = store(colliding.select("pivot", "node", "n_shingles").distinct(), "members")
     homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
@@ -118,20 +125,25 @@ def _overlapping_tiles(cells: DataFrame, crowded: DataFrame, share: Column) -> D
     return dealt.select(F.xxhash64("cell", "block").alias("tile"), "node")
 
 
-def _covering_tiles(cells: DataFrame, share: Column, store: Store) -> DataFrame:
-    """Tiles in which every two nodes of a cell meet, unless both are of its main component."""
+def _layouts(cells: DataFrame, share: Column) -> DataFrame:
+    """For each cell of several components: its ``main`` one, and the tiles filled by it and not."""
     loads = cells.groupBy("cell", "component").agg(F.sum(share).alias("load"))
     layouts = loads.groupBy("cell").agg(
         F.max_by("component", "load").alias("main"),
         F.ceil(F.max("load")).alias("n_inner"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
     )
+    return layouts.where(F.col("n_outer") > 0)
+
+
+def _covering_tiles(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles in which every two nodes of a cell meet, unless both are of its main component."""
     # Blocks 0 to n_outer - 1 hold the outsiders, and the rest the main component.
     n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
     is_inner = F.col("component") == F.col("main")
     own = F.when(is_inner, n_outer + _dealt(0, n_inner)).otherwise(_dealt(0, n_outer))
     n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
-    laid_out = lookup(cells, store(layouts.where(n_outer > 0), "layouts"), ["cell"], "inner")
+    laid_out = lookup(cells, layouts, ["cell"], "inner")
     paired = laid_out.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
     return paired.select(tile.alias("tile"), "node")
@@ -149,15 +161,14 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Stor
     """The components of the ``sets``, as a ``parent`` for each ``node`` but their smallest."""
     rule = similarity.shingle_words, similarity.min_percent
     share = _tile_share(similarity)
-    bands = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    cells, stars = _cells(bands, "node", store), None
+    cells, stars = _band_cells(sets, store), None
     texts = store(texts.join(cells, "node", "left_semi"), "candidates")
 
     def linked(tiles: DataFrame) -> DataFrame:
         links = links_within_tiles(tiles.join(texts.select("node", "text"), "node"), *rule)
         return components(links if stars is None else links.unionByName(stars), store)
 
-    for _ in range(_N_ROUNDS - 1):
+    for _ in range(_MAX_DEALS):
         loads = cells.groupBy("cell").agg(F.ceil(F.sum(share)).alias("n_tiles"))
         crowded = store(loads.where(F.col("n_tiles") > 1), "crowded")
         stars = linked(_overlapping_tiles(cells, crowded, share))
@@ -167,10 +178,11 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Stor
         texts = store(unsettled.join(texts.select("node", "text"), "node"), "unsettled")
         if texts.isEmpty():
             return stars
-        cells = _cells(rare_shingle_buckets(texts, *rule, store), "component", store)
-        if cells.isEmpty():
-            return stars
-    return linked(_covering_tiles(store(_with_component(cells, stars), "cells"), share, store))
+        cells = store(rare_shingle_cells(texts, *rule, store), "cells")
+        layouts = store(_layouts(cells, share), "layouts")
+        if layouts.where(F.col("n_outer") > _FEW_TILES).isEmpty():
+            break
+    return stars if layouts.isEmpty() else linked(_covering_tiles(cells, layouts))
 
 
 def group_similar(

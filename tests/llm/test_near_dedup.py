@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm import similarity
-from chartloom.llm.jaccard import rare_shingle_buckets
+from chartloom.llm.jaccard import rare_shingle_cells
 from chartloom.llm.jobs import expected_sql, near_duplicates
 from chartloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from chartloom.llm.similarity import Similarity
@@ -72,8 +72,8 @@ def test_texts_that_only_share_a_passage_are_never_paired(spark):
         "text",
     )
     with scratch_tables(spark, "test") as store:
-        buckets = rare_shingle_buckets(nodes, 5, 80, store)
-        assert_rows(buckets.select("node").distinct(), [(0,), (300,)])
+        cells = rare_shingle_cells(nodes, 5, 80, store)
+        assert_rows(cells.select("node").distinct(), [(0,), (300,)])
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
