@@ -81,7 +81,8 @@ def file_beginnings(
         while n_bytes is not None and n_bytes <= wanted * _USUAL_LINE_BYTES:
             n_whole, n_bytes = n_whole + 1, next(sizes_so_far, None)
         if n_whole < len(uris) and not whole_files and wanted <= _MAX_HEAD_LINES:
-            lines = leading_lines(spark, uris[n_whole], wanted)
+            # One task reads these lines, but all share the much slower work of parsing them.
+            lines = leading_lines(spark, uris[n_whole], wanted).repartition("line_no")
             head = replace(opened([uris[n_whole]], False), lines=lines, is_numbered=numbered)
             yield opened(uris[:n_whole], numbered).followed_by(head) if n_whole else head
         elif n_whole + 1 < len(uris):
