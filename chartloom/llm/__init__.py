@@ -7,8 +7,8 @@ Each operator is a module of functions from DataFrames to DataFrames:
 - ``near_dedup``, ``substring_dedup``: removing repeated documents and passages.
 - ``mixing``, ``packing``, ``sharding``: arranging what is left for training.
 
-``jobs`` applies them to the tables of a data folder. Operators take column names as parameters
-and pass other columns through; an input column that is named like a result column is replaced.
+``jobs`` applies them to the tables of a data folder. Operators take column names as parameters.
+Those that add columns pass all others through, replacing any that is named like a result column.
 """
 
 import sys
