@@ -74,6 +74,20 @@ def test_odd_rows_and_clashing_columns(spark):
     assert mix_sources(docs, fixed_weights({})).isEmpty()
 
 
+def test_documents_without_an_id_draw_on_their_own_and_spread_over_tasks(spark):
+    docs = spark.range(4000).select(
+        F.lit(None).cast("long").alias("doc_id"),
+        F.lit("one").alias("source"),
+        F.col("id").cast("string").alias("text"),
+        F.create_map(F.lit("kind"), F.lit("page")).alias("tags"),
+    )
+    mixed = mix_sources(docs, tempered_weights(1))
+    n_drawn = mixed.select("text").distinct().count()
+    assert n_drawn == pytest.approx(4000 * (1 - math.exp(-1)), rel=0.05)
+    per_task = mixed.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 700
+
+
 def test_the_job_shuffles_once_and_runs_no_python(spark, small_tables):
     plan = executed_plan(mixed_documents(spark, small_tables))
     assert plan.count("- Exchange") == 1
