@@ -58,6 +58,16 @@ def test_a_hot_key_overflows_and_is_ranked_by_many_tasks(spark):
         assert per_task.agg(F.max("n")).first()[0] < 1500
 
 
+def test_rows_without_an_id_are_ranked_by_many_tasks_in_a_fixed_order(spark):
+    rows = with_ids(spark, [(n if n % 2 else None, f"text {n}") for n in range(6000)])
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assigned = assign_shards(rows, 12, rows_per_lane=100)
+        assert set(loads(assigned).values()) == {500}
+        per_task = assigned.groupBy(F.spark_partition_id()).agg(F.count("slot").alias("n"))
+        assert per_task.agg(F.max("n")).first()[0] < 1500
+    assert_rows(assign_shards(rows.repartition(7), 12, rows_per_lane=100), assigned)
+
+
 def test_fewer_rows_than_shards_repeats_nulls_and_clashing_columns(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (None, ""), (2, "b")]
     docs = with_clashes(with_ids(spark, rows), "shard", "node", "lane", "rank")
