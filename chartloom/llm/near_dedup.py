@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwrapped
 from chartloom.llm.similarity import SKETCH, Similarity, group_similar, sketcher
+from chartloom.operators.joins import repeated_keys
+from chartloom.operators.lookup import lookup
 
 
 def _grouped(
@@ -51,8 +53,19 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps, with their columns unchanged."""
-    grouped = _grouped(docs, similarity, id_column, text_column)
-    surplus = grouped.where(F.col("id") != F.col("leader.id"))
+    """One row of each group of ``near_duplicate_groups``, with its columns unchanged.
+
+    That is the row with the smallest id. If several of a group share it, as repeated rows do, one
+    of them stays, the same in every run. Documents without words, text or id all stay.
+    """
+    grouped = _grouped(docs, similarity, id_column, text_column).where(F.col("n_shingles") > 0)
+    leads = F.struct(*DOCUMENT_KEY) == F.col("leader")
     keyed = keyed_documents(docs, id_column, text_column)
-    return unwrapped(keyed.join(surplus, DOCUMENT_KEY, "left_anti"))
+    surplus = grouped.where(~leads).select(*DOCUMENT_KEY)
+    tied = repeated_keys(grouped.where(leads), DOCUMENT_KEY).select(*DOCUMENT_KEY)
+    if tied.isEmpty():
+        return unwrapped(keyed.join(surplus, DOCUMENT_KEY, "left_anti"))
+    copies = lookup(keyed, tied, DOCUMENT_KEY, "left_semi").groupBy(*DOCUMENT_KEY)
+    chosen = copies.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    untied = lookup(keyed, surplus.union(tied).distinct(), DOCUMENT_KEY, "left_anti")
+    return unwrapped(untied.unionByName(chosen))

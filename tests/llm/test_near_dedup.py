@@ -20,7 +20,7 @@ from tests.llm.texts import (
     with_clashes,
     with_ids,
 )
-from tests.support import assert_rows, query
+from tests.support import assert_rows, frame, query
 
 
 def assert_matches_all_pairs(spark, texts, settings=Similarity()):
@@ -78,8 +78,8 @@ def test_texts_that_only_share_a_passage_are_never_paired(spark):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 80), prose(2, 80)
-    kept = [(1, text), (1, text), (2, other), (None, text), (3, None), (4, None), (5, "")]
-    dropped = [(2, text), (6, edited(text, 1, 0))]
+    kept = [(1, text), (2, other), (None, text), (3, None), (3, None), (4, None), (5, "")]
+    dropped = [(1, text), (2, text), (2, text), (6, edited(text, 1, 0))]
 
     def table(rows):
         return with_clashes(with_ids(spark, rows), "leader", "variant", "kept", "n_shingles")
@@ -87,6 +87,15 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_rows(drop_near_duplicates(table(kept + dropped)), table(kept))
 
 
+def test_rows_that_tie_on_the_smallest_id_leave_the_same_one_in_any_order(spark, nothing_is_small):
+    text = prose(1, 200)
+    rows = [(1, version, f"site {n}") for version in (text, f"{text} more") for n in range(20)]
+    schema = "doc_id long, text string, source string"
+    tables = frame(spark, schema, rows), frame(spark, schema, rows[::-1]).repartition(3)
+    forwards, backwards = (drop_near_duplicates(table).collect() for table in tables)
+    assert len(forwards) == 1 and forwards == backwards and tuple(forwards[0]) in rows
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "medium_tables"])
 def test_the_corpus_matches_sql_over_all_pairs(spark, tables, request):
     data_dir = request.getfixturevalue(tables)

@@ -29,8 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     }
     texts = planted | clean | dict(enumerate(ODD_TEXTS, start=100))
     rows = [(n, text, None, ["a", "a", None][n % 3], len(text or "")) for n, text in texts.items()]
-    odd_rows = [(None, prose("no id", 60), None, None, None), rows[5]]
-    given = with_clashes(frame(spark, DOCUMENTS, rows + odd_rows), "removed_words", "copy_no")
+    no_id, repeated = (None, prose("no id", 60), None, None, None), rows[5]
+    table = frame(spark, DOCUMENTS, [*rows, no_id, repeated])
+    given = with_clashes(table, "removed_words", "copy_no")
 
     results, docs = [], given
     for name, stage in corpus_pipeline.STAGES:
@@ -41,8 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert result.dtypes == given.dtypes
         assert_carried(result, given)
 
-    untouched = [*clean.items(), *(row[:2] for row in odd_rows)]
-    assert_rows(good.select("doc_id", "text"), [*planted.items(), *untouched])
+    untouched = [*clean.items(), no_id[:2]]
+    assert_rows(good.select("doc_id", "text"), [*planted.items(), *untouched, repeated[:2]])
     assert_rows(distinct.select("doc_id", "text"), [*list(planted.items())[:3], *untouched])
     after_cuts = [(1, planted[1]), (2, prose("b", 100))]
     assert_rows(trimmed.select("doc_id", "text"), [*after_cuts, *untouched])
