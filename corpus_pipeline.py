@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, by 5-word shingles at a similarity of 0.8, keep the smallest id.
 
-    Documents without an id or without words all stay.
+    A repeated row stays once. Documents without an id or without words all stay.
     """
     return drop_near_duplicates(docs)
 
