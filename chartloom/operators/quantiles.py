@@ -2,7 +2,9 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are
 counted first, then ranked within narrow bands of magnitude, and only the band totals of a group
-ever meet.
+ever meet. A band has room for under a million numbers of ten significant digits. For *dense*
+values, which differ in later digits, each band is cut once more, into slivers that have room for
+about a million floating-point numbers. That takes two more shuffles of the distinct values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +14,18 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import column
 from chartloom.operators.lookup import split_off_hot
+from chartloom.session import is_enabled
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 MEDIAN = {"median_value": 0.5}
 
+# The session setting that has all values treated as dense.
+DENSE_VALUES = "spark.chartloom.denseValues"
+
 # The values in a band differ by less than one part in this many.
 _BANDS_PER_LOG_UNIT = 16_384
+# A power of two, so that no sliver straddles two bands.
+_SLIVERS_PER_BAND = 2**19
 # Makes the logarithm of the smallest double positive.
 _LOG_SHIFT = 746
 
@@ -32,47 +40,63 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _band(value: Column) -> Column:
+def _band(value: Column, per_log_unit: int) -> Column:
     """A coarsening of the value that keeps its order."""
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_SHIFT) * _BANDS_PER_LOG_UNIT)
+    magnitude = F.floor((F.log(F.abs(value)) + _LOG_SHIFT) * per_log_unit)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ranked(rows: DataFrame, openings: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """Rank the rows of each part after its opening row, which weighs as much as all lower parts."""
+    so_far = (
+        Window.partitionBy(*within)
+        .orderBy(F.asc_nulls_first(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = rows.unionByName(openings, allowMissingColumns=True).withColumns(
+        {
+            "n_below": F.sum("weight").over(so_far) - F.col("weight"),
+            "n_group": F.max("n_group").over(so_far),
+            "group_mean": F.max("group_mean").over(so_far),
+        }
+    )
+    return ranked.where(F.col(order).isNotNull())
+
+
+def _ranked_in_slivers(rows: DataFrame, openings: DataFrame, band: Sequence[str]) -> DataFrame:
+    """``_ranked`` by value, for bands whose values are too many to meet in one task."""
+    sliver = [*band, "_sliver"]
+    cut = rows.withColumn("_sliver", _band(F.col("value"), _BANDS_PER_LOG_UNIT * _SLIVERS_PER_BAND))
+    totals = cut.groupBy(*sliver).agg(F.sum("weight").alias("weight"))
+    sliver_openings = _ranked(totals, openings, band, "_sliver").select(
+        *sliver, F.col("n_below").alias("weight"), "n_group", "group_mean"
+    )
+    return _ranked(cut, sliver_openings, sliver, "value").drop("_sliver")
+
+
+def rank_values(counts: DataFrame, keys: Sequence[str], dense: bool = False) -> DataFrame:
     """Add to value counts the weight of all smaller values and their group's size and mean.
 
-    The new columns are ``n_below``, ``n_group`` and ``group_mean``.
+    The new columns are ``n_below``, ``n_group`` and ``group_mean``. Whether the values count as
+    ``dense`` changes only how the work is split.
     """
-    value, weight = F.col("value"), F.col("weight")
-    banded = counts.withColumn("_band", _band(value))
-    bands = banded.groupBy(*keys, "_band").agg(
+    value, weight, band = F.col("value"), F.col("weight"), [*keys, "_band"]
+    banded = counts.withColumn("_band", _band(value, _BANDS_PER_LOG_UNIT))
+    bands = banded.groupBy(*band).agg(
         F.sum(weight).alias("n_band"), F.sum(value * weight).alias("band_sum")
     )
 
-    # Each band gets an opening row, with a null value, that weighs as much as all lower bands.
     rising = Window.partitionBy(*keys or [F.lit(0)]).orderBy("_band")
     group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = bands.select(
-        *keys,
-        "_band",
+        *band,
         (F.sum("n_band").over(rising) - F.col("n_band")).alias("weight"),
         F.sum("n_band").over(group).alias("n_group"),
         (F.sum("band_sum").over(group) / F.sum("n_band").over(group)).alias("group_mean"),
     )
-
-    so_far = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy(value.asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = banded.unionByName(openings, allowMissingColumns=True).withColumns(
-        {
-            "n_below": F.sum(weight).over(so_far) - weight,
-            "n_group": F.max("n_group").over(so_far),
-            "group_mean": F.max("group_mean").over(so_far),
-        }
-    )
-    return ranked.where(value.isNotNull()).drop("_band")
+    if dense or is_enabled(counts.sparkSession, DENSE_VALUES):
+        return _ranked_in_slivers(banded, openings, band).drop("_band")
+    return _ranked(banded, openings, band, "value").drop("_band")
 
 
 def _quantile(p: float) -> Column:

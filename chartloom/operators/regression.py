@@ -112,4 +112,4 @@ def roc_auc(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     n_true = F.sum("n_true").cast("double")
     wins = F.sum(mid_rank * F.col("n_true")) - n_true * (n_true + 1) / 2
     area = F.try_divide(wins, n_true * (F.sum("weight") - n_true))
-    return rank_values(counts, ["score"]).groupBy("score").agg(area.alias("roc_auc"))
+    return rank_values(counts, ["score"], dense=True).groupBy("score").agg(area.alias("roc_auc"))

@@ -1,6 +1,7 @@
 """Quantiles, numbering, mergeable sums and clipping against NumPy and plain Python."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from chartloom.operators.aggregates import merge_stats, most_frequent, partial_s
 from chartloom.operators.clipping import clipped_limits
 from chartloom.operators.correlation import pairwise_correlation
 from chartloom.operators.numbering import with_position
-from chartloom.operators.quantiles import describe
+from chartloom.operators.quantiles import DENSE_VALUES, describe, rank_values, value_counts
 from chartloom.plans.analytes import clipped_analyte_limits
 from chartloom.session import overridden
 from tests.support import assert_rows, frame, numbers_by_code, rows
@@ -60,6 +61,23 @@ def test_description_matches_numpy(spark, samples):
     assert_rows(describe(as_frame(spark, samples), ["k"], "v"), expected)
 
 
+def test_description_of_dense_values_matches_numpy(spark, samples):
+    crowd = samples["one band"]
+    mixed = samples | {None: [*crowd, *crowd[:50], 1.0, 3e6], "negative": [-v for v in crowd]}
+    expected = [(key, *numpy_description(values)) for key, values in mixed.items()]
+    with overridden(spark, {DENSE_VALUES: True}):
+        assert_rows(describe(as_frame(spark, mixed), ["k"], "v"), expected)
+
+
+def test_a_fine_spread_at_a_large_offset_is_ranked_by_many_tasks(spark):
+    values = spark.range(4000).select((1e6 + F.col("id") / 2**16).alias("v"))
+    with overridden(spark, UNMERGED_PARTITIONS):
+        ranked = rank_values(value_counts(values, [], "v"), [], dense=True)
+        found = sorted(ranked.select("value", "n_below", F.spark_partition_id()).collect())
+    assert [n_below for _, n_below, _ in found] == list(range(4000))
+    assert max(Counter(task for *_, task in found).values()) < 1000
+
+
 def test_description_of_a_whole_table(spark, samples):
     whole = as_frame(spark, {"all": samples["long tail"]})
     assert_rows(describe(whole, [], "v"), [numpy_description(samples["long tail"])])
