@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, column, hash_fraction, total
-from chartloom.llm.rows import identity_hash, unwrapped, wrapped
+from chartloom.llm.identity import identity_hash, with_tiebreak
+from chartloom.llm.rows import unwrapped, wrapped
 from chartloom.operators.lookup import lookup
 from chartloom.session import shuffle_partitions
 from chartloom.workspace import materialize
@@ -109,9 +110,9 @@ def mix_sources(
 
     Documents without a source form one source, and a source of weight 0 is left out. A null or
     negative size counts as 0; a source of size 0 has no share to steer, and is repeated ``epochs``
-    times. Rows with the same id share one draw, and a row without an id draws by its content. Null,
-    empty and long texts are copied as they are, and an empty table gives an empty one. The
-    documents are shuffled once, and evenly.
+    times. Every row draws on its own, even if its id is null or the whole row repeats. Null, empty
+    and long texts are copied as they are, and an empty table gives an empty one. The copies are
+    shuffled once, and evenly.
 
     Args:
         size: What the weights are shares of, such as a count of tokens. By default, documents.
@@ -126,13 +127,13 @@ def mix_sources(
         raise ValueError("The number of epochs cannot be negative.")
     amount = F.lit(1.0) if size is None else F.greatest(column(size).cast("double"), F.lit(0.0))
     sized = wrapped(docs, id=id_column, source=source_column, size=amount)
-    sized = sized.withColumn("draw", identity_hash(seed))
     tables = materialize(_poisson_tables(_repetition_rates(sized, weights, epochs)), "poisson")
     most_copies = tables.agg(F.max(F.col("fewest") + F.size("cdf"))).first()[0] or 0
 
+    seeded = with_tiebreak(sized).withColumn("draw", identity_hash(seed))
     quantile = hash_fraction(F.col("draw"))
     n_copies = F.col("fewest") + F.size(F.filter("cdf", lambda at_most: at_most <= quantile))
-    drawn = lookup(sized, tables, ["source"], "inner", null_safe=True).select(
+    drawn = lookup(seeded, tables, ["source"], "inner", null_safe=True).select(
         "row", "draw", "repetition_rate", n_copies.alias("n_copies")
     )
     shuffle_key = hash_fraction(F.xxhash64("draw", "copy_no"))

@@ -26,11 +26,6 @@ def unwrapped(df: DataFrame, *names: str, **values: Column) -> DataFrame:
     return df.select(*own, *added.values())
 
 
-def identity_hash(seed: int | str) -> Column:
-    """A 64-bit hash of a wrapped row's ``id``, or of its whole content if it has none."""
-    return F.xxhash64(F.lit(seed), "id", F.when(F.col("id").isNull(), F.to_json("row")))
-
-
 def keyed_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The ``wrapped`` documents with their ``DOCUMENT_KEY``."""
     return wrapped(docs, id=id_column, variant=F.hash(column(text_column)))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import column, constant_array, count_below, hash_fraction
-from chartloom.llm.rows import identity_hash, unwrapped, wrapped
+from chartloom.llm.identity import identity_hash, with_tiebreak
+from chartloom.llm.rows import unwrapped, wrapped
 from chartloom.operators.lookup import lookup
 from chartloom.workspace import materialize
 
@@ -94,10 +95,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0 without gaps.
 
-    The result does not depend on how the rows are partitioned. Null is a key like any other, and
-    rows without an id line up by their content. Repeated rows each get a slot, texts of any length
-    are carried along, and an empty table gives an empty one. The rows are shuffled once, and can
-    be written with ``partitionBy("shard")`` as they are.
+    The result does not depend on how the rows are partitioned. Null is a key and an id like any
+    other, and rows that share an id line up by their content. Repeated rows each get a slot, texts
+    of any length are carried along, and an empty table gives an empty one. Rows with a unique id
+    are shuffled once, and all can be written with ``partitionBy("shard")`` as they are.
 
     Args:
         key_column: What is hashed onto the ring, if not the id. Rows with one key stay in one
@@ -113,16 +114,11 @@ def assign_shards(
     placed = placed.withColumn("node", count_below(points, "point") % len(points))
 
     # One row per node of the ring, however large the table is.
-    tallies = placed.groupBy("node").agg(F.count("*"), F.count("id")).collect()
-    counts = {node: n_rows for node, n_rows, _ in tallies}
+    counts = dict(placed.groupBy("node").count().collect())
     arrivals = [counts.get(node, 0) for node in range(len(points))]
     grants = _grants(shards, arrivals, capacities(sum(arrivals), n_shards, slack))
 
-    # If all rows have an id the two hashes are equal, and the first reads no other column.
-    all_have_ids = all(n_rows == n_ids for _, n_rows, n_ids in tallies)
-    turn = F.xxhash64(F.lit("turn"), "id") if all_have_ids else identity_hash("turn")
-    placed = placed.withColumn("turn", hash_fraction(turn))
-
+    placed = with_tiebreak(placed).withColumn("turn", hash_fraction(identity_hash("turn")))
     grant_no = count_below([grant.first_rank for grant in grants], F.col("rank") + 1) - 1
     granted = _with_ring_rank(placed, arrivals, rows_per_lane).withColumn("grant", grant_no)
     takers = constant_array([grant.shard for grant in grants], "int")

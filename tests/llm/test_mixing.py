@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import hash_fraction
+from chartloom.llm.identity import identity_hash, with_tiebreak
 from chartloom.llm.jobs import mixed_documents
 from chartloom.llm.mixing import fixed_weights, mix_sources, tempered_weights
+from chartloom.llm.rows import wrapped
 from chartloom.session import overridden
-from tests.llm.texts import assert_carried, with_clashes
+from tests.llm.texts import assert_carried, with_clashes, with_hot_id, with_ids
 from tests.support import assert_rows, executed_plan, frame
 
 SOURCED = "doc_id long, source string, n_chars long"
@@ -64,13 +66,17 @@ def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashes(frame(spark, SOURCED, rows), "copy_no", "size", "draw", "cdf")
     mixed = mix_sources(docs, fixed_weights({"a": 1, "b": 1}), size="n_chars", epochs=20)
     assert_carried(mixed, docs, replaced=["copy_no"])
-    copies = Counter((row.doc_id, row.copy_no, row.repetition_rate) for row in mixed.collect())
-    assert {(doc_id, rate, n) for (doc_id, _, rate), n in copies.items()} == {
-        (1, 38, 2),
-        (None, 38, 1),
-        (2, 38, 1),
-        (3, 20, 1),
-    }
+    rates = {1: 38, None: 38, 2: 38, 3: 20}
+    told_apart = with_tiebreak(wrapped(docs, id="doc_id"))
+    chances = told_apart.select("id", hash_fraction(identity_hash(0))).collect()
+    assert len(set(chances)) == len(rows)
+    expected = [
+        (doc_id, copy_no, rates[doc_id])
+        for doc_id, chance in chances
+        if doc_id in rates
+        for copy_no in range(poisson_quantile(rates[doc_id], chance))
+    ]
+    assert_rows(mixed.select("doc_id", "copy_no", "repetition_rate"), expected)
     assert mix_sources(docs, fixed_weights({})).isEmpty()
 
 
@@ -88,6 +94,18 @@ def test_documents_without_an_id_draw_on_their_own_and_spread_over_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < 700
 
 
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_rows_that_share_an_id_draw_on_their_own_and_spread_over_tasks(spark, hot_id):
+    docs = with_ids(spark, with_hot_id(hot_id)).withColumn("source", F.lit("one"))
+    mixed = mix_sources(docs, tempered_weights(1), epochs=1.5)
+    rows = mixed.withColumn("task", F.spark_partition_id()).collect()
+    kinds = Counter(row.text.split()[0] for row in rows)
+    assert kinds == pytest.approx({"equal": 3000, "varied": 3000, "unique": 3000}, rel=0.06)
+    assert max(Counter(row.task for row in rows).values()) < 1400
+    again = mix_sources(docs.repartition(7), tempered_weights(1), epochs=1.5)
+    assert list(map(tuple, again.collect())) == [row[:-1] for row in rows]
+
+
 def test_the_job_shuffles_once_and_runs_no_python(spark, small_tables):
     plan = executed_plan(mixed_documents(spark, small_tables))
     assert plan.count("- Exchange") == 1

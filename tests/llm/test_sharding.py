@@ -9,7 +9,15 @@ from chartloom.functions.columns import hash_fraction
 from chartloom.llm.jobs import read_documents, shard_manifest
 from chartloom.llm.sharding import assign_shards, capacities, ring
 from chartloom.session import overridden
-from tests.llm.texts import ODD_TEXTS, assert_carried, documents, stored, with_clashes, with_ids
+from tests.llm.texts import (
+    ODD_TEXTS,
+    assert_carried,
+    documents,
+    stored,
+    with_clashes,
+    with_hot_id,
+    with_ids,
+)
 from tests.support import assert_rows, executed_plan
 
 
@@ -68,6 +76,18 @@ def test_rows_without_an_id_are_ranked_by_many_tasks_in_a_fixed_order(spark):
     assert_rows(assign_shards(rows.repartition(7), 12, rows_per_lane=100), assigned)
 
 
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_rows_that_share_an_id_are_ranked_by_many_tasks(spark, nothing_is_small, hot_id):
+    rows = with_ids(spark, with_hot_id(hot_id))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assigned = assign_shards(rows, 12, rows_per_lane=100)
+        assert set(loads(assigned).values()) == {500}
+        per_task = assigned.groupBy(F.spark_partition_id()).agg(F.count("slot").alias("n"))
+        assert per_task.agg(F.max("n")).first()[0] < 1500
+    assert_rows(assigned.select("doc_id", "text"), rows)
+    assert_rows(assign_shards(rows.repartition(7), 12, rows_per_lane=100), assigned)
+
+
 def test_fewer_rows_than_shards_repeats_nulls_and_clashing_columns(spark):
     rows = [(1, "a"), (1, "a"), (None, None), (None, ""), (2, "b")]
     docs = with_clashes(with_ids(spark, rows), "shard", "node", "lane", "rank")

@@ -63,6 +63,14 @@ def with_ids(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]])
     return frame(spark, "doc_id long, text string", rows).repartition(3)
 
 
+def with_hot_id(hot_id: int | None, n_each: int = 2000) -> list[tuple[int | None, str]]:
+    """Ids and texts: a third wholly equal, a third with that id too, and a third with their own."""
+    thirds = (
+        [(hot_id, "equal"), (hot_id, f"varied {n}"), (n, f"unique {n}")] for n in range(n_each)
+    )
+    return [row for rows in thirds for row in rows]
+
+
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Add columns that hold their own name: the given ones, and some that any step might use."""
     awkward = [*names, "row", "id", "count", "_salt", "a.b", "with `tick`"]
