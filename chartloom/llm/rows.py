@@ -28,7 +28,7 @@ def unwrapped(df: DataFrame, *names: str, **values: Column) -> DataFrame:
 
 def keyed_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The ``wrapped`` documents with their ``DOCUMENT_KEY``."""
-    return wrapped(docs, id=id_column, variant=F.hash(column(text_column)))
+    return wrapped(docs, id=id_column, variant=F.xxhash64(column(text_column)))
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -100,3 +100,10 @@ def test_rows_that_tie_on_the_smallest_id_leave_the_same_one_in_any_order(spark,
 def test_the_corpus_matches_sql_over_all_pairs(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
     assert_rows(near_duplicates(spark, data_dir), query(data_dir, expected_sql("near_duplicates")))
+
+
+def test_texts_of_one_id_are_told_apart_where_a_short_hash_collides(spark):
+    texts = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    rows = [(1, text) for text in alike.where(F.size("texts") > 1).first().texts]
+    assert_rows(drop_near_duplicates(with_ids(spark, rows)), rows)
