@@ -36,6 +36,11 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return _setting(spark, BROADCAST_BYTES)
+
+
 def row_bytes(df: DataFrame) -> Column:
     """What one row of ``df`` adds to a broadcast."""
     return sum((cell_bytes(field) for field in df.schema), F.lit(ROW_OVERHEAD_BYTES))
@@ -49,13 +54,13 @@ def measure_bytes(df: DataFrame) -> int:
 def broadcast_bytes(df: DataFrame) -> int | None:
     """The measured size of ``df``, or None if its row count alone rules out a broadcast."""
     least = ROW_OVERHEAD_BYTES + sum(fixed_bytes(field) or OFFSET_BYTES for field in df.schema)
-    too_many = df.count() * least > _setting(df.sparkSession, BROADCAST_BYTES)
+    too_many = df.count() * least > broadcast_limit(df.sparkSession)
     return None if too_many else measure_bytes(df)
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
     """Whether a size is known and within ``spark.chartloom.broadcastBytes``."""
-    return n_bytes is not None and n_bytes <= _setting(spark, BROADCAST_BYTES)
+    return n_bytes is not None and n_bytes <= broadcast_limit(spark)
 
 
 def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
