@@ -1,7 +1,8 @@
 """The corpus operators applied to a data folder.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``) and
-``pages.parquet`` (``page_id``, ``url``, ``html``).
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
+``pages.parquet`` (``page_id``, ``url``, ``html``) and ``conversations.parquet`` (``conv_id``,
+``turn``, ``role``, ``text``).
 """
 
 from importlib import resources
@@ -9,6 +10,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.chat_windows import WindowBudget, format_chats, training_windows
+from chartloom.llm.collocations import PhraseRule, best_phrases, score_phrases
+from chartloom.llm.conversation_repair import repair_conversations, repair_totals, repaired_turns
 from chartloom.llm.fingerprints import fingerprint
 from chartloom.llm.licenses import scan_licenses
 from chartloom.llm.mixing import mix_sources, tempered_weights
@@ -21,6 +25,7 @@ from chartloom.llm.similarity import Similarity
 from chartloom.llm.substring_dedup import PassageRule, remove_repeated_passages
 from chartloom.llm.url_filter import UrlRule, judge_urls, rule_table
 from chartloom.llm.warc import read_archives, write_archives
+from chartloom.sources.store import Outputs
 from chartloom.workspace import scratch_folder
 
 URL_RULES = (
@@ -45,6 +50,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of the conversations of a data folder."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
@@ -127,6 +137,33 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     )
 
 
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, max_words: int = 5, min_count: int = 100, n_best: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words hold together."""
+    scored = score_phrases(read_documents(spark, data_dir), PhraseRule(max_words, min_count))
+    return best_phrases(scored, n_best)
+
+
+def repaired_conversations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the turns of the conversations once repaired, and write what was wrong and was done."""
+    outputs = Outputs(spark, output_dir)
+    repairs = repair_conversations(read_conversations(spark, data_dir))
+    stored = outputs.publish("conversation_repairs", repairs)
+    outputs.publish("conversation_faults", repair_totals(stored))
+    return repaired_turns(stored)
+
+
+def chat_windows(
+    spark: SparkSession, data_dir: str, max_tokens: int = 1024, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Format the conversations as training windows, each with its token ids and loss mask."""
+    turns, budget = read_conversations(spark, data_dir), WindowBudget(max_tokens)
+    return training_windows(format_chats(turns, budget, tokenizer_path=tokenizer_path))
+
+
 JOBS = (
     archived_pages,
     url_verdicts,
@@ -138,6 +175,9 @@ JOBS = (
     near_duplicates,
     document_fingerprints,
     shard_manifest,
+    phrase_collocations,
+    repaired_conversations,
+    chat_windows,
 )
 
 
