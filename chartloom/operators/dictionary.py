@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.columns import or_zero, present
 from chartloom.functions.sizes import OFFSET_BYTES, code_bytes, text_bytes
 from chartloom.operators.frames import constant_rows, union_all
-from chartloom.operators.lookup import lookup, narrowing_to, row_bytes
+from chartloom.operators.lookup import lookup, row_bytes
+from chartloom.operators.narrowing import narrowing_to
 from chartloom.operators.numbering import with_position
 from chartloom.operators.profiling import cells, column_sizes, column_values
 

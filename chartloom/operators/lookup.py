@@ -1,6 +1,6 @@
 """The many-to-one join that every job uses: broadcast when small, salted when not."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +21,8 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 1024**2, HOT_KEY_ROWS: 200_000}
 # What a hash table spends on a row besides its values.
 ROW_OVERHEAD_BYTES = 48
 
-# The most values that a scan is asked for one by one.
-MAX_LISTED_VALUES = 500
+# A further key of two tables that are stored in the same buckets. It comes from ``with_salts``.
+BUCKET_SALT = "_bucket_salt"
 
 # A key at the threshold shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
@@ -63,36 +63,6 @@ def fits_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
     return n_bytes is not None and n_bytes <= broadcast_limit(spark)
 
 
-def narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that readies a large table for a join with ``keys``, on all columns of those.
-
-    If the keys can be broadcast, rows without a partner are dropped at the scan and never
-    shuffled. Otherwise the table is left as it is.
-    """
-    if not fits_broadcast(keys.sparkSession, measure_bytes(keys)):
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
-def among(values: DataFrame) -> Column:
-    """A condition that holds at least where the one column of ``values`` has any of them.
-
-    It is a list of the values, or their range if they are many. Unlike a join, it is pushed into
-    a scan, which then skips the parts of a sorted table that cannot match.
-    """
-    ((name, data_type),) = values.dtypes
-    value = column(name)
-
-    def constants(found: Sequence[str | None]) -> list[Column]:
-        return [F.lit(text).cast(data_type) for text in found if text is not None]
-
-    listed = values.distinct().select(value.cast("string")).take(MAX_LISTED_VALUES + 1)
-    if len(listed) <= MAX_LISTED_VALUES:
-        return value.isin(constants([text for (text,) in listed])) | value.isNull()
-    bounds = values.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
-    return value.between(*constants(bounds)) | value.isNull()
-
-
 def _uneven_from(rows: DataFrame) -> int:
     """The rows of one key that would unbalance a shuffle: a quarter of each task's share."""
     n_parts = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
@@ -146,6 +116,42 @@ def _key_pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
+def _salted(
+    facts: DataFrame, dimension: DataFrame, pairs: Mapping[str, str], hot: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the facts of the hot keys to their salts, and copy those keys' rows to every salt."""
+
+    def salted(side: DataFrame, keys: Iterable[Column], salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_hash"), "left")
+        return marked.withColumn(name, salt).drop(*hot.columns)
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    as_fact_keys = (column(key).try_cast(facts.schema[own].dataType) for own, key in pairs.items())
+    # The salt is the input partition. Unlike a random number it is the same when a lost task
+    # runs again, and unlike a hash of the row it also spreads identical rows.
+    return (
+        salted(facts, map(column, pairs), F.spark_partition_id() % n_salts),
+        salted(dimension, as_fact_keys, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )
+
+
+def with_salts(facts: DataFrame, dimension: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a ``lookup`` with a ``BUCKET_SALT``, which is 0 but for hot keys.
+
+    Stored in the same buckets of their keys and this salt, they join evenly and without a shuffle.
+    """
+    pairs = _key_pairs(on)
+    hot = hot_keys(facts.select(*map(column, pairs)), _setting(facts.sparkSession, HOT_KEY_ROWS))
+    if hot is None:
+        return facts.withColumn(BUCKET_SALT, F.lit(0)), dimension.withColumn(BUCKET_SALT, F.lit(0))
+    return _salted(facts, dimension, pairs, hot, BUCKET_SALT)
+
+
+def bucket_salt(df: DataFrame) -> list[str]:
+    """The column, if any, that a selection from a bucketed table must keep for its ``lookup``."""
+    return [BUCKET_SALT] if BUCKET_SALT in df.columns else []
+
+
 def _join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -155,28 +161,24 @@ def _join(
     hot: DataFrame | None = None,
 ) -> DataFrame:
     pairs = _key_pairs(on)
+    if hot is not None:
+        sides = _salted(facts, dimension, pairs, hot, "_salt")
+        return _join(*sides, pairs | {"_salt": "_salt"}, how, null_safe).drop("_salt")
     hidden = {name: f"_dimension_key_{place}" for place, name in enumerate(pairs.values())}
-    dimension = dimension.withColumnsRenamed(hidden)
-    left = [column(name) for name in pairs]
-    right = [F.col(name) for name in hidden.values()]
-    same_key = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in zip(left, right))
-    if hot is None:
-        return facts.join(dimension, same_key, how).drop(*hidden.values())
+    keys = zip(map(column, pairs), map(F.col, hidden.values()))
+    same_key = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in keys)
+    return facts.join(dimension.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
-    def salted(side: DataFrame, keys: list[Column], name: str, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_hot_hash"), "left")
-        return marked.withColumn(name, salt).drop(*hot.columns)
 
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    as_fact_keys = [key.try_cast(facts.schema[name].dataType) for name, key in zip(pairs, right)]
-    copies = salted(dimension, as_fact_keys, "_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    # The salt is the input partition. Unlike a random number it is the same when a lost task
-    # runs again, and unlike a hash of the row it also spreads identical rows.
-    return (
-        salted(facts, left, "_salt", F.spark_partition_id() % n_salts)
-        .join(copies, same_key & (F.col("_salt") == F.col("_copy")), how)
-        .drop("_salt", "_copy", *hidden.values())
-    )
+def _join_in_buckets(
+    facts: DataFrame, dimension: DataFrame, on: Keys, how: How, null_safe: bool
+) -> DataFrame:
+    if bucket_salt(facts) != bucket_salt(dimension):
+        raise ValueError(f"Bucketed tables must meet each other first, both with {BUCKET_SALT}.")
+    bucket_bytes = measure_bytes(dimension) // dimension.schema[BUCKET_SALT].metadata["n_buckets"]
+    method = "shuffle_hash" if fits_broadcast(facts.sparkSession, bucket_bytes) else "merge"
+    pairs = _key_pairs(on) | {BUCKET_SALT: BUCKET_SALT}
+    return _join(facts, dimension.hint(method), pairs, how, null_safe).drop(BUCKET_SALT)
 
 
 def lookup(
@@ -194,7 +196,8 @@ def lookup(
 
     A dimension within ``spark.chartloom.broadcastBytes`` is broadcast. Otherwise both sides are
     shuffled; the facts of a hot key, null included, are spread over several partitions, and the
-    one dimension row they need is copied to each.
+    one dimension row they need is copied to each. Tables with a ``BUCKET_SALT`` were stored that
+    way, and are joined where they lie.
 
     Args:
         on: Key columns of the facts, mapped to those of the dimension if named differently.
@@ -204,6 +207,8 @@ def lookup(
         counted_in: A further column of ``fact_keys`` that holds the number of facts per key.
         null_safe: Whether a null key matches a null key.
     """
+    if bucket_salt(facts) or bucket_salt(dimension):
+        return _join_in_buckets(facts, dimension, on, how, null_safe)
     spark = facts.sparkSession
     size = broadcast_bytes(dimension) if dimension_bytes is None else dimension_bytes
     if fits_broadcast(spark, size):

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from chartloom import filesystem
 from chartloom.functions.columns import column
 from chartloom.operators.aggregates import first_per_group
-from chartloom.operators.lookup import among, narrowing_to
+from chartloom.operators.narrowing import among, narrowing_to, without_keys
 from chartloom.sources.commits import COMMIT, GROUPS, Commit, CommitFolders
 from chartloom.workspace import lasting_folder, materialized_briefly, run_together
 
@@ -82,15 +82,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change a frame that was already returned."""
-        return self._merge(self.current_commits(), self._scan)
+        return self._merge(self.current_commits())
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """At least the current rows that agree with one of ``rows`` in the keys and sort column."""
+        """At least the current rows that agree with one of ``rows`` in the sort column and keys.
+
+        Of those, ``rows`` need only have the first.
+        """
         in_reach = among(rows.select(self._order[0]))
-        narrowed = narrowing_to(rows.select(*self.keys)) if self.keys else lambda stored: stored
-        return self._merge(
-            self.current_commits(), lambda commits: narrowed(self._scan(commits).where(in_reach))
-        )
+        known = rows.select(*(name for name in self._order if name in rows.columns))
+        narrowed = narrowing_to(known) if self.keys else lambda stored: stored
+        return self._merge(self.current_commits(), lambda stored: narrowed(stored.where(in_reach)))
 
     def read_commit(self, commit: Commit) -> DataFrame:
         """The rows of one write."""
@@ -136,7 +138,7 @@ class StoredTable:
                 break
             folded.insert(0, older.pop())
             n_bytes += size
-        rows, label = self._merge(folded, self._scan), folded[-1].label
+        rows, label = self._merge(folded), folded[-1].label
         if older:
             kind = "upsert" if any(commit.kind == "upsert" for commit in folded) else "append"
             self._write(rows, kind, label, since=folded[0].since)
@@ -148,8 +150,11 @@ class StoredTable:
         return [commit for commit in recent if commit.label == label]
 
     def _merge(
-        self, commits: Sequence[Commit], scan: Callable[[Sequence[Commit]], DataFrame]
+        self, commits: Sequence[Commit], narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
+        def scan(some: Sequence[Commit]) -> DataFrame:
+            return narrow(self._scan(some)) if narrow else self._scan(some)
+
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}.")
         first, *later = commits
@@ -158,8 +163,9 @@ class StoredTable:
         if not self.keys:
             raise ValueError(f"{self.path} has taken upserts, so it must be opened with its keys.")
 
-        changes = scan(later)
-        unchanged = scan([first]).join(changes, self.keys, "left_anti")
+        base, changes = scan([first]), scan(later)
+        changed = changes.select(*self.keys)
+        unchanged = base.join(changed, self.keys, "anti") if narrow else without_keys(base, changed)
         if len(later) > 1:
             changes = first_per_group(changes, self.keys, [F.desc(COMMIT)]).drop("rank_no")
         return changes.unionByName(unchanged).drop(COMMIT)
@@ -175,11 +181,11 @@ class StoredTable:
     ) -> Commit:
         commit = self.commits.next_commit(kind, label, since)
         if self._order and commit.since < commit.number:
-            rows = rows.orderBy(*self._order)
+            rows = rows.orderBy(*self._partition_by, *self._order)
             options["parquet.bloom.filter.adaptive.enabled"] = True
             options[f"parquet.bloom.filter.enabled#{self._order[0]}"] = True
         elif self._order:
-            rows = rows.sortWithinPartitions(*self._order)
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(commit.path, self._format, partitionBy=self._partition_by, **options)
         self._schema = rows.schema

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import add_up, merge_stats
-from chartloom.operators.lookup import narrowing_to
+from chartloom.operators.narrowing import narrowing_to
 from chartloom.plans.analytes import code_stats
 from chartloom.plans.audits import quality_by_period
 from chartloom.plans.daily_table import DailyVitalsTable
