@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from chartloom.catalog import Job, jobs
 from chartloom.session import build_session
+from chartloom.sources.editions import current_edition
 from chartloom.sources.store import Outputs
 from chartloom.workspace import release_scratch
 
@@ -53,6 +54,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, store its result if asked to, and print its first rows."""
     options = dict(vars(arguments))
     name, save_dir, n_shown = options.pop("job"), options.pop("save"), options.pop("show")
+    options["data_dir"] = current_edition(spark, options["data_dir"])
     result = options.pop("function")(spark, **options)
     if save_dir:
         result = Outputs(spark, save_dir).publish(name, result)

@@ -52,6 +52,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, unless there is one at ``path`` already."""
+    storage, location = _locate(spark, path)
+    storage.createNewFile(location)
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files that a writer has just put in ``folder`` from ``*old`` to ``*new``."""
     storage, _ = _locate(spark, folder)

@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 from chartloom import filesystem
 
 COMMIT = "commit"
+MARKER = "/_SUCCESS"
 # Folders that group so many writes each, so that finding the latest takes three short listings.
 GROUPS = {"commit_era": 10_000, "commit_span": 100}
 
 _FOLDER = re.compile(rf"(.*/{COMMIT}=(\d+)-(full|append|upsert)(?:\.(\d+))?-?([^/]*))")
-_MARKER = "/_SUCCESS"
 _PATIENCE_SECONDS = 300
 
 
@@ -51,7 +51,7 @@ class CommitFolders:
 
     def finished(self, before: float = math.inf) -> Iterator[Commit]:
         """The finished writes, newest first. Folders are only listed as they are reached."""
-        return self._newest_first(self._path, list(GROUPS), _MARKER, before)
+        return self._newest_first(self._path, list(GROUPS), MARKER, before)
 
     def current(self) -> list[Commit]:
         """The finished writes that no later one stands for, oldest first."""
@@ -78,7 +78,7 @@ class CommitFolders:
         deadline = time.monotonic() + _PATIENCE_SECONDS
         while time.monotonic() < deadline:
             is_newest = next(self.started()).number == commit.number
-            has_finished = filesystem.exists(self._spark, commit.path + _MARKER)
+            has_finished = filesystem.exists(self._spark, commit.path + MARKER)
             if has_finished or not is_newest:
                 return has_finished
             time.sleep(0.2)
