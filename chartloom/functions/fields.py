@@ -32,6 +32,12 @@ def split_leading_fields(line: ColumnOrName, head: ColumnOrName) -> Column:
     return F.when(head.contains('"'), with_quotes).otherwise(F.split(head, ","))
 
 
+def has_odd_quotes(line: ColumnOrName) -> Column:
+    """Whether a line opens or closes a quoted field that reaches into another."""
+    line = column(line)
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def field_text(field: Column, null_tokens: Sequence[str] = ()) -> Column:
     """The content of a split field; null if it is empty or one of ``null_tokens``."""
     text = F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))

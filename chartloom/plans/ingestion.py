@@ -84,7 +84,8 @@ def replay_quarantine(
 
     Short records and the other usual ways to write an ISO time are allowed. The export is loaded
     first unless this version of it already is, and replaying again adds nothing. Each record that
-    the load rejected gets the ``outcome`` recovered, missing_column, too_many_fields or bad_time.
+    the load rejected gets the ``outcome`` recovered, missing_column, repeated_column,
+    too_many_fields or bad_time.
     """
     loaded = LoadedTable(Outputs(spark, output_dir), OBSERVATIONS)
     version = export_version(spark, data_dir, OBSERVATIONS)
@@ -97,6 +98,7 @@ def replay_quarantine(
     outcome = (
         F.when(fits, "recovered")
         .when(F.col("lacking").isNotNull(), "missing_column")
+        .when(F.col("repeated").isNotNull(), "repeated_column")
         .when(F.col("n_fields") > F.col("n_names"), "too_many_fields")
         .otherwise("bad_time")
     )

@@ -5,6 +5,7 @@ in them. So it is offered ever longer beginnings, and stops at the first that is
 grow geometrically, the discarded ones cost a fraction of the last.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from itertools import accumulate, count
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 
 from chartloom import filesystem
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
-from chartloom.sources.text_files import leading_lines
+from chartloom.sources.text_files import COMPRESSED, USUAL_COMPRESSION, leading_lines
 from chartloom.workspace import LatestTable
 
 LINES_PER_BLOCK = 65_536
 
 _GROWTH = 8
 _USUAL_LINE_BYTES = 128
-_USUAL_COMPRESSION = 8
-_COMPRESSED_SUFFIXES = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
-# The start of a single file is read by one task. For more lines, all tasks read the whole file.
-_MAX_HEAD_LINES = 10_000_000
+# Up to this many lines are not worth more than one task.
+MAX_HEAD_LINES = 50_000
+# The bytes that more lines take are estimated from the first few, with a margin.
+_SAMPLED_LINES = 5000
+_SPARE_BYTES = 1.1
+_MAX_LIMIT = 2**31 - 1
 
 
 def _reaching(rows: DataFrame, groups: Sequence[str], n: int) -> Row | None:
@@ -62,10 +65,23 @@ def archive_beginnings(
 
 def _text_bytes(spark: SparkSession, uri: str) -> int:
     """About how much text a file holds."""
-    ratio = _USUAL_COMPRESSION if uri.endswith(_COMPRESSED_SUFFIXES) else 1
+    ratio = USUAL_COMPRESSION if uri.endswith(COMPRESSED) else 1
     return filesystem.size_of(spark, unquote(uri)) * ratio
 
 
+def _start_of_file(spark: SparkSession, uri: str, n_lines: int, numbered: bool) -> CsvExport:
+    """About the first lines of a file. Of a plain one, many tasks each read a range of bytes."""
+    pattern = filesystem.pattern_for_uri(uri)
+    if n_lines > MAX_HEAD_LINES and not uri.endswith(COMPRESSED):
+        sample = leading_lines(spark, uri, _SAMPLED_LINES)
+        (line_bytes,) = sample.agg(F.avg(F.octet_length("line_text") + 1)).first()
+        n_bytes = math.ceil(n_lines * line_bytes * _SPARE_BYTES)
+        return CsvExport.from_files(spark, pattern, numbered, first_bytes=n_bytes)
+    # One task reads these lines, but all share the much slower work of parsing them.
+    lines = leading_lines(spark, uri, min(n_lines, _MAX_LIMIT)).repartition("line_no")
+    return replace(CsvExport.from_files(spark, pattern, False), lines=lines, is_numbered=numbered)
+
+
 def file_beginnings(
     spark: SparkSession, path: str, n_lines: int, whole_files: bool = False, numbered: bool = True
 ) -> Iterator[CsvExport]:
@@ -80,10 +96,8 @@ def file_beginnings(
     for wanted in (n_lines * _GROWTH**step for step in count()):
         while n_bytes is not None and n_bytes <= wanted * _USUAL_LINE_BYTES:
             n_whole, n_bytes = n_whole + 1, next(sizes_so_far, None)
-        if n_whole < len(uris) and not whole_files and wanted <= _MAX_HEAD_LINES:
-            # One task reads these lines, but all share the much slower work of parsing them.
-            lines = leading_lines(spark, uris[n_whole], wanted).repartition("line_no")
-            head = replace(opened([uris[n_whole]], False), lines=lines, is_numbered=numbered)
+        if n_whole < len(uris) and not whole_files:
+            head = _start_of_file(spark, uris[n_whole], wanted, numbered)
             yield opened(uris[:n_whole], numbered).followed_by(head) if n_whole else head
         elif n_whole + 1 < len(uris):
             n_whole, n_bytes = n_whole + 1, next(sizes_so_far)

@@ -11,12 +11,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.columns import computed_once, total
+from chartloom.functions.columns import ColumnOrName, computed_once, total
 from chartloom.functions.fields import field_text, split_fields, split_leading_fields
 from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, lookup, row_bytes
+from chartloom.session import is_enabled
 from chartloom.sources.multiline import join_continued_lines
 from chartloom.sources.text_files import TextFiles
 
+MULTILINE_CSV = "spark.chartloom.multilineCsv"
+
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
@@ -38,6 +41,7 @@ class CsvExport:
         null_tokens: Words to read as null. By default only empty fields are, because ``None``
             and ``NA`` are valid answers.
         lenient_times: Whether times may have any of the forms of ``to_lenient_instant``.
+        numbers_repeats: Whether a name that a header has again is taken as ``NAME.1`` and so on.
     """
 
     lines: DataFrame
@@ -47,6 +51,7 @@ class CsvExport:
     is_numbered: bool = True
     null_tokens: tuple[str, ...] = ()
     lenient_times: bool = False
+    numbers_repeats: bool = False
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvExport":
@@ -78,19 +83,22 @@ class CsvExport:
         paths: str | Sequence[str],
         numbered: bool = True,
         line_end: str | None = None,
+        first_bytes: int | None = None,
     ) -> "CsvExport":
         """An export in CSV files, folders or wildcard patterns. A file's id is its path.
 
         Args:
             numbered: Whether true line numbers are worth a scan that counts the lines.
-            line_end: As in ``TextFiles``.
+            line_end, first_bytes: As in ``TextFiles``. If the session allows line breaks in
+                fields, only a line feed ends a line, so that a carriage return can be data.
         """
-        files = TextFiles(spark, paths, line_end)
+        is_multiline = is_enabled(spark, MULTILINE_CSV)
+        files = TextFiles(spark, paths, "\n" if is_multiline else line_end, first_bytes)
         headers = files.first_lines().select(
             "file_id", F.lit(1).alias("header_no"), F.col("line_text").alias("header_text")
         )
         key_bytes = sum(len(uri) + ROW_OVERHEAD_BYTES for uri in files.uris)
-        lines = files.numbered_lines() if numbered else files.ordered_lines()
+        lines = files.numbered_lines() if numbered or is_multiline else files.ordered_lines()
         return cls(lines, headers, len(files.uris), key_bytes, numbered)
 
     @property
@@ -118,8 +126,17 @@ class CsvExport:
         return replace(self, null_tokens=tokens)
 
     def with_multiline_records(self) -> "CsvExport":
-        """The same export, allowing line breaks in quoted fields at the price of further scans."""
-        return replace(self, lines=join_continued_lines(self.lines))
+        """The same export, allowing line breaks in quoted fields at the price of further scans.
+
+        A carriage return at the very end of a record is taken for a part of its line end.
+        """
+        records = _without_final_return(join_continued_lines(self.lines), "line_text")
+        headers = _without_final_return(self.headers, "header_text")
+        return replace(self, lines=records, headers=headers)
+
+    def with_repeats_numbered(self) -> "CsvExport":
+        """The same export, with a name of its own for every column of a header."""
+        return replace(self, numbers_repeats=True)
 
     def mentioning(self, value: str) -> "CsvExport":
         """Only the lines in which some field could equal ``value``.
@@ -133,7 +150,8 @@ class CsvExport:
         """Each ``file_id`` and ``header_no`` with the ``names`` in that header."""
         fields = split_fields(F.regexp_replace("header_text", _BYTE_ORDER_MARK, ""))
         names = F.transform(fields, lambda field: field_text(field))
-        return self.headers.select("file_id", "header_no", names.alias("names"))
+        named = self.headers.select("file_id", "header_no", names.alias("names"))
+        return named.withColumn("names", _numbered("names")) if self.numbers_repeats else named
 
     def record_lines(self, **header_numbers: Column) -> DataFrame:
         """The lines that hold a record, beside any numbers derived from their header's names."""
@@ -158,9 +176,10 @@ class CsvExport:
     def records(self, columns: Mapping[str, str], required: bool = True) -> DataFrame:
         """One row per record, with a text column for each ``name: header`` in ``columns``.
 
-        A field that the record lacks is null. A header that its file lacks fails the read, or is
-        null as well if not ``required``. The rows also have ``file_id`` and the column ``place``.
-        Where the wanted fields all come early, the rest of a line is not split.
+        A field that the record lacks is null. A header that its file lacks or repeats fails the
+        read. If they are not ``required``, it is null as well, or the first of its name. The rows
+        also have ``file_id`` and the column ``place``. Where the wanted fields all come early, the
+        rest of a line is not split.
         """
         places = _places(columns, required)
         wanted = F.lit(list(columns.values()))
@@ -176,14 +195,18 @@ class CsvExport:
     def whole_records(self, columns: Mapping[str, str]) -> DataFrame:
         """``records``, with their ``line_text`` and what tells whether they are well-formed.
 
-        That is ``n_fields``, the header's ``n_names``, and the first name that it is ``lacking``.
+        That is ``n_fields``, the header's ``n_names``, and the first of the wanted names that it
+        is ``lacking``, and that it has ``repeated``.
         """
         places, wanted = _places(columns, required=False), F.lit(list(columns.values()))
-        positions = F.transform(wanted, lambda name: F.array_position("names", name))
-        first_lacking = (F.array_position(positions, 0) - 1).cast("int")
-        split = self.split_records(n_names=F.size("names"), first_lacking=first_lacking, **places)
-        lacking = F.get(wanted, "first_lacking").alias("lacking")
-        shape = ["line_text", F.size("fields").alias("n_fields"), "n_names", lacking]
+        counts = F.transform(wanted, lambda name: F.least(_times_named(name), F.lit(2)))
+        flaws = {
+            flaw: (F.array_position(counts, count) - 1).cast("int")
+            for flaw, count in {"lacking": 0, "repeated": 2}.items()
+        }
+        split = self.split_records(n_names=F.size("names"), **flaws, **places)
+        flawed = (F.get(wanted, flaw).alias(flaw) for flaw in flaws)
+        shape = ["line_text", F.size("fields").alias("n_fields"), "n_names", *flawed]
         return split.select(*self._origin(), *shape, *self._texts(columns, places))
 
     def _origin(self) -> list[Column]:
@@ -196,6 +219,24 @@ class CsvExport:
         ]
 
 
+def _without_final_return(lines: DataFrame, name: str) -> DataFrame:
+    text = F.col(name)
+    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return lines.withColumn(name, shortened.otherwise(text))
+
+
+def _times_named(name: Column, names: ColumnOrName = "names") -> Column:
+    return F.size(F.filter(names, lambda other: other == name))
+
+
+def _numbered(names: str) -> Column:
+    def own_name(name: Column, place: Column) -> Column:
+        n_earlier = _times_named(name, F.slice(names, 1, place))
+        return F.when(n_earlier > 0, F.concat_ws(".", name, n_earlier)).otherwise(name)
+
+    return F.transform(names, own_name)
+
+
 def _places(columns: Mapping[str, str], required: bool) -> dict[str, Column]:
     """Where each wanted header stands among a file's names, from 0; -1 if it is not there."""
 
@@ -204,7 +245,8 @@ def _places(columns: Mapping[str, str], required: bool) -> dict[str, Column]:
         if not required:
             return found
         file_id = F.col("file_id").cast("string")
-        complaint = F.format_string("The header of file %s lacks %s.", file_id, F.lit(header))
-        return F.when(found >= 0, found).otherwise(F.raise_error(complaint))
+        flaw = F.when(found < 0, "lacks").otherwise("repeats")
+        complaint = F.format_string("The header of file %s %s %s.", file_id, flaw, F.lit(header))
+        return F.when(_times_named(F.lit(header)) == 1, found).otherwise(F.raise_error(complaint))
 
     return {f"_place_{index}": place(header) for index, header in enumerate(columns.values())}

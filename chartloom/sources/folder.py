@@ -3,11 +3,13 @@
 For a table ``NAME``, the folder may hold:
 
 - ``NAME.parquet``: typed rows, in a file or a folder. Ids are taken to be unique.
+- ``NAME.N.buckets``: typed rows in N buckets, as ``bucket_records`` writes them.
 - ``NAME/``: the output of an ingestion job, or a folder of CSV files.
 - ``NAME.csv``: a CSV file with a header.
 - ``NAME_csv.parquet``: CSV files archived as one row per line.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -17,20 +19,27 @@ from pyspark.sql import functions as F
 
 from chartloom import filesystem
 from chartloom.functions.columns import or_zero
+from chartloom.functions.fields import has_odd_quotes
 from chartloom.operators.joins import require_unique
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, Table
 from chartloom.session import is_enabled
 from chartloom.sources.beginnings import archive_beginnings, file_beginnings
-from chartloom.sources.export import CsvExport
+from chartloom.sources.buckets import BUCKET_KEYS, bucket_path, read_buckets, without_salt
+from chartloom.sources.export import MULTILINE_CSV, CsvExport
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import checked_records
 from chartloom.sources.store import Outputs
+from chartloom.sources.text_files import leading_lines
 from chartloom.workspace import run_together
 
+logger = logging.getLogger(__name__)
+
 LENIENT_TIMES = "spark.chartloom.lenientTimes"
-MULTILINE_CSV = "spark.chartloom.multilineCsv"
 NULL_TOKENS = "spark.chartloom.nullTokens"
 
+# The lines of an export that are looked at for signs of the wrong dialect.
+_PROBED_LINES = 20_000
+
 
 class Records(NamedTuple):
     """Observations refer to encounters, and both refer to patients, many to one."""
@@ -51,11 +60,21 @@ def parquet_path(data_dir: str, table: Table) -> str:
 
 def is_curated(spark: SparkSession, data_dir: str, table: Table) -> bool:
     """Whether the table comes as typed rows. In every other form, records may repeat."""
-    return filesystem.exists(spark, parquet_path(data_dir, table))
+    is_plain = filesystem.exists(spark, parquet_path(data_dir, table))
+    return is_plain or bucket_path(spark, data_dir, table) is not None
+
+
+def write_typed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write a table into a data folder that lacks it, and return its rows as stored."""
+    path = f"{data_dir}/{name}.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal_pattern(path))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The typed rows of a table. A CSV export must pass ``checked_records``, so none is lost."""
+    if buckets := bucket_path(spark, data_dir, table):
+        return without_salt(read_buckets(spark, buckets, table), table)
     if is_curated(spark, data_dir, table):
         return spark.read.schema(table.schema).parquet(parquet_path(data_dir, table))
     loaded = LoadedTable(Outputs(spark, data_dir), table)
@@ -82,6 +101,26 @@ def read_records(spark: SparkSession, data_dir: str, keyed: bool = False) -> Rec
     )
 
 
+def read_to_join(
+    spark: SparkSession, data_dir: str, keyed: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The encounters and the observations, for a ``lookup`` of one in the other.
+
+    Bucketed tables come as they are stored, so selections from them must keep their
+    ``bucket_salt``. The lookup then needs no shuffle.
+    """
+    paths = {table: bucket_path(spark, data_dir, table) for table in BUCKET_KEYS}
+    if all(paths.values()):
+        return tuple(read_buckets(spark, path, table) for table, path in paths.items())
+    encounters = (read_keyed if keyed else read_table)(spark, data_dir, ENCOUNTERS)
+    return encounters, read_table(spark, data_dir, OBSERVATIONS)
+
+
+def read_records_to_join(spark: SparkSession, data_dir: str) -> Records:
+    """The patients, and the two tables of ``read_to_join``."""
+    return Records(read_table(spark, data_dir, PATIENTS), *read_to_join(spark, data_dir))
+
+
 def export_path(spark: SparkSession, data_dir: str, table: Table) -> str:
     """Where the CSV export of a table lies."""
     names = [f"{table.name}_csv.parquet", f"{table.name}.csv"]
@@ -108,7 +147,19 @@ def open_export(
     path = export_path(spark, data_dir, table)
     if is_archive(path):
         return in_session_dialect(CsvExport.from_archive(spark, path))
-    return in_session_dialect(CsvExport.from_files(spark, path, numbered))
+    opening = partial(CsvExport.from_files, spark, path, numbered)
+    export, _ = run_together(spark, opening, partial(_warn_of_open_quotes, spark, path))
+    return in_session_dialect(export)
+
+
+def _warn_of_open_quotes(spark: SparkSession, path: str) -> None:
+    """Say so if the first lines look as if fields hold line breaks, which the session forbids."""
+    if not is_enabled(spark, MULTILINE_CSV):
+        first = min(spark.read.text(path, recursiveFileLookup=True).inputFiles(), default=None)
+        is_open = has_odd_quotes("line_text")
+        if first and not leading_lines(spark, first, _PROBED_LINES).where(is_open).isEmpty():
+            hint = "Lines of %s leave a quote open. If its fields hold line breaks, set %s."
+            logger.warning(hint, path, MULTILINE_CSV)
 
 
 def export_beginnings(

@@ -53,9 +53,8 @@ def _column_looks(export: CsvExport) -> DataFrame:
         F.count_if(is_filled).alias("n_filled"),
         F.bit_or(F.when(is_filled, _look(F.col("field")))).alias("looks"),
     )
-    names = export.column_names().select(
-        "file_id", F.posexplode("names").alias("place", "column_name")
-    )
+    headers = export.with_repeats_numbered().column_names()
+    names = headers.select("file_id", F.posexplode("names").alias("place", "column_name"))
     by_name = (
         by_place.join(names, ["file_id", "place"], "right")
         .groupBy("column_name")
@@ -105,12 +104,14 @@ def _as_inferred(text: Column, inferred: InferredColumn) -> Column:
 def inferred_records(export: CsvExport, columns: list[InferredColumn] | None = None) -> DataFrame:
     """Every record of an export that has no declared layout, at the price of a second scan.
 
-    Integers that don't fit 64 bits stay text, and a column that a file lacks is null there.
+    Integers that don't fit 64 bits stay text, and a column that a file lacks is null there. A name
+    that a header has again becomes ``NAME.1``.
 
     Args:
         columns: The export's ``inferred_columns``, if they are already known.
     """
     raw = {f"_raw_{index}": each for index, each in enumerate(columns or inferred_columns(export))}
-    texts = export.records({text: each.name for text, each in raw.items()}, required=False)
+    headers = {text: each.name for text, each in raw.items()}
+    texts = export.with_repeats_numbered().records(headers, required=False)
     typed = (_as_inferred(F.col(text), each).alias(each.name) for text, each in raw.items())
     return texts.select(*typed)

@@ -7,17 +7,17 @@ an odd number of quotes opens or closes a record, so pairing those lines finds e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.fields import has_odd_quotes
 from chartloom.operators.lookup import lookup
 from chartloom.operators.numbering import with_position
+from chartloom.workspace import materialize
 
 # Spans are looked up by block of lines, which bounds how many a line is compared with.
 _BLOCK_BITS = 6
 
 
 def _spans_by_block(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    ends = lines.where(n_quotes % 2 == 1).select("file_id", "line_no")
+    ends = lines.where(has_odd_quotes("line_text")).select("file_id", "line_no")
     spans = (
         with_position(ends, ["line_no"], "position", within=["file_id"])
         .groupBy("file_id", F.floor(F.col("position") / 2))
@@ -34,14 +34,14 @@ def _spans_by_block(lines: DataFrame) -> DataFrame:
 def join_continued_lines(lines: DataFrame) -> DataFrame:
     """Merge the lines of each record into one, under the number of its first line.
 
-    Line breaks inside a field come back as line feeds. The quoting must be sound: a stray quote
+    Lines are joined by line feeds. The quoting must be sound: a stray quote
     in an unquoted field would be taken for the start of a record.
     """
     blocked = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     around = F.filter("spans", lambda span: F.col("line_no").between(span["first"], span["last"]))
-    tagged = lookup(blocked, _spans_by_block(lines), ["file_id", "block"]).withColumn(
-        "start", F.get(around, 0)["first"]
-    )
+    spans = materialize(_spans_by_block(lines), "record-spans")
+    start = F.get(around, 0)["first"]
+    tagged = lookup(blocked, spans, ["file_id", "block"]).withColumn("start", start)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     merged = (
         tagged.where(F.col("start").isNotNull())

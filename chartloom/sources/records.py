@@ -30,9 +30,9 @@ class RejectedRecordsError(ValueError):
 def typed_records(export: CsvExport, table: Table, allow_short: bool = False) -> DataFrame:
     """``whole_records`` with the table's typed columns, and any ``reason`` to reject a record.
 
-    A record is rejected if its file lacks a column, if it has more or fewer fields than its
-    header, or if a field doesn't fit its column's type. The reason names the first such problem,
-    and is null otherwise. With ``allow_short``, missing fields at the end are null instead.
+    A record is rejected if its file lacks or repeats a column, if it has more or fewer fields than
+    its header, or if a field doesn't fit its column's type. The reason names the first such
+    problem, and is null otherwise. With ``allow_short``, missing fields at the end are null.
     """
     texts = export.whole_records(table.headers())
     typed = [field for field in table.fields if field.data_type != TEXT]
@@ -41,9 +41,11 @@ def typed_records(export: CsvExport, table: Table, allow_short: bool = False) ->
     parsed = texts.withColumn("_typed", computed_once(F.struct(*values)))
 
     n_fields, n_names = F.col("n_fields"), F.col("n_names")
-    reason = F.when(present("lacking"), F.format_string("the header lacks %s", "lacking")).when(
-        n_fields > n_names if allow_short else n_fields != n_names,
-        F.format_string("%d fields under a header of %d", n_fields, n_names),
+    is_misshapen = n_fields > n_names if allow_short else n_fields != n_names
+    reason = (
+        F.when(present("lacking"), F.format_string("the header lacks %s", "lacking"))
+        .when(present("repeated"), F.format_string("the header repeats %s", "repeated"))
+        .when(is_misshapen, F.format_string("%d fields under a header of %d", n_fields, n_names))
     )
     replaced = {name: F.col("_typed")[name] for name, _, _ in typed}
     for name, data_type, header in typed:

@@ -1,5 +1,6 @@
 """Text files as a table of lines that know their file and their place in it."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, partial
 from urllib.parse import unquote
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
-from chartloom.functions.columns import or_zero, present
+from chartloom.functions.columns import any_of, or_zero, present, total
 from chartloom.operators.frames import constant_rows, in_session
 from chartloom.operators.lookup import lookup
 from chartloom.session import sibling_session
@@ -24,42 +25,59 @@ _SPLITS_PER_CORE = 3
 _ROW_MASK = 2**33 - 1
 _PIECE = ["file_id", "piece_start"]
 
+# Files that a single task must read from start to end, and all that are compressed.
+UNSPLITTABLE = (".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+COMPRESSED = (*UNSPLITTABLE, ".bz2")
+USUAL_COMPRESSION = 8
+# Such a file is dealt out in runs of 2 ** this many lines, if it is more than a few tasks' share.
+_RUN_BITS = 8
+_MAX_SHARES = 2
+
 
 class TextFiles:
     """The files at some paths, folders or wildcard patterns, as listed when this is created.
 
     Lines are rows of ``file_id`` (the path), ``line_no`` and ``line_text``. Large files are cut
-    into pieces that different tasks read; no result depends on where the cuts fall.
+    into pieces that different tasks read; no result depends on where the cuts fall. A file that
+    cannot be cut is read by one task. If that would hold up all others, the task only numbers the
+    lines and deals them out, and the much slower work of parsing them is shared.
 
     Args:
         line_end: What alone ends a line. By default a line feed, a carriage return or both do.
+        first_bytes: For a single plain file, read just the pieces that begin within these bytes.
     """
 
     def __init__(
-        self, spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None
+        self,
+        spark: SparkSession,
+        paths: str | Sequence[str],
+        line_end: str | None = None,
+        first_bytes: int | None = None,
     ):
         self._spark = spark
+        self._paths = paths
+        self._first_bytes = first_bytes
         self._line_end = line_end
         scanner = sibling_session(spark)
         self._text = scanner.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
         self.uris = self._text.inputFiles()
         # With both sizes equal, files are cut at fixed offsets and no two pieces share a task.
-        split_bytes = self._split_bytes()
-        scanner.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        scanner.conf.set("spark.sql.files.openCostInBytes", split_bytes)
+        scanner.conf.set("spark.sql.files.maxPartitionBytes", self._split_bytes)
+        scanner.conf.set("spark.sql.files.openCostInBytes", self._split_bytes)
         scanner.conf.unset("spark.sql.files.maxPartitionNum")
 
     def ordered_lines(self) -> DataFrame:
         """Every line in a single scan. ``line_no`` starts at 1 and rises, but may have gaps."""
-        return _as_lines(self._scan(), F.col("piece_start") + F.col("row_no"))
+        return _as_lines(self._shared_out(), F.col("piece_start") + F.col("row_no"))
 
     def numbered_lines(self) -> DataFrame:
-        """Every line with its true number, for which all pieces are counted beforehand."""
+        """Every line with its true number, for which files in pieces are counted beforehand."""
         counts = self._survey.groupBy(*_PIECE).agg(F.sum("count").alias("n_lines"))
         so_far = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("piece_start"))
         offsets = counts.select(*_PIECE, (so_far - F.col("n_lines")).alias("n_before"))
         later_pieces = offsets.where(F.col("n_before") > 0)
-        placed = lookup(self._scan(), later_pieces, _PIECE, fact_keys=counts, counted_in="n_lines")
+        lines = self._shared_out()
+        placed = lookup(lines, later_pieces, _PIECE, fact_keys=counts, counted_in="n_lines")
         return _as_lines(placed, or_zero("n_before") + F.col("row_no"))
 
     def first_lines(self) -> DataFrame:
@@ -71,34 +89,79 @@ class TextFiles:
                 return constant_rows(self._spark, found)
         return _as_lines(self._survey.where(present("value")), F.lit(1))
 
-    def _scan(self) -> DataFrame:
-        rows = self._text.select(
+    def _scan(self, files: Column | None = None) -> DataFrame:
+        rows = (self._text if files is None else self._text.where(files)).select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece_start"),
             (F.monotonically_increasing_id().bitwiseAND(_ROW_MASK) + 1).alias("row_no"),
             "value",
         )
+        if self._first_bytes:
+            rows = _leading_pieces(rows, self._split_bytes, self._first_bytes)
         # The scan keeps the file settings of the session that created it.
         return in_session(self._spark, rows)
 
+    def _shared_out(self) -> DataFrame:
+        """The ``_scan``, with the lines of oversized files dealt out to all tasks."""
+        if not any(uri.endswith(UNSPLITTABLE) for uri in self.uris):
+            return self._scan()
+        is_whole = _is_unsplittable()
+        n_bytes = F.col("_metadata.file_size") * F.when(is_whole, USUAL_COMPRESSION).otherwise(1)
+        listing = self._spark.read.load(self._paths, "binaryFile", recursiveFileLookup=True)
+        all_bytes, largest = listing.agg(total(n_bytes), F.max(F.when(is_whole, n_bytes))).first()
+        n_cores = self._spark.sparkContext.defaultParallelism
+        most_bytes = _MAX_SHARES * max(all_bytes // n_cores, MIN_SPLIT_BYTES)
+        if (largest or 0) <= most_bytes:
+            return self._scan()
+        is_oversized = is_whole & (n_bytes > most_bytes)
+        n_tasks = max(n_cores * _SPLITS_PER_CORE, all_bytes // MAX_SPLIT_BYTES)
+        run = "file_id", F.shiftright("row_no", _RUN_BITS)
+        return self._scan(~is_oversized).union(self._scan(is_oversized).repartition(n_tasks, *run))
+
     @cached_property
     def _survey(self) -> DataFrame:
-        """The lines per piece, with each file's first counted apart under its ``value``."""
+        """The lines per piece, with each file's first counted apart under its ``value``.
+
+        Files that cannot be cut need no count, and are only read for the first lines of many.
+        """
+        lines = self._scan(~_is_unsplittable() if len(self.uris) <= FEW_FILES else None)
         is_first = (F.col("piece_start") == 0) & (F.col("row_no") == 1)
         value = F.when(is_first, F.col("value")).alias("value")
-        return materialize(self._scan().groupBy(*_PIECE, value).count(), "line-counts")
+        return materialize(lines.groupBy(*_PIECE, value).count(), "line-counts")
 
     def _first_line(self, uri: str) -> Row | None:
         return leading_lines(self._spark, uri, 1, self._line_end).first()
 
+    @cached_property
     def _split_bytes(self) -> int:
         if len(self.uris) > FEW_FILES:
             return MAX_SPLIT_BYTES
-        n_bytes = sum(filesystem.size_of(self._spark, unquote(uri)) for uri in self.uris)
+        sizes = (filesystem.size_of(self._spark, unquote(uri)) for uri in self.uris)
+        n_bytes = self._first_bytes or sum(sizes)
         n_splits = self._spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE
         return min(max(n_bytes // n_splits + 1, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
 
 
+def _is_unsplittable() -> Column:
+    return any_of(F.col("_metadata.file_name").endswith(suffix) for suffix in UNSPLITTABLE)
+
+
+def _leading_pieces(rows: DataFrame, split_bytes: int, first_bytes: int) -> DataFrame:
+    """Of the scan of one file, only the tasks whose pieces begin within ``first_bytes``.
+
+    Spark prunes files by a filter, but not pieces: it would read them all and drop their rows. So
+    the later tasks are taken out of the scan by ``PartitionPruningRDD``. No row leaves the JVM.
+    """
+    spark, value = rows.sparkSession, F.col("value")
+    in_order = F.col("piece_start") == F.spark_partition_id().cast("long") * split_bytes
+    content = F.when(in_order, value).otherwise(F.raise_error("A file's pieces are out of order."))
+    scan = rows.withColumn("value", content.cast("binary"))._jdf
+    wanted = spark._jvm.PythonUtils.toSeq(list(range(math.ceil(first_bytes / split_bytes)))).toSet()
+    pruned = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(scan.rdd(), wanted)
+    kept = DataFrame(spark._jsparkSession.createDataFrame(pruned, scan.schema()), spark)
+    return kept.withColumn("value", value.cast("string"))
+
+
 def leading_lines(
     spark: SparkSession, uri: str, n_lines: int, line_end: str | None = None
 ) -> DataFrame:

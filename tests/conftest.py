@@ -24,6 +24,7 @@ SMALL_DATA = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    shared["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = build_session("chartloom-tests", "local[*]", SMALL_DATA | shared)
     yield session
     session.stop()

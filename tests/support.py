@@ -2,8 +2,10 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -156,6 +158,33 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def _stage_total(spark: SparkSession, figure: str) -> Iterator[Callable[[], int]]:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
+        ran = (tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup(group))
+        return sum(getattr(stages.lastStageAttempt(each), figure)() for each in set().union(*ran))
+
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def records_read(spark: SparkSession):
+    """For a block: a function that counts the rows which its tasks have read from files."""
+    return _stage_total(spark, "inputRecords")
+
+
+def records_shuffled(spark: SparkSession):
+    """For a block: a function that counts the rows which its tasks have sent into shuffles."""
+    return _stage_total(spark, "shuffleWriteRecords")
+
+
 def sql_result(data_dir: str, name: str, argument: str | None = None) -> pd.DataFrame:
     return query(data_dir, expected_sql(name, argument)).to_pandas()
 

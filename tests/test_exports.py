@@ -4,6 +4,7 @@ import gzip
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.catalog import expected_sql
 from chartloom.plans.exports import chunked_code_stats, non_numeric_examples, prefix_cohort
@@ -16,7 +17,7 @@ from chartloom.plans.ingestion import (
 from chartloom.plans.raw_exports import export_header_check
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
 from chartloom.session import overridden
-from chartloom.sources import text_files
+from chartloom.sources import beginnings, text_files
 from chartloom.sources.beginnings import archive_beginnings, file_beginnings, first_records
 from chartloom.sources.export import LINE_SCHEMA, CsvExport
 from chartloom.sources.folder import (
@@ -39,6 +40,7 @@ from tests.support import (
     executed_plan,
     frame,
     query,
+    records_read,
     with_all_columns,
     write_archive,
     write_csv_file,
@@ -130,11 +132,11 @@ def test_first_records_cut_across_blocks_and_files(spark, tmp_path, n):
     (tmp_path / "files").mkdir()
     for number, lines in enumerate(files):
         (tmp_path / "files" / f"{number}.csv").write_text("\n".join(lines) + "\n" * 500)
-    for beginnings in (
+    for offered in (
         archive_beginnings(spark, str(tmp_path / "archive"), 2),
         file_beginnings(spark, str(tmp_path / "files"), 1, whole_files=n % 2 == 0, numbered=False),
     ):
-        taken = first_records(beginnings, {"a": "A"}, n)
+        taken = first_records(offered, {"a": "A"}, n)
         assert_rows(taken, [(text,) for text in "1234567"[:n]])
 
 
@@ -320,3 +322,57 @@ def test_an_archive_unpacks_into_parts_that_each_have_the_header(spark, tmp_path
 def test_a_missing_export_says_what_was_looked_for(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="observations.csv"):
         open_export(spark, str(tmp_path), OBSERVATIONS)
+
+
+def test_a_long_prefix_is_read_by_many_tasks_and_no_further(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(beginnings, "MAX_HEAD_LINES", 100)
+    monkeypatch.setattr(text_files, "MIN_SPLIT_BYTES", 1000)
+    (tmp_path / "all.csv").write_text("\n".join(["A", *(f"{n:0200}" for n in range(2, 50_000))]))
+    offered = file_beginnings(spark, str(tmp_path), 1000)
+    for n_wanted, export in zip([1000, 8000], offered):
+        records = export.records({"a": "A"}).withColumn("task", F.spark_partition_id())
+        with records_read(spark) as n_read:
+            found = records.toPandas()
+        assert n_wanted < len(found) < n_read() < 1.3 * n_wanted
+        assert sorted(found.line_no) == list(range(2, len(found) + 2))
+        assert (found.line_no == found.a.astype(int)).all()
+        assert found.task.value_counts().max() < n_wanted / 2
+    offered = file_beginnings(spark, str(tmp_path), 1000, numbered=False)
+    assert_rows(first_records(offered, {"a": "A"}, 1500), [(f"{n:0200}",) for n in range(2, 1502)])
+
+
+def test_a_large_packed_file_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "MIN_SPLIT_BYTES", 1000)
+    for name, n_lines in {"large.csv.gz": 30_000, "small.csv.gz": 300, "plain.csv": 2000}.items():
+        text = "\n".join(["A", *map(str, range(2, n_lines + 1))]).encode()
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    records = CsvExport.from_files(spark, str(tmp_path)).records({"a": "A"})
+    with records_read(spark) as n_read:
+        found = records.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 32_297 and (found.line_no == found.a.astype(int)).all()
+    assert n_read() < 33_000
+    assert found[found.file_id.str.endswith("large.csv.gz")].task.value_counts().max() < 15_000
+    assert found[found.file_id.str.endswith("small.csv.gz")].task.nunique() == 1
+
+
+def test_a_repeated_header_loses_no_column_silently(spark, tmp_path):
+    lines = with_all_columns(OBSERVATIONS, ["VALUE,VALUE", "1,2"])
+    write_archive(tmp_path, OBSERVATIONS, {3: lines})
+    data_dir, output = str(tmp_path), str(tmp_path / "out")
+    with pytest.raises(Exception, match="The header of file 3 repeats VALUE"):
+        chunked_code_stats(spark, data_dir)
+    assert replay_quarantine(spark, data_dir, output).first().outcome == "repeated_column"
+    loaded = LoadedTable(Outputs(spark, output), OBSERVATIONS)
+    assert_rows(loaded.quarantined(), [("3", 2, lines[1], "the header repeats VALUE")])
+    inferred = inferred_records(archive(spark, ["A,B,A,A", "1,x,2.5,y"]))
+    assert inferred.first().asDict() == {"A": 1, "A.1": 2.5, "A.2": "y", "B": "x"}
+
+
+def test_an_open_quote_is_warned_of_and_can_hold_any_line_break(spark, tmp_path, caplog):
+    (tmp_path / "observations.csv").write_bytes(b'A,B\r\n"1\r\n2\r3","4\r"\r\n\r\n5,6\r\n')
+    with overridden(spark, {MULTILINE_CSV: True}):
+        records = open_export(spark, str(tmp_path), OBSERVATIONS).records(BOTH)
+    assert_rows(records.select("a", "b"), [("1\r\n2\r3", "4\r"), ("5", "6")])
+    assert MULTILINE_CSV not in caplog.text
+    open_export(spark, str(tmp_path), OBSERVATIONS)
+    assert MULTILINE_CSV in caplog.text
