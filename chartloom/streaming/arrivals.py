@@ -6,18 +6,26 @@ function makes end with its call.
 
 A stream ends when it has caught up. If the session sets ``spark.chartloom.triggerInterval``, one
 that watches a folder or a loaded table runs until it is stopped.
+
+Files must not change once they lie in a watched folder. A ledger holds each delivery's files
+against what they were, and the whole folder when the stream starts, when it has caught up, and in
+between every ``AUDIT_SECONDS``.
 """
 
 import math
+import time
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from chartloom import filesystem
 from chartloom.operators.frames import no_rows
 from chartloom.schemas import Table
+from chartloom.sources.buckets import bucket_path
 from chartloom.sources.commits import Commit
 from chartloom.sources.export import CsvExport
 from chartloom.sources.folder import (
@@ -32,6 +40,7 @@ from chartloom.sources.folder import (
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import checked_records
 from chartloom.sources.store import Outputs, StoredTable
+from chartloom.streaming.ledger import FileLedger, SourceChangedError
 from chartloom.workspace import scratch_scope
 
 OnRows = Callable[[DataFrame, int], None]
@@ -44,20 +53,11 @@ TRIGGER_INTERVAL = "spark.chartloom.triggerInterval"
 # would then exceed the limit of files per batch.
 DELIVERIES = 3
 MAX_FILES_PER_DELIVERY = 10_000
+AUDIT_SECONDS = 60
 
 _MAX_ROWS_PER_FILE = 500_000
 
 
-class SourceChangedError(RuntimeError):
-    """What a stream has already read was rewritten, so its results cannot be kept current."""
-
-    def __init__(self, source: str):
-        super().__init__(
-            f"{source} has changed since the stream read it. Start over with a new output folder, "
-            "and deliver further rows as further files in a folder."
-        )
-
-
 def delivery_label(number: int) -> str:
     """The label under which a micro-batch is written to a stored table."""
     return f"delivery{number}"
@@ -85,7 +85,7 @@ class Arrivals:
     """The stream of the job called ``name``, whose checkpoint lies with its outputs."""
 
     def __init__(self, outputs: Outputs, name: str):
-        self._spark = outputs.spark
+        self._spark, self._outputs, self._name = outputs.spark, outputs, name
         self._copy = outputs.table(f"{name}_deliveries")
         self._checkpoint = f"{outputs.path}/_checkpoints/{name}"
 
@@ -94,15 +94,19 @@ class Arrivals:
     ) -> None:
         """Call ``apply`` on the typed rows that are new in a table of a data folder.
 
-        Folders of Parquet or CSV files, and loaded tables, are watched where they lie. A single
-        file or an archive is delivered once, and ``SourceChangedError`` is raised if it differs on
-        a later run. The same goes for a loaded table that was replaced.
+        Folders of Parquet or CSV files, and loaded tables, are watched where they lie. Any other
+        form is delivered once. ``SourceChangedError`` is raised if it differs on a later run, if a
+        file in a watched folder changes after it was read, or if a loaded table is replaced.
         """
         spark, loaded = self._spark, LoadedTable(Outputs(self._spark, data_dir), table)
 
         def read_loaded(files: list[str], number: int) -> None:
             apply(loaded.accepted_in(files).select(*columns), number)
 
+        def read_typed(files: list[str], number: int) -> None:
+            reader = spark.read.schema(table.schema).options(basePath=parquet_path(data_dir, table))
+            apply(reader.parquet(*map(filesystem.literal_pattern, files)).select(*columns), number)
+
         def parse(export: CsvExport, number: int) -> None:
             apply(checked_records(export, table).select(*columns), number)
 
@@ -113,20 +117,24 @@ class Arrivals:
         if not (is_typed or is_archive(path)):
             return self.for_new_csv(path, parse, numbered=False)
 
-        grows = is_typed and filesystem.is_folder(spark, path)
-        self._require_same(path, "parquet-folder" if grows else files_version(spark, path))
-        if not grows:
-            path = self._split_into_files(data_dir, table, columns)
-        source = {"format": "parquet", "path": path, "schema": table.schema}
-        return self._run(source, columns, apply, grows)
+        buckets = bucket_path(spark, data_dir, table)
+        if is_typed and not buckets and filesystem.is_folder(spark, path):
+            self._require_same(path, "parquet-folder")
+            return self._watch(path, read_typed)
+        self._require_same(buckets or path, files_version(spark, buckets or path))
+        copy = self._split_into_files(data_dir, table, columns)
+        source = {"format": "parquet", "path": copy, "schema": table.schema}
+        return self._run(source, columns, apply)
 
     def for_new_csv(self, path: str, apply: OnExport, numbered: bool) -> None:
         """Call ``apply`` on the CSV files that are new in a folder, or on a single one once."""
-        grows = filesystem.is_folder(self._spark, path)
-        self._require_same(path, "csv-folder" if grows else files_version(self._spark, path))
+        on_files = as_exports(self._spark, apply, numbered=numbered)
+        if filesystem.is_folder(self._spark, path):
+            self._require_same(path, "csv-folder")
+            return self._watch(path, on_files)
+        self._require_same(path, files_version(self._spark, path))
         # A file stream takes a folder or a pattern, so a single file is given as one.
-        pattern = path if grows else f"{path[:-1]}[{path[-1]}]"
-        self._for_new_files(pattern, as_exports(self._spark, apply, numbered=numbered), grows)
+        return self._for_new_files(f"{path[:-1]}[{path[-1]}]", on_files)
 
     def for_new_writes(self, source: StoredTable, apply: OnFiles, is_copy: bool = False) -> None:
         """Call ``apply`` on a stored table's new files, unless superseded or abandoned.
@@ -147,7 +155,35 @@ class Arrivals:
             if finished:
                 apply(finished, number)
 
-        self._for_new_files(filesystem.literal_pattern(source.path), apply_to_finished, not is_copy)
+        pattern = filesystem.literal_pattern(source.path)
+        self._for_new_files(pattern, apply_to_finished, grows=not is_copy)
+
+    def _watch(self, folder: str, apply: OnFiles) -> None:
+        """Deliver the new files of a folder, and hold all that were delivered against a ledger."""
+        ledger, audited_at = FileLedger(self._outputs, self._name, folder), time.monotonic()
+        ledger.require_unchanged()
+        waiting = ledger.present_files()
+
+        def apply_on_record(paths: list[str], number: int) -> None:
+            nonlocal audited_at
+            if time.monotonic() > audited_at + AUDIT_SECONDS:
+                ledger.require_unchanged()
+                audited_at = time.monotonic()
+            with ledger.reading(paths, delivery_label(number)):
+                apply(paths, number)
+
+        def audit_when_idle(query: StreamingQuery) -> None:
+            while not query.awaitTermination(AUDIT_SECONDS):
+                present = ledger.present_files()
+                query.processAllAvailable()
+                if query.isActive:
+                    ledger.require_read(present)
+
+        if self._spark.conf.get(TRIGGER_INTERVAL, None):
+            self._for_new_files(folder, apply_on_record, grows=True, wait=audit_when_idle)
+        else:
+            self._for_new_files(folder, apply_on_record)
+            ledger.require_read(waiting)
 
     def _require_same(self, source: str, version: str) -> None:
         """Note the source's version on the first run, and refuse any other on later ones."""
@@ -165,15 +201,22 @@ class Arrivals:
             self._copy.replace(rows, maxRecordsPerFile=per_file)
         return self._copy.current_commits()[0].path
 
-    def _for_new_files(self, pattern: str, apply: OnFiles, grows: bool) -> None:
+    def _for_new_files(self, pattern: str, apply: OnFiles, **options) -> None:
         def apply_to_paths(delivery: DataFrame, number: int) -> None:
             if paths := sorted(row.path for row in delivery.collect()):
                 apply(paths, number)
 
         listing = {"format": "binaryFile", "path": pattern, "recursiveFileLookup": True}
-        self._run(listing, ["path"], apply_to_paths, grows)
-
-    def _run(self, source: dict, columns: Sequence[str], apply: OnRows, grows: bool) -> None:
+        self._run(listing, ["path"], apply_to_paths, **options)
+
+    def _run(
+        self,
+        source: dict,
+        columns: Sequence[str],
+        apply: OnRows,
+        grows: bool = False,
+        wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+    ) -> None:
         interval = self._spark.conf.get(TRIGGER_INTERVAL, None) if grows else None
         waiting = self._spark.read.load(**source)
         # What waits now says nothing about how fast files will come to a stream that runs on.
@@ -185,14 +228,25 @@ class Arrivals:
             maxFileAge="36500d",
         )
 
+        refusals = []
+
         def apply_and_tidy(delivery: DataFrame, number: int) -> None:
-            with scratch_scope(self._spark, "delivery"):
-                apply(delivery, number)
+            try:
+                with scratch_scope(self._spark, "delivery"):
+                    apply(delivery, number)
+            except SourceChangedError as refusal:
+                # Spark hands on only the text of an error, but callers tell this one by its type.
+                refusals.append(refusal)
+                raise
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.select(*columns).writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
         query = writer.start(checkpointLocation=self._checkpoint)
         try:
-            query.awaitTermination()
+            wait(query)
+        except StreamingQueryException:
+            if refusals:
+                raise refusals[0] from None
+            raise
         finally:
             query.stop()

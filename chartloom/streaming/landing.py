@@ -5,14 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.lookup import among, lookup
+from chartloom.operators.lookup import lookup
+from chartloom.operators.narrowing import among
 from chartloom.schemas import OBSERVATIONS
 from chartloom.sources.export import CsvExport
 from chartloom.sources.folder import export_path, is_archive, open_export
 from chartloom.sources.loaded import ACCEPTED, QUARANTINED, LoadedTable
 from chartloom.sources.store import Outputs, StoredTable
 from chartloom.sources.writers import archived_file_id, as_csv_files
-from chartloom.streaming.arrivals import Arrivals, SourceChangedError, as_exports, delivery_label
+from chartloom.streaming.arrivals import Arrivals, as_exports, delivery_label
+from chartloom.streaming.ledger import SourceChangedError
 
 
 def _unpack_new_files(export: CsvExport, outputs: Outputs) -> StoredTable:

@@ -3,7 +3,9 @@
 All records are made up for the test.
 """
 
+import os
 import shutil
+import threading
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,13 @@ import pytest
 from chartloom.plans.exports import chunked_code_stats
 from chartloom.plans.ingestion import ingest_observations
 from chartloom.schemas import OBSERVATIONS
+from chartloom.session import overridden
 from chartloom.sources import text_files
 from chartloom.sources.folder import read_table
-from chartloom.streaming.arrivals import SourceChangedError
+from chartloom.sources.store import Outputs
+from chartloom.streaming import arrivals
 from chartloom.streaming.landing import stream_ingest_observations
+from chartloom.streaming.ledger import SourceChangedError
 from chartloom.streaming.statistics import stream_code_stats
 from tests.support import assert_rows, with_all_columns, write_archive, write_csv_file, write_table
 
@@ -41,6 +46,22 @@ def write_as_parquet_file(folder: Path, lines: list[str]) -> None:
     write_table(folder, OBSERVATIONS, rows)
 
 
+def land_csv(folder: Path, name: str, lines: list[str]) -> Path:
+    land(folder, name, lines)
+    return folder / "observations" / name
+
+
+def land_parquet(folder: Path, name: str, lines: list[str]) -> Path:
+    rows = (dict(zip(["code", "value_text"], line.split(","))) for line in lines[1:])
+    write_table(folder, OBSERVATIONS, rows, name)
+    return folder / "observations.parquet" / name
+
+
+def watch(spark, folder: Path, apply=lambda rows, number: None) -> None:
+    stream = arrivals.Arrivals(Outputs(spark, str(folder / "out")), "watched")
+    stream.for_new_rows(str(folder), OBSERVATIONS, ["code", "units"], apply)
+
+
 def test_a_csv_folder_is_watched_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "FEW_FILES", 0)
     arguments = spark, str(tmp_path), str(tmp_path / "out")
@@ -102,3 +123,58 @@ def test_files_added_to_an_archive_are_loaded_with_their_carriage_returns(spark,
     write_as_archive(tmp_path, [*FIRST, "bp,140"], added)
     with pytest.raises(SourceChangedError, match="File 0 of the archive"):
         stream_ingest_observations(*arguments)
+
+
+@pytest.mark.parametrize("put", [land_csv, land_parquet])
+def test_a_file_that_grows_after_it_was_read_is_refused(spark, tmp_path, put):
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    put(tmp_path, "a [1] 5%", FIRST)
+    assert_rows(stream_code_stats(*arguments), AFTER_FIRST)
+    put(tmp_path, "a [1] 5%", [*FIRST, "bp,140"])
+    put(tmp_path, "b", FIRST)
+    with pytest.raises(SourceChangedError, match=r"a \[1\] 5% has changed"):
+        stream_code_stats(*arguments)
+    assert_rows(Outputs(spark, str(tmp_path / "out")).read("live_code_stats"), AFTER_FIRST)
+
+
+@pytest.mark.parametrize("put", [land_csv, land_parquet])
+def test_a_file_that_is_rewritten_at_the_same_length_while_it_is_read(spark, tmp_path, put):
+    path = put(tmp_path, "a", FIRST)
+    os.utime(path, (86_400, 86_400))
+    length = path.stat().st_size
+    for _ in range(2):
+        with pytest.raises(SourceChangedError):
+            watch(spark, tmp_path, lambda *_: put(tmp_path, "a", [*FIRST[:2], "bp,121", FIRST[3]]))
+    assert path.stat().st_size == length
+
+
+def test_a_file_that_was_still_empty_is_not_lost(spark, tmp_path):
+    land_csv(tmp_path, "a", FIRST).write_text("")
+    watch(spark, tmp_path)
+    land_csv(tmp_path, "a", FIRST)
+    with pytest.raises(SourceChangedError):
+        watch(spark, tmp_path)
+
+
+def test_files_may_be_removed_once_read_and_lie_in_partitions(spark, tmp_path):
+    seen, first = [], land_parquet(tmp_path, "units=kg/a", FIRST[:2])
+    watch(spark, tmp_path, lambda rows, _: seen.extend(rows.collect()))
+    first.unlink()
+    land_parquet(tmp_path, "units=lb/b", FIRST[:2])
+    watch(spark, tmp_path, lambda rows, _: seen.extend(rows.collect()))
+    assert_rows(seen, [("bp", "kg"), ("bp", "lb")])
+
+
+def test_a_stream_that_runs_on_notices_a_change_while_idle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "AUDIT_SECONDS", 1)
+    land_parquet(tmp_path, "a", FIRST)
+
+    def change_when_idle() -> None:
+        for running in spark.streams.active:
+            running.processAllAvailable()
+        land_parquet(tmp_path, "a", FIRST * 2)
+
+    running_on = overridden(spark, {arrivals.TRIGGER_INTERVAL: "100 milliseconds"})
+    with running_on, pytest.raises(SourceChangedError):
+        watch(spark, tmp_path, lambda *_: threading.Thread(target=change_when_idle).start())
+    assert not spark.streams.active
