@@ -1,12 +1,66 @@
-"""Comparing two tables that ought to agree."""
+"""Comparing two tables that ought to agree.
+
+Such tables mostly do. So rows are first dealt into buckets by a hash of their keys, and each bucket
+is reduced to a digest where its rows lie. Only buckets whose digests differ are compared by row.
+"""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartloom.functions.columns import all_of, any_of, column, row_hash, total
+from chartloom.operators.lookup import ROW_OVERHEAD_BYTES, fits_broadcast
+from chartloom.workspace import materialize
+
+# With this many buckets, a thousand differences bring about 1.5% of the rows to the comparison.
+DIGEST_BUCKETS = 65_536
+_BUCKET_BYTES = ROW_OVERHEAD_BYTES + 8
+
+
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both tables in their common types, with a ``_sign`` of -1 before and of 1 after."""
+    signed_after = after.select(*map(column, before.columns), F.lit(1).alias("_sign"))
+    return before.withColumn("_sign", F.lit(-1)).union(signed_after)
+
+
+def _hash_as(schema: T.StructType, names: Sequence[str]) -> Column:
+    """A hash of some columns in the types of ``schema``, which tells apart nulls in any place."""
+
+    def hashable(name: str) -> Column:
+        value = column(name).cast(schema[name].dataType)
+        is_nested = isinstance(schema[name].dataType, T.ArrayType | T.MapType | T.StructType)
+        return F.struct(value.isNull(), value, value.cast("string") if is_nested else F.lit(0))
+
+    return F.xxhash64(F.lit(0), *map(hashable, names))
+
+
+def in_differing_buckets(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], n_buckets: int = DIGEST_BUCKETS
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the buckets of keys in which they have the very same rows.
+
+    A digest is the count of a bucket's rows and the sum of their 64-bit hashes. It takes a scan of
+    both tables, in which a task shuffles one row per bucket at most.
+    """
+    if not fits_broadcast(before.sparkSession, n_buckets * _BUCKET_BYTES):
+        return before, after
+    both = _signed(before, after)
+    bucket, sign = F.pmod(_hash_as(both.schema, keys), F.lit(n_buckets)), F.col("_sign")
+    content = _hash_as(both.schema, before.columns).cast("decimal(20,0)")
+    differs = (F.sum(sign) != 0) | (F.sum(sign.cast("decimal(1,0)") * content) != 0)
+    digests = both.groupBy(bucket.alias("_bucket")).agg(differs.alias("differs"))
+    differing = F.broadcast(materialize(digests.where("differs").select("_bucket"), "buckets"))
+    return tuple(df.join(differing, bucket == F.col("_bucket"), "semi") for df in (before, after))
+
+
+def unmatched_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For tables without a key: the distinct rows, and ``n_gained``, whose number has changed."""
+    both = _signed(*in_differing_buckets(before, after, before.columns))
+    counted = both.groupBy(*map(column, before.columns)).agg(F.sum("_sign").alias("n_gained"))
+    return counted.where(F.col("n_gained") != 0)
 
 
 def reconcile(
@@ -14,13 +68,15 @@ def reconcile(
     after: DataFrame,
     keys: Sequence[str],
     tolerances: Mapping[str, float | Decimal] | None = None,
+    n_buckets: int = DIGEST_BUCKETS,
 ) -> DataFrame:
     """The keys on which two results disagree, with each value as ``_before`` and ``_after``.
 
     ``verdict`` is ``missing`` for a key found only before, ``extra`` for one found only after,
     and ``different`` otherwise. Null equals null. A number may differ by its column's tolerance.
-    Each side must have one row per key.
+    Each side must have one row per key, and is read twice.
     """
+    before, after = in_differing_buckets(before, after, keys, n_buckets)
     tolerances = tolerances or {}
     values = [name for name in before.columns if name not in keys]
 
@@ -52,11 +108,15 @@ def reconcile(
     ).where(F.col("verdict").isNotNull())
 
 
+def content_measures(names: Sequence[str]) -> dict[str, Column]:
+    """The row count and the sum of 64-bit row hashes: equal for the same rows in any order."""
+    return {"n_rows": F.count("*"), "hash_sum": total(row_hash(names).cast("decimal(28,0)"))}
+
+
 def fingerprint(df: DataFrame) -> tuple[int, int]:
-    """The row count and the sum of 64-bit row hashes: equal for the same rows in any order.
+    """The ``content_measures`` of all columns.
 
     It takes one scan and no shuffle, where a row-by-row comparison would move both tables.
     """
-    hashes = row_hash(df.columns).cast("decimal(28,0)")
-    n_rows, hash_sum = df.agg(F.count("*"), total(hashes)).first()
+    n_rows, hash_sum = df.agg(*content_measures(df.columns).values()).first()
     return n_rows, int(hash_sum)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.joins import DuplicateKeyError, audit_left_join, left_join
 from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS, lookup, measure_bytes
-from chartloom.operators.reconcile import fingerprint, reconcile
+from chartloom.operators.narrowing import KeyFilter, narrowing_to, without_keys
+from chartloom.operators.reconcile import fingerprint, reconcile, unmatched_rows
 from chartloom.session import overridden
-from tests.support import assert_rows, executed_plan, frame
+from tests.support import assert_rows, executed_plan, frame, records_shuffled
 
 
 @pytest.fixture
@@ -114,3 +115,52 @@ def test_reconcile_applies_tolerances_and_matches_null_keys(spark):
 def test_fingerprint_ignores_order_but_not_content(facts):
     assert fingerprint(facts) == fingerprint(facts.orderBy("k"))
     assert fingerprint(facts) != fingerprint(facts.replace("cold", "cool"))
+
+
+def test_only_differing_buckets_are_compared_row_by_row(spark):
+    before = spark.range(0, 50_000, numPartitions=2).selectExpr("id", "int(id % 7) AS v")
+    after = spark.range(1, 50_001, numPartitions=2).selectExpr("id", "if(id = 9, -1, id % 7) AS v")
+    with records_shuffled(spark) as n_shuffled:
+        found = reconcile(before, after, ["id"], n_buckets=512).collect()
+    assert n_shuffled() < 4000
+    expected = [(0, "missing", 0, None), (9, "different", 2, -1), (50_000, "extra", None, 6)]
+    assert_rows(found, expected)
+    with overridden(spark, {BROADCAST_BYTES: 0}):
+        assert_rows(reconcile(before, after, ["id"]), expected)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        ("array(1, NULL) AS a", "array(NULL, 1) AS a"),
+        ("1.00 AS a", "10.0 AS a"),
+        ("1 AS a, int(NULL) AS b", "int(NULL) AS a, 1 AS b"),
+    ],
+)
+def test_digests_tell_apart_what_a_plain_hash_would_not(spark, values):
+    before, after = (spark.sql(f"SELECT 1 AS k, {columns}") for columns in values)
+    assert_rows(reconcile(before, after, ["k"]).select("verdict"), [("different",)])
+
+
+def test_tables_without_a_key_are_compared_as_multisets(spark, facts):
+    changed = facts.replace("cold", "hot").union(frame(spark, "k string", [(None,)] * 2))
+    assert_rows(unmatched_rows(facts, changed), [("cold", -1), ("hot", 1), (None, 2)])
+
+
+def test_keys_too_many_to_broadcast_still_keep_most_rows_out_of_the_shuffle(spark):
+    table = spark.range(100_000).selectExpr("sha1(string(id)) AS k", "int(id % 3) AS n", "id")
+    keys = spark.range(0, 100_000, 50).selectExpr("sha1(string(id)) AS k", "id % 3 AS n")
+    with overridden(spark, {BROADCAST_BYTES: 8000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert measure_bytes(keys) > 20 * 8000 > 20 * measure_bytes(KeyFilter.of(keys)._blocks)
+        with records_shuffled(spark) as n_shuffled:
+            found = narrowing_to(keys)(table).join(keys, keys.columns).select("id").collect()
+            others = without_keys(table, keys).agg(F.count("*"), F.min(F.col("id") % 50)).first()
+    assert n_shuffled() < 10_000
+    assert_rows(found, spark.range(0, 100_000, 50))
+    assert tuple(others) == (98_000, 1)
+
+
+def test_a_filter_that_would_let_everything_through_is_not_built(spark):
+    with overridden(spark, {BROADCAST_BYTES: 200}):
+        assert KeyFilter.of(spark.range(1000)) is None
+        assert_rows(without_keys(spark.range(998, 1002), spark.range(1000)), [(1000,), (1001,)])
