@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, total
 from chartloom.functions.numbers import percent
-from chartloom.operators.frames import side_by_side
-from chartloom.operators.lookup import lookup
+from chartloom.operators.lookup import BUCKET_SALT, bucket_salt, lookup
 
 MATCHED = "both"
 UNMATCHED = "left_only"
@@ -38,7 +37,8 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str = "the table")
 
     A check inside the plan could be pruned away, and would miss keys that no row joins to.
     """
-    offenders = repeated_keys(df, keys).select(*keys).orderBy(*keys).take(_KEYS_IN_MESSAGE)
+    repeated = repeated_keys(df, [*keys, *bucket_salt(df)])
+    offenders = repeated.select(*keys).orderBy(*keys).take(_KEYS_IN_MESSAGE)
     if offenders:
         raise DuplicateKeyError(table, keys, [tuple(row) for row in offenders])
 
@@ -66,7 +66,7 @@ def left_join(
         null_safe: Whether a null key matches a null key.
         left_keys: The left key from a cheaper source, as ``fact_keys`` in ``lookup``.
     """
-    shared = set(left.columns) & set(right.columns)
+    shared = set(left.columns) & set(right.columns) - {BUCKET_SALT}
     if shared and suffixes[0] == suffixes[1]:
         raise ValueError(f"Equal suffixes cannot tell apart the columns {sorted(shared)}.")
     if validate:
@@ -87,16 +87,10 @@ def left_join(
     return joined.drop("_matched")
 
 
-def match_report(left: DataFrame, joined: DataFrame, indicator: str) -> DataFrame:
-    """Rows before and after a finished join, and how many did and didn't match."""
-    return side_by_side(
-        left.agg(F.count("*").alias("rows_before")),
-        joined.agg(
-            F.count("*").alias("rows_after"),
-            F.count_if(F.col(indicator) == MATCHED).alias("n_matched"),
-            F.count_if(F.col(indicator) == UNMATCHED).alias("n_unmatched"),
-        ),
-    )
+def match_counts(indicator: str) -> dict[str, Column]:
+    """The aggregates that count the rows of a finished join that did and didn't match."""
+    labels = {"n_matched": MATCHED, "n_unmatched": UNMATCHED}
+    return {name: F.count_if(F.col(indicator) == label) for name, label in labels.items()}
 
 
 def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:

@@ -11,13 +11,13 @@ from chartloom.functions.numbers import is_text, percent, to_number
 from chartloom.operators.aggregates import first_per_group, frequencies, partial_stats, with_mean
 from chartloom.operators.as_of import with_previous_value
 from chartloom.operators.clipping import clipped_limits
-from chartloom.operators.lookup import lookup
+from chartloom.operators.lookup import bucket_salt, lookup
 from chartloom.operators.numbering import with_position
 from chartloom.operators.quantiles import MEDIAN, QUARTILES, describe
 from chartloom.operators.sketches import approx_quantiles
 from chartloom.plans.readings import judged, numeric
-from chartloom.schemas import ANALYTE_LIMITS, ENCOUNTERS, OBSERVATIONS
-from chartloom.sources.folder import read_keyed, read_table
+from chartloom.schemas import ANALYTE_LIMITS, OBSERVATIONS
+from chartloom.sources.folder import read_table, read_to_join
 from chartloom.sources.store import Outputs
 from chartloom.workspace import leaves_no_scratch, materialize
 
@@ -46,8 +46,9 @@ def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_codes_by_encounter_class(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the commonest observations in each class of encounter."""
-    classes = read_keyed(spark, data_dir, ENCOUNTERS).select("id", "encounterclass")
-    linked = read_table(spark, data_dir, OBSERVATIONS).where(present("encounter"))
+    encounters, observations = read_to_join(spark, data_dir, keyed=True)
+    classes = encounters.select("id", "encounterclass", *bucket_salt(encounters))
+    linked = observations.where(present("encounter"))
     classed = lookup(linked, classes, {"encounter": "id"}, "inner")
     counts = frequencies(classed, ["encounterclass", *LABELLED_CODE])
     top = first_per_group(counts, ["encounterclass"], [F.desc("n_rows"), *LABELLED_CODE], k)

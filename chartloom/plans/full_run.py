@@ -13,12 +13,13 @@ from chartloom.plans.analytes import code_stats
 from chartloom.plans.audits import quality_findings, some_text_values
 from chartloom.plans.encounters import count_encounters
 from chartloom.plans.lifespan import after_death, lifespan_counts, with_lifespan
-from chartloom.plans.linkage import join_records, join_report, require_unique_ids
+from chartloom.plans.linkage import join_measures, join_records, join_report, require_unique_ids
 from chartloom.plans.summary import summary_report
 from chartloom.plans.vitals import flagged_vitals, measured_days, plausibility_report, repeat_report
 from chartloom.schemas import RECORD_TABLES, Table
 from chartloom.sources.folder import Records, export_version, open_export
 from chartloom.sources.loaded import LoadedTable
+from chartloom.sources.measured import measure, write_measured
 from chartloom.sources.store import Outputs
 from chartloom.workspace import leaves_no_scratch, run_together
 
@@ -62,9 +63,7 @@ class _Analysis:
 
     def join(self, records: Records) -> DataFrame:
         """Write the joined table and its report."""
-        joined = self.once("joined_observations", lambda: join_records(records))
-        report = self.once("join_report", lambda: join_report(records.observations, joined))
-        return report.agg(
+        return self.once("join_report", lambda: self._write_joined(records)).agg(
             _figure("n_unmatched", join_name="observations_encounters").alias("no_encounter"),
             _figure("n_unmatched", join_name="observations_patients").alias("no_patient"),
         )
@@ -89,6 +88,16 @@ class _Analysis:
         self.once("plausibility_report", lambda: plausibility_report(days))
         return _counted(self.once("daily_vitals", lambda: flagged_vitals(days)), "wide_rows")
 
+    def _write_joined(self, records: Records) -> DataFrame:
+        """Write the joined table and give its report. Only after a stop is it read for that."""
+        table = self._outputs.table("joined_observations")
+        if table.is_at(self._version):
+            figures = measure(table.read(), join_measures())
+        else:
+            write = partial(table.replace, label=self._version)
+            _, figures = write_measured(write, join_records(records), join_measures())
+        return join_report(self._spark, records.observations.count(), figures)
+
 
 def _figure(value: str, **row: str) -> Column:
     """The aggregate that picks ``value`` from the one row of a report with these labels."""

@@ -1,31 +1,42 @@
 """Joining observations, encounters and patients, and checking the links between them."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import present
 from chartloom.functions.times import age_in_years, utc_day
-from chartloom.operators.frames import stack_labelled
+from chartloom.operators.frames import constant_rows, stack_labelled
 from chartloom.operators.intervals import with_covering_interval
 from chartloom.operators.joins import (
     DuplicateKeyError,
     audit_left_join,
     left_join,
-    match_report,
+    match_counts,
     multiplying_keys,
     require_unique,
 )
-from chartloom.operators.lookup import lookup
+from chartloom.operators.lookup import bucket_salt, lookup
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import Records, read_keyed, read_records, read_table
+from chartloom.sources.folder import (
+    Records,
+    read_records,
+    read_records_to_join,
+    read_table,
+    read_to_join,
+)
+from chartloom.sources.measured import write_measured
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
+# The joins of ``join_records``, and the column that labels the outcome of each.
+_INDICATORS = {"observations_encounters": "merge_obs_enc", "observations_patients": "merge_patient"}
+
 
 def require_unique_ids(records: Records) -> None:
     """Raise ``DuplicateKeyError`` if a patient id or an encounter id repeats, used or not."""
@@ -63,15 +74,25 @@ def join_records(records: Records) -> DataFrame:
     )
 
 
-def join_report(observations: DataFrame, joined: DataFrame) -> DataFrame:
+def join_measures() -> dict[str, Column]:
+    """The aggregates over ``join_records`` that ``join_report`` is made of."""
+    counts = {
+        f"{join}_{name}": count
+        for join, indicator in _INDICATORS.items()
+        for name, count in match_counts(indicator).items()
+    }
+    return {"rows_after": F.count("*"), **counts}
+
+
+def join_report(spark: SparkSession, rows_before: int, figures: Mapping[str, int]) -> DataFrame:
     """For both joins of ``join_records``: rows before and after, matched and unmatched."""
-    return stack_labelled(
-        "join_name",
-        {
-            "observations_encounters": match_report(observations, joined, "merge_obs_enc"),
-            "observations_patients": match_report(observations, joined, "merge_patient"),
-        },
-    )
+
+    def row(join: str) -> dict:
+        counts = {"rows_before": rows_before, "rows_after": figures["rows_after"]}
+        counts |= {name: figures[f"{join}_{name}"] for name in ("n_matched", "n_unmatched")}
+        return {"join_name": join, **{name: F.lit(n).cast("long") for name, n in counts.items()}}
+
+    return constant_rows(spark, map(row, _INDICATORS))
 
 
 def denormalize_observations(
@@ -79,13 +100,16 @@ def denormalize_observations(
 ) -> DataFrame:
     """Write one wide table of each observation with its encounter and patient, and a join report.
 
-    Fails if an id repeats, since that would multiply rows.
+    Fails if an id repeats, since that would multiply rows. The report is counted during the write.
+    In a folder from ``bucket_records``, the encounters are joined without a shuffle.
     """
-    records = read_records(spark, data_dir)
-    require_unique_ids(records)
-    outputs = Outputs(spark, output_dir)
-    joined = outputs.publish("joined_observations", join_records(records))
-    outputs.publish("join_report", join_report(records.observations, joined))
+    records, outputs = read_records_to_join(spark, data_dir), Outputs(spark, output_dir)
+    _, rows_before = run_together(
+        spark, partial(require_unique_ids, records), records.observations.count
+    )
+    write = partial(outputs.publish, "joined_observations")
+    joined, figures = write_measured(write, join_records(records), join_measures())
+    outputs.publish("join_report", join_report(spark, rows_before, figures))
     return joined
 
 
@@ -144,10 +168,11 @@ def observation_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row gets the first verdict that applies.
     """
-    visits = read_keyed(spark, data_dir, ENCOUNTERS).select(
-        "id", F.col("patient").alias("visitor"), "start_at", "stop_at", F.lit(True).alias("found")
+    encounters, observations = read_to_join(spark, data_dir, keyed=True)
+    visits = encounters.select(
+        "id", F.col("patient").alias("visitor"), "start_at", "stop_at", *bucket_salt(encounters)
     )
-    cited = lookup(read_table(spark, data_dir, OBSERVATIONS), visits, {"encounter": "id"})
+    cited = lookup(observations, visits.withColumn("found", F.lit(True)), {"encounter": "id"})
     verdict = (
         F.when(F.col("encounter").isNull(), "null_encounter")
         .when(F.col("found").isNull(), "unknown_encounter")
@@ -167,14 +192,12 @@ def relink_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Candidates are the patient's visits that cover its time; the latest to start is proposed.
     """
-    encounters = read_table(spark, data_dir, ENCOUNTERS)
-    observations = read_table(spark, data_dir, OBSERVATIONS).select(
-        "patient", "observed_at", "encounter", "code"
-    )
-    unlinked = lookup(observations, encounters.select("id"), {"encounter": "id"}, "left_anti")
+    encounters, observations = read_to_join(spark, data_dir)
+    known = encounters.select("id", *bucket_salt(encounters))
+    unlinked = lookup(observations, known, {"encounter": "id"}, "left_anti")
     proposals = with_covering_interval(
-        materialize(unlinked, "unlinked"),
-        encounters,
+        materialize(unlinked.select("patient", "observed_at", "encounter", "code"), "unlinked"),
+        read_table(spark, data_dir, ENCOUNTERS) if bucket_salt(encounters) else encounters,
         keys=["patient"],
         time="observed_at",
         bounds=("start_at", "stop_at"),

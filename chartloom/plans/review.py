@@ -1,5 +1,7 @@
 """Observations held against rules and against each other. Rows are flagged, never removed."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from chartloom.functions.columns import or_zero, present, total
 from chartloom.functions.numbers import breached_side, percent, to_number
 from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import first_per_group, frequencies
-from chartloom.operators.frames import aggregate_to_rows, repeat_rows
+from chartloom.operators.frames import constant_rows, repeat_rows
 from chartloom.operators.lookup import lookup
 from chartloom.plans.lifespan import is_outside_life
 from chartloom.plans.linkage import require_unique_ids
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATIONS
 from chartloom.sources.folder import Records, read_records, read_table
+from chartloom.sources.measured import write_measured
 from chartloom.sources.store import Outputs
 from chartloom.workspace import leaves_no_scratch, materialize
 
@@ -58,7 +61,9 @@ def flagged(records: Records, limits: DataFrame) -> DataFrame:
     for name, key, dimension in dimensions:
         rows = lookup(rows, dimension, {name: key}, fact_keys=observations.select(name))
     checks = _checks()
-    checked = rows.withColumn("value_num", to_number("value_text")).withColumns(checks)
+    rows = rows.withColumn("value_num", to_number("value_text")).withColumns(checks)
+    kept = [*OBSERVATIONS.columns, "n_copies", "value_num", *checks]
+    checked = materialize(rows.select(*kept), "checked-rows")
 
     def published(df: DataFrame, is_copy: bool) -> DataFrame:
         flags = F.lit(is_copy).alias("is_copy"), *checks
@@ -79,17 +84,17 @@ def flag_observations(
     records, outputs = read_records(spark, data_dir), Outputs(spark, output_dir)
     require_unique_ids(records)
     rows = flagged(records, read_table(spark, data_dir, ANALYTE_LIMITS))
-    stored = outputs.publish("flagged_observations", rows)
-    n_stored, n_given = stored.count(), records.observations.count()
+    flags = {flag: F.count_if(flag) for flag in ("is_copy", *_checks())}
+    write = partial(outputs.publish, "flagged_observations")
+    stored, counts = write_measured(write, rows, {"n_stored": F.count("*"), **flags})
+    n_stored, n_given = counts.pop("n_stored"), records.observations.count()
     if n_stored != n_given:
         raise RuntimeError(f"Flagging turned {n_given} observations into {n_stored}.")
 
-    counts = {flag: F.count_if(flag) for flag in ("is_copy", *_checks())}
-    shares = (
-        {"flag": flag, "n_rows": n_rows, "rows_pct": percent(n_rows, F.count("*"))}
-        for flag, n_rows in counts.items()
+    report = constant_rows(
+        spark, ({"flag": flag, "n_rows": F.lit(n).cast("long")} for flag, n in counts.items())
     )
-    outputs.publish("flag_report", aggregate_to_rows(stored, shares))
+    outputs.publish("flag_report", report.withColumn("rows_pct", percent("n_rows", F.lit(n_given))))
     return stored
 
 
