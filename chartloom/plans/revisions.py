@@ -5,18 +5,22 @@ neither repeated messages nor their order of arrival matter.
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import present
 from chartloom.operators.aggregates import first_per_group
+from chartloom.operators.frames import no_rows, union_all
 from chartloom.operators.joins import require_unique
 from chartloom.operators.reconcile import reconcile
 from chartloom.plans.encounters import money_total
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS
 from chartloom.sources.folder import read_keyed, read_table
-from chartloom.sources.store import Outputs, StoredTable
+from chartloom.sources.hashed import HashedTable
+from chartloom.sources.store import Outputs
+from chartloom.workspace import materialize, run_together
 
 _VERSION = ["exported_at", "revision_id"]
 _ONE_CENT = Decimal("0.01")
@@ -36,41 +40,80 @@ def _as_first_loaded(encounters: DataFrame) -> DataFrame:
     )
 
 
-def _apply_revisions(table: StoredTable, revisions: DataFrame) -> None:
-    """Upsert the versions newer than the stored ones, each with the ``original`` it replaces."""
-    original = F.when(present("revision_id"), F.col("original")).otherwise(
-        F.struct(*ENCOUNTERS.columns)
-    )
-    stored = table.read_matching(revisions).select(
-        "id", F.struct(*_VERSION).alias("stored_version"), original.alias("original")
-    )
-    is_newer = F.col("stored_version").isNull() | (F.struct(*_VERSION) > F.col("stored_version"))
-    newer = latest_revisions(revisions).join(stored, "id", "left").where(is_newer)
-    table.upsert(newer.select(*ENCOUNTERS.columns, *_VERSION, "original"))
+class CurrentEncounters:
+    """The stored table with one row per id, in partitions by a hash of the id.
+
+    Ids are verified in full when the table is started. A delivery can only change the partitions
+    of its own ids, so only those are verified after it.
+    """
+
+    def __init__(self, outputs: Outputs):
+        schema = _as_first_loaded(no_rows(outputs.spark, ENCOUNTERS.schema)).schema
+        self._table = HashedTable(outputs, "current_encounters", ["id"], schema)
+
+    def start_from(self, data_dir: str, n_partitions: int | None = None) -> None:
+        """Store the encounters of a data folder, unless an earlier run has."""
+        if not self._table.exists():
+            encounters = read_table(self._table.spark, data_dir, ENCOUNTERS)
+            require_unique(encounters, ["id"], ENCOUNTERS.name)
+            self._table.start_from(_as_first_loaded(encounters), n_partitions)
+
+    def apply(self, revisions: DataFrame) -> None:
+        """Upsert the versions newer than the stored ones, each with the ``original`` row."""
+        original = F.when(present("revision_id"), F.col("original")).otherwise(
+            F.struct(*ENCOUNTERS.columns)
+        )
+        stored = self._table.read_matching(revisions).select(
+            "id", F.struct(*_VERSION).alias("stored"), original.alias("original")
+        )
+        is_newer = F.col("stored").isNull() | (F.struct(*_VERSION) > F.col("stored"))
+        newer = latest_revisions(revisions).join(stored, "id", "left").where(is_newer)
+        self._table.upsert(newer.select(*ENCOUNTERS.columns, *_VERSION, "original"))
+        require_unique(self._table.partitions_of(revisions).read(), ["id"], "the stored encounters")
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._table.current_commits()[-1].number
+
+    def revised_since(self, version: int) -> DataFrame:
+        """At least each ``id`` that was revised after that version, from the later writes alone."""
+        later = [commit for commit in self._table.current_commits() if commit.number > version]
+        nothing = _as_first_loaded(no_rows(self._table.spark, ENCOUNTERS.schema))
+        written = union_all([nothing, *map(self._table.read_commit, later)])
+        return written.where(present("revision_id")).select("id").distinct()
+
+    def matching(self, ids: DataFrame) -> DataFrame:
+        """At least the current encounters with these ids, each with its ``revision_id``."""
+        return self._table.read_matching(ids).select(*ENCOUNTERS.columns, "revision_id")
+
+    def read(self) -> DataFrame:
+        """All current encounters, with their ``revision_id`` and ``row_status``."""
+        status = (
+            F.when(F.col("revision_id").isNull(), "kept")
+            .when(F.col("original").isNull(), "inserted")
+            .when(F.col("original") == F.struct(*ENCOUNTERS.columns), "kept")
+            .otherwise("updated")
+        )
+        current = self._table.read()
+        return current.select(*ENCOUNTERS.columns, "revision_id", status.alias("row_status"))
 
 
 def upsert_encounters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Apply re-exported encounters to the stored table, so that each id keeps one current row.
 
     ``row_status`` compares a row with the first load: ``inserted``, ``updated`` or ``kept``.
-    Afterwards the ids are verified to be unique, since every join relies on that.
+    Afterwards the ids are verified to be unique, since every join relies on that. The first run
+    fixes the table's partitions, by default from its size.
     """
-    table = Outputs(spark, output_dir).table("current_encounters", keys=["id"])
-    if not table.exists():
-        table.replace(_as_first_loaded(read_keyed(spark, data_dir, ENCOUNTERS)))
-    _apply_revisions(table, read_table(spark, data_dir, ENCOUNTER_REVISIONS))
-
-    current = table.read()
-    require_unique(current, ["id"], "the stored encounters")
-    status = (
-        F.when(F.col("revision_id").isNull(), "kept")
-        .when(F.col("original").isNull(), "inserted")
-        .when(F.col("original") == F.struct(*ENCOUNTERS.columns), "kept")
-        .otherwise("updated")
-    )
-    return current.select(*ENCOUNTERS.columns, "revision_id", status.alias("row_status"))
+    encounters = CurrentEncounters(Outputs(spark, output_dir))
+    encounters.start_from(data_dir, n_partitions)
+    encounters.apply(read_table(spark, data_dir, ENCOUNTER_REVISIONS))
+    return encounters.read()
 
 
 def _totals(encounters: DataFrame) -> DataFrame:
@@ -88,4 +131,5 @@ def reconcile_encounter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = latest_revisions(revisions).select(*ENCOUNTERS.columns)
     unrevised = encounters.join(revisions.select("id").distinct(), "id", "left_anti")
     revised = unrevised.unionByName(winners)
-    return reconcile(_totals(encounters), _totals(revised), ["patient"], {"cost": _ONE_CENT})
+    reports = (partial(materialize, _totals(df), "totals") for df in (encounters, revised))
+    return reconcile(*run_together(spark, *reports), ["patient"], {"cost": _ONE_CENT})
