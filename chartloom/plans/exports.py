@@ -1,7 +1,7 @@
 """Answers straight from a CSV export, without loading it first.
 
 No record is rejected here: fields that a short record lacks are null, surplus ones are ignored.
-A file whose header lacks a needed column fails the job.
+A file whose header lacks or repeats a needed column fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,9 @@ def headline_metrics(
     )
 
 
-def export_clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_clinical_summary(
+    spark: SparkSession, data_dir: str, code: str = SYSTOLIC.code
+) -> DataFrame:
     """Give the report of ``clinical_summary`` for an export that has not been loaded."""
     patients, encounters, observations = open_exports(spark, data_dir, *RECORD_TABLES)
     visits = encounters.records(ENCOUNTERS.headers("id", "patient"))
@@ -53,7 +55,8 @@ def export_clinical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_report(
         patients.records(PATIENTS.headers("id", "ethnicity", "gender")),
         count_encounters(visits, ids_may_repeat=True),
-        counted_once(observations.records(needed)),
+        counted_once(observations.records(needed), code),
+        code,
     )
 
 

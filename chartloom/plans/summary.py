@@ -12,7 +12,7 @@ from chartloom.operators.frames import aggregate_to_rows, stack_labelled, union_
 from chartloom.operators.quantiles import describe_counts
 from chartloom.plans.analytes import LABELLED_CODE
 from chartloom.plans.encounters import encounters_per_patient, typical_encounters
-from chartloom.plans.readings import numeric, of_signs
+from chartloom.plans.readings import numeric
 from chartloom.schemas import OBSERVATIONS, PATIENTS
 from chartloom.sources.folder import is_curated, read_table
 from chartloom.sources.store import Outputs
@@ -48,13 +48,13 @@ def _fixed_items(df: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def counted_once(observations: DataFrame) -> DataFrame:
+def counted_once(observations: DataFrame, code: str = SYSTOLIC.code) -> DataFrame:
     """Reduce observations that are costly to read to the counts that the report needs.
 
-    There is one per code and description. Only systolic rows are told apart by patient and value.
+    There is one per code and description. Only rows of ``code`` are split by patient and value.
     """
-    is_systolic = F.col("code") == SYSTOLIC.code
-    details = [F.when(is_systolic, F.col(name)).alias(name) for name in ("patient", "value_text")]
+    is_studied = F.col("code") == code
+    details = [F.when(is_studied, F.col(name)).alias(name) for name in ("patient", "value_text")]
     counts = observations.groupBy(*LABELLED_CODE, *details).agg(F.count("*").alias("weight"))
     return materialize(counts, "summary-counts")
 
@@ -66,19 +66,24 @@ def _weights(observations: DataFrame, *keys: str) -> DataFrame:
 
 
 def summary_report(
-    patients: DataFrame, encounter_counts: DataFrame, observations: DataFrame
+    patients: DataFrame,
+    encounter_counts: DataFrame,
+    observations: DataFrame,
+    code: str = SYSTOLIC.code,
 ) -> DataFrame:
     """The answers as rows of ``topic``, ``item``, ``detail`` and ``amount``.
 
-    The observations are scanned three times, and may be the result of ``counted_once``.
+    The observations are scanned three times, and may be the result of ``counted_once``. The topic
+    ``systolic`` becomes ``code X`` if another code X is studied.
     """
-    readings = of_signs(observations, [SYSTOLIC])
+    readings = observations.where(F.col("code") == code)
+    topic = "systolic" if code == SYSTOLIC.code else f"code {code}"
     typical = {item: F.max(f"{item}_encounters") for item in ("mean", "median")}
     values = _weights(numeric(readings).withColumnRenamed("value_num", "value"), "code", "value")
     distribution = describe_counts(values, ["code"])
     statistics = {item: F.max(name) for item, name in _DISTRIBUTION_ITEMS.items()}
     members = _weights(readings, "patient").where(F.col("weight") >= COHORT_MIN_ROWS)
-    systolic = [
+    studied = [
         _fixed_items(distribution, {"count": total("n_numeric"), **statistics}),
         _fixed_items(members, {"cohort": F.count("*")}),
     ]
@@ -89,22 +94,24 @@ def summary_report(
             "demographics": _counted_items(_demographics(patients)),
             "encounters": _fixed_items(typical_encounters(encounter_counts), typical),
             "top_codes": _counted_items(by_frequency.limit(TOP_CODES)),
-            "systolic": union_all(systolic),
+            topic: union_all(studied),
         },
     )
 
 
 @leaves_no_scratch
 def clinical_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, code: str = SYSTOLIC.code
 ) -> DataFrame:
-    """Write one report of demographics, encounters per patient, top codes and systolic pressure."""
+    """Write one report of demographics, encounters per patient, top codes and systolic pressure.
+
+    Another ``code`` puts its distribution and cohort in the place of the systolic ones.
+    """
     observations = read_table(spark, data_dir, OBSERVATIONS)
-    report = summary_report(
-        read_table(spark, data_dir, PATIENTS),
-        encounters_per_patient(spark, data_dir),
-        observations if is_curated(spark, data_dir, OBSERVATIONS) else counted_once(observations),
-    )
+    if not is_curated(spark, data_dir, OBSERVATIONS):
+        observations = counted_once(observations, code)
+    patients = read_table(spark, data_dir, PATIENTS)
+    report = summary_report(patients, encounters_per_patient(spark, data_dir), observations, code)
     return Outputs(spark, output_dir).publish("clinical_summary", report)
 
 
