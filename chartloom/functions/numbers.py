@@ -11,13 +11,21 @@ from chartloom.functions.columns import ColumnOrName, column, wholly_matches
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# Seventeen digits tell any two doubles apart, and a logarithm may be one off.
+_MORE_DECIMALS = 18
+
+
+def is_finite(number: ColumnOrName) -> Column:
+    """Whether a double is neither infinite nor NaN; null for null."""
+    return F.abs(column(number)) < math.inf
+
 
 def is_number(text: ColumnOrName) -> Column:
     """Whether the text is a finite decimal number, outer spaces aside; null for null.
 
     A bare cast is too lenient: it reads ``1d`` as 1 and lets ``NaN`` and ``1e999`` into means.
     """
-    finite = F.abs(column(text).try_cast("double")) < math.inf
+    finite = is_finite(column(text).try_cast("double"))
     return wholly_matches(text, f" *+{NUMBER_PATTERN} *+") & finite
 
 
@@ -31,6 +39,22 @@ def to_number(text: ColumnOrName) -> Column:
     return F.when(is_number(text), column(text).try_cast("double"))
 
 
+def plain_numeral(number: ColumnOrName) -> Column:
+    """A finite double with the fewest decimals, at least one, that read back equal; else null.
+
+    A cast would write small and large numbers with an exponent, and some with a digit too many.
+    """
+    number = column(number)
+
+    def or_with(found: Column, n_decimals: Column) -> Column:
+        numeral = F.printf(F.format_string("%%.%df", n_decimals), number)
+        return F.coalesce(found, F.when(numeral.cast("double") == number, numeral))
+
+    fewest = F.greatest(-F.floor(F.log10(F.abs(number))) - 1, F.lit(1))
+    tries = F.sequence(fewest, fewest + _MORE_DECIMALS)
+    return F.when(is_finite(number), F.aggregate(tries, F.lit(None).cast("string"), or_with))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName, digits: int | None = None) -> Column:
     """``100 * part / whole``, null for a whole of 0. Rounding takes halves to the even digit."""
     share = F.try_divide(column(part) * 100.0, column(whole))

@@ -23,7 +23,8 @@ def _no_batch() -> Column:
     return F.lit(None).cast("int").alias("batch_no")
 
 
-def _unseen_batches(feed: DataFrame, table: StoredTable) -> DataFrame:
+def unseen_batches(feed: DataFrame, table: StoredTable) -> DataFrame:
+    """The rows of the feed whose ``batch_no`` the table does not have."""
     seen = table.read().where(present("batch_no")).select("batch_no").distinct()
     return lookup(feed, seen, ["batch_no"], "left_anti")
 
@@ -40,7 +41,7 @@ def append_observation_feed(
     if not table.exists():
         table.replace(read_table(spark, data_dir, OBSERVATIONS).select("*", _no_batch()))
     feed = read_table(spark, data_dir, OBSERVATION_FEED).select(*OBSERVATIONS.columns, "batch_no")
-    table.append(_unseen_batches(feed, table))
+    table.append(unseen_batches(feed, table))
     return table.read()
 
 
@@ -63,7 +64,7 @@ def merge_code_stats(
         stats = partial_stats(history, ["code"], to_number("value_text"))
         partials.replace(stats.select(_no_batch(), "*"))
     feed = read_table(spark, data_dir, OBSERVATION_FEED)
-    partials.append(_stats_per_batch(_unseen_batches(feed, partials)))
+    partials.append(_stats_per_batch(unseen_batches(feed, partials)))
     return outputs.publish("merged_code_stats", merge_stats(partials.read(), ["code"]))
 
 

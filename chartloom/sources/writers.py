@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.functions.numbers import is_finite, plain_numeral
 from chartloom.functions.times import instant_text
+from chartloom.schemas import Table
 from chartloom.sources.export import CsvExport
 
 # Uncompressed RFC 4180 files with headers and untrimmed text.
@@ -13,6 +15,9 @@ PLAIN_CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "compression": "none",
+    "lineSep": "\n",
+    # The writer quotes a first field that begins with the comment mark. This one is quoted anyway.
+    "comment": '"',
 }
 ENCODED_PARQUET = {"parquet.enable.dictionary": True, "compression": "zstd"}
 
@@ -30,6 +35,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     with_time_texts(df).write.options(**PLAIN_CSV).csv(path)
 
 
+def as_exported(df: DataFrame) -> DataFrame:
+    """The rows as CSV holds them: empty texts and numbers that are not finite are null."""
+    kept = {"string": lambda text: text != "", "double": is_finite}
+    checks = {name: kept[kind](F.col(name)) for name, kind in df.dtypes if kind in kept}
+    return df.withColumns({name: F.when(check, F.col(name)) for name, check in checks.items()})
+
+
+def write_export(df: DataFrame, path: str, table: Table) -> None:
+    """``write_csv`` for the rows of a table, under its headers and with numerals spelled out."""
+    numerals = {name: plain_numeral(name) for name, kind in df.dtypes if kind == "double"}
+    spelled = as_exported(df).withColumns(numerals).select(*table.columns)
+    write_csv(spelled.toDF(*table.headers().values()), path)
+
+
 def as_csv_files(export: CsvExport, lines_per_part: int = _LINES_PER_PART) -> DataFrame:
     """Arrange archived lines to be written as text, partitioned by ``file_id`` and ``part``.
 

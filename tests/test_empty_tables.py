@@ -10,6 +10,7 @@ from tests.support import rows, run_ahead, write_archive, write_table
 FIXED_REPORTS = {
     "approx_cardinality_profile": (52, (0, 0, 0)),
     "approx_encounter_median": (1, (0, None, None)),
+    "bucket_records": (2, (0, 0, 0)),
     "cardinality_profile": (9, ()),
     "clinical_summary": (11, ()),
     "cohort_attrition": (5, (0, 0)),

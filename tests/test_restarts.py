@@ -18,7 +18,7 @@ from chartloom.sources.store import Outputs, StoredTable
 from chartloom.streaming.arrivals import TRIGGER_INTERVAL
 from chartloom.streaming.landing import stream_ingest_observations
 from chartloom.streaming.statistics import stream_code_stats
-from tests.support import assert_matches_sql, assert_rows, query, write_table
+from tests.support import assert_matches_sql, assert_rows, query, sql_result, write_table
 
 
 class ArrivingTable:
@@ -157,3 +157,35 @@ def test_each_landed_file_is_loaded_once_even_with_an_old_timestamp(spark, odd_t
     assert_rows(report.drop("file_id"), expected.drop_columns("file_id"))
     loaded = LoadedTable(Outputs(spark, output), OBSERVATIONS)
     assert_matches_sql(loaded.accepted(), odd_tables, "ingest_observations")
+
+
+def test_the_joined_table_takes_any_order_of_deliveries_and_stops(spark, odd_tables, tmp_path):
+    feed = ArrivingTable(odd_tables, tmp_path / "data", OBSERVATION_FEED)
+    messages = pq.read_table(f"{odd_tables}/encounter_revisions.parquet").to_pylist()
+    outputs = Outputs(spark, str(tmp_path / "out"))
+
+    def refresh(revisions: list[dict]):
+        write_table(tmp_path / "data", ENCOUNTER_REVISIONS, revisions)
+        return jobs()["refresh_joined_table"](spark, feed.data_dir, outputs.path)
+
+    feed.deliver(lambda row: row["batch_no"] > 2)
+    refresh(messages[::2])
+    write_table(tmp_path / "data", OBSERVATIONS, [])
+    feed.deliver()
+    # The first stop comes once the encounters are revised, and the second before the report.
+    for revisions in (messages[1::2], []):
+        with stopped_after_the_next_write():
+            refresh(revisions)
+    refresh([])
+    assert_matches_sql(refresh(messages), odd_tables, "refresh_joined_table")
+
+    writes = outputs.table("current_joined").current_commits()
+    assert [commit.kind for commit in writes] == ["full", "upsert", "upsert"]
+    report = outputs.read("refresh_report").where("join_name = 'observations_encounters'")
+    history, first, second = report.orderBy("refresh_no").collect()
+    final = sql_result(odd_tables, "refresh_joined_table")
+    assert history.rows_after == first.rows_before == final.batch_no.isna().sum()
+    assert (second.rows_before, second.rows_after) == (first.rows_after, len(final))
+    assert second.n_unmatched == (final.merge_obs_enc == "left_only").sum()
+    assert second.n_delivered == (final.batch_no <= 2).sum()
+    assert 0 < second.n_corrected < final.revision_id.notna().sum()
