@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import all_of, column
+from chartloom.operators.frames import union_all
 from chartloom.operators.lookup import (
     ROW_OVERHEAD_BYTES,
     broadcast_limit,
@@ -90,6 +91,14 @@ def split_by_keys(
     return sieve.split(table) if sieve else (table, table.limit(0))
 
 
+def sparse_left_join(
+    table: DataFrame, additions: DataFrame, keys: Sequence[str], store: Store = materialize
+) -> DataFrame:
+    """A left join that shuffles few rows besides those that match, by scanning ``table`` twice."""
+    doubtful, others = split_by_keys(table, additions.select(*keys), store)
+    return union_all([doubtful.join(additions, list(keys), "left"), others])
+
+
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join on all columns of ``keys`` that shuffles few rows besides those it removes."""
     if fits_broadcast(keys.sparkSession, measure_bytes(keys)):
