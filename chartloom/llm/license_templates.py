@@ -1,13 +1,28 @@
 """The wordings that a license scan looks for."""
 
+import re
+from importlib import resources
 from typing import NamedTuple
 
+# A template is a notice that names a license, the license's own terms, or a tag that is followed
+# by an SPDX expression.
+NOTICE, TERMS, TAG = "notice", "terms", "tag"
+
 
 class Template(NamedTuple):
-    """One wording of a license, or of a notice that names it."""
+    """One wording of a license. Words in braces, such as a holder's name, may be any others.
+
+    Attributes:
+        heading, additions: Passages that may stand before and after the text, or be left out.
+        grants: Whether it gives any rights, which a clause beside it could take away again.
+    """
 
     license: str
     text: str
+    kind: str = NOTICE
+    heading: str = ""
+    additions: tuple[str, ...] = ()
+    grants: bool = True
 
 
 # Parts of words of which every template has at least one. Text far from any is not searched.
@@ -24,24 +39,31 @@ CUES = (
     "domain",
 )
 
-# Words that make one license into another, or undo it. So does every number.
-DECISIVE_WORDS = frozenset(
-    {
-        "affero",
-        "lesser",
-        "library",
-        "nc",
-        "nd",
-        "never",
-        "no",
-        "noderivatives",
-        "noderivs",
-        "non",
-        "noncommercial",
-        "not",
-        "sa",
-        "sharealike",
-    }
+# Words that make the name of one license into that of another. So does every number.
+NAMING_WORDS = frozenset(
+    "affero lesser library nc nd noderivatives noderivs non noncommercial sa sharealike".split()
+)
+# Spellings that are no change of wording.
+SPELLINGS = {
+    "acknowledgment": "acknowledgement",
+    "https": "http",
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+}
+
+# How a sentence denies a license, how it sets a condition, and what such a condition is about.
+DENIAL = re.compile(
+    r"(?i)\b(?:not|cannot|never|neither|nor|none|nothing|no\s+(?:longer|part)|formerly|previously"
+    r"|instead\s+of|rather\s+than)\b|n['’]t\b"
+)
+RESTRICTION = re.compile(
+    r"(?i)\b(?:not|no|cannot|never|only|solely|shall|must|except|unless|provided\s+that"
+    r"|subject\s+to|non-?commercial|prohibit\w*|forbid\w*|restricted|revoked|requires?)\b"
+)
+USE = re.compile(
+    r"(?i)\b(?:us(?:e[ds]?|age)|cop(?:y|ying|ied|ies)|modif\w+|(?:re)?distribut\w+|sell|sold"
+    r"|(?:non)?commercial\w*|purposes?|permission|licen[cs]e|training)\b"
 )
 
 # The names by which notices call each license, under its SPDX identifier.
@@ -50,10 +72,14 @@ _NAMES = {
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
+    "Apache-2.0": [
+        "the Apache License, Version 2.0",
+        "the Apache License 2.0",
+        "the Apache 2.0 License",
+    ],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -79,42 +105,125 @@ restriction, including without limitation the rights to use, copy, modify, merge
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {THE AUTHORS OR COPYRIGHT HOLDERS} BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND {THE AUTHOR} DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL {THE AUTHOR} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
-permitted provided that the following conditions are met: 1. Redistributions of source code must
+permitted provided that the following conditions are met: {1.} Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution."""
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+{2.} Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by {the
+organization}."""
+_BSD_ENDORSEMENT = """Neither the name of {the copyright holder} nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY {THE COPYRIGHT HOLDERS AND CONTRIBUTORS} "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {THE
+COPYRIGHT HOLDER OR CONTRIBUTORS} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+SUCH DAMAGE."""
+_BSD_TERMS = {
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": f"{_BSD} {{3.}} {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD} {{3.}} {_BSD_ADVERTISING} {{4.}} {_BSD_ENDORSEMENT}",
+}
+_APACHE = """under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License."""
+_APACHE_ADDITIONS = (
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    """Unless required by applicable law or agreed to in writing, software distributed under the
+    License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either
+    express or implied. See the License for the specific language governing permissions and
+    limitations under the License.""",
+)
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."""
+_MPL_ADDITION = """If a copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/."""
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the GNU
 {} Public License as published by the Free Software Foundation, either version {} of the License"""
+_GNU_ADDITIONS = (
+    "or (at your option) any later version.",
+    """{{This program}} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+    without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+    the GNU {} Public License for more details.""",
+    """You should have received a copy of the GNU {} Public License along with {{this program}}.
+    If not,""",
+)
 _UNLICENSE = """This is free and unencumbered software released into the public domain."""
+_UNLICENSE_GRANT = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute
+this software, either in source code form or as a compiled binary, for any purpose, commercial or
+non-commercial, and by any means."""
+
+# The licenses whose whole text lies in ``license_terms``, with the words that end its heading and
+# those that begin its appendix, if it has one.
+_WHOLE_TEXTS = {
+    "Apache-2.0": ("TERMS AND CONDITIONS", "END OF TERMS"),
+    "CC0-1.0": ("Statement of Purpose", None),
+    "GPL-2.0": ("TERMS AND CONDITIONS", "END OF TERMS"),
+    "GPL-3.0": ("TERMS AND CONDITIONS", "END OF TERMS"),
+    "LGPL-2.1": ("TERMS AND CONDITIONS", "END OF TERMS"),
+    "LGPL-3.0": ("This version of", None),
+    "MPL-2.0": ("1. Definitions", "Exhibit A - Source"),
+}
+
+
+def whole_text(spdx: str) -> str:
+    """A license as its steward publishes it."""
+    file = resources.files(__package__) / "license_terms" / f"{spdx}.txt"
+    return file.read_text(encoding="utf-8")
 
 
-def _notice(name: str) -> str:
+def _whole_terms(spdx: str, first_words: str, appendix_words: str | None) -> Template:
+    """Addresses and names vary in a heading and an appendix, which are no part of the terms."""
+    text = whole_text(spdx)
+    start, end = text.index(first_words), text.index(appendix_words) if appendix_words else None
+    appendix = (f"{{{text[end:]}}}",) if end else ()
+    return Template(spdx, text[start:end], TERMS, f"{{{text[:start]}}}", appendix)
+
+
+def _notices(name: str) -> list[str]:
     """A notice may begin with any verb, where the name itself says that it is a license."""
-    return f"under {name}" if "License" in name else f"licensed under {name}"
+    start = "under" if "License" in name else "licensed under"
+    return [f"{start} {name}", f"{start} the terms of {name}"]
+
+
+def _gnu_header(spdx: str, family: str, version: str) -> Template:
+    additions = tuple(text.format(family) for text in _GNU_ADDITIONS)
+    return Template(spdx, _GNU.format(family, version), additions=additions)
 
 
 TEMPLATES = (
-    *(Template(spdx, _notice(name)) for spdx, names in _NAMES.items() for name in names),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("MPL-2.0", _MPL),
-    Template("GPL-2.0", _GNU.format("General", "2")),
-    Template("GPL-3.0", _GNU.format("General", "3")),
-    Template("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
-    Template("LGPL-3.0", _GNU.format("Lesser General", "3")),
-    Template("AGPL-3.0", _GNU.format("Affero General", "3")),
-    Template("Unlicense", _UNLICENSE),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    *(Template(spdx, text) for spdx in _NAMES for name in _NAMES[spdx] for text in _notices(name)),
+    Template("", "SPDX-License-Identifier", TAG),
+    Template("MIT", _MIT, TERMS, additions=(_MIT_DISCLAIMER,)),
+    Template("ISC", _ISC, TERMS, additions=(_ISC_DISCLAIMER,)),
+    *(Template(*terms, TERMS, additions=(_BSD_DISCLAIMER,)) for terms in _BSD_TERMS.items()),
+    *(_whole_terms(spdx, *marks) for spdx, marks in _WHOLE_TEXTS.items()),
+    Template("Apache-2.0", _APACHE, additions=_APACHE_ADDITIONS),
+    Template("MPL-2.0", _MPL, additions=(_MPL_ADDITION,)),
+    _gnu_header("GPL-2.0", "General", "2"),
+    _gnu_header("GPL-3.0", "General", "3"),
+    _gnu_header("LGPL-2.1", "Lesser General", "2.1"),
+    _gnu_header("LGPL-3.0", "Lesser General", "3"),
+    _gnu_header("AGPL-3.0", "Affero General", "3"),
+    Template("Unlicense", _UNLICENSE, additions=(_UNLICENSE_GRANT,)),
+    Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", grants=False),
 )

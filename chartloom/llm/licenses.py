@@ -2,13 +2,12 @@
 
 Text around a cue word is a candidate block. It is compressed once on its own, and once with each
 template as a raw Zstandard dictionary. A template that the block quotes makes it smaller, so the
-savings rank the templates. The winners are then confirmed word by word. Documents are scanned one
-by one, with no shuffle.
+savings rank the templates. The winners are then confirmed word by word, and the sentences around
+them are read for a denial or an added clause. Documents are scanned one by one, with no shuffle.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,11 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartloom.functions.columns import computed_once
-from chartloom.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from chartloom.llm.license_templates import (
+    CUES,
+    DENIAL,
+    NAMING_WORDS,
+    RESTRICTION,
+    TAG,
+    TEMPLATES,
+    TERMS,
+    USE,
+    Template,
+)
+from chartloom.llm.license_wording import SECTION_WORDS, WORD, Match, Passage, Wording, normal
 from chartloom.llm.rows import unwrapped, wrapped
 
-# A template wins if it saves this share of what it would save on an exact copy of itself.
-_MIN_SAVING = 0.25
+EXACT, MODIFIED, NEGATED = "exact", "modified", "negated"
+
 # With a target length, the fast strategy leaves unmatched bytes uncoded. A saving then measures
 # what was matched, whereas entropy coding would hide a short notice in its noise.
 _PARAMETERS = {
@@ -33,15 +43,19 @@ _PARAMETERS = {
     "hash_log": 12,
     "window_log": 17,
 }
-# A negation this many words before a notice still belongs to it.
-_LEAD_WORDS = 2
-# A template up to this long is a notice, in which every number is a version.
-_NOTICE_WORDS = 40
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+_SENTENCE_END = re.compile(r"[.!?;](?=\s)|\n[^\w\n]*\n")
+_CLAUSE_START = re.compile(rf"(?i){_SENTENCE_END.pattern}|, and\b|\bbut\b")
+_PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n\W*")
+# One license of an SPDX expression, with what joins it to the one before and any exception to it.
+_TAGGED = re.compile(
+    r"(?::|[ \t)]+(?:AND|OR|and|or)\b)[ \t(]*"
+    r"(?P<name>[\w.-]*\w)\+?(?:[ \t]+(?P<exception>WITH[ \t]+[\w.-]*\w))?"
+)
 _FINDINGS = pa.list_(
     pa.struct(
         {
             "license": pa.string(),
+            "status": pa.string(),
             "start": pa.int64(),
             "end": pa.int64(),
             "saved_bytes": pa.int64(),
@@ -54,6 +68,7 @@ _FINDINGS = pa.list_(
 
 class _Finding(NamedTuple):
     license: str
+    status: str
     start: int
     end: int
     saved_bytes: int
@@ -61,10 +76,6 @@ class _Finding(NamedTuple):
     differences: list[tuple[str, str]]
 
 
-def _normal(word: str) -> str:
-    return word.lower().removesuffix(".0")
-
-
 def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
     # Blanks stand in for no dictionary, so that both sizes come from the same search for matches.
     raw = zstandard.ZstdCompressionDict(dictionary.ljust(8), zstandard.DICT_TYPE_RAWCONTENT)
@@ -78,70 +89,87 @@ def _as_bytes(words: Sequence[str]) -> bytes:
     return text + b" " * (32 + len(text) // 32)
 
 
-def _changes_meaning(expected: Sequence[str], found: Sequence[str], is_notice: bool) -> bool:
-    """Whether a difference is decisive. In a full text, numbers may just be missing list marks."""
-    changed = set(expected) ^ set(found)
-    lost, gained = (any(word[0].isdigit() for word in changed & {*s}) for s in (expected, found))
-    return bool(changed & DECISIVE_WORDS) or lost and (gained or is_notice)
-
-
-class _Wording:
-    """A template, ready to serve as a dictionary and to be compared with the words of a block."""
-
-    def __init__(self, template: Template):
-        self.license = template.license
-        self.words = [_normal(word) for word in _WORD.findall(template.text)]
-        text = _as_bytes(self.words)
-        self.compressor = _compressor(text)
-        self.full_saving = len(_compressor().compress(text)) - len(self.compressor.compress(text))
-
-    def places(self, block: list[str], n_required: int) -> Iterator[tuple[int, int]]:
-        """The runs of words in ``block`` that have ``n_required`` of this wording's, in order."""
-        block, size = list(block), len(self.words)
-        slack = size - n_required
-        while True:
-            seed = SequenceMatcher(None, self.words, block, False).find_longest_match()
-            # With at most ``slack`` differences, some run of this length is left whole.
-            if seed.size * (slack + 1) < n_required:
-                return
-            low = max(seed.b - seed.a - slack, 0)
-            near = block[low : seed.b - seed.a + size + slack]
-            *runs, _ = SequenceMatcher(None, self.words, near, False).get_matching_blocks()
-            if sum(run.size for run in runs) >= n_required:
-                first, last = runs[0], runs[-1]
-                yield max(low + first.b - first.a, 0), min(low + last.b + size - last.a, len(block))
-            block[seed.b : seed.b + seed.size] = [""] * seed.size
-
-    def differences(self, found: list[str]) -> list[tuple[list[str], list[str]]]:
-        """The words of this wording and of ``found`` wherever the two differ."""
-        changes = SequenceMatcher(None, self.words, found, False).get_opcodes()
-        return [(self.words[a:b], found[c:d]) for kind, a, b, c, d in changes if kind != "equal"]
+class _Dictionary:
+    """A template as a raw dictionary, and the ``least_saving`` on a copy of one of its sections."""
+
+    def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
+        self.wording = Wording(template)
+        words = self.wording.words
+        self.compressor = _compressor(_as_bytes(words))
+        copies = (_as_bytes(words[part.start : part.stop]) for part in self.wording.sections)
+        self.least_saving = min(
+            len(plain.compress(copy)) - len(self.compressor.compress(copy)) for copy in copies
+        )
+
+
+class _Confirmed(NamedTuple):
+    template: Template
+    saved_bytes: int
+    match: Match
+
+
+def _names_another(match: Match) -> bool:
+    """Whether a notice differs from its template in a word or a number of the license's name."""
+    changed = (set(ours.split()) ^ set(theirs.split()) for ours, theirs in match.differences)
+    return any(word in NAMING_WORDS or word[0].isdigit() for words in changed for word in words)
+
+
+def _added_clauses(before: str, after: str) -> list[tuple[str, str]]:
+    """The sentences that restrict a use, in a finding's own paragraph and in those next to it."""
+    paragraphs = [*_PARAGRAPH_END.split(before)[-2:], *_PARAGRAPH_END.split(after)[:2]]
+    sentences = (each for paragraph in paragraphs for each in _SENTENCE_END.split(paragraph))
+    clauses = (each for each in sentences if RESTRICTION.search(each) and USE.search(each))
+    return [("", " ".join(map(normal, WORD.findall(clause)))) for clause in clauses]
+
+
+def _tagged(text: str, tag: _Finding) -> Iterator[_Finding]:
+    """A finding for every license of the SPDX expression that follows a tag."""
+    end = tag.end
+    while found := _TAGGED.match(text, end):
+        end, name = found.end(), re.sub("-(only|or-later)$", "", found["name"])
+        differences = [("", found["exception"])] if found["exception"] else []
+        status = MODIFIED if differences else EXACT
+        yield _Finding(name, status, found.start("name"), end, tag.saved_bytes, 1.0, differences)
+
+
+def _judged(passage: Passage, confirmed: list[_Confirmed]) -> Iterator[_Finding]:
+    """The findings with their status, for which the text between them is read."""
+    text, tokens = passage.text, passage.tokens
+    starts = [tokens[each.match.first].start() for each in confirmed] + [passage.end]
+    ends = [passage.start] + [tokens[each.match.end - 1].end() for each in confirmed]
+    between = [text[end:start] for end, start in zip(ends, starts)]
+    for place, (template, saved, match) in enumerate(confirmed):
+        before, after = between[place : place + 2]
+        differences = match.differences + (_added_clauses(before, after) if template.grants else [])
+        status = MODIFIED if differences else EXACT
+        if DENIAL.search(_CLAUSE_START.split(before)[-1]):
+            status = NEGATED
+        span = starts[place], ends[place + 1]
+        finding = _Finding(template.license, status, *span, saved, match.agreement, differences)
+        yield from _tagged(text, finding) if template.kind == TAG else [finding]
 
 
 class _Scanner:
     """Finds the templates in one text after another."""
 
-    def __init__(self, templates: Sequence[Template], cue: str, min_agreement: float):
-        self._wordings = [_Wording(template) for template in templates]
+    def __init__(
+        self, templates: Sequence[Template], cue: str, min_agreement: float, min_saving: float
+    ):
         self._plain = _compressor()
+        self._dictionaries = [_Dictionary(template, self._plain) for template in templates]
         self._cue = re.compile(cue)
-        self._min_agreement = min_agreement
+        self._min_agreement, self._min_saving = min_agreement, min_saving
+        wholes = (" ".join([each.heading, each.text, *each.additions]) for each in templates)
         # No part of a template is further from its cues, even if comment marks double its length.
-        self._reach = 2 * max(len(gap) for t in templates for gap in self._cue.split(t.text))
-        self._step = 2 * max(len(template.text) for template in templates)
+        self._reach = 2 * max(len(gap) for text in wholes for gap in self._cue.split(text))
 
     def scan(self, text: str) -> list[_Finding]:
-        """The confirmed findings in order. Of overlapping ones, that which explains most stays."""
-        found = [item for span in self._blocks(text) for item in self._scan_block(text, *span)]
-        kept, taken = [], bytearray(len(text))
-        for _, item in sorted(found, key=lambda scored: (-scored[0], -scored[1].saved_bytes)):
-            if not any(taken[item.start : item.end]):
-                taken[item.start : item.end] = b"\1" * (item.end - item.start)
-                kept.append(item)
-        return sorted(kept, key=lambda item: item.start)
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The surroundings of the cues. Long ones are cut so that each template fits in a block."""
+        """The findings in order."""
+        passages = self._passages(text)
+        return [item for each in passages for item in _judged(each, self._confirmed(each))]
+
+    def _passages(self, text: str) -> Iterator[Passage]:
+        """The surroundings of the cues."""
         spans: list[list[int]] = []
         for cue in self._cue.finditer(text):
             start, end = max(cue.start() - self._reach, 0), cue.end() + self._reach
@@ -149,43 +177,38 @@ class _Scanner:
                 spans[-1][1] = end
             else:
                 spans.append([start, end])
-        for start, end in spans:
-            for cut in range(start, max(end - self._step, start + 1), self._step):
-                yield cut, min(cut + 2 * self._step, end)
-
-    def _winners(self, words: list[str]) -> list[tuple[int, _Wording]]:
-        """The wordings that shrink the block enough, with the bytes they save, best first."""
-        block = _as_bytes(words)
-        alone = len(self._plain.compress(block))
-        savings = [(alone - len(each.compressor.compress(block)), each) for each in self._wordings]
-        ranked = sorted(savings, key=lambda entry: -entry[0])
-        return [(saved, each) for saved, each in ranked if saved >= _MIN_SAVING * each.full_saving]
-
-    def _scan_block(self, text: str, start: int, end: int) -> Iterator[tuple[int, _Finding]]:
-        """The confirmed findings, each after the number of words that speak for it."""
-        tokens = list(_WORD.finditer(text, start, end))
-        # A word at a cut may be part of a longer one.
-        tokens = tokens[start > 0 : len(tokens) - (end < len(text))]
-        words = [_normal(token[0]) for token in tokens]
-        vocabulary = set(words)
-        for saved, wording in self._winners(words):
-            size = len(wording.words)
-            n_required = size - int(size * (1 - self._min_agreement) + 1e-9)
-            if sum(word in vocabulary for word in wording.words) < n_required:
-                continue
-            for first, last in wording.places(words, n_required):
-                differences = wording.differences(words[first:last])
-                n_agreeing = size - sum(max(map(len, sides)) for sides in differences)
-                is_notice = size <= _NOTICE_WORDS
-                if (
-                    n_agreeing >= n_required
-                    and "not" not in words[max(first - _LEAD_WORDS, 0) : first]
-                    and not any(_changes_meaning(*sides, is_notice) for sides in differences)
-                ):
-                    span = tokens[first].start(), tokens[last - 1].end()
-                    shown = [(" ".join(ours), " ".join(theirs)) for ours, theirs in differences]
-                    agreement = n_agreeing / size
-                    yield n_agreeing, _Finding(wording.license, *span, saved, agreement, shown)
+        return (Passage(text, *span) for span in spans)
+
+    def _winners(self, words: list[str]) -> dict[_Dictionary, int]:
+        """The templates that shrink a block around a cue enough, with the most that they save."""
+        cued = {at // SECTION_WORDS for at, word in enumerate(words) if self._cue.search(word)}
+        winners = {}
+        for middle in sorted(cued):
+            low, high = max(middle - 1, 0) * SECTION_WORDS, (middle + 2) * SECTION_WORDS
+            block = _as_bytes(words[low:high])
+            alone = len(self._plain.compress(block))
+            for each in self._dictionaries:
+                saved = alone - len(each.compressor.compress(block))
+                if saved >= max(self._min_saving * each.least_saving, winners.get(each, saved)):
+                    winners[each] = saved
+        return winners
+
+    def _confirmed(self, passage: Passage) -> list[_Confirmed]:
+        """The winners' matches in order. Of overlapping ones, that which explains most stays."""
+        found = [
+            _Confirmed(each.wording.template, saved, match)
+            for each, saved in self._winners(passage.words).items()
+            for match in each.wording.matches(passage, self._min_agreement)
+            if each.wording.template.kind == TERMS or not _names_another(match)
+        ]
+        found.sort(key=lambda each: (each.match.n_equal, each.match.agreement, each.saved_bytes))
+        kept, taken = [], bytearray(len(passage.words))
+        for each in reversed(found):
+            first, end = each.match.first, each.match.end
+            if not any(taken[first:end]):
+                taken[first:end] = b"\1" * (end - first)
+                kept.append(each)
+        return sorted(kept, key=lambda each: each.match.first)
 
 
 def scan_licenses(
@@ -194,22 +217,29 @@ def scan_licenses(
     *,
     cues: Sequence[str] = CUES,
     min_agreement: float = 0.85,
+    min_saving: float = 0.25,
     text_column: str = "text",
 ) -> DataFrame:
     """Add the licenses that each document quotes or names, and where and how exactly it does.
 
-    Case, punctuation and spacing are ignored. A finding needs ``min_agreement`` of a template's
-    words, and none of its differences may be a changed version or one of ``DECISIVE_WORDS``.
-    Whole texts are searched, however long. A null or empty text has no findings, repeated rows
-    get the same ones, and an empty table gives an empty one.
+    Case, punctuation and spacing are ignored. A finding is ``negated`` if its sentence denies it,
+    ``modified`` if any word differs or a sentence beside it restricts a use, and else ``exact``.
+    Denials and restrictions are known by English key words, so this is no legal opinion. Whole
+    texts are searched, however long. A null or empty text has no findings, repeated rows get the
+    same ones, and an empty table gives an empty one. Other columns are passed through, unless
+    they are named like a result.
 
     Args:
         cues: Parts of words that mark candidate blocks. Every template must have one.
+        min_agreement: The share of its words by which a section of a template is recognised.
+        min_saving: A template is only compared word by word if it saves this share of what it
+            saves on a copy of one of its sections.
 
     Returns:
-        The documents with ``licenses``, the distinct identifiers in order, and ``findings``. Each
-        has its ``license``; ``start`` and ``end``, in code points from 0; ``saved_bytes``;
-        ``agreement``; and ``differences``, the ``expected`` and ``found`` words where they differ.
+        The documents with ``licenses``, the distinct identifiers of the exact findings in order,
+        and all ``findings``. Each has its ``license`` and ``status``; ``start`` and ``end``, in
+        code points from 0; ``saved_bytes``; the ``agreement`` of the words there; and
+        ``differences``, the ``expected`` and ``found`` words where they differ or were added.
     """
     cue = "(?i)" + "|".join(map(re.escape, cues))
     if not templates or not all(re.search(cue, template.text) for template in templates):
@@ -217,7 +247,7 @@ def scan_licenses(
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def find_licenses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(templates, cue, min_agreement)
+        scanner = _Scanner(templates, cue, min_agreement, min_saving)
         for texts in batches:
             has_cue = pc.match_substring_regex(texts, cue).to_pylist()
             found = [scanner.scan(text.as_py()) if hit else [] for text, hit in zip(texts, has_cue)]
@@ -225,5 +255,6 @@ def scan_licenses(
 
     findings = find_licenses(F.make_valid_utf8(F.col("row")[text_column]))
     scanned = wrapped(docs).withColumn("findings", computed_once(findings))
-    licenses = F.array_sort(F.array_distinct("findings.license"))
+    exact = F.filter("findings", lambda finding: finding["status"] == EXACT)
+    licenses = F.array_sort(F.array_distinct(exact["license"]))
     return unwrapped(scanned, licenses=licenses, findings=F.col("findings"))

@@ -1,13 +1,23 @@
 """License scans. The documents, and the changes to license wordings, are made up for the test."""
 
+import math
+import re
 import textwrap
 
 import pytest
 
 from chartloom.llm.jobs import license_findings, read_documents
-from chartloom.llm.license_templates import TEMPLATES, Template
+from chartloom.llm.license_templates import TAG, TEMPLATES, Template, whole_text
 from chartloom.llm.licenses import scan_licenses
-from tests.llm.texts import ODD_TEXTS, assert_carried, documents, prose, with_clashes, with_ids
+from tests.llm.texts import (
+    ODD_TEXTS,
+    assert_carried,
+    documents,
+    edited,
+    prose,
+    with_clashes,
+    with_ids,
+)
 from tests.support import assert_rows
 
 MIT = max((each.text for each in TEMPLATES if each.license == "MIT"), key=len)
@@ -18,16 +28,75 @@ def scanned(spark, texts, **options):
     return scan_licenses(documents(spark, texts), **options).orderBy("doc_id").collect()
 
 
+def plain(text: str) -> str:
+    return re.sub("[{}]", "", text)
+
+
+def verdicts(row) -> list[tuple[str, str]]:
+    return [(found.license, found.status) for found in row.findings]
+
+
 def test_every_template_is_told_from_all_others_wherever_it_stands(spark):
-    cases = [(each, n_before) for each in TEMPLATES for n_before in (0, 1, 7, 90, 400)]
-    texts = [f"{prose(each, n)} {each.text} {prose(n, n)}" for each, n in cases]
+    cases = [(each, n) for each in TEMPLATES if each.kind != TAG for n in (0, 1, 7, 90, 400)]
+    texts = [f"{prose(each.license, n)} {plain(each.text)} {prose(n, n)}" for each, n in cases]
     for (template, _), row in zip(cases, scanned(spark, texts)):
-        assert row.licenses == [template.license], row.text
+        assert row.licenses == [template.license], template.text
         (finding,) = row.findings
-        assert row.text[finding.start : finding.end] == template.text.rstrip(".")
+        assert row.text[finding.start : finding.end] == plain(template.text).rstrip(". \n")
         assert (finding.agreement, finding.differences) == (1, [])
 
 
+def test_whole_licenses_are_exact_with_their_headings_appendices_and_own_names(spark):
+    templates = [each for each in TEMPLATES if each.heading or each.additions]
+    texts = ["\n\n".join([each.heading, each.text, *each.additions]) for each in templates]
+    named = [plain(re.sub(r"\{[A-Za-z\s]{,40}\}", "Example Works of Nowhere", t)) for t in texts]
+    for template, row in zip(templates * 2, scanned(spark, [*map(plain, texts), *named])):
+        assert verdicts(row) == [(template.license, "exact")], row.findings
+
+
+def test_only_licenses_that_are_neither_changed_nor_denied_are_listed(spark):
+    clause = "The Software may not be used for commercial purposes."
+    apache = whole_text("Apache-2.0")
+    cases = {
+        f"{MIT} {clause}": [("MIT", "modified")],
+        f"{clause}\n\n{MIT}": [("MIT", "modified")],
+        MIT.replace("conditions:", f"conditions: {prose(0, 60)}."): [("MIT", "modified")],
+        MIT.replace("granted", "denied"): [("MIT", "modified")],
+        "Released under the MIT License for personal use only.": [("MIT", "modified")],
+        "It was never released under the MIT License.": [("MIT", "negated")],
+        "It isn't, whatever you were told, to be had under the MIT License.": [("MIT", "negated")],
+        "Not under the ISC License, but under the MIT License": [
+            ("ISC", "negated"),
+            ("MIT", "exact"),
+        ],
+        "It is not finished. Licensed under the terms of the MIT license.": [("MIT", "exact")],
+        "Licensed under the Apache 2.0 license": [("Apache-2.0", "exact")],
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": [("MIT", "exact"), ("GPL-3.0", "exact")],
+        "SPDX-License-Identifier: (X11 OR ISC WITH Own)": [("X11", "exact"), ("ISC", "modified")],
+        f"All rights reserved. {clause}": [(RESERVED, "exact")],
+        apache.replace("6. Trademarks.", f"{clause} 6. Trademarks."): [("Apache-2.0", "modified")],
+        apache[: apache.index("4. Redistribution")]: [("Apache-2.0", "modified")],
+        whole_text("LGPL-3.0") + apache: [("LGPL-3.0", "exact"), ("Apache-2.0", "exact")],
+    }
+    rows = scanned(spark, cases)
+    assert list(map(verdicts, rows)) == list(cases.values())
+    for row in rows:
+        assert row.licenses == sorted(name for name, status in verdicts(row) if status == "exact")
+    assert list(map(tuple, rows[0].findings[0].differences)) == [("", clause.lower().rstrip("."))]
+
+
+def test_ranking_by_compression_loses_nothing_that_aligning_all_templates_finds(spark):
+    wordings = [" ".join(plain(each.text).split()[:300]) for each in TEMPLATES]
+    texts = [
+        f"{prose(share, 200)} {edited(text, int(share * len(text.split())), text)} {prose(text, 9)}"
+        for text in wordings
+        for share in (0.05, 0.1, 0.14)
+    ]
+    ranked, aligned = scanned(spark, texts), scanned(spark, texts, min_saving=-math.inf)
+    assert ranked == aligned
+    assert sum(found.status == "modified" for row in ranked for found in row.findings) > 50
+
+
 def test_case_wrapping_and_comment_marks_do_not_matter(spark):
     commented = textwrap.indent(textwrap.fill(MIT.upper(), 40), " * ")
     (row,) = scanned(spark, [f"/*\n{commented}\n */"])
