@@ -4,12 +4,15 @@ After Kornblum, "Identifying almost identical files using context triggered piec
 2006. A rolling hash of the last seven bytes ends a piece wherever it takes a rare value, so an
 edit moves no boundary but those near it. Each piece adds one character to a signature.
 
-A fingerprint reads ``block_size:signature:signature``. The block size is the mean length of the
-first signature's pieces, and those of the second are twice as long.
+Two rules keep a periodic stretch from crowding out the rest of a text. A trigger that follows
+closely on another ends no piece, and a piece that the text has had before adds no character. So
+signatures stay short, though every byte of a text lies in a piece that they have.
+
+A fingerprint reads ``block_size:signature:signature``. The block size is the mean distance of the
+first signature's triggers, and those of the second are twice as far apart.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -18,76 +21,72 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import ColumnOrName, column
-from chartloom.llm.arrays import (
-    GOLDEN,
-    chunks,
-    ranges,
-    running_sums,
-    scrambled,
-    sliding_integers,
-    text_bytes,
-)
+from chartloom.llm.arrays import GOLDEN, running_sums, scrambled, sliding_integers, text_bytes
 
 WINDOW_BYTES = 7
 MIN_BLOCK_SIZE = 3
 # A text gets the smallest block size at which it is expected to have no more pieces than this.
 TARGET_PIECES = 64
-# With fewer pieces than the first, the block size is halved. With more than the second, which
-# only periodic texts reach, the last piece takes in all the rest.
-MIN_PIECES, MAX_PIECES = 16, 128
+# A trigger only counts if the one before it is the block size, divided by this, away.
+CLOSENESS = 4
+# With fewer pieces than this, the block size is halved, unless that gives too many at once.
+MIN_PIECES = 16
 # Signatures that share no run of this many pieces have only chance characters in common.
 MIN_COMMON_RUN = 4
 
-_ALPHABET = np.frombuffer(f"{ascii_uppercase}{ascii_lowercase}{digits}+/".encode(), np.uint8)
+ALPHABET = f"{ascii_uppercase}{ascii_lowercase}{digits}+/"
 # There are several 64-bit values per byte of text, which should stay in the processor's cache.
-_CHUNK_BYTES = 64 * 1024
+SLICE_BYTES = 64 * 1024
 
 
-def _rolling_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The hash of the window that ends at each byte. No window reaches into the text before."""
+def _hashed_slices(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice, the hash of the window that ends at each byte, and their running sums."""
     before = np.zeros(WINDOW_BYTES - 1, np.uint8)
-    windows = sliding_integers(np.concatenate([before, data]))[: len(data)] << 8
-    n_early = np.minimum(np.diff(bounds), WINDOW_BYTES - 1)
-    early = ranges(bounds[:-1], n_early)
-    n_foreign_bits = (8 * (WINDOW_BYTES - ranges(0 * n_early, n_early))).view(np.uint64)
-    windows[early] = windows[early] >> n_foreign_bits << n_foreign_bits
-    return scrambled(windows + GOLDEN)
-
-
-def _triggers(hashes: np.ndarray, block_size: int) -> np.ndarray:
-    """Where pieces end. The triggers of a block size are among those of every smaller one."""
-    return np.flatnonzero(hashes[:-1] < 2**64 // block_size) + 1
+    for start in range(0, len(data), SLICE_BYTES):
+        extended = np.concatenate([before, data[start : start + SLICE_BYTES]])
+        hashes = scrambled((sliding_integers(extended)[: -len(before)] << 8) + GOLDEN)
+        yield hashes, running_sums(hashes)
+        before = extended[-len(before) :]
+
+
+def _signature(slices: Iterable[tuple[np.ndarray, np.ndarray]], block_size: int) -> str:
+    """A character for each distinct piece, from the sum of its windows' hashes."""
+    pieces, unfinished, last_trigger = {}, np.zeros(1, np.uint64), 0
+    for hashes, sums in slices:
+        found = np.flatnonzero(hashes < 2**64 // block_size) + 1
+        triggers = np.concatenate([[last_trigger], found])
+        ends = triggers[1:][(triggers[1:] - triggers[:-1]) * CLOSENESS >= block_size]
+        marks = np.concatenate([-unfinished, sums[ends], sums[-1:]])
+        values = marks[1:] - marks[:-1]
+        pieces.update(dict.fromkeys(values[:-1].tolist()))
+        unfinished, last_trigger = values[-1:], triggers[-1] - len(hashes)
+    if unfinished[0]:
+        pieces[int(unfinished[0])] = None
+    return "".join(ALPHABET[value % len(ALPHABET)] for value in pieces)
+
+
+def _fingerprint(data: np.ndarray) -> str:
+    # A long text is hashed anew for each block size, rather than held at 16 times its size.
+    held = list(_hashed_slices(data)) if len(data) <= SLICE_BYTES else None
+
+    def signature(block_size: int) -> str:
+        return _signature(held or _hashed_slices(data), block_size)
 
-
-def _piece_ends(hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """A text's block size, and its triggers at that and at twice that size."""
     block_size = MIN_BLOCK_SIZE
-    while block_size * TARGET_PIECES < len(hashes):
+    while block_size * TARGET_PIECES < len(data):
         block_size *= 2
-    fine, coarse = _triggers(hashes, block_size), _triggers(hashes, 2 * block_size)
-    while len(fine) + 1 < MIN_PIECES and block_size > MIN_BLOCK_SIZE:
-        block_size //= 2
-        fine, coarse = _triggers(hashes, block_size), fine
-    return block_size, fine, coarse
-
-
-def _signature(sums: np.ndarray, triggers: np.ndarray) -> str:
-    """A character for each piece, from the sum of its windows' hashes."""
-    if len(sums) == 1:
-        return ""
-    marks = sums[np.concatenate([[0], triggers[: MAX_PIECES - 1], [-1]])]
-    return _ALPHABET[(marks[1:] - marks[:-1]) % len(_ALPHABET)].tobytes().decode()
+    fine, coarse = signature(block_size), signature(2 * block_size)
+    while len(fine) < MIN_PIECES and block_size > MIN_BLOCK_SIZE:
+        finer = signature(block_size // 2)
+        if len(finer) > TARGET_PIECES * CLOSENESS:
+            break
+        block_size, fine, coarse = block_size // 2, finer, fine
+    return f"{block_size}:{fine}:{coarse}"
 
 
 def _fingerprints(texts: pa.Array) -> Iterator[str]:
-    for chunk in chunks(texts, _CHUNK_BYTES):
-        data, bounds = text_bytes(texts[chunk])
-        hashes = _rolling_hashes(data, bounds)
-        sums = running_sums(hashes)
-        for start, end in pairwise(bounds.tolist()):
-            block_size, fine, coarse = _piece_ends(hashes[start:end])
-            own_sums = sums[start : end + 1]
-            yield f"{block_size}:{_signature(own_sums, fine)}:{_signature(own_sums, coarse)}"
+    data, bounds = text_bytes(texts)
+    return (_fingerprint(data[start:end]) for start, end in zip(bounds, bounds[1:]))
 
 
 def edit_distance(left: str, right: str) -> int:

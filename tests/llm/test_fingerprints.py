@@ -1,8 +1,11 @@
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartloom.llm.fingerprints import MAX_PIECES, edit_distance, fingerprint, likeness
+from chartloom.llm import fingerprints
+from chartloom.llm.fingerprints import ALPHABET, edit_distance, fingerprint, likeness
 from chartloom.llm.jobs import document_fingerprints, read_documents
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 from tests.support import frame
@@ -13,6 +16,51 @@ def likenesses(spark, pairs) -> list[float]:
     return [row[0] for row in texts.select(likeness(*map(fingerprint, texts.columns))).collect()]
 
 
+def window_hash(window: bytes) -> int:
+    value = (int.from_bytes(window.rjust(8, b"\0"), "little") + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def fingerprint_byte_by_byte(text: str | None) -> str:
+    data = (text or "").encode()
+    hashes = [window_hash(data[max(end - 7, 0) : end]) for end in range(1, len(data) + 1)]
+
+    def signature(block_size: int) -> str:
+        pieces, since_trigger = [[]], 0
+        for value in hashes:
+            pieces[-1].append(value)
+            since_trigger += 1
+            if value < 2**64 // block_size:
+                pieces += [[]] * (4 * since_trigger >= block_size)
+                since_trigger = 0
+        distinct = dict.fromkeys(sum(piece) % 2**64 for piece in pieces if piece)
+        return "".join(ALPHABET[value % 64] for value in distinct)
+
+    size = next(3 << power for power in range(60) if 64 * (3 << power) >= len(data))
+    while size > 3 and len(signature(size)) < 16 and len(signature(size // 2)) <= 256:
+        size //= 2
+    return f"{size}:{signature(size)}:{signature(2 * size)}"
+
+
+@pytest.mark.parametrize("slice_bytes", [5, 1000, 65_536])
+def test_fingerprints_equal_those_made_byte_by_byte(monkeypatch, slice_bytes):
+    monkeypatch.setattr(fingerprints, "SLICE_BYTES", slice_bytes)
+    texts = [text and text[:3000] for text in ODD_TEXTS] + [prose(n, 3**n) for n in range(8)]
+    texts += [prose(n, n) * 130 + prose("body", 300) for n in (1, 2, 9)]
+    found = fingerprints._fingerprints(pa.array(texts))
+    assert list(found) == list(map(fingerprint_byte_by_byte, texts))
+
+
+def test_a_shared_periodic_start_hides_nothing_behind_it(spark):
+    starts = ["Retionly " * 130, "Retionly " * 9000, *(prose(n, n) * 130 for n in range(1, 9))]
+    for_each = [(start, prose(n, 600), prose(-n, 600)) for start in starts for n in range(11, 16)]
+    unrelated = likenesses(spark, [(start + one, start + other) for start, one, other in for_each])
+    own_body = likenesses(spark, [(start + one, one) for start, one, _ in for_each])
+    assert max(unrelated) == 0 and min(own_body) > 0.7
+
+
 @settings(deadline=None)
 @given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
 def test_edit_distance_equals_that_of_the_full_table(left, right):
@@ -53,7 +101,7 @@ def test_the_ends_of_long_and_periodic_texts_count(spark):
         texts = [body + prose(seed, 3) for seed in range(8)]
         found = {row[0] for row in documents(spark, texts).select(fingerprint("text")).collect()}
         assert len(found) > 4
-        assert all(len(part) <= MAX_PIECES for each in found for part in each.split(":"))
+        assert all(len(part) <= 128 for each in found for part in each.split(":"))
 
 
 def test_a_null_fingerprint_is_like_nothing(spark):
