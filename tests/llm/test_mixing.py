@@ -11,7 +11,7 @@ from chartloom.llm.jobs import mixed_documents
 from chartloom.llm.mixing import fixed_weights, mix_sources, tempered_weights
 from chartloom.llm.rows import wrapped
 from chartloom.session import overridden
-from tests.llm.texts import assert_carried, with_clashes, with_hot_id, with_ids
+from tests.llm.texts import ODD_TEXTS, assert_carried, with_clashes, with_hot_id, with_ids
 from tests.support import assert_rows, executed_plan, frame
 
 SOURCED = "doc_id long, source string, n_chars long"
@@ -110,3 +110,9 @@ def test_the_job_shuffles_once_and_runs_no_python(spark, small_tables):
     plan = executed_plan(mixed_documents(spark, small_tables))
     assert plan.count("- Exchange") == 1
     assert not any(node in plan for node in ["Python", "Arrow", "RDD"])
+
+
+def test_null_empty_and_long_texts_are_copied_as_they_are(spark):
+    docs = with_ids(spark, enumerate(ODD_TEXTS)).withColumn("source", F.lit("web"))
+    mixed = mix_sources(docs, tempered_weights(2), size=F.length("text"), epochs=30)
+    assert_rows(mixed.select("doc_id", "text").distinct(), enumerate(ODD_TEXTS))

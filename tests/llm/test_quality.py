@@ -1,9 +1,12 @@
+from collections import Counter
+
 import pytest
 
-from chartloom.llm.jobs import expected_sql, quality_verdicts
+from chartloom.llm.jobs import expected_sql, quality_verdicts, read_documents
 from chartloom.llm.quality import QualityRules, drop_low_quality, judge_quality
 from tests.llm.texts import (
     ODD_TEXTS,
+    WORD,
     assert_carried,
     documents,
     prose,
@@ -18,6 +21,38 @@ def judged(spark, *texts, **rules):
     return judge_quality(documents(spark, texts), QualityRules(**rules)).orderBy("doc_id").collect()
 
 
+def measured_word_by_word(text: str) -> dict:
+    words, lines = WORD.findall(text), Counter(filter(WORD.search, text.split("\n")))
+    n_chars = len("".join(words))
+
+    def covered(n: int, with_first: bool) -> list[str]:
+        grams = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
+        counts, firsts, places = Counter(grams), {}, set()
+        for start, gram in enumerate(grams):
+            if counts[gram] > 1 and (firsts.setdefault(gram, start) < start or with_first):
+                places.update(range(start, start + n))
+        return [words[place] for place in places]
+
+    in_lines = sum(len("".join(WORD.findall(line))) * (n - 1) for line, n in lines.items())
+    in_ngrams = {f"ngram_coverage_{n}": len("".join(covered(n, False))) for n in range(5, 11)}
+    return {
+        "n_words": len(words),
+        "word_chars": n_chars,
+        "n_symbols": sum(map(text.count, "#*$%&|<>")),
+        "n_dup_lines": lines.total() - len(lines),
+        "n_repeat_words": len(covered(3, True)),
+        "base_failed": len(words) < 50 or 2 * len(covered(3, True)) > len(words),
+        "line_coverage": in_lines / (n_chars or 1),
+        **{name: n_covered / (n_chars or 1) for name, n_covered in in_ngrams.items()},
+    }
+
+
+def test_rolling_hashes_measure_what_comparing_words_does(spark, small_tables):
+    texts = [row.text for row in read_documents(spark, small_tables).collect()]
+    for row in judged(spark, *texts, *ODD_TEXTS):
+        assert measured_word_by_word(row.text or "").items() <= row.asDict().items()
+
+
 def test_counts_of_a_worked_example(spark):
     (row,) = judged(spark, "aé b c #\n\naé b c #\n \n \nd <e> aé b c", max_ngram_coverage={2: 1})
     assert (row.n_words, row.word_chars, row.n_symbols) == (13, 18, 4)

@@ -1,7 +1,8 @@
 """URL rules. All addresses are made up for the test."""
 
 import hashlib
-from itertools import count
+import re
+from itertools import count, product
 
 import pytest
 
@@ -86,3 +87,20 @@ def test_the_crawl_matches_sql_without_python_or_a_nested_loop(spark, medium_tab
     assert_rows(verdicts, query(medium_tables, expected_sql("url_verdicts")))
     plan = executed_plan(verdicts)
     assert not any(node in plan for node in ["Python", "Arrow", "RDD", "NestedLoop", "Cartesian"])
+
+
+def test_verdicts_equal_those_of_trying_every_rule(spark):
+    hosts = ["org", "Example.org", "a.example.ORG", "myexample.org", "com", "b.com", "org.com", ""]
+    paths = ["", "/", "/es", "/es/x", "/en/1", "/en/12", "/EN/1", "/fr/", "/de/a/b", "/x/de/"]
+    urls = list(map("".join, product(["http://", ":/"], hosts, paths, ["", "?/de/", "#a://com/"])))
+    expected = []
+    for url in urls:
+        host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in URL_RULES
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((url, host.lower(), path, *longest))
+    assert_rows(judge(spark, urls, URL_RULES), expected)
