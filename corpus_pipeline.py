@@ -19,14 +19,20 @@ SEQUENCE_LENGTH = 1024
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive, and so those without a text."""
+    """Drop the documents that are too short or too repetitive, and so those without a text.
+
+    Very long texts are measured whole. Repeated rows are judged alike, and null ids like any other.
+    All columns pass unchanged, whatever their names or nulls, and no documents give none.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates, by 5-word shingles at a similarity of 0.8, keep the smallest id.
 
-    A repeated row stays once. Documents without an id or without words all stay.
+    Very long texts are compared whole. A repeated row stays once, as does one of the rows that tie
+    for the smallest id. Documents without an id or without words all stay. All columns pass
+    unchanged, whatever their names or nulls, and no documents give none.
     """
     return drop_near_duplicates(docs)
 
@@ -34,7 +40,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that come earlier in the corpus, and correct ``n_chars``.
 
-    A document goes if the cuts leave it no word. One without cuts stays exactly as it is.
+    A document goes if the cuts leave it no word. One without cuts stays exactly as it is, and so
+    does one without an id or a text. Very long texts are searched whole. Repeated rows count as one
+    document and are cut alike. All other columns pass unchanged, whatever their names or nulls, and
+    no documents give none.
     """
     return drop_repeated_passages(docs, length_column="n_chars")
 
@@ -42,13 +51,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weight each source by the square root of its characters, and shuffle the copies.
 
-    Copies share their ``doc_id``. Documents without a source are a source of their own.
+    Copies share their ``doc_id``. Documents without a source are a source of their own, and a null
+    ``n_chars`` counts as 0. Every row draws on its own, also a repeated one or one without an id.
+    Null, empty and very long texts are copied as they are, like all columns whatever their names.
+    No documents give none.
     """
     return mix_sources(docs, tempered_weights(MIXING_TEMPERATURE), size="n_chars", annotate=False)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of every copy into pieces that fill sequences, each with its place and ids."""
+    """Cut the tokens of every copy into pieces that fill sequences, each with its place and ids.
+
+    A null or empty text is just the separator, and a very long one fills many sequences. Repeated
+    rows and those without an id are each packed. Other columns are ignored whatever their names,
+    and no documents give no pieces.
+    """
     return pack_documents(docs, SEQUENCE_LENGTH)
 
 
