@@ -24,7 +24,7 @@ from chartloom.llm.sharding import assign_shards
 from chartloom.llm.similarity import Similarity
 from chartloom.llm.substring_dedup import PassageRule, remove_repeated_passages
 from chartloom.llm.url_filter import UrlRule, judge_urls, rule_table
-from chartloom.llm.warc import read_archives, write_archives
+from chartloom.llm.warc import archive_index, write_archives
 from chartloom.sources.store import Outputs
 from chartloom.workspace import scratch_folder
 
@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the pages as web archives, each payload once, and list what the archives hold."""
     path = f"{output_dir}/archives" if output_dir else scratch_folder(spark, "archives")
     write_archives(read_pages(spark, data_dir), path)
-    records = read_archives(spark, path)
+    records = archive_index(spark, path)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

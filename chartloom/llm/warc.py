@@ -2,23 +2,28 @@
 
 Tasks build whole archives of bounded size, and Spark's own file writer stores them. So they can
 lie on any storage that Spark reaches, and a task that is lost or run twice leaves no stray file.
+Each write is an edition with a manifest, so a reader gets all of its pages or an error.
 """
 
 import base64
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartloom import filesystem
-from chartloom.functions.columns import column
+from chartloom.functions.columns import column, total
 from chartloom.llm.arrays import CHUNK_BYTES, chunks
 from chartloom.llm.rows import utf8
 from chartloom.llm.warc_format import (
@@ -31,10 +36,18 @@ from chartloom.llm.warc_format import (
     record,
     split_message,
 )
+from chartloom.operators.frames import constant_rows
 from chartloom.operators.lookup import lookup, salted_lookup
-from chartloom.workspace import materialized_briefly
+from chartloom.sources.editions import current_edition, new_edition
+from chartloom.sources.measured import measure, write_measured
+from chartloom.workspace import materialize, materialized_briefly
+
+logger = logging.getLogger(__name__)
 
 SUFFIX = ".warc.zst"
+# What Spark calls the files of its text writer.
+_WRITTEN_SUFFIX = ".txt"
+_MANIFEST = "n_archives long, n_bytes long, n_records long"
 NO_URL = "about:blank"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -57,6 +70,10 @@ _RECORDS = pa.schema(
 )
 
 
+class IncompleteArchivesError(RuntimeError):
+    """The archives of a folder are not those that its manifest counts."""
+
+
 def _digest(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -97,7 +114,9 @@ def _page_record(page: dict, date: str) -> bytes:
     return record(fields, block)
 
 
-def _store(captures: DataFrame, path: str, date: str, compression: Compression) -> None:
+def _store(captures: DataFrame, path: str, date: str, compression: Compression) -> dict[str, int]:
+    """Write the archives, and count them and their bytes on the way."""
+
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             _page_record(page, date)
@@ -108,12 +127,46 @@ def _store(captures: DataFrame, path: str, date: str, compression: Compression)
         for content in build_archives(records, compression):
             yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
-    archives = captures.mapInArrow(archive, "content binary")
-    # The text writer copies bytes as they are. The line end that it insists on is an empty
-    # skippable frame, which every Zstandard reader passes over.
-    writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(path, compression="none", lineSep=EMPTY_FRAME.decode())
-    filesystem.change_suffix(captures.sparkSession, path, ".txt", SUFFIX)
+    def write(archives: DataFrame) -> None:
+        # The text writer copies bytes as they are. The line end that it insists on is an empty
+        # skippable frame, which every Zstandard reader passes over.
+        writer = archives.select(F.col("content").cast("string")).write.options(maxRecordsPerFile=1)
+        writer.text(path, compression="none", lineSep=EMPTY_FRAME.decode())
+
+    sizes = {"n_archives": F.count("*"), "n_bytes": total(F.length("content") + len(EMPTY_FRAME))}
+    return write_measured(write, captures.mapInArrow(archive, "content binary"), sizes)[1]
+
+
+def _archive_files(spark: SparkSession, edition: str, **options) -> DataFrame:
+    folder = filesystem.literal_pattern(f"{edition}/archives")
+    return spark.read.load(folder, format="binaryFile", ignoreCorruptFiles=False, **options)
+
+
+def _rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for uri in batch["file_path"].to_pylist():
+            storage, path = FileSystem.from_uri(uri)
+            # Another attempt at this task may have been faster.
+            with suppress(FileNotFoundError):
+                storage.move(path, path.removesuffix(_WRITTEN_SUFFIX) + SUFFIX)
+        yield batch
+
+
+def name_archives(spark: SparkSession, path: str) -> None:
+    """Give the archives the suffix by which other tools know them. Tasks do that side by side.
+
+    It can be stopped and run again, and ``read_archives`` takes the files under either name. On
+    storage that Arrow cannot open, they keep the names that Spark gave them.
+    """
+    edition = current_edition(spark, path)
+    try:
+        FileSystem.from_uri(quote(edition, safe="/:@"))
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("The archives in %s keep the suffix %s: %s", path, _WRITTEN_SUFFIX, error)
+        return
+    pending = {"pathGlobFilter": f"*{_WRITTEN_SUFFIX}", "ignoreMissingFiles": True}
+    uris = _archive_files(spark, edition, **pending).select("_metadata.file_path")
+    uris.mapInArrow(_rename, uris.schema).count()
 
 
 def write_archives(
@@ -127,13 +180,14 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
 ) -> None:
-    """Write a record for every page into archives in the new folder ``path``.
+    """Write a record for every page into archives, as a new edition of ``path``.
 
     Of pages with equal payloads, the one with the smallest id, and then URL, is a ``response``.
     The others are ``revisit`` records that refer to it. Null ids come last, and rows that repeat
     the response in id and URL are written like it. A null payload is empty, a null or empty URL is
     ``NO_URL``, and spaces and control characters in a URL are percent-encoded. A long page is one
-    record. Other columns are ignored, and an empty table gives a folder without records.
+    record. Other columns are ignored, and an empty table gives an edition without records. A run
+    that is stopped can simply be repeated, and earlier editions are left alone.
 
     Args:
         min_revisit_bytes: Smaller payloads are always stored, since a reference saves nothing.
@@ -157,8 +211,13 @@ def write_archives(
         .where(F.col("n_captures") > 1)
         .drop("n_captures")
     )
-    with materialized_briefly(originals, "originals") as stored:
-        _store(lookup(captures, stored, ["identity"]).drop("identity"), path, date, compression)
+    spark = pages.sparkSession
+    with materialized_briefly(originals, "originals") as stored, new_edition(spark, path) as folder:
+        store = partial(_store, path=f"{folder}/archives", date=date, compression=compression)
+        linked = lookup(captures, stored, ["identity"]).drop("identity")
+        sizes, counts = write_measured(store, linked, {"n_records": F.count("*")})
+        constant_rows(spark, [sizes | counts]).write.json(f"{folder}/manifest")
+    name_archives(spark, path)
 
 
 def _record_row(stored: StoredRecord, archive: str) -> dict:
@@ -203,8 +262,16 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The responses and revisits in a folder of archives. A damaged one fails the read.
+def _require_as_listed(spark: SparkSession, edition: str, **found: int) -> None:
+    manifest = spark.read.json(filesystem.literal_pattern(f"{edition}/manifest"), _MANIFEST).first()
+    if not found.items() <= manifest.asDict().items():
+        raise IncompleteArchivesError(f"{edition} has {found}, but its manifest says {manifest}.")
+
+
+def unpack_archives(files: DataFrame) -> DataFrame:
+    """The responses and revisits in archives as the ``binaryFile`` source gives them.
+
+    A damaged one fails the read.
 
     Returns:
         ``page_id``, ``url``, ``record_type`` and ``record_id``; for a revisit ``refers_to`` and
@@ -212,13 +279,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         revisit; ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32) of the full payload;
         and ``archive``, ``archive_offset`` and ``stored_bytes``, which locate the record's frame.
     """
-    files = spark.read.load(
-        filesystem.literal_pattern(path), format="binaryFile", pathGlobFilter=f"*{SUFFIX}"
-    )
     named = files.select(F.substring_index("path", "/", -1).alias("name"), "content")
     return named.mapInArrow(_unpack, from_arrow_schema(_RECORDS))
 
 
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """``unpack_archives`` for what ``write_archives`` last finished, if no byte of it is gone."""
+    edition = current_edition(spark, path)
+    files = _archive_files(spark, edition, ignoreMissingFiles=False)
+    sizes = measure(files, {"n_archives": F.count("*"), "n_bytes": total("length")})
+    _require_as_listed(spark, edition, **sizes)
+    return unpack_archives(files)
+
+
+def archive_index(spark: SparkSession, path: str) -> DataFrame:
+    """``read_archives`` without the payloads, once all records have been read and counted."""
+    edition = current_edition(spark, path)
+    index = materialize(read_archives(spark, edition).drop("payload"), "archive-index")
+    _require_as_listed(spark, edition, n_records=index.count())
+    return index
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Fill in the ``payload`` of each revisit; it stays null if the response is not there."""
     is_revisit = F.col("record_type") == "revisit"

@@ -3,16 +3,18 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 from pathlib import Path
 
 import pytest
 import zstandard
 
+from chartloom.llm import warc
 from chartloom.llm.jobs import archived_pages, read_pages
-from chartloom.llm.warc import read_archives, resolve_revisits, write_archives
+from chartloom.llm.warc import name_archives, read_archives, resolve_revisits, write_archives
 from chartloom.llm.warc_format import Compression, build_archives, parse_archive, record
-from tests.llm.texts import ODD_TEXTS, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, prose, stored, with_clashes
 from tests.support import assert_rows, frame
 
 PAGES = "page_id long, url string, html string"
@@ -71,6 +73,7 @@ def test_any_record_can_be_read_with_the_leading_dictionary_alone(spark, medium_
     small = Compression(archive_bytes=60_000)
     write_archives(read_pages(spark, medium_tables), str(folder), compression=small)
     index = read_archives(spark, str(folder)).collect()
+    (folder,) = folder.glob("**/archives")
     assert len({row.archive for row in index}) == len(list(folder.glob("*.warc.zst"))) > 2
 
     n_bytes_without = 0
@@ -79,9 +82,9 @@ def test_any_record_can_be_read_with_the_leading_dictionary_alone(spark, medium_
         magic, size = struct.unpack_from("<II", content)
         assert magic == 0x184D2A5D
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
-        stored = content[row.archive_offset :][: row.stored_bytes]
-        assert zstandard.get_frame_parameters(stored).dict_id == dictionary.dict_id() != 0
-        text = zstandard.ZstdDecompressor(dictionary).decompress(stored)
+        packed = content[row.archive_offset :][: row.stored_bytes]
+        assert zstandard.get_frame_parameters(packed).dict_id == dictionary.dict_id() != 0
+        text = zstandard.ZstdDecompressor(dictionary).decompress(packed)
         assert text.startswith(b"WARC/1.1\r\n") and text.endswith(row.payload + b"\r\n\r\n")
         n_bytes_without += len(zstandard.compress(text, small.level))
     assert sum(row.stored_bytes for row in index) < 0.8 * n_bytes_without
@@ -99,11 +102,42 @@ def test_damage_is_noticed():
         list(parse_archive(memoryview(archive[:-1] + bytes([archive[-1] ^ 1]))))
 
 
-def test_the_job_lists_every_page_and_overwrites_nothing(spark, small_tables, tmp_path):
-    payloads = {row.page_id: row.html.encode() for row in read_pages(spark, small_tables).collect()}
-    index = archived_pages(spark, small_tables, str(tmp_path))
-    expected = [(page_id, len(payload), digest(payload)) for page_id, payload in payloads.items()]
-    assert_rows(index.select("page_id", "payload_bytes", "payload_digest"), expected)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        archived_pages(spark, small_tables, str(tmp_path))
-    assert list(Path(tmp_path, "archives").glob("*.warc.zst"))
+def test_the_job_equals_a_plain_comparison_of_all_payloads(spark, small_tables, tmp_path):
+    chance = random.Random(0)
+    pages = [row.html for row in read_pages(spark, small_tables).collect()] + [None, ""] * 5
+    rows = [(n, "a://", chance.choice(pages)) for n in chance.sample(range(-999, 999), 300)]
+    expected = []
+    for page_id, _, html in rows:
+        first = min(other for other, _, theirs in rows if (theirs or "") == (html or ""))
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        payload = (html or "").encode()
+        expected.append((page_id, len(payload), digest(payload), *kind))
+    data_dir = stored(frame(spark, PAGES, rows).repartition(3), tmp_path, "pages")
+    assert_rows(archived_pages(spark, data_dir, data_dir), expected)
+
+
+def test_after_a_stop_the_read_is_whole_or_fails_and_a_rerun_finishes(spark, tmp_path):
+    rows, path = [(n, "a://", prose(n, 30)) for n in range(90)], str(tmp_path / "out")
+
+    def write_and_stop_at(step: str) -> None:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(warc, step, lambda *_: 1 / 0)
+            round_trip(spark, tmp_path, rows)
+
+    write_and_stop_at("constant_rows")
+    with pytest.raises(FileNotFoundError, match="No run has finished"):
+        read_archives(spark, path)
+
+    write_and_stop_at("name_archives")
+    first, *others = Path(path).glob("**/*2-full/archives/*.txt")
+    first.rename(first.with_suffix(".warc.zst"))
+    assert read_archives(spark, path).count() == 90
+    name_archives(spark, path)
+    assert len(list(first.parent.glob("*.warc.zst"))) == 1 + len(others) == 3
+    assert read_archives(spark, path).count() == 90
+
+    first.with_suffix(".warc.zst").unlink()
+    with pytest.raises(warc.IncompleteArchivesError):
+        read_archives(spark, path)
+    assert round_trip(spark, tmp_path, rows).count() == 90
+    assert len(list(first.parent.glob("*.warc.zst"))) == 2
