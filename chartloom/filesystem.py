@@ -58,15 +58,6 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
-def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the files that a writer has just put in ``folder`` from ``*old`` to ``*new``."""
-    storage, _ = _locate(spark, folder)
-    as_path = spark._jvm.org.apache.hadoop.fs.Path
-    for path in find(spark, folder, f"*{old}"):
-        if not storage.rename(as_path(path), as_path(path.removesuffix(old) + new)):
-            raise OSError(f"{path} could not be renamed.")
-
-
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder with its content. Only ``workspace`` calls this, on folders it made."""
     storage, location = _locate(spark, path)
