@@ -5,6 +5,9 @@ The result is that of comparing every window of ``n_words``, at a tenth of the r
 anchors (Schleimer et al., "Winnowing", 2003). Neighbouring windows with one anchor form a
 *stretch*. If a whole stretch is in an earlier document, so are its windows. Only where different
 stretches share an anchor, as at the ends of a copied passage, are single windows compared.
+
+Some words may already be marked for cutting. A window that has any of them holds no passage for
+later documents, since it will not be there. So every word that is cut here stays somewhere else.
 """
 
 import numpy as np
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.arrays import owners, ranges, run_starts
+from chartloom.llm.arrays import owners, ranges, run_starts, running_sums
 from chartloom.llm.rows import DOCUMENT_KEY
 from chartloom.llm.spans import SPAN, Spans, map_to_spans, spans_by_document, word_ranges
 from chartloom.llm.words import Words
@@ -30,47 +33,62 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _words_gone(words: Words, rows: pa.RecordBatch, starts: np.ndarray, n_words: int) -> np.ndarray:
+    """How many words of each window lie in the spans that the rows have as ``gone``."""
+    n_before = running_sums(words.covered(*word_ranges(words, rows["gone"])))
+    return n_before[starts + n_words] - n_before[starts]
+
+
 def _stretches(texts: DataFrame, n_words: int) -> DataFrame:
-    """Every stretch with its ``anchor`` and the hash of its ``content``."""
+    """Every stretch with its ``anchor``, the hash of its ``content``, and whether it ``stays``."""
     n_anchor = (n_words + 1) // 2
 
-    def find(words: Words, _batch: pa.RecordBatch) -> Spans:
+    def find(words: Words, rows: pa.RecordBatch) -> Spans:
         windows, bounds = words.windows(n_words)
         halves = words.rolling.of(slice(0, -n_anchor), slice(n_anchor, None))
         anchors = _sliding_minimum(halves, n_words - n_anchor + 1)[windows]
-        firsts = run_starts(anchors, owners(bounds))
-        starts, ends = windows[firsts], windows[np.roll(firsts, -1) - 1] + n_words
+        n_gone = _words_gone(words, rows, windows, n_words)
+        stays, is_left = n_gone == 0, n_gone < n_words
+        firsts = run_starts(anchors, owners(bounds), stays, is_left)
+        firsts, lasts = (places[is_left[firsts]] for places in (firsts, np.roll(firsts, -1) - 1))
+        starts, ends = windows[firsts], windows[lasts] + n_words
         hashes = [anchors[firsts], words.rolling.of(starts, ends)]
-        return Spans(starts, ends, [values.view(np.int64) for values in hashes])
+        return Spans(starts, ends, [*(values.view(np.int64) for values in hashes), stays[firsts]])
 
-    return map_to_spans(texts, find, "anchor long, content long")
+    return map_to_spans(texts, find, "anchor long, content long, stays boolean")
 
 
-def _windows(texts: DataFrame, stretches: DataFrame, n_words: int) -> DataFrame:
-    """Every window of the given stretches, with the hash of its ``content``."""
+def _windows(texts: DataFrame, n_words: int) -> DataFrame:
+    """Every window in the texts' ``spans``, with its ``content`` hash and whether it ``stays``."""
 
-    def find(words: Words, batch: pa.RecordBatch) -> Spans:
-        firsts, ends = word_ranges(words, batch["spans"])
+    def find(words: Words, rows: pa.RecordBatch) -> Spans:
+        firsts, ends = word_ranges(words, rows["spans"])
         starts = ranges(firsts, ends - firsts - n_words + 1)
         contents = words.rolling.of(starts, starts + n_words).view(np.int64)
-        return Spans(starts, starts + n_words, [contents])
+        stays = _words_gone(words, rows, starts, n_words) == 0
+        return Spans(starts, starts + n_words, [contents, stays])
 
-    wanted = texts.join(spans_by_document(stretches), DOCUMENT_KEY)
-    return map_to_spans(wanted, find, "content long")
+    return map_to_spans(texts, find, "content long, stays boolean")
 
 
 def _with_is_repeat(spans: DataFrame) -> DataFrame:
-    held = with_group_values(spans, "content", first_holder=F.min("id"))
-    return held.withColumn("is_repeat", F.col("id") != F.col("first_holder"))
+    first_holder = F.min(F.when(F.col("stays"), F.col("id")))
+    held = with_group_values(spans, "content", holder=first_holder)
+    return held.withColumn("is_repeat", F.coalesce(F.col("id") > F.col("holder"), F.lit(False)))
 
 
-def repeated_runs(texts: DataFrame, n_words: int, store: Store) -> DataFrame:
-    """Spans that cover just the windows of ``n_words`` that a document of smaller id has too.
+def repeated_runs(texts: DataFrame, n_words: int, cuts: DataFrame, store: Store) -> DataFrame:
+    """Spans that cover just the windows of ``n_words`` that stay in a document of smaller id.
 
     Words must be equal as written, but the white space between them may differ.
+
+    Args:
+        cuts: The ``spans_by_document`` that go anyway. Windows wholly in them are not returned.
     """
+    gone = cuts.withColumnRenamed("spans", "gone")
+    marked = texts.join(gone, DOCUMENT_KEY, "left")
     anchored = with_group_values(
-        store(_stretches(texts, n_words), "stretches"),
+        store(_stretches(marked, n_words), "stretches"),
         "anchor",
         lowest_id=F.min("id"),
         highest_id=F.max("id"),
@@ -78,11 +96,13 @@ def repeated_runs(texts: DataFrame, n_words: int, store: Store) -> DataFrame:
         highest=F.max("content"),
     )
     shared = anchored.where(F.col("lowest_id") != F.col("highest_id")).select(
-        *SPAN, "content", (F.col("lowest") != F.col("highest")).alias("has_variants")
+        *SPAN, "content", "stays", (F.col("lowest") != F.col("highest")).alias("has_variants")
     )
     judged = _with_is_repeat(store(shared, "shared-stretches"))
     judged = store(judged.select(*SPAN, "has_variants", "is_repeat"), "judged-stretches")
 
     undecided = judged.where(F.col("has_variants") & ~F.col("is_repeat"))
-    windows = _with_is_repeat(store(_windows(texts, undecided, n_words), "windows"))
+    wanted = store(spans_by_document(undecided), "undecided")
+    involved = texts.join(wanted, DOCUMENT_KEY).join(gone, DOCUMENT_KEY, "left")
+    windows = _with_is_repeat(store(_windows(involved, n_words), "windows"))
     return judged.where("is_repeat").select(*SPAN).union(windows.where("is_repeat").select(*SPAN))

@@ -19,7 +19,9 @@ from chartloom.llm.words import Words
 
 SPAN = [*DOCUMENT_KEY, "first_word", "end_word"]
 
-_REMOVED = pa.struct({"start": pa.int64(), "end": pa.int64(), "n_words": pa.int64()})
+_REMOVED = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "n_words": pa.int64(), "found_by": pa.string()}
+)
 _CUT = pa.struct({"text": pa.binary(), "removed": pa.list_(_REMOVED)})
 
 
@@ -64,12 +66,29 @@ def word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarr
     return origins + starts.to_numpy(), origins + ends.to_numpy()
 
 
-def _cut_chunk(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
-    words = Words(texts)
-    is_cut, text_no = words.covered(*word_ranges(words, spans)), owners(words.bounds)
-    runs = run_starts(is_cut, text_no)
-    gone = is_cut[runs]
-    firsts, lasts = runs[gone], np.append(runs, len(words))[1:][gone] - 1
+def _marked_runs(marks: np.ndarray, text_no: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last word of each run that has one mark other than 0, within a text."""
+    runs = run_starts(marks, text_no)
+    is_marked = marks[runs] != 0
+    return runs[is_marked], np.append(runs, len(marks))[1:][is_marked] - 1
+
+
+def _removed(words: Words, step_no: np.ndarray, steps: pa.Array) -> pa.Array:
+    text_no = owners(words.bounds)
+    firsts, lasts = _marked_runs(step_no, text_no)
+    origins = words.characters_before(words.byte_bounds)[text_no[firsts]]
+    sides = words.starts[firsts], words.ends[lasts]
+    columns = [words.characters_before(side) - origins for side in sides]
+    columns += [lasts + 1 - firsts, steps.take(step_no[firsts] - 1)]
+    removed = pa.StructArray.from_arrays(columns, type=_REMOVED)
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), removed)
+
+
+def _cut_chunk(texts: pa.Array, spans_by_step: pa.StructArray) -> pa.Array:
+    words, steps = Words(texts), [field.name for field in spans_by_step.type]
+    covered = [words.covered(*word_ranges(words, spans)) for spans in spans_by_step.flatten()]
+    step_no, text_no = np.select(covered, range(1, len(steps) + 1)), owners(words.bounds)
+    firsts, lasts = _marked_runs(step_no > 0, text_no)
     starts, ends, row = words.starts[firsts], words.ends[lasts], text_no[firsts]
 
     # One of the gaps around a span goes with it: that with fewer line feeds, or the inner one.
@@ -85,25 +104,23 @@ def _cut_chunk(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     span_bounds = np.searchsorted(firsts, words.bounds)
     kept_bounds = words.byte_bounds - running_sums(highs - lows)[span_bounds]
-    origins = words.characters_before(words.byte_bounds)[row]
-    places = [words.characters_before(side) - origins for side in (starts, ends)]
-    removed = pa.StructArray.from_arrays([*places, lasts + 1 - firsts], type=_REMOVED)
     columns = [
         binary_array(words.data[stays], kept_bounds).cast(pa.binary()),
-        pa.ListArray.from_arrays(span_bounds, removed),
+        _removed(words, step_no, pa.array(steps)),
     ]
     return pa.StructArray.from_arrays(columns, type=_CUT)
 
 
-def cut_out(text: Column, spans: Column) -> Column:
+def cut_out(text: Column, spans_by_step: Column) -> Column:
     """A struct of the ``text`` without the spans, as bytes, and what was ``removed``.
 
-    Spans that overlap or touch are merged. Each has its ``start`` and ``end`` in code points of
-    the original text, and its ``n_words``.
+    ``spans_by_step`` is a struct with an array of spans for each step of a search. A word counts as
+    ``found_by`` the first step that covers it, and such words in a row are one removed span. That
+    has its ``start`` and ``end`` in code points of the original text, and its ``n_words``.
     """
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut_chunk(texts[at], all_spans[at]) for at in chunks(texts)])
 
-    return cut_spans(text, spans)
+    return cut_spans(text, spans_by_step)

@@ -5,7 +5,8 @@ are confirmed by their exact Jaccard similarity and clustered into components, a
 first of a component are removed.
 
 A passage that was pasted into the middle of another paragraph, or that spans parts of several,
-makes no two paragraphs similar. Exact copies of that kind are added by ``repeated_runs``.
+makes no two paragraphs similar. Exact copies of that kind are added by ``repeated_runs``, which
+looks for their first holder among the words that the paragraphs leave.
 """
 
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ from chartloom.llm.spans import SPAN, Spans, cut_out, map_to_spans, spans_by_doc
 from chartloom.llm.words import Words
 from chartloom.workspace import Store, materialize, scratch_tables
 
+# The two steps, as removed spans name them.
+SIMILAR_PARAGRAPH, REPEATED_RUN = "similar_paragraph", "repeated_run"
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -77,14 +81,18 @@ def _cut(docs: DataFrame, rule: PassageRule, id_column: str, text_column: str) -
     """The wrapped documents beside their remaining ``text`` and their ``removed`` spans."""
     texts = keyed_texts(docs, id_column, text_column).where(F.col("id").isNotNull())
     with scratch_tables(docs.sparkSession, "passages") as store:
-        spans = similar_paragraphs(texts, rule, store).select(*SPAN)
+        similar = similar_paragraphs(texts, rule, store)
+        first_cuts = store(spans_by_document(similar), "paragraph-cuts")
+        cuts = first_cuts.withColumnRenamed("spans", SIMILAR_PARAGRAPH)
         if rule.within_paragraphs:
-            spans = spans.union(repeated_runs(texts, rule.min_words, store))
-        cuts = materialize(spans_by_document(spans), "repeated-passages")
+            runs = spans_by_document(repeated_runs(texts, rule.min_words, first_cuts, store))
+            cuts = cuts.join(runs.withColumnRenamed("spans", REPEATED_RUN), DOCUMENT_KEY, "full")
+        by_step = F.struct(*cuts.drop(*DOCUMENT_KEY).columns).alias("spans")
+        cuts = materialize(cuts.select(*DOCUMENT_KEY, by_step), "repeated-passages")
 
+    # Texts without a cut never leave the JVM.
     text, has_cuts = F.col("row")[text_column], F.col("spans").isNotNull()
     marked = keyed_documents(docs, id_column, text_column).join(cuts, DOCUMENT_KEY, "left")
-    # Texts without a cut never leave the JVM.
     cut = marked.withColumn("cut", computed_once(cut_out(F.when(has_cuts, text), F.col("spans"))))
     remaining = F.when(has_cuts, F.col("cut.text").cast("string")).otherwise(text)
     return cut.select("row", remaining.alias("text"), "cut.removed")
@@ -96,15 +104,19 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Cut out of each text the passages that come earlier in the corpus, by id and then place.
+    """Cut out of each text the passages that come earlier in the corpus, so that one copy stays.
 
-    Whole texts are searched, however long. Every row is returned, even if nothing is left of its
-    text. A null or empty text, and that of a document without an id, stays as it is. Rows that are
-    equal in id and text count as one document. An empty table gives an empty one.
+    Earlier is by id, and for paragraphs then by place. A run that repeats inside one document
+    without being a paragraph is left to the quality rules. Whole texts are searched, however long.
+    Every row is returned, even if nothing is left of its text. A null or empty text, and that of a
+    document without an id, stays as it is. Rows that are equal in id and text count as one
+    document. Other columns are passed through unless they are named like a result, and an empty
+    table gives an empty one.
 
     Returns:
         The documents with their remaining text, ``removed_words``, and ``removed_spans``. Each of
-        those has its ``start`` and ``end`` in code points of the original text, and ``n_words``.
+        those has its ``start`` and ``end`` in code points of the original text, ``n_words``, and
+        the step that it was ``found_by``: ``similar_paragraph`` or ``repeated_run``.
     """
     n_removed = F.aggregate("removed.n_words", F.lit(0).cast("long"), lambda n, more: n + more)
     results = {

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chartloom.cli import build_parser, run
-from chartloom.llm.jobs import JOBS, read_documents, read_pages
+from chartloom.llm.jobs import JOBS, read_conversations, read_documents, read_pages
 from tests.llm.texts import ODD_TEXTS, assert_carried, edited, prose, stored, with_clashes
 from tests.support import assert_rows, frame
 
@@ -14,6 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def no_rows(spark, small_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     stored(read_pages(spark, small_tables).limit(0), folder, "pages")
+    stored(read_conversations(spark, small_tables).limit(0), folder, "conversations")
     return stored(read_documents(spark, small_tables).limit(0), folder, "documents")
 
 
@@ -52,6 +53,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), mixed.select("doc_id"))
 
 
+def test_the_passage_stage_leaves_one_copy_even_if_the_first_holder_goes(spark, tmp_path):
+    long, short = prose("long", 500), prose("short", 60)
+    texts = [long, f"{long} {short}", short, f"{prose('own', 70)} {short}"]
+    docs = frame(spark, DOCUMENTS, [(n, text, "en", "a", 0) for n, text in enumerate(texts)])
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path))
+    assert_rows(kept.select("doc_id", "text"), [(0, long), (2, short), (3, prose("own", 70))])
+
+
 def test_the_whole_pipeline_fills_every_sequence_but_the_last(spark, small_tables):
     lengths = corpus_pipeline.run(spark, small_tables).groupBy("sequence_id").sum("length")
     *full, (_, last) = sorted(lengths.collect())

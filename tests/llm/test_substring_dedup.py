@@ -1,5 +1,8 @@
 import random
 from collections import defaultdict
+from itertools import accumulate
+
+from pyspark.sql import functions as F
 
 from chartloom.llm.jobs import deduplicated_passages, read_documents
 from chartloom.llm.repeated_runs import repeated_runs
@@ -27,14 +30,18 @@ from tests.support import assert_rows
 PASSAGE = prose("passage", 80)
 
 
-def repeated_words(texts: dict[int, str | None], n_words: int) -> set[tuple[int, int]]:
-    """Every word, by document and place, of a window that an earlier document has."""
+def repeated_words(texts: dict[int, str | None], n_words: int, gone=frozenset()) -> set[tuple]:
+    """Every word, by document and place, of a window that stays whole in an earlier document."""
     first_holder, found = {}, set()
     for doc_id, text in sorted(texts.items()):
         words = WORD.findall(text or "")
         for start in range(len(words) - n_words + 1):
-            if first_holder.setdefault(" ".join(words[start : start + n_words]), doc_id) != doc_id:
-                found.update((doc_id, place) for place in range(start, start + n_words))
+            window = " ".join(words[start : start + n_words])
+            places = [(doc_id, place) for place in range(start, start + n_words)]
+            if first_holder.get(window, doc_id) != doc_id:
+                found.update(places)
+            elif gone.isdisjoint(places):
+                first_holder[window] = doc_id
     return found
 
 
@@ -60,7 +67,7 @@ def test_worked_examples(spark):
     rows = result.orderBy("doc_id").collect()
     assert [row.text for row in rows] == [expected for _, expected in cases]
     assert [row.removed_words for row in rows[:9]] == [0, 80, 80, 80, 0, 50, 80, 60, 0]
-    assert [tuple(span) for span in rows[1].removed_spans] == [(3, 3 + len(near_copy), 80)]
+    assert [span[:3] for span in rows[1].removed_spans] == [(3, 3 + len(near_copy), 80)]
 
 
 def test_short_lines_form_a_paragraph_until_a_blank_or_long_one(spark):
@@ -89,10 +96,43 @@ def test_repeated_runs_match_a_comparison_of_every_window(spark):
     # Few distinct words give many overlapping repeats, and one run is in a third of the texts.
     texts = [" ".join(chance.choices("abc", k=chance.randrange(60))) for _ in range(600)]
     texts += [f"{prose(n, n % 4)} {prose('hot', 12)}" for n in range(300)] + ODD_TEXTS * 2
+    table, lengths = keyed(documents(spark, texts)), [len(WORD.findall(t or "")) for t in texts]
+    cut_ids = [n for n in range(0, len(texts), 3) if lengths[n] >= 15]
+    spans = F.expr("array(named_struct('first_word', 4, 'end_word', 15))").alias("spans")
+    cuts = table.where(F.col("id").isin(cut_ids)).select("id", "variant", spans)
+    gone = {(doc_id, place) for doc_id in cut_ids for place in range(4, 15)}
     with scratch_tables(spark, "test") as store:
-        spans = repeated_runs(keyed(documents(spark, texts)), 9, store).collect()
-    found = {(row.id, place) for row in spans for place in range(row.first_word, row.end_word)}
-    assert found == repeated_words(dict(enumerate(texts)), 9)
+        runs = repeated_runs(table, 9, cuts, store).collect()
+    found = {(row.id, place) for row in runs for place in range(row.first_word, row.end_word)}
+    assert found - gone == repeated_words(dict(enumerate(texts)), 9, gone) - gone
+
+
+def test_both_steps_together_match_brute_force_and_leave_one_copy(spark):
+    chance, long, short = random.Random(2), prose("long", 500), prose("short", 60)
+    # The first holder of the short passage goes as a whole, for being like the document before it.
+    texts = [long, f"{long} {short}", f"{prose('a', 70)} {short} {prose('b', 70)}", short]
+    stock = [prose(n, chance.choice([50, 70, 400])) for n in range(12)]
+    for n in range(40):
+        lines = (" ".join(chance.sample(stock, chance.choice([1, 1, 2]))) for _ in range(n % 3 + 1))
+        texts.append("\n".join(edited(line, chance.randrange(2), n) for line in lines))
+
+    units = {}
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        starts = accumulate((len(line.split()) for line in lines), initial=0)
+        units |= {(doc_id, start): line for start, line in zip(starts, lines)}
+    followers = [unit for unit, leader in groups_by_all_pairs(units, 5).items() if unit != leader]
+    gone = {(n, start + at) for n, start in followers for at in range(len(units[n, start].split()))}
+    expected = dict.fromkeys(repeated_words(dict(enumerate(texts)), 50, gone), "repeated_run")
+    expected |= dict.fromkeys(gone, "similar_paragraph")
+
+    rows, found = remove_repeated_passages(documents(spark, texts)).collect(), {}
+    for row in rows:
+        for span in row.removed_spans:
+            first = len(texts[row.doc_id][: span.start].split())
+            found |= {(row.doc_id, first + at): span.found_by for at in range(span.n_words)}
+    assert found == expected
+    assert [row.doc_id for row in rows if short in row.text] == [2]
 
 
 def test_no_repeated_passage_of_the_corpus_is_left(spark, medium_tables):
