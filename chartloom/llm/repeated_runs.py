@@ -20,6 +20,7 @@ from chartloom.llm.rows import DOCUMENT_KEY
 from chartloom.llm.spans import SPAN, Spans, map_to_spans, spans_by_document, word_ranges
 from chartloom.llm.words import Words
 from chartloom.operators.lookup import with_group_values
+from chartloom.operators.narrowing import sparse_left_join, split_by_keys
 from chartloom.workspace import Store
 
 
@@ -86,7 +87,7 @@ def repeated_runs(texts: DataFrame, n_words: int, cuts: DataFrame, store: Store)
         cuts: The ``spans_by_document`` that go anyway. Windows wholly in them are not returned.
     """
     gone = cuts.withColumnRenamed("spans", "gone")
-    marked = texts.join(gone, DOCUMENT_KEY, "left")
+    marked = sparse_left_join(texts, gone, DOCUMENT_KEY, store)
     anchored = with_group_values(
         store(_stretches(marked, n_words), "stretches"),
         "anchor",
@@ -103,6 +104,7 @@ def repeated_runs(texts: DataFrame, n_words: int, cuts: DataFrame, store: Store)
 
     undecided = judged.where(F.col("has_variants") & ~F.col("is_repeat"))
     wanted = store(spans_by_document(undecided), "undecided")
-    involved = texts.join(wanted, DOCUMENT_KEY).join(gone, DOCUMENT_KEY, "left")
+    involved, _ = split_by_keys(texts, wanted.select(*DOCUMENT_KEY), store)
+    involved = involved.join(wanted, DOCUMENT_KEY).join(gone, DOCUMENT_KEY, "left")
     windows = _with_is_repeat(store(_windows(involved, n_words), "windows"))
     return judged.where("is_repeat").select(*SPAN).union(windows.where("is_repeat").select(*SPAN))

@@ -24,6 +24,7 @@ from chartloom.llm.jaccard import links_within_tiles, rare_shingle_cells
 from chartloom.llm.minhash import Banding, band_keys, shingle_sets, signatures, tune_bands
 from chartloom.llm.union_find import components
 from chartloom.operators.lookup import lookup, salted_lookup, with_group_values
+from chartloom.operators.narrowing import split_by_keys
 from chartloom.workspace import Store, materialize, scratch_tables
 
 SKETCH = "struct<n_shingles: long, digest_high: long, digest_low: long, bands: array<long>>"
@@ -162,7 +163,8 @@ def _link(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Stor
     rule = similarity.shingle_words, similarity.min_percent
     share = _tile_share(similarity)
     cells, stars = _band_cells(sets, store), None
-    texts = store(texts.join(cells, "node", "left_semi"), "candidates")
+    involved, _ = split_by_keys(texts, cells.select("node"), store)
+    texts = store(involved.join(cells, "node", "left_semi"), "candidates")
 
     def linked(tiles: DataFrame) -> DataFrame:
         links = links_within_tiles(tiles.join(texts.select("node", "text"), "node"), *rule)

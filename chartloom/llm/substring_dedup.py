@@ -23,6 +23,7 @@ from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwra
 from chartloom.llm.similarity import SKETCH, Similarity, group_similar, sketcher
 from chartloom.llm.spans import SPAN, Spans, cut_out, map_to_spans, spans_by_document
 from chartloom.llm.words import Words
+from chartloom.operators.narrowing import sparse_left_join
 from chartloom.workspace import Store, materialize, scratch_tables
 
 # The two steps, as removed spans name them.
@@ -90,9 +91,9 @@ def _cut(docs: DataFrame, rule: PassageRule, id_column: str, text_column: str) -
         by_step = F.struct(*cuts.drop(*DOCUMENT_KEY).columns).alias("spans")
         cuts = materialize(cuts.select(*DOCUMENT_KEY, by_step), "repeated-passages")
 
-    # Texts without a cut never leave the JVM.
+    # Texts without a cut are neither shuffled, nor do they leave the JVM.
     text, has_cuts = F.col("row")[text_column], F.col("spans").isNotNull()
-    marked = keyed_documents(docs, id_column, text_column).join(cuts, DOCUMENT_KEY, "left")
+    marked = sparse_left_join(keyed_documents(docs, id_column, text_column), cuts, DOCUMENT_KEY)
     cut = marked.withColumn("cut", computed_once(cut_out(F.when(has_cuts, text), F.col("spans"))))
     remaining = F.when(has_cuts, F.col("cut.text").cast("string")).otherwise(text)
     return cut.select("row", remaining.alias("text"), "cut.removed")
