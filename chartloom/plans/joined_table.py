@@ -25,7 +25,7 @@ from chartloom.schemas import (
 from chartloom.sources.folder import Records, read_records_to_join, read_table
 from chartloom.sources.measured import measure
 from chartloom.sources.store import Outputs
-from chartloom.workspace import leaves_no_scratch, materialize
+from chartloom.workspace import materialize, scratch_scope
 
 # A stored row's identity, and the refreshes that added it and that last wrote it.
 _BOOKKEEPING = ["row_id", "added_in", "written_in"]
@@ -121,7 +121,6 @@ class JoinedTable:
         self._reports.fold_if_fragmented()
 
 
-@leaves_no_scratch
 def refresh_joined_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -133,10 +132,11 @@ def refresh_joined_table(
     """
     outputs = Outputs(spark, output_dir)
     table, encounters = JoinedTable(outputs), CurrentEncounters(outputs)
-    table.start_from(data_dir)
-    encounters.start_from(data_dir)
-    encounters.apply(read_table(spark, data_dir, ENCOUNTER_REVISIONS))
-    patients = read_table(spark, data_dir, PATIENTS)
-    require_unique(patients, ["id"], PATIENTS.name)
-    table.refresh(read_table(spark, data_dir, OBSERVATION_FEED), encounters, patients)
+    with scratch_scope(spark, "refresh"):
+        table.start_from(data_dir)
+        encounters.start_from(data_dir)
+        encounters.apply(read_table(spark, data_dir, ENCOUNTER_REVISIONS))
+        patients = read_table(spark, data_dir, PATIENTS)
+        require_unique(patients, ["id"], PATIENTS.name)
+        table.refresh(read_table(spark, data_dir, OBSERVATION_FEED), encounters, patients)
     return table.read()
