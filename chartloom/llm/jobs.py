@@ -126,10 +126,14 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = 24) -> Da
     The ``law`` is ``rows``: the shards' counts differ by one at most. A document's shard thus
     depends on the others, so no ``grown_shard`` is promised for a layout with one shard more.
     """
-    return assign_shards(_texts(spark, data_dir), n_shards).select(
+    # Texts are measured where they lie, so that only three numbers per row are shuffled.
+    entries = read_documents(spark, data_dir).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + _ID_BYTES).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
+    )
+    return assign_shards(entries, n_shards).select(
+        *entries.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

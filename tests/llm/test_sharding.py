@@ -1,3 +1,4 @@
+import re
 import zlib
 from bisect import bisect_left
 from collections import Counter
@@ -108,3 +109,11 @@ def test_the_manifest_is_balanced_and_native(spark, small_tables, tmp_path):
         [(n, len(text) + 8, zlib.crc32(text), "rows", None) for n, text in enumerate(contents)],
     )
     assert not any(node in executed_plan(manifest) for node in ["Python", "Arrow", "RDD"])
+
+
+def test_the_manifest_sends_no_text_through_an_exchange(spark, small_tables, capsys):
+    shard_manifest(spark, small_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+    assert not re.search(r"struct\([^()]*\btext, ", plan)
