@@ -45,6 +45,16 @@ def repeated_words(texts: dict[int, str | None], n_words: int, gone=frozenset())
     return found
 
 
+def removed_words(texts, rows) -> dict[tuple[int, int], str]:
+    """The step that removed each word, by document and place."""
+    found = {}
+    for row in rows:
+        for span in row.removed_spans:
+            first = len(WORD.findall(texts[row.doc_id][: span.start]))
+            found |= {(row.doc_id, first + at): span.found_by for at in range(span.n_words)}
+    return found
+
+
 def keyed(docs):
     return keyed_texts(docs, "doc_id", "text")
 
@@ -126,27 +136,25 @@ def test_both_steps_together_match_brute_force_and_leave_one_copy(spark):
     expected = dict.fromkeys(repeated_words(dict(enumerate(texts)), 50, gone), "repeated_run")
     expected |= dict.fromkeys(gone, "similar_paragraph")
 
-    rows, found = remove_repeated_passages(documents(spark, texts)).collect(), {}
-    for row in rows:
-        for span in row.removed_spans:
-            first = len(texts[row.doc_id][: span.start].split())
-            found |= {(row.doc_id, first + at): span.found_by for at in range(span.n_words)}
-    assert found == expected
+    rows = remove_repeated_passages(documents(spark, texts)).collect()
+    assert removed_words(texts, rows) == expected
     assert [row.doc_id for row in rows if short in row.text] == [2]
 
 
 def test_no_repeated_passage_of_the_corpus_is_left(spark, medium_tables):
     texts = dict(read_documents(spark, medium_tables).select("doc_id", "text").collect())
-    repeats = defaultdict(set)
-    for doc_id, place in repeated_words(texts, 50):
-        repeats[doc_id].add(place)
+    rows = deduplicated_passages(spark, medium_tables).collect()
+    found, removed = removed_words(texts, rows), defaultdict(set)
+    in_paragraphs = {word for word, step in found.items() if step == "similar_paragraph"}
+    assert found.keys() == in_paragraphs | repeated_words(texts, 50, in_paragraphs)
+    for doc_id, place in found:
+        removed[doc_id].add(place)
     sharing_anything = {doc_id for doc_id, _ in repeated_words(texts, 10)}
 
-    for row in deduplicated_passages(spark, medium_tables).collect():
-        text, spans = texts[row.doc_id], row.removed_spans
+    for row in rows:
+        text, gone = texts[row.doc_id], removed[row.doc_id]
         words = list(WORD.finditer(text))
-        gone = {n for n, word in enumerate(words) for s in spans if s.start <= word.start() < s.end}
-        assert gone >= repeats[row.doc_id] and len(gone) == row.removed_words
+        assert len(gone) == row.removed_words
         assert WORD.findall(row.text) == [word[0] for n, word in enumerate(words) if n not in gone]
         repeats_itself = len({word[0] for word in words}) < 0.4 * len(words)
         assert row.text == text or row.doc_id in sharing_anything or repeats_itself
