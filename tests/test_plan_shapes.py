@@ -5,6 +5,9 @@ import re
 import pytest
 
 from chartloom.catalog import jobs
+from chartloom.plans.revisions import latest_revisions
+from chartloom.schemas import ENCOUNTER_REVISIONS
+from chartloom.sources.folder import read_table
 from tests.support import executed_plan
 
 
@@ -51,10 +54,10 @@ def test_the_code_filter_reaches_the_scan(spark, small_tables):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(code,8480-6\)", plan)
 
 
-@pytest.mark.parametrize("name", ["latest_readings", "reconcile_encounter_totals"])
-def test_ranked_groups_are_cut_before_the_shuffle(spark, small_tables, name):
-    plan = executed_plan(jobs()[name](spark, small_tables))
-    assert re.search(r"WindowGroupLimit .*Partial", plan)
+def test_ranked_groups_are_cut_before_the_shuffle(spark, small_tables):
+    revisions = read_table(spark, small_tables, ENCOUNTER_REVISIONS)
+    for ranked in (jobs()["latest_readings"](spark, small_tables), latest_revisions(revisions)):
+        assert re.search(r"WindowGroupLimit .*Partial", executed_plan(ranked))
 
 
 @pytest.mark.parametrize("name", ["headline_metrics", "export_clinical_summary", "join_audit"])
