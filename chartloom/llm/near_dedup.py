@@ -11,6 +11,7 @@ from chartloom.llm.rows import DOCUMENT_KEY, keyed_documents, keyed_texts, unwra
 from chartloom.llm.similarity import SKETCH, Similarity, group_similar, sketcher
 from chartloom.operators.joins import repeated_keys
 from chartloom.operators.lookup import lookup
+from chartloom.operators.narrowing import split_by_keys
 
 
 def _grouped(
@@ -64,7 +65,8 @@ def drop_near_duplicates(
     surplus = grouped.where(~leads).select(*DOCUMENT_KEY)
     tied = repeated_keys(grouped.where(leads), DOCUMENT_KEY).select(*DOCUMENT_KEY)
     if tied.isEmpty():
-        return unwrapped(keyed.join(surplus, DOCUMENT_KEY, "left_anti"))
+        doubtful, others = split_by_keys(keyed, surplus)
+        return unwrapped(others.unionByName(doubtful.join(surplus, DOCUMENT_KEY, "left_anti")))
     copies = lookup(keyed, tied, DOCUMENT_KEY, "left_semi").groupBy(*DOCUMENT_KEY)
     chosen = copies.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     untied = lookup(keyed, surplus.union(tied).distinct(), DOCUMENT_KEY, "left_anti")
