@@ -7,9 +7,10 @@ function makes end with its call.
 A stream ends when it has caught up. If the session sets ``spark.chartloom.triggerInterval``, one
 that watches a folder or a loaded table runs until it is stopped.
 
-Files must not change once they lie in a watched folder. A ledger holds each delivery's files
-against what they were, and the whole folder when the stream starts, when it has caught up, and in
-between every ``AUDIT_SECONDS``.
+Files must not change once they lie in a watched folder, or with ``spark.chartloom.settleSeconds``
+once they have rested there that long. A ledger holds each delivery's files against what they were,
+and the whole folder when the stream starts, when it has caught up, and in between every
+``AUDIT_SECONDS``.
 """
 
 import math

@@ -4,6 +4,7 @@ Spark's file source remembers only the names of the files that it has taken. It
 file again, so rows that are added to one would be missing from the results without a word.
 """
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom import filesystem
 from chartloom.operators.frames import no_rows
+from chartloom.operators.reconcile import fingerprint
 from chartloom.sources.store import Outputs
 
 FILE_STATE = ["path", "length", "modificationTime"]
 
+# The session setting for how long a delivery's files must have rested before they are read.
+SETTLE_SECONDS = "spark.chartloom.settleSeconds"
+# A delivery that has not come to rest after this many such waits is put off to the next run.
+MAX_WAITS = 120
+
 
 class SourceChangedError(RuntimeError):
     """What a stream has already read was rewritten, so its results cannot be kept current."""
@@ -35,6 +42,20 @@ def file_states(spark: SparkSession, patterns: str | list[str]) -> DataFrame:
     return spark.read.load(patterns, format="binaryFile", **options).select(*FILE_STATE)
 
 
+def wait_until_settled(files: DataFrame, seconds: float) -> bool:
+    """Whether some ``file_states`` come to stay the same for that long, within ``MAX_WAITS``.
+
+    Two looks at the files are compared, so the storage's clock need not agree with ours.
+    """
+    seen = fingerprint(files)
+    for _ in range(MAX_WAITS):
+        time.sleep(seconds)
+        before, seen = seen, fingerprint(files)
+        if seen == before:
+            return True
+    return False
+
+
 class FileLedger:
     """A stored table of the length and modification time that each file had when it was read.
 
@@ -54,9 +75,14 @@ class FileLedger:
     def reading(self, paths: list[str], label: str) -> Iterator[None]:
         """Enter a delivery's files, and make sure that they stay the same while they are read.
 
-        A delivery that comes again after a failure is held against its first entries.
+        A delivery that comes again after a failure is held against its first entries. With
+        ``SETTLE_SECONDS``, files that are still being copied in are waited for. If they go on
+        changing, ``TimeoutError`` is raised before any is entered, so a later run can take them.
         """
         files = file_states(self._spark, list(map(filesystem.literal_pattern, paths)))
+        seconds = float(self._spark.conf.get(SETTLE_SECONDS, "0"))
+        if seconds and not wait_until_settled(files, seconds):
+            raise TimeoutError(f"Files in {self._pattern} are still being written. Run again later.")
         self._table.append(files.coalesce(1), label)
         yield
         _refuse_any(files.join(self._table.written_as(label), FILE_STATE, "left_anti"))

@@ -7,6 +7,7 @@ import os
 import shutil
 import threading
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -17,7 +18,7 @@ from chartloom.session import overridden
 from chartloom.sources import text_files
 from chartloom.sources.folder import read_table
 from chartloom.sources.store import Outputs
-from chartloom.streaming import arrivals
+from chartloom.streaming import arrivals, ledger
 from chartloom.streaming.landing import stream_ingest_observations
 from chartloom.streaming.ledger import SourceChangedError
 from chartloom.streaming.statistics import stream_code_stats
@@ -156,6 +157,27 @@ def test_a_file_that_was_still_empty_is_not_lost(spark, tmp_path):
         watch(spark, tmp_path)
 
 
+def test_a_file_that_is_being_copied_in_is_waited_for_or_put_off(spark, tmp_path, monkeypatch):
+    arguments = spark, str(tmp_path), str(tmp_path / "out")
+    path = land_csv(tmp_path, "a.csv", [*FIRST, "bp,190", "bp,200", "bp,210"])
+    whole = path.read_bytes()
+    path.write_bytes(whole[:-40])
+
+    def copy_on(_seconds: float) -> None:
+        if (length := path.stat().st_size) < len(whole):
+            path.write_bytes(whole[: length + 10])
+
+    monkeypatch.setattr(ledger, "time", SimpleNamespace(sleep=copy_on))
+    monkeypatch.setattr(ledger, "MAX_WAITS", 3)
+    with overridden(spark, {ledger.SETTLE_SECONDS: 30}):
+        with pytest.raises(Exception, match="still being written"):
+            stream_code_stats(*arguments)
+        assert_rows(stream_code_stats(*arguments), AFTER_BOTH)
+        land_csv(tmp_path, "a.csv", FIRST)
+        with pytest.raises(SourceChangedError):
+            stream_code_stats(*arguments)
+
+
 def test_files_may_be_removed_once_read_and_lie_in_partitions(spark, tmp_path):
     seen, first = [], land_parquet(tmp_path, "units=kg/a", FIRST[:2])
     watch(spark, tmp_path, lambda rows, _: seen.extend(rows.collect()))
