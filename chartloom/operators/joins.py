@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, total
 from chartloom.functions.numbers import percent
-from chartloom.operators.lookup import BUCKET_SALT, bucket_salt, lookup
+from chartloom.operators.lookup import BUCKET_SALT, broadcast_bytes, bucket_salt, lookup
 
 MATCHED = "both"
 UNMATCHED = "left_only"
@@ -43,6 +43,15 @@ def require_unique(df: DataFrame, keys: Sequence[str], table: str = "the table")
         raise DuplicateKeyError(table, keys, [tuple(row) for row in offenders])
 
 
+def _marked(right: DataFrame, right_on: str) -> DataFrame:
+    return right.withColumns({"_key": F.col(right_on), "_matched": F.lit(True)})
+
+
+def right_bytes(right: DataFrame, right_on: str) -> int | None:
+    """The ``broadcast_bytes`` by which ``left_join`` decides whether to broadcast a table."""
+    return broadcast_bytes(_marked(right, right_on))
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -73,10 +82,9 @@ def left_join(
         require_unique(right, [right_on], right_name)
 
     left_names, right_names = ({name: name + suffix for name in shared} for suffix in suffixes)
-    marked = right.withColumns({"_key": F.col(right_on), "_matched": F.lit(True)})
     joined = lookup(
         left.withColumnsRenamed(left_names),
-        marked.withColumnsRenamed(right_names),
+        _marked(right, right_on).withColumnsRenamed(right_names),
         {left_names.get(left_on, left_on): "_key"},
         fact_keys=left_keys,
         null_safe=null_safe,
@@ -94,16 +102,18 @@ def match_counts(indicator: str) -> dict[str, Column]:
 
 
 def _rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(F.col(key).alias("key")).agg(F.count("*").alias(name))
+    return df.groupBy(F.col(key).alias("key"), *bucket_salt(df)).agg(F.count("*").alias(name))
 
 
 def audit_left_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Rows before and after a left join, and why the unmatched ones find no partner.
 
-    Only the counts per key are joined, which gives the same figures as joining the rows.
+    Only the counts per key are joined, which gives the same figures as joining the rows. Tables in
+    the same buckets are counted and joined where they lie; both must then have their salt.
     """
+    salt = bucket_salt(left) or bucket_salt(right)
     keys = _rows_per_key(left, left_on, "n_left").join(
-        _rows_per_key(right, right_on, "n_right"), "key", "left"
+        _rows_per_key(right, right_on, "n_right"), ["key", *salt], "left"
     )
     has_key, matched = F.col("key").isNotNull(), F.col("n_right").isNotNull()
     return keys.agg(

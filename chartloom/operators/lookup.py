@@ -1,6 +1,6 @@
 """The many-to-one join that every job uses: broadcast when small, salted when not."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -152,6 +152,17 @@ def bucket_salt(df: DataFrame) -> list[str]:
     return [BUCKET_SALT] if BUCKET_SALT in df.columns else []
 
 
+def back_in_buckets(df: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Take a bucketed table through a step that shuffles it, and return each row to its bucket.
+
+    The table that it shares its buckets with can then still stay where it lies.
+    """
+    layout, carried = df.schema[BUCKET_SALT].metadata, "_carried_salt"
+    moved = step(df.withColumnRenamed(BUCKET_SALT, carried)).withColumnRenamed(carried, BUCKET_SALT)
+    marked = moved.withMetadata(BUCKET_SALT, layout | {"is_derived": True})
+    return marked.repartition(layout["n_buckets"], key, BUCKET_SALT)
+
+
 def _join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -175,8 +186,10 @@ def _join_in_buckets(
 ) -> DataFrame:
     if bucket_salt(facts) != bucket_salt(dimension):
         raise ValueError(f"Bucketed tables must meet each other first, both with {BUCKET_SALT}.")
-    bucket_bytes = measure_bytes(dimension) // dimension.schema[BUCKET_SALT].metadata["n_buckets"]
-    method = "shuffle_hash" if fits_broadcast(facts.sparkSession, bucket_bytes) else "merge"
+    layout = dimension.schema[BUCKET_SALT].metadata
+    # Measuring a derived table would compute it twice, and a merge join is safe at any size.
+    n_bytes = None if "is_derived" in layout else measure_bytes(dimension) // layout["n_buckets"]
+    method = "shuffle_hash" if fits_broadcast(facts.sparkSession, n_bytes) else "merge"
     pairs = _key_pairs(on) | {BUCKET_SALT: BUCKET_SALT}
     return _join(facts, dimension.hint(method), pairs, how, null_safe).drop(BUCKET_SALT)
 

@@ -7,10 +7,11 @@ from chartloom.functions.columns import present, total
 from chartloom.functions.numbers import is_number, is_text, percent
 from chartloom.functions.times import utc_day
 from chartloom.operators.frames import stack_labelled, union_all
+from chartloom.operators.lookup import bucket_salt
 from chartloom.operators.quality import column_checks, key_uniqueness, text_examples
 from chartloom.plans.lifespan import is_outside_life
-from chartloom.schemas import ENCOUNTER_REVISIONS, OBSERVATIONS
-from chartloom.sources.folder import Records, read_records, read_table
+from chartloom.schemas import ENCOUNTER_REVISIONS, OBSERVATIONS, PATIENTS
+from chartloom.sources.folder import Records, read_keyed, read_records, read_table, read_to_join
 from chartloom.sources.store import Outputs
 
 _N_EXAMPLES = 10
@@ -100,12 +101,12 @@ def quality_by_period(
 
     Values, links and lifespans are always checked; ``checks`` names further conditions to count.
     Rows are reduced to counts per id and period or day before they are joined, so the calendar
-    bounds what any one id, or null, brings to a join.
+    bounds what any one id, or null, brings to a join. Bucketed rows meet their encounters in place.
     """
     unlinked = (
-        rows.groupBy(period, F.col("encounter").alias("id"))
+        rows.groupBy(period, F.col("encounter").alias("id"), *bucket_salt(rows))
         .agg(F.count("*").alias("n_no_encounter"))
-        .join(encounters, "id", "left_anti")
+        .join(encounters, ["id", *bucket_salt(rows)], "left_anti")
     )
 
     checks = {
@@ -132,7 +133,8 @@ def quality_by_period(
 
 def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the observation audits month by month, to see when a problem first appeared."""
-    patients, encounters, observations = read_records(spark, data_dir, keyed=True)
+    patients = read_keyed(spark, data_dir, PATIENTS)
+    encounters, observations = read_to_join(spark, data_dir, keyed=True)
     month = F.trunc(utc_day("observed_at"), "month")
     timed = observations.where(present("observed_at")).withColumn("obs_month", month)
     return quality_by_period(

@@ -18,16 +18,12 @@ from chartloom.operators.joins import (
     match_counts,
     multiplying_keys,
     require_unique,
+    right_bytes,
 )
-from chartloom.operators.lookup import bucket_salt, lookup
+from chartloom.operators.lookup import back_in_buckets, bucket_salt, fits_broadcast, lookup
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
-from chartloom.sources.folder import (
-    Records,
-    read_records,
-    read_records_to_join,
-    read_table,
-    read_to_join,
-)
+from chartloom.sources.buckets import without_salt
+from chartloom.sources.folder import Records, read_records_to_join, read_table, read_to_join
 from chartloom.sources.measured import write_measured
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize, run_together
@@ -47,33 +43,59 @@ def require_unique_ids(records: Records) -> None:
     )
 
 
-def join_records(records: Records) -> DataFrame:
-    """Every observation with all columns of its encounter and its patient.
-
-    The patient is the observation's own, so rows without an encounter still get demographics.
-    The ids must have passed ``require_unique_ids``.
-    """
-    visited = left_join(
-        records.observations,
-        records.encounters,
+def _with_encounters(observations: DataFrame, encounters: DataFrame, keys: DataFrame) -> DataFrame:
+    return left_join(
+        observations,
+        encounters,
         "encounter",
         "id",
         suffixes=("_obs", "_enc"),
         indicator="merge_obs_enc",
         validate=False,
+        left_keys=keys.select("encounter"),
     )
+
+
+def _with_patients(rows: DataFrame, on: str, patients: DataFrame, keys: DataFrame) -> DataFrame:
     return left_join(
-        visited,
-        records.patients,
-        "patient_obs",
+        rows,
+        patients,
+        on,
         "id",
         suffixes=("", "_patient"),
         indicator="merge_patient",
         validate=False,
-        left_keys=records.observations.select("patient"),
+        left_keys=keys.select("patient"),
     )
 
 
+def join_records(records: Records, keys_from: DataFrame | None = None) -> DataFrame:
+    """Every observation with all columns of its encounter and its patient.
+
+    The patient is the observation's own, so rows without an encounter still get demographics.
+    The ids must have passed ``require_unique_ids``.
+
+    Bucketed observations stay where they lie even if the patients are too many to broadcast. The
+    far fewer encounters then fetch their patients and hand them on. Only observations that have no
+    encounter, or not its patient, are shuffled.
+
+    Args:
+        keys_from: A cheaper source of the observations' keys, in which hot ones are looked for.
+    """
+    patients, encounters, observations = records
+    spark, keys = patients.sparkSession, observations if keys_from is None else keys_from
+    visited = _with_encounters(observations, encounters, keys)
+    if not bucket_salt(observations) or fits_broadcast(spark, right_bytes(patients, "id")):
+        return _with_patients(visited, "patient_obs", patients, keys)
+
+    fetch = partial(_with_patients, on="patient", patients=patients, keys=encounters)
+    handed_on = _with_encounters(observations, back_in_buckets(encounters, "id", fetch), keys)
+    # A bare equality would become a further key of the join, which the buckets would not satisfy.
+    is_same = F.coalesce(F.col("patient_obs") == F.col("patient_enc"), F.lit(False))
+    strays = _with_patients(visited.where(~is_same), "patient_obs", patients, keys)
+    return strays.unionByName(handed_on.where(is_same))
+
+
 def join_measures() -> dict[str, Column]:
     """The aggregates over ``join_records`` that ``join_report`` is made of."""
     counts = {
@@ -101,7 +123,7 @@ def denormalize_observations(
     """Write one wide table of each observation with its encounter and patient, and a join report.
 
     Fails if an id repeats, since that would multiply rows. The report is counted during the write.
-    In a folder from ``bucket_records``, the encounters are joined without a shuffle.
+    In a folder from ``bucket_records``, the observations are joined where they lie.
     """
     records, outputs = read_records_to_join(spark, data_dir), Outputs(spark, output_dir)
     _, rows_before = run_together(
@@ -134,14 +156,15 @@ def join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Fails if a patient id or an encounter id repeats.
     """
-    patients, encounters, observations = records = read_records(spark, data_dir)
+    patients, encounters, observations = records = read_records_to_join(spark, data_dir)
     require_unique_ids(records)
+    against_patients = partial(audit_left_join, right=patients, left_on="patient", right_on="id")
     return stack_labelled(
         "join_name",
         {
             "observations_encounters": audit_left_join(observations, encounters, "encounter", "id"),
-            "observations_patients": audit_left_join(observations, patients, "patient", "id"),
-            "encounters_patients": audit_left_join(encounters, patients, "patient", "id"),
+            "observations_patients": against_patients(without_salt(observations, OBSERVATIONS)),
+            "encounters_patients": against_patients(without_salt(encounters, ENCOUNTERS)),
         },
     )
 

@@ -12,11 +12,18 @@ from chartloom.operators.frames import stack_labelled
 from chartloom.operators.lookup import BUCKET_SALT, with_salts
 from chartloom.operators.reconcile import fingerprint, unmatched_rows
 from chartloom.plans.linkage import require_unique_ids
-from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES, Table
+from chartloom.schemas import (
+    ANALYTE_LIMITS,
+    ENCOUNTERS,
+    OBSERVATIONS,
+    PATIENTS,
+    RECORD_TABLES,
+    Table,
+)
 from chartloom.sources.buckets import bucket_of, bucket_path, read_buckets, write_buckets
 from chartloom.sources.editions import new_edition
 from chartloom.sources.export import CsvExport
-from chartloom.sources.folder import read_records, read_table, write_typed
+from chartloom.sources.folder import has_table, read_records, read_table, write_typed
 from chartloom.sources.records import typed_records
 from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_exported, write_export
@@ -82,10 +89,11 @@ def bucket_records(
 ) -> DataFrame:
     """Store the records so that observations meet their encounters without a shuffle.
 
-    Both are bucketed by encounter id into an edition of ``bucketed_records``, which every job can
-    take as its data folder. So the shuffle is paid once, rather than by each job. The report gives
-    per table the stored rows, those ``n_spread`` to further buckets because their encounter is hot
-    or null, and the rows of the largest bucket. Fails if an id repeats or a row is lost.
+    Both are bucketed by encounter id into an edition of ``bucketed_records``. That also gets the
+    patients and any ``analyte_limits``, so every job on those tables can take it as its data
+    folder, and the shuffle is paid once. The report gives per table the stored rows, those
+    ``n_spread`` to further buckets because their encounter is hot or null, and the rows of the
+    largest bucket. Fails if an id repeats or a row is lost.
     """
     patients, encounters, observations = records = read_records(spark, data_dir)
     require_unique_ids(records)
@@ -97,6 +105,8 @@ def bucket_records(
     with new_edition(spark, f"{Outputs(spark, output_dir).path}/bucketed_records") as folder:
         writes = (partial(write_buckets, df, folder, t, n_buckets) for df, t in zip(salted, tables))
         run_together(spark, partial(write_typed, patients, folder, PATIENTS.name), *writes)
+        if has_table(spark, data_dir, ANALYTE_LIMITS):
+            write_typed(read_table(spark, data_dir, ANALYTE_LIMITS), folder, ANALYTE_LIMITS.name)
         for table in tables:
             if read_table(spark, folder, table).count() != records.by_name()[table.name].count():
                 raise RuntimeError(f"Bucketing changed the number of {table.name}.")

@@ -10,12 +10,14 @@ from chartloom.functions.columns import or_zero, present, total
 from chartloom.functions.numbers import breached_side, percent, to_number
 from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import first_per_group, frequencies
-from chartloom.operators.frames import constant_rows, repeat_rows
-from chartloom.operators.lookup import lookup
+from chartloom.operators.frames import constant_rows, repeat_rows, union_all
+from chartloom.operators.joins import UNMATCHED
+from chartloom.operators.lookup import bucket_salt, lookup
 from chartloom.plans.lifespan import is_outside_life
-from chartloom.plans.linkage import require_unique_ids
+from chartloom.plans.linkage import join_records, require_unique_ids
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATIONS
-from chartloom.sources.folder import Records, read_records, read_table
+from chartloom.sources.buckets import shares_to_group
+from chartloom.sources.folder import Records, read_records_to_join, read_table
 from chartloom.sources.measured import write_measured
 from chartloom.sources.store import Outputs
 from chartloom.workspace import leaves_no_scratch, materialize
@@ -27,8 +29,8 @@ _TOLERANCE = 1e-9
 def _checks() -> dict[str, Column]:
     """The review flags that need the encounter, the patient, the limits and the usual units."""
     checks = {
-        "no_encounter": F.col("has_encounter").isNull(),
-        "no_patient": F.col("has_patient").isNull(),
+        "no_encounter": F.col("merge_obs_enc") == UNMATCHED,
+        "no_patient": F.col("merge_patient") == UNMATCHED,
         "other_patient": F.col("patient") != F.col("visitor"),
         "outside_life": is_outside_life(utc_day("observed_at")),
         "implausible": breached_side("value_num", "low_limit", "high_limit").isNotNull(),
@@ -43,23 +45,29 @@ def _usual_units(observations: DataFrame) -> DataFrame:
     return materialize(usual.select("code", F.col("units").alias("usual_units")), "usual-units")
 
 
+def _distinct_and_linked(records: Records) -> DataFrame:
+    """Each distinct observation with its further ``n_copies``, its visitor and its lifespan."""
+    patients, encounters, observations = records
+    visits = encounters.select("id", "patient", *bucket_salt(encounters))
+    lives = patients.select("id", "birthdate", "deathdate")
+    equal_rows = observations.groupBy(*OBSERVATIONS.columns, *bucket_salt(observations))
+    counted = equal_rows.agg((F.count("*") - 1).alias("n_copies"))
+    linked = join_records(Records(lives, visits, counted), keys_from=observations)
+    return linked.withColumnsRenamed({"patient_obs": "patient", "patient_enc": "visitor"})
+
+
 def flagged(records: Records, limits: DataFrame) -> DataFrame:
     """Every observation with ``value_num`` and a flag for each check. The ids must be unique.
 
     Equal rows are counted and checked once, and only then repeated, all but one as ``is_copy``.
     """
     patients, encounters, observations = records
-    visits = encounters.select("id", F.col("patient").alias("visitor"))
-    lives = patients.select("id", "birthdate", "deathdate")
-    dimensions = [
-        ("encounter", "id", visits.withColumn("has_encounter", F.lit(True))),
-        ("patient", "id", lives.withColumn("has_patient", F.lit(True))),
-        ("code", "code", limits),
-        ("code", "code", _usual_units(observations)),
-    ]
-    rows = observations.groupBy(*OBSERVATIONS.columns).agg((F.count("*") - 1).alias("n_copies"))
-    for name, key, dimension in dimensions:
-        rows = lookup(rows, dimension, {name: key}, fact_keys=observations.select(name))
+    rows = union_all(
+        _distinct_and_linked(Records(patients, *share))
+        for share in shares_to_group(encounters, observations)
+    )
+    for per_code in (limits, _usual_units(observations)):
+        rows = lookup(rows, per_code, ["code"], fact_keys=observations.select("code"))
     checks = _checks()
     rows = rows.withColumn("value_num", to_number("value_text")).withColumns(checks)
     kept = [*OBSERVATIONS.columns, "n_copies", "value_num", *checks]
@@ -79,9 +87,10 @@ def flag_observations(
     """Write every observation with its number and a review flag for each check that it fails.
 
     Beside the table goes the share of rows per flag. The job fails if a patient or an encounter
-    id repeats, or if the table has not exactly the rows of its input.
+    id repeats, or if the table has not exactly the rows of its input. In a folder from
+    ``bucket_records``, most rows are counted and checked where they lie.
     """
-    records, outputs = read_records(spark, data_dir), Outputs(spark, output_dir)
+    records, outputs = read_records_to_join(spark, data_dir), Outputs(spark, output_dir)
     require_unique_ids(records)
     rows = flagged(records, read_table(spark, data_dir, ANALYTE_LIMITS))
     flags = {flag: F.count_if(flag) for flag in ("is_copy", *_checks())}

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom import filesystem
-from chartloom.operators.lookup import BUCKET_SALT
+from chartloom.operators.lookup import BUCKET_SALT, bucket_salt
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, Table
+from chartloom.workspace import materialize
 
 # The column by which each table is bucketed.
 BUCKET_KEYS = {ENCOUNTERS: "id", OBSERVATIONS: "encounter"}
@@ -64,6 +65,30 @@ def read_buckets(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def without_salt(rows: DataFrame, table: Table) -> DataFrame:
-    """The table that ``read_buckets`` holds, as it was before it was bucketed."""
-    originals = rows.where(F.col(BUCKET_SALT) == 0) if table == ENCOUNTERS else rows
+    """A table as it was before it was bucketed, if it ever was."""
+    has_copies = table == ENCOUNTERS and bucket_salt(rows)
+    originals = rows.where(F.col(BUCKET_SALT) == 0) if has_copies else rows
     return originals.drop(BUCKET_SALT)
+
+
+def shares_to_group(
+    encounters: DataFrame, observations: DataFrame
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Pairs of both tables, among which the observations are shared out by their encounter.
+
+    In each, grouping by the encounter and any ``bucket_salt`` gives whole groups. Observations
+    whose encounter lies in one bucket stay there, and are grouped without a shuffle. Those of a hot
+    or null one were spread over several, and come as ordinary rows with just their encounters.
+    """
+    if not bucket_salt(observations):
+        return [(encounters, observations)]
+    key_hash, salt = F.xxhash64(BUCKET_KEYS[OBSERVATIONS]), F.col(BUCKET_SALT)
+    hashes = observations.where(salt > 0).select(key_hash.alias("_spread_hash")).distinct()
+    # These were among the writer's ``hot_keys``, of which there are a few per shuffle partition.
+    spread = F.broadcast(materialize(hashes, "spread-keys"))
+    is_spread = key_hash == F.col("_spread_hash")
+    hot = encounters.where(salt == 1), observations.join(spread, is_spread, "left_semi")
+    return [
+        (encounters, observations.join(spread, is_spread, "left_anti")),
+        tuple(rows.drop(BUCKET_SALT) for rows in hot),
+    ]

@@ -64,6 +64,12 @@ def is_curated(spark: SparkSession, data_dir: str, table: Table) -> bool:
     return is_plain or bucket_path(spark, data_dir, table) is not None
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether the folder holds the table, in any form."""
+    paths = (f"{data_dir}/{table.name}{ending}" for ending in ("", ".csv", "_csv.parquet"))
+    return is_curated(spark, data_dir, table) or any(map(partial(filesystem.exists, spark), paths))
+
+
 def write_typed(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write a table into a data folder that lacks it, and return its rows as stored."""
     path = f"{data_dir}/{name}.parquet"

@@ -1,18 +1,27 @@
 """Tables that are laid out for their joins and lookups. The records are made up for the test."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartloom.catalog import jobs
-from chartloom.operators.joins import DuplicateKeyError
-from chartloom.operators.lookup import HOT_KEY_ROWS, lookup
+from chartloom.operators.joins import DuplicateKeyError, audit_left_join
+from chartloom.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS, lookup
 from chartloom.plans.linkage import denormalize_observations, join_records
 from chartloom.plans.publishing import bucket_records
 from chartloom.plans.revisions import upsert_encounters
-from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS, RECORD_TABLES
+from chartloom.schemas import (
+    ANALYTE_LIMITS,
+    ENCOUNTER_REVISIONS,
+    ENCOUNTERS,
+    OBSERVATION_FEED,
+    OBSERVATIONS,
+    PATIENTS,
+    RECORD_TABLES,
+)
 from chartloom.session import overridden
 from chartloom.sources import store
 from chartloom.sources.editions import current_edition, new_edition
@@ -35,12 +44,15 @@ from tests.support import (
 def bucketed(spark, odd_tables, tmp_path_factory) -> str:
     """The odd tables in buckets, with many keys taken as hot."""
     folder = tmp_path_factory.mktemp("bucketed") / "it's here"
-    for table in RECORD_TABLES:
+    for table in (*RECORD_TABLES, ANALYTE_LIMITS):
         rows = read_table(spark, odd_tables, table).repartition(4)
         rows.write.parquet(str(folder / f"{table.name}.parquet"))
     with overridden(spark, NOTHING_IS_SMALL):
         bucket_records(spark, str(folder), str(folder), n_buckets=5)
-    return current_edition(spark, str(folder / "bucketed_records"))
+    edition = current_edition(spark, str(folder / "bucketed_records"))
+    for table in (OBSERVATION_FEED, ENCOUNTER_REVISIONS):
+        shutil.copy(f"{odd_tables}/{table.name}.parquet", edition.removeprefix("file:"))
+    return edition
 
 
 def test_bucketed_tables_read_back_as_they_were_and_leave_no_entry(spark, odd_tables, bucketed):
@@ -57,12 +69,58 @@ def test_bucketed_tables_read_back_as_they_were_and_leave_no_entry(spark, odd_ta
         "relink_observations",
         "top_codes_by_encounter_class",
         "stream_code_stats",
+        "join_audit",
+        "monthly_quality_trend",
+        "flag_observations",
     ],
 )
 def test_jobs_give_the_same_on_buckets(spark, odd_tables, bucketed, name):
     assert_matches_sql(jobs()[name](spark, bucketed), odd_tables, name)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["denormalize_observations", "refresh_joined_table"])
+def test_patients_that_encounters_hand_on_are_the_right_ones(spark, odd_tables, bucketed, name):
+    assert_matches_sql(jobs()[name](spark, bucketed), odd_tables, name)
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, tmp_path_factory) -> tuple[str, str]:
+    """Plain and bucketed folders of 40,000 observations, some repeated or wrongly linked."""
+    folder = tmp_path_factory.mktemp("crowded")
+    observations = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "IF(id % 20 = 0, NULL, string(id % 500)) AS encounter",
+        "string(IF(id % 100 = 1, 2, id % 250)) AS patient",
+        "string(IF(id % 40 < 2, id % 1000, id)) AS value_text",
+    )
+    observations.to(OBSERVATIONS.schema).write.parquet(str(folder / "observations.parquet"))
+    write_table(folder, ENCOUNTERS, ({"id": str(n), "patient": str(n % 250)} for n in range(499)))
+    write_table(folder, PATIENTS, ({"id": str(n), "income": n} for n in range(240)))
+    write_table(folder, ANALYTE_LIMITS, [])
+    with overridden(spark, {HOT_KEY_ROWS: 800, "spark.sql.files.minPartitionNum": 8}):
+        bucket_records(spark, str(folder), str(folder), n_buckets=4)
+    return str(folder), current_edition(spark, str(folder / "bucketed_records"))
+
+
+@pytest.mark.parametrize("name", ["denormalize_observations", "flag_observations"])
+def test_most_observations_stay_put_though_patients_cannot_be_broadcast(spark, crowded, name):
+    plain, buckets = crowded
+    only_rules_are_small = {BROADCAST_BYTES: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, only_rules_are_small), records_shuffled(spark) as n_shuffled:
+        result = jobs()[name](spark, buckets)
+    assert n_shuffled() < 40_000 / 5
+    assert_matches_sql(result, plain, name)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_audit_of_a_bucketed_join_shuffles_one_row_per_bucket(spark, crowded):
+    encounters, observations = read_to_join(spark, crowded[1])
+    with records_shuffled(spark) as n_shuffled:
+        (audit,) = audit_left_join(observations, encounters, "encounter", "id").collect()
+    assert n_shuffled() == 4
+    assert (audit.rows_after, audit.n_null_key, audit.n_orphan) == (40_000, 2000, 80)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_without_broadcasts_there_is_no_exchange_under_the_encounter_join(spark, bucketed):
     plan = executed_plan(join_records(read_records_to_join(spark, bucketed)))
