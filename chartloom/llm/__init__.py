@@ -7,7 +7,7 @@ Each operator is a module of functions from DataFrames to DataFrames:
 - ``near_dedup``, ``substring_dedup``: removing repeated documents and passages.
 - ``mixing``, ``packing``, ``sharding``: arranging what is left for training.
 - ``collocations``: finding the set phrases of each language.
-- ``conversation_repair``, ``chat_windows``: from raw conversations to training examples.
+- ``conversation_repair``, ``chat_windows``, ``chat_examples``: from raw turns to training examples.
 
 ``jobs`` applies them to the tables of a data folder. Operators take column names as parameters.
 Those that add columns pass all others through, replacing any that is named like a result column.

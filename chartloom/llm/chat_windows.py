@@ -42,7 +42,7 @@ from chartloom.operators.frames import union_all
 _SPANS = "array<struct<start: int, end: int>>"
 _WINDOWS = (
     "windows array<struct<text: string, token_ids: binary, n_tokens: int, n_repeated: int, "
-    f"loss_spans: {_SPANS}, loss_token_spans: {_SPANS}>>"
+    f"n_lead_tokens: int, loss_spans: {_SPANS}, loss_token_spans: {_SPANS}>>"
 )
 
 
@@ -170,6 +170,7 @@ def _window(turns: Sequence[_Turn], is_answer: Sequence[bool], span: Span) -> di
     n_chars = n_tokens = 0
     for place in places:
         turn = turns[place]
+        n_lead_tokens = n_tokens + turn.token_loss[0]
         if is_answer[place] and place in span.new:
             loss_spans.append(tuple(n_chars + side for side in turn.loss))
             loss_token_spans.append(tuple(n_tokens + side for side in turn.token_loss))
@@ -180,6 +181,7 @@ def _window(turns: Sequence[_Turn], is_answer: Sequence[bool], span: Span) -> di
         "token_ids": b"".join(turns[place].token_ids for place in places),
         "n_tokens": n_tokens,
         "n_repeated": len(span.repeated),
+        "n_lead_tokens": n_lead_tokens,
         "loss_spans": loss_spans,
         "loss_token_spans": loss_token_spans,
     }
@@ -213,7 +215,7 @@ def format_chats(
     Rows are taken by turn number, nulls first, and equal numbers by role and text. A repeated row
     is two turns, a null role or text is empty, and rows without an id are one conversation. A
     first turn of the role ``system`` opens every window. No turn is ever cut or left out: one that
-    is too long for the budget gets a window of its own, which its ``n_tokens`` gives away. Other
+    is too long for the budget gets a window of its own, which ``training_examples`` cuts. Other
     columns are ignored, and an empty table gives an empty one.
 
     Args:
@@ -225,7 +227,8 @@ def format_chats(
         A row per conversation, or per ``part`` of its ``n_parts`` if it is very long, with
         ``conv_id`` and its ``windows``. Each has its ``text``; ``token_ids``, as little-endian
         32-bit integers; ``n_tokens``; ``n_repeated``, its leading turns that an earlier window
-        had; and the mask as ``loss_spans`` in code points and as ``loss_token_spans``, from 0.
+        had; ``n_lead_tokens``, those before the text of its last turn; and the mask as
+        ``loss_spans`` in code points and as ``loss_token_spans``, from 0.
     """
     path = tokenizer_path or default_tokenizer_path()
     vocabulary = Tokenizer.from_file(path)

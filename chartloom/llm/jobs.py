@@ -10,6 +10,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.llm.chat_examples import training_examples
 from chartloom.llm.chat_windows import WindowBudget, format_chats, training_windows
 from chartloom.llm.collocations import PhraseRule, best_phrases, score_phrases
 from chartloom.llm.conversation_repair import repair_conversations, repair_totals, repaired_turns
@@ -168,6 +169,14 @@ def chat_windows(
     return training_windows(format_chats(turns, budget, tokenizer_path=tokenizer_path))
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, max_tokens: int = 1024, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Turn the conversations into input ids and labels, of which none exceeds the budget."""
+    windows = chat_windows(spark, data_dir, max_tokens, tokenizer_path)
+    return training_examples(windows, WindowBudget(max_tokens))
+
+
 JOBS = (
     archived_pages,
     url_verdicts,
@@ -182,6 +191,7 @@ JOBS = (
     phrase_collocations,
     repaired_conversations,
     chat_windows,
+    chat_examples,
 )
 
 
