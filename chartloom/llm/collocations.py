@@ -68,13 +68,17 @@ def phrase_counts(
     texts = docs.select(lang.alias("lang"), column(text_column).alias("text"))
     names = [f"word_{place}" for place in range(1, rule.max_words + 1)]
     windows = longest_windows(fragment_counts(texts, rule.min_count, rule.max_words), names)
+    # The longest phrases are counted in full by now, so a rare one only adds to its prefixes.
+    is_frequent = F.col("n") >= rule.min_count
+    windows = windows.withColumn(names[-1], F.when(is_frequent, F.col(names[-1])))
     n_words = rule.max_words - sum(map(F.grouping, names), F.lit(0))
     prefixes = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), n_words.alias("n_words"))
-    # Neither padding nor the empty word that stands for a rare one makes a phrase.
-    is_phrase = F.get(F.array(*names), F.col("n_words") - 1) != ""
-    is_wanted = (F.col("n_words") == 0) | is_phrase & (F.col("n") >= rule.min_count)
-    phrase = F.concat_ws(" ", *names).alias("phrase")
-    return prefixes.where(present("lang") & is_wanted).select("lang", phrase, "n_words", "n")
+    # Neither padding nor the empty word that stands for a rare one makes a phrase. This test is
+    # kept apart from that of the count, so that Spark applies it before the prefixes are shuffled.
+    is_total = F.col("n_words") == 0
+    is_phrase = is_total | (F.get(F.array(*names), F.col("n_words") - 1) != "")
+    wanted = prefixes.where(present("lang") & is_phrase).where(is_total | is_frequent)
+    return wanted.select("lang", F.concat_ws(" ", *names).alias("phrase"), "n_words", "n")
 
 
 def _leading_words(n_words: Column) -> Column:

@@ -14,7 +14,14 @@ from chartloom.llm.phrase_sieve import build_sieve, fragment_counts
 from chartloom.operators.lookup import BROADCAST_BYTES
 from chartloom.session import overridden
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
-from tests.support import NOTHING_IS_SMALL, assert_rows, executed_plan, frame, query
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_rows,
+    executed_plan,
+    frame,
+    query,
+    records_shuffled,
+)
 
 DOCS = "lang string, text string"
 
@@ -107,6 +114,15 @@ def test_windows_come_from_lead_and_all_counts_from_one_rollup(spark):
     assert [plan.count(f" {step} ") for step in ("Generate", "Expand", "Exchange")] == [1, 1, 3]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_padding_and_rare_longest_phrases_stay_out_of_the_rollup_shuffle(spark):
+    text = ".".join(f"a{n} b{n} c{n} d{n} e{n}" for n in range(100))
+    with records_shuffled(spark) as n_shuffled:
+        assert_rows(phrase_counts(frame(spark, DOCS, [("en", text)])), [("en", "", 0, 500)])
+    n_fragments, n_windows, n_prefixes, most_totals = 100, 500, 100 * (5 + 4 + 3 + 2), 20
+    assert n_shuffled() <= n_fragments + n_windows + n_prefixes + most_totals
+
+
 def test_the_sieve_keeps_its_limit_and_spares_most_of_the_shuffle(spark, medium_tables):
     texts = read_documents(spark, medium_tables).select("lang", "text")
     sizes = F.sum(F.col("n") * F.col("n_starts")), F.sum("n_starts")
