@@ -82,7 +82,7 @@ class FileLedger:
         files = file_states(self._spark, list(map(filesystem.literal_pattern, paths)))
         seconds = float(self._spark.conf.get(SETTLE_SECONDS, "0"))
         if seconds and not wait_until_settled(files, seconds):
-            raise TimeoutError(f"Files in {self._pattern} are still being written. Run again later.")
+            raise TimeoutError(f"Files in {self._pattern} are still being written. Try later.")
         self._table.append(files.coalesce(1), label)
         yield
         _refuse_any(files.join(self._table.written_as(label), FILE_STATE, "left_anti"))
