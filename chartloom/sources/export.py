@@ -130,9 +130,13 @@ class CsvExport:
 
         A carriage return at the very end of a record is taken for a part of its line end.
         """
-        records = _without_final_return(join_continued_lines(self.lines), "line_text")
+        return replace(self, lines=join_continued_lines(self.lines)).without_final_returns()
+
+    def without_final_returns(self) -> "CsvExport":
+        """The same export, without the carriage returns that splitting at line feeds has left."""
+        lines = _without_final_return(self.lines, "line_text")
         headers = _without_final_return(self.headers, "header_text")
-        return replace(self, lines=records, headers=headers)
+        return replace(self, lines=lines, headers=headers)
 
     def with_repeats_numbered(self) -> "CsvExport":
         """The same export, with a name of its own for every column of a header."""

@@ -10,7 +10,8 @@ that watches a folder or a loaded table runs until it is stopped.
 Files must not change once they lie in a watched folder, or with ``spark.chartloom.settleSeconds``
 once they have rested there that long. A ledger holds each delivery's files against what they were,
 and the whole folder when the stream starts, when it has caught up, and in between every
-``AUDIT_SECONDS``.
+``AUDIT_SECONDS``. With ``spark.chartloom.followAppends``, CSV files may grow, and their further
+lines are delivered like new files.
 """
 
 import math
@@ -26,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chartloom import filesystem
 from chartloom.operators.frames import no_rows
 from chartloom.schemas import Table
+from chartloom.session import is_enabled
 from chartloom.sources.buckets import bucket_path
 from chartloom.sources.commits import Commit
 from chartloom.sources.export import CsvExport
@@ -41,6 +43,7 @@ from chartloom.sources.folder import (
 from chartloom.sources.loaded import LoadedTable
 from chartloom.sources.records import checked_records
 from chartloom.sources.store import Outputs, StoredTable
+from chartloom.streaming.growth import FOLLOW_APPENDS, GrowingFiles
 from chartloom.streaming.ledger import FileLedger, SourceChangedError
 from chartloom.workspace import scratch_scope
 
@@ -128,7 +131,13 @@ class Arrivals:
         return self._run(source, columns, apply)
 
     def for_new_csv(self, path: str, apply: OnExport, numbered: bool) -> None:
-        """Call ``apply`` on the CSV files that are new in a folder, or on a single one once."""
+        """Call ``apply`` on the CSV files that are new in a folder, or on a single one once.
+
+        With ``FOLLOW_APPENDS``, it is also called on the lines that are added to either.
+        """
+        if is_enabled(self._spark, FOLLOW_APPENDS):
+            self._require_same(path, "growing-csv")
+            return self._follow(path, apply)
         on_files = as_exports(self._spark, apply, numbered=numbered)
         if filesystem.is_folder(self._spark, path):
             self._require_same(path, "csv-folder")
@@ -186,6 +195,24 @@ class Arrivals:
             self._for_new_files(folder, apply_on_record)
             ledger.require_read(waiting)
 
+    def _follow(self, path: str, apply: OnExport) -> None:
+        """Deliver the new lines of CSV files.
+
+        Spark's file source never returns to a file, so a source of bare ticks numbers, times and
+        repeats these deliveries. Unless it runs on, it gives one new tick per run.
+        """
+        files = GrowingFiles(self._outputs, self._name, path, MAX_FILES_PER_DELIVERY)
+        interval = self._spark.conf.get(TRIGGER_INTERVAL, None)
+
+        def apply_to_added(_tick: DataFrame, number: int) -> None:
+            if export := files.delivery(delivery_label(number)):
+                apply(export, number)
+
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        self._deliver(ticks, apply_to_added, interval)
+        while files.is_behind and not interval:
+            self._deliver(ticks, apply_to_added, interval)
+
     def _require_same(self, source: str, version: str) -> None:
         """Note the source's version on the first run, and refuse any other on later ones."""
         folder = f"{self._checkpoint}_source"
@@ -228,7 +255,15 @@ class Arrivals:
             # By default, a file that is moved in with a timestamp over a week old is never read.
             maxFileAge="36500d",
         )
+        self._deliver(stream.select(*columns), apply, interval, wait)
 
+    def _deliver(
+        self,
+        stream: DataFrame,
+        apply: OnRows,
+        interval: str | None,
+        wait: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination,
+    ) -> None:
         refusals = []
 
         def apply_and_tidy(delivery: DataFrame, number: int) -> None:
@@ -241,7 +276,7 @@ class Arrivals:
                 raise
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.select(*columns).writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
         query = writer.start(checkpointLocation=self._checkpoint)
         try:
             wait(query)

@@ -85,7 +85,7 @@ class FileLedger:
             raise TimeoutError(f"Files in {self._pattern} are still being written. Try later.")
         self._table.append(files.coalesce(1), label)
         yield
-        _refuse_any(files.join(self._table.written_as(label), FILE_STATE, "left_anti"))
+        refuse_any(files.join(self._table.written_as(label), FILE_STATE, "left_anti"))
         self._table.fold_if_fragmented()
 
     def require_unchanged(self) -> None:
@@ -99,9 +99,10 @@ class FileLedger:
         This also finds one that the stream passed over because it was still empty.
         """
         entries = self._table.read() if self._table.exists() else no_rows(self._spark, files.schema)
-        _refuse_any(files.join(entries, FILE_STATE, "left_anti"))
+        refuse_any(files.join(entries, FILE_STATE, "left_anti"))
 
 
-def _refuse_any(changed: DataFrame) -> None:
+def refuse_any(changed: DataFrame) -> None:
+    """Raise ``SourceChangedError`` for the first ``path`` of these files, if there are any."""
     if first := changed.orderBy("path").first():
         raise SourceChangedError(first.path)
