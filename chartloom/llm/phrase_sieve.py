@@ -4,6 +4,10 @@ No phrase is more frequent than any of its parts. So a first pass counts all run
 words in a table of shared counters (Park, Chen and Yu, "An effective hash-based algorithm for
 mining association rules", 1995). A run whose counter stays under the minimum is surely rare, and
 no window needs to reach across it. Collisions only let more through, so no count changes.
+
+The counters stay spread over the tasks, and only the *sieve*, a bit for each, is broadcast. Once
+that would outgrow the limit, a bit stands for several counters and is set if any of them is full.
+So the sieve needs room for the distinct frequent runs only, not for all the rare ones.
 """
 
 import math
@@ -42,9 +46,10 @@ _SIEVED_SIZES = (1, 2, 3)
 _BYTES_PER_RUN = 2.5
 # Rare runs alone should fill a counter to this share of the minimum count.
 _TARGET_LOAD = 0.25
-# Counters are added up in blocks, within which 16 bits address them.
-_BLOCK_BITS = 16
-_BLOCK_COUNTERS = 2**_BLOCK_BITS
+# The sieve is built in blocks of this many bits, whose counters one task adds up.
+_BLOCK_BITS = 2**16
+# With this many counters to a bit, those of a block take 128 MiB.
+_MAX_DEPTH = 256
 _RUNS_PER_FLUSH = 4_000_000
 # The most windows that start in one fragment, which keeps fragments short in any text.
 _MAX_STARTS = 32
@@ -64,11 +69,18 @@ class _Pieces:
         languages = span_hashes(names, name_bounds[:-1], name_bounds[1:])
         self._languages = np.repeat(languages, np.diff(self.words.bounds))
 
-    def counters(self, n_words: int, n_counters: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every run of ``n_words`` within a piece, and that run's counter."""
+    def runs(self, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every run of ``n_words`` within a piece, and that run's hash."""
         starts = np.flatnonzero(self.places + n_words <= self.piece_ends)
-        hashes = self.words.rolling.of(starts, starts + n_words) + self._languages[starts]
-        return starts, ((hashes >> 32) * n_counters >> 32).astype(np.uint32)
+        return starts, self.words.rolling.of(starts, starts + n_words) + self._languages[starts]
+
+
+def _bit_of(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    return (hashes >> 32) * n_bits >> 32
+
+
+def _index_type(n_places: int) -> np.dtype:
+    return np.min_scalar_type(n_places - 1)
 
 
 def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,17 +89,26 @@ def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Counters:
-    """The steps by which tasks fill a table of counters that none of them holds."""
+    """The steps by which tasks fill a table of counters that none of them holds.
+
+    Attributes:
+        depth: The counters behind each bit of the sieve, a power of two.
+    """
 
     n_blocks: int
+    depth: int
     min_count: int
 
+    @property
+    def per_block(self) -> int:
+        return _BLOCK_BITS * self.depth
+
     def hits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For some texts, rows of a ``block`` and the counters there that their runs hit."""
         pending = []
         for rows in _in_chunks(batches):
-            pieces, n_counters = _Pieces(rows), self.n_blocks * _BLOCK_COUNTERS
-            pending += [pieces.counters(size, n_counters)[1] for size in _SIEVED_SIZES]
+            pieces = _Pieces(rows)
+            pending += [self._counter_of(pieces.runs(size)[1]) for size in _SIEVED_SIZES]
             if sum(map(len, pending)) >= _RUNS_PER_FLUSH:
                 yield self._by_block(pending)
                 pending = []
@@ -95,44 +116,52 @@ class _Counters:
             yield self._by_block(pending)
 
     def full(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From ``hits`` in order of block, a bit for each counter that reaches the minimum."""
+        """From ``hits`` in order of block, the bits that have a counter at the minimum."""
         rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["hits"]))
         for block, parts in groupby(rows, itemgetter(0)):
-            counts = np.zeros(_BLOCK_COUNTERS, np.int64)
+            counts = np.zeros(self.per_block, np.int64)
             for _, hits in parts:
-                np.add.at(counts, np.frombuffer(hits.as_buffer(), np.uint16), 1)
-            bits = np.packbits(counts >= self.min_count, bitorder="little")
+                np.add.at(counts, np.frombuffer(hits.as_buffer(), _index_type(len(counts))), 1)
+            is_set = (counts >= self.min_count).reshape(_BLOCK_BITS, self.depth).any(axis=1)
+            bits = np.packbits(is_set, bitorder="little")
             yield pa.record_batch({"block": [block], "bits": [bits.tobytes()]})
 
+    def _counter_of(self, hashes: np.ndarray) -> np.ndarray:
+        bits = _bit_of(hashes, self.n_blocks * _BLOCK_BITS)
+        counters = bits * self.depth + (hashes & (self.depth - 1))
+        return counters.astype(np.uint32 if self.n_blocks * self.per_block <= 2**32 else np.uint64)
+
     def _by_block(self, pending: list[np.ndarray]) -> pa.RecordBatch:
         hits = np.sort(np.concatenate(pending))
         # Hits beyond the minimum decide nothing, so a hot word is no heavier than a frequent one.
         is_needed = np.ones(len(hits), dtype=bool)
         is_needed[self.min_count :] = hits[self.min_count :] != hits[: -self.min_count]
         hits = hits[is_needed]
-        blocks = hits >> _BLOCK_BITS
+        blocks = hits // self.per_block
         firsts = run_starts(blocks)
-        packed = binary_array(hits.astype(np.uint16), 2 * np.append(firsts, len(hits)))
+        places = (hits & (self.per_block - 1)).astype(_index_type(self.per_block))
+        packed = binary_array(places, places.itemsize * np.append(firsts, len(hits)))
         columns = {"block": blocks[firsts].astype(np.int64), "hits": packed.cast(pa.binary())}
         return pa.record_batch(columns)
 
 
 def build_sieve(texts: DataFrame, min_count: int) -> np.ndarray | None:
-    """A bit per counter, which is set unless all runs that share the counter are rare.
+    """Bits that are each set unless all runs that share the bit are rare.
 
-    The table grows with the texts, up to ``spark.chartloom.broadcastBytes``. If even rare runs
-    would then fill its counters, it is not built.
+    The bits grow with the texts up to ``spark.chartloom.broadcastBytes``, and from there on the
+    counters behind each. If even rare runs would fill the most counters allowed, it is not built.
     """
     n_runs = texts.agg(total(F.octet_length("text"))).first()[0] / _BYTES_PER_RUN
-    n_wanted = math.ceil(n_runs / (min_count * _TARGET_LOAD) / _BLOCK_COUNTERS)
-    n_allowed = min(8 * broadcast_limit(texts.sparkSession), 2**32) // _BLOCK_COUNTERS
-    counters = _Counters(min(n_wanted, n_allowed), min_count)
-    if n_runs >= min_count * counters.n_blocks * _BLOCK_COUNTERS:
+    n_wanted = math.ceil(n_runs / (min_count * _TARGET_LOAD) / _BLOCK_BITS)
+    n_blocks = min(n_wanted, min(8 * broadcast_limit(texts.sparkSession), 2**32) // _BLOCK_BITS)
+    if n_runs >= min_count * n_blocks * _BLOCK_BITS * _MAX_DEPTH:
         return None
+    depth = min(2 ** math.ceil(math.log2(n_wanted / n_blocks)), _MAX_DEPTH)
+    counters = _Counters(n_blocks, depth, min_count)
 
     hits = texts.mapInArrow(counters.hits, "block long, hits binary")
     by_block = hits.repartition("block").sortWithinPartitions("block")
-    sieve = np.zeros((counters.n_blocks, _BLOCK_COUNTERS // 8), np.uint8)
+    sieve = np.zeros((counters.n_blocks, _BLOCK_BITS // 8), np.uint8)
     for block, bits in by_block.mapInArrow(counters.full, "block long, bits binary").collect():
         sieve[block] = np.frombuffer(bits, np.uint8)
     return sieve.ravel()
@@ -144,8 +173,9 @@ def _reach(pieces: _Pieces, sieve: np.ndarray | None) -> np.ndarray:
     if sieve is None:
         return reach
     for size in reversed(_SIEVED_SIZES):
-        starts, counters = pieces.counters(size, 8 * len(sieve))
-        rare = starts[sieve[counters >> 3] >> (counters & 7) & 1 == 0]
+        starts, hashes = pieces.runs(size)
+        bits = _bit_of(hashes, 8 * len(sieve)).astype(np.uint32)
+        rare = starts[sieve[bits >> 3] >> (bits & 7) & 1 == 0]
         reach[rare] = rare + size - 1
     return np.minimum.accumulate(reach[::-1])[::-1]
 

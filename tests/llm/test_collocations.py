@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartloom.llm import collocations
+from chartloom.llm import collocations, phrase_sieve
 from chartloom.llm.collocations import PhraseRule, best_phrases, phrase_counts, score_phrases
 from chartloom.llm.jobs import expected_sql, phrase_collocations, read_documents
 from chartloom.llm.phrase_sieve import build_sieve, fragment_counts
@@ -130,7 +132,32 @@ def test_the_sieve_keeps_its_limit_and_spares_most_of_the_shuffle(spark, medium_
     assert n_windows < 0.1 * n_words
     with overridden(spark, {BROADCAST_BYTES: 20_000}):
         assert build_sieve(texts, 10).nbytes <= 20_000
-        assert build_sieve(texts, 2) is None
+        assert build_sieve(texts, 2).nbytes <= 20_000
+    with overridden(spark, {BROADCAST_BYTES: 8_000}):
+        assert build_sieve(texts, 100) is None
+
+
+def test_a_sieve_with_many_counters_to_a_bit_still_cuts_and_changes_no_count(spark, medium_tables):
+    texts, rule = read_documents(spark, medium_tables).select("lang", "text"), PhraseRule(5, 10)
+    expected = [
+        (lang, " ".join(words), len(words), n)
+        for (lang, words), n in count_every_ngram(texts.collect(), rule.max_words).items()
+        if n >= rule.min_count or not words
+    ]
+    with overridden(spark, {BROADCAST_BYTES: 8_192}):
+        assert np.unpackbits(build_sieve(texts, rule.min_count)).mean() < 0.25
+        assert_rows(phrase_counts(texts, rule), expected)
+
+
+def test_counters_beyond_32_bits_set_the_bits_that_are_looked_up():
+    rows = pa.record_batch({"lang": ["en"], "text": ["a b. a b. c"]})
+    counters = phrase_sieve._Counters(n_blocks=8_192, depth=16, min_count=2)
+    sieve = np.zeros((counters.n_blocks, 8_192), np.uint8)
+    for found in counters.full(counters.hits([rows])):
+        sieve[found["block"][0].as_py()] = np.frombuffer(found["bits"][0].as_py(), np.uint8)
+    assert np.count_nonzero(sieve) == len(["a", "b", "a b"])
+    fragments = phrase_sieve._fragments(rows, sieve.ravel(), 5)
+    assert [(row["fragment"], row["n"]) for row in fragments.to_pylist()] == [(b"a b", 2), (b"", 1)]
 
 
 def test_the_corpus_agrees_with_sql(spark, medium_tables):
