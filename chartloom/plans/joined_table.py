@@ -3,17 +3,29 @@
 A refresh is one upsert: the delivered observations, and new versions of the stored rows whose
 encounter was revised. Each row says which batch and which revision it shows. So what is left to
 do follows from the table itself, and neither a repeat nor a restart can apply anything twice.
+
+A corrected row also keeps the match labels under which it was last reported. So a report is the one
+before it, plus the rows written since, minus those labels, and the table is counted only once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import present
-from chartloom.operators.frames import union_all
+from chartloom.operators.aggregates import first_per_group
+from chartloom.operators.frames import no_rows, union_all
 from chartloom.operators.joins import require_unique
 from chartloom.operators.lookup import lookup
-from chartloom.plans.deliveries import unseen_batches
-from chartloom.plans.linkage import join_measures, join_records, join_report, require_unique_ids
+from chartloom.plans.linkage import (
+    INDICATORS,
+    join_measures,
+    join_records,
+    join_report,
+    reported_figures,
+    require_unique_ids,
+)
 from chartloom.plans.revisions import CurrentEncounters
 from chartloom.schemas import (
     ENCOUNTER_REVISIONS,
@@ -27,14 +39,16 @@ from chartloom.sources.measured import measure
 from chartloom.sources.store import Outputs
 from chartloom.workspace import materialize, scratch_scope
 
-# A stored row's identity, and the refreshes that added it and that last wrote it.
-_BOOKKEEPING = ["row_id", "added_in", "written_in"]
+# A stored row's identity, the refresh that last wrote it, and its match labels before that refresh.
+_BOOKKEEPING = ["row_id", "written_in", "labels_before"]
+_CHANGES = ["n_delivered", "n_corrected"]
 
 
-def _new_in(refresh_no: int) -> dict[str, Column]:
+def _as_new() -> dict[str, Column]:
     """Observations have no key. But a batch is only added once, so a serial within it is one."""
     row_id = F.concat_ws("/", "batch_no", F.monotonically_increasing_id())
-    return {"row_id": row_id, "added_in": F.lit(refresh_no)}
+    labels = ", ".join(f"{name}: string" for name in INDICATORS.values())
+    return {"row_id": row_id, "labels_before": F.lit(None).cast(f"struct<{labels}>")}
 
 
 def _observation_columns() -> list[Column]:
@@ -43,10 +57,11 @@ def _observation_columns() -> list[Column]:
 
 
 class JoinedTable:
-    """The stored rows, and a report with two rows for each refresh. The history is refresh 0."""
+    """The stored rows, their batches, and two report rows per refresh. The history is refresh 0."""
 
     def __init__(self, outputs: Outputs):
         self._rows = outputs.table("current_joined", keys=["row_id"], sorted_by="encounter")
+        self._batches = outputs.table("joined_batches")
         self._reports = outputs.table("refresh_report")
 
     def start_from(self, data_dir: str) -> None:
@@ -56,18 +71,22 @@ class JoinedTable:
             records = read_records_to_join(spark, data_dir)
             require_unique_ids(records)
             origin = {"batch_no": F.lit(None).cast("int"), "revision_id": F.lit(None).cast("long")}
-            history = join_records(records).withColumns(origin).withColumns(_new_in(0))
+            history = join_records(records).withColumns(origin).withColumns(_as_new())
             self._rows.replace(history.withColumn("written_in", F.lit(0)))
         if not self._reports.exists():
-            self._report(0, read_table(spark, data_dir, OBSERVATIONS).count(), encounters_at=0)
+            figures = measure(self._rows.read(), join_measures()) | dict.fromkeys(_CHANGES, 0)
+            n_observations = read_table(spark, data_dir, OBSERVATIONS).count()
+            if figures["rows_after"] != n_observations:
+                raise RuntimeError(f"Joining {n_observations} rows gained or lost some: {figures}")
+            self._report(0, figures, encounters_at=0)
 
     def refresh(self, feed: DataFrame, encounters: CurrentEncounters, patients: DataFrame) -> None:
         """Add the batches that the table lacks, and correct the rows of revised encounters."""
-        last: Row = self._reports.read().orderBy(F.desc("refresh_no")).first()
+        last, *_ = last_report = self._last_report()
         refresh_no, encounters_at = last.refresh_no + 1, encounters.version()
-        delivered = unseen_batches(feed.select(*OBSERVATIONS.columns, "batch_no"), self._rows)
-        outdated = self._rows_citing(encounters.revised_since(last.encounters_at))
-        pending = union_all([outdated, delivered.withColumns(_new_in(refresh_no))])
+        delivered = self._unseen(feed.select(*OBSERVATIONS.columns, "batch_no"), last)
+        outdated = self._rows_citing(encounters.revised_since(last.encounters_at), refresh_no)
+        pending = union_all([outdated, delivered.withColumns(_as_new())])
         pending = materialize(pending, "pending-rows")
 
         cited = pending.where(present("encounter")).select(F.col("encounter").alias("id"))
@@ -75,45 +94,79 @@ class JoinedTable:
         joined = join_records(Records(patients, current, pending))
         is_current = present("shown") & F.equal_null("shown.revision_id", "revision_id")
         stamped = joined.where(~is_current).withColumn("written_in", F.lit(refresh_no))
-        self._rows.upsert(stamped.select(*self._stored_columns()))
+        self._rows.upsert(stamped.select(*self._no_rows().columns))
         if (self._version(), encounters_at) != (last.rows_at, last.encounters_at):
-            self._report(refresh_no, last.rows_after, encounters_at)
+            written = materialize(self._written_after(last), "written-rows")
+            require_unique(written, ["row_id"], "the refreshed rows")
+            self._enter_batches(written, feed, refresh_no)
+            figures = _updated(reported_figures(last_report), written)
+            self._report(refresh_no, figures, encounters_at)
 
     def read(self) -> DataFrame:
         """The current rows, each with the ``batch_no`` and the ``revision_id`` that it shows."""
-        return self._rows.read().select(*self._stored_columns()).drop(*_BOOKKEEPING)
-
-    def _stored_columns(self) -> list[str]:
-        return self._rows.read_commit(self._rows.current_commits()[-1]).columns
+        return self._rows.read().select(*self._no_rows().columns).drop(*_BOOKKEEPING)
+
+    def _no_rows(self) -> DataFrame:
+        latest = self._rows.read_commit(self._rows.current_commits()[-1])
+        return no_rows(self._rows.spark, latest.schema)
+
+    def _last_report(self) -> list[Row]:
+        return self._reports.read().orderBy(F.desc("refresh_no")).take(len(INDICATORS))
+
+    def _written_after(self, report: Row) -> DataFrame:
+        """The batch and labels of the current rows that a report lacks, from later writes alone."""
+        later = [write for write in self._rows.current_commits() if write.number > report.rows_at]
+        writes = enumerate([self._no_rows(), *map(self._rows.read_commit, later)])
+        numbered = union_all([rows.withColumn("write_no", F.lit(n)) for n, rows in writes])
+        versions = numbered.where(F.col("written_in") > report.refresh_no).select(
+            "row_id", "write_no", "batch_no", "labels_before", *INDICATORS.values()
+        )
+        # Only a refresh that was stopped before its report can have written a row twice.
+        if len(later) > 1:
+            return first_per_group(versions, ["row_id"], [F.desc("write_no")])
+        return versions
+
+    def _unseen(self, feed: DataFrame, report: Row) -> DataFrame:
+        """The rows of those batches that are neither entered, nor written since the report."""
+        seen = self._written_after(report).select("batch_no")
+        if self._batches.exists():
+            seen = seen.union(self._batches.read().select("batch_no"))
+        return lookup(feed, seen.distinct(), ["batch_no"], "left_anti")
 
     def _version(self) -> int:
         return self._rows.current_commits()[-1].number
 
-    def _rows_citing(self, ids: DataFrame) -> DataFrame:
+    def _rows_citing(self, ids: DataFrame, refresh_no: int) -> DataFrame:
         """The observations of some encounters. No other columns of the wide rows are read."""
         cited = materialize(ids.toDF("encounter"), "revised-ids")
+        labels = F.when(F.col("written_in") < refresh_no, F.struct(*INDICATORS.values()))
         nearby = self._rows.read_matching(cited).select(
             *_observation_columns(),
             "batch_no",
             "row_id",
-            "added_in",
+            labels.otherwise(F.col("labels_before")).alias("labels_before"),
             F.struct("revision_id").alias("shown"),
         )
         return lookup(nearby, cited, ["encounter"], "left_semi")
 
-    def _report(self, refresh_no: int, rows_before: int, encounters_at: int) -> None:
-        is_added, is_written = (F.col(name) == refresh_no for name in ("added_in", "written_in"))
-        changes = {
-            "n_delivered": F.count_if(is_added & present("batch_no")),
-            "n_corrected": F.count_if(is_written & ~is_added),
-        }
-        figures = measure(self._rows.read(), join_measures() | changes)
-        if figures["rows_after"] != rows_before + figures["n_delivered"]:
-            raise RuntimeError(f"A refresh of {rows_before} rows gained or lost some: {figures}")
+    def _enter_batches(self, written: DataFrame, feed: DataFrame, refresh_no: int) -> None:
+        """Note the batches that a refresh has added, which must be as large as in the feed."""
+        new_rows = written.where(~present("labels_before"))
+        added = new_rows.groupBy("batch_no").agg(F.count("*").alias("n_rows"))
+        delivered = feed.groupBy("batch_no").agg(F.count("*").alias("n_fed"))
+        if wrong := added.join(delivered, "batch_no").where("n_rows != n_fed").first():
+            raise RuntimeError(f"A refresh gained or lost rows of a batch: {wrong.asDict()}")
+        if self._batches.exists():
+            added = added.join(self._batches.read(), "batch_no", "left_anti")
+        self._batches.append_any(added.withColumn("refresh_no", F.lit(refresh_no)))
+        self._batches.fold_if_fragmented()
+
+    def _report(self, refresh_no: int, figures: Mapping[str, int], encounters_at: int) -> None:
+        rows_before = figures["rows_after"] - figures["n_delivered"]
         report = join_report(self._rows.spark, rows_before, figures).select(
             F.lit(refresh_no).alias("refresh_no"),
             "*",
-            *(F.lit(figures[name]).cast("long").alias(name) for name in changes),
+            *(F.lit(figures[name]).cast("long").alias(name) for name in _CHANGES),
             F.lit(self._version()).alias("rows_at"),
             F.lit(encounters_at).alias("encounters_at"),
         )
@@ -121,6 +174,15 @@ class JoinedTable:
         self._reports.fold_if_fragmented()
 
 
+def _updated(figures: Mapping[str, int], written: DataFrame) -> dict[str, int]:
+    """The table's ``join_measures`` after these rows, and how many are new and corrected."""
+    replaced = written.where(present("labels_before")).select("labels_before.*")
+    gained, lost = (measure(rows, join_measures()) for rows in (written, replaced))
+    n_corrected = lost["rows_after"]
+    changes = {"n_delivered": gained["rows_after"] - n_corrected, "n_corrected": n_corrected}
+    return {name: n + gained[name] - lost[name] for name, n in figures.items()} | changes
+
+
 def refresh_joined_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

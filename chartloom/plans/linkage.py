@@ -1,10 +1,10 @@
 """Joining observations, encounters and patients, and checking the links between them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.columns import present
@@ -31,7 +31,8 @@ from chartloom.workspace import materialize, run_together
 logger = logging.getLogger(__name__)
 
 # The joins of ``join_records``, and the column that labels the outcome of each.
-_INDICATORS = {"observations_encounters": "merge_obs_enc", "observations_patients": "merge_patient"}
+INDICATORS = {"observations_encounters": "merge_obs_enc", "observations_patients": "merge_patient"}
+_OUTCOMES = ("n_matched", "n_unmatched")
 
 
 def require_unique_ids(records: Records) -> None:
@@ -100,7 +101,7 @@ def join_measures() -> dict[str, Column]:
     """The aggregates over ``join_records`` that ``join_report`` is made of."""
     counts = {
         f"{join}_{name}": count
-        for join, indicator in _INDICATORS.items()
+        for join, indicator in INDICATORS.items()
         for name, count in match_counts(indicator).items()
     }
     return {"rows_after": F.count("*"), **counts}
@@ -111,10 +112,16 @@ def join_report(spark: SparkSession, rows_before: int, figures: Mapping[str, int
 
     def row(join: str) -> dict:
         counts = {"rows_before": rows_before, "rows_after": figures["rows_after"]}
-        counts |= {name: figures[f"{join}_{name}"] for name in ("n_matched", "n_unmatched")}
+        counts |= {name: figures[f"{join}_{name}"] for name in _OUTCOMES}
         return {"join_name": join, **{name: F.lit(n).cast("long") for name, n in counts.items()}}
 
-    return constant_rows(spark, map(row, _INDICATORS))
+    return constant_rows(spark, map(row, INDICATORS))
+
+
+def reported_figures(report: Sequence[Row]) -> dict[str, int]:
+    """The values of ``join_measures`` from which the rows of a ``join_report`` were made."""
+    counts = {f"{row.join_name}_{name}": row[name] for row in report for name in _OUTCOMES}
+    return {"rows_after": report[0].rows_after, **counts}
 
 
 def denormalize_observations(
