@@ -60,7 +60,9 @@ def sibling_session(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which can be changed without touching the caller's."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
+    # A builder can give a running session settings that conf.set refuses, such as its checkpoints.
+    settings = sibling._jsparkSession.sessionState().conf()
     for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+            settings.setConfString(name, value)
     return sibling
