@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.columns import or_zero, total
 from chartloom.functions.numbers import percent
-from chartloom.operators.lookup import BUCKET_SALT, broadcast_bytes, bucket_salt, lookup
+from chartloom.operators.lookup import BUCKET_SALT, LANE, broadcast_bytes, bucket_salt, lookup
 
 MATCHED = "both"
 UNMATCHED = "left_only"
@@ -75,7 +75,7 @@ def left_join(
         null_safe: Whether a null key matches a null key.
         left_keys: The left key from a cheaper source, as ``fact_keys`` in ``lookup``.
     """
-    shared = set(left.columns) & set(right.columns) - {BUCKET_SALT}
+    shared = set(left.columns) & set(right.columns) - {BUCKET_SALT, LANE}
     if shared and suffixes[0] == suffixes[1]:
         raise ValueError(f"Equal suffixes cannot tell apart the columns {sorted(shared)}.")
     if validate:

@@ -23,6 +23,8 @@ ROW_OVERHEAD_BYTES = 48
 
 # A further key of two tables that are stored in the same buckets. It comes from ``with_salts``.
 BUCKET_SALT = "_bucket_salt"
+# A further key of tables that were shuffled together for several joins. It comes from ``in_lanes``.
+LANE = "_lane"
 
 # A key at the threshold shows up about this often in the sample that finds hot keys.
 _SAMPLE_HITS = 50
@@ -41,6 +43,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _setting(spark, BROADCAST_BYTES)
 
 
+def hot_key_limit(spark: SparkSession) -> int:
+    """The rows from which a key is spread over several tasks."""
+    return _setting(spark, HOT_KEY_ROWS)
+
+
 def row_bytes(df: DataFrame) -> Column:
     """What one row of ``df`` adds to a broadcast."""
     return sum((cell_bytes(field) for field in df.schema), F.lit(ROW_OVERHEAD_BYTES))
@@ -210,7 +217,7 @@ def lookup(
     A dimension within ``spark.chartloom.broadcastBytes`` is broadcast. Otherwise both sides are
     shuffled; the facts of a hot key, null included, are spread over several partitions, and the
     one dimension row they need is copied to each. Tables with a ``BUCKET_SALT`` were stored that
-    way, and are joined where they lie.
+    way, and are joined where they lie, as are two tables with a ``LANE``.
 
     Args:
         on: Key columns of the facts, mapped to those of the dimension if named differently.
@@ -220,6 +227,9 @@ def lookup(
         counted_in: A further column of ``fact_keys`` that holds the number of facts per key.
         null_safe: Whether a null key matches a null key.
     """
+    if LANE in facts.columns and LANE in dimension.columns:
+        pairs = _key_pairs(on) | {LANE: LANE}
+        return _join(facts, dimension.hint("shuffle_hash"), pairs, how, null_safe)
     if bucket_salt(facts) or bucket_salt(dimension):
         return _join_in_buckets(facts, dimension, on, how, null_safe)
     spark = facts.sparkSession

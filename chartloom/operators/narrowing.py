@@ -16,6 +16,7 @@ from chartloom.operators.lookup import (
     ROW_OVERHEAD_BYTES,
     broadcast_limit,
     fits_broadcast,
+    lookup,
     measure_bytes,
 )
 from chartloom.workspace import Store, materialize
@@ -100,11 +101,25 @@ def sparse_left_join(
 
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti join on all columns of ``keys`` that shuffles few rows besides those it removes."""
+    """An anti join on all columns of ``keys``. Of the rows it removes, only keys are shuffled.
+
+    That holds while the keys or their ``KeyFilter`` can be broadcast; beyond, it is a plain join.
+    """
     if fits_broadcast(keys.sparkSession, measure_bytes(keys)):
         return table.join(F.broadcast(keys), keys.columns, "left_anti")
-    doubtful, others = split_by_keys(table, keys)
-    return others.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
+    names, sieve = keys.columns, KeyFilter.of(keys)
+    if not sieve:
+        return table.join(keys, names, "left_anti").select(*map(column, table.columns))
+    doubtful, others = sieve.split(table)
+    mistaken = doubtful.select(*map(column, names)).join(keys, names, "left_anti")
+    spared = materialize(mistaken, "spared-keys")
+    size = measure_bytes(spared)
+    if not fits_broadcast(keys.sparkSession, size):
+        doubtful, _ = split_by_keys(doubtful, spared)
+    kept = lookup(
+        doubtful, spared, names, "left_semi", dimension_bytes=size, fact_keys=spared, null_safe=True
+    )
+    return others.unionByName(kept)
 
 
 def among(values: DataFrame) -> Column:

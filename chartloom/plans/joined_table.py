@@ -17,6 +17,7 @@ from chartloom.functions.columns import present
 from chartloom.operators.aggregates import first_per_group
 from chartloom.operators.frames import no_rows, union_all
 from chartloom.operators.joins import require_unique
+from chartloom.operators.lanes import lane_session
 from chartloom.operators.lookup import lookup
 from chartloom.plans.linkage import (
     INDICATORS,
@@ -37,6 +38,7 @@ from chartloom.schemas import (
 from chartloom.sources.folder import Records, read_records_to_join, read_table
 from chartloom.sources.measured import measure
 from chartloom.sources.store import Outputs
+from chartloom.sources.writers import ENCODED_PARQUET
 from chartloom.workspace import materialize, scratch_scope
 
 # A stored row's identity, the refresh that last wrote it, and its match labels before that refresh.
@@ -56,11 +58,30 @@ def _observation_columns() -> list[Column]:
     return [F.col(name + "_obs" * (name in shared)).alias(name) for name in OBSERVATIONS.columns]
 
 
+def _is_current() -> Column:
+    return present("shown") & F.equal_null("shown.revision_id", "revision_id")
+
+
+def _any_due(pending: DataFrame, encounters: DataFrame) -> bool:
+    """Whether a pending row is new, or shows another revision than its encounter has now."""
+    if not pending.where(~present("shown")).isEmpty():
+        return True
+    shown = pending.select(F.col("encounter").alias("id"), "shown").distinct()
+    compared = shown.join(encounters.select("id", "revision_id"), "id", "left")
+    return not compared.where(~_is_current()).isEmpty()
+
+
 class JoinedTable:
     """The stored rows, their batches, and two report rows per refresh. The history is refresh 0."""
 
     def __init__(self, outputs: Outputs):
-        self._rows = outputs.table("current_joined", keys=["row_id"], sorted_by="encounter")
+        # A row is only ever written again to show a revision.
+        self._rows = outputs.table(
+            "current_joined",
+            keys=["row_id"],
+            sorted_by="encounter",
+            replacing=present("revision_id"),
+        )
         self._batches = outputs.table("joined_batches")
         self._reports = outputs.table("refresh_report")
 
@@ -72,7 +93,8 @@ class JoinedTable:
             require_unique_ids(records)
             origin = {"batch_no": F.lit(None).cast("int"), "revision_id": F.lit(None).cast("long")}
             history = join_records(records).withColumns(origin).withColumns(_as_new())
-            self._rows.replace(history.withColumn("written_in", F.lit(0)))
+            stamped = history.withColumn("written_in", F.lit(0))
+            self._rows.replace(stamped, in_place=True, **ENCODED_PARQUET)
         if not self._reports.exists():
             figures = measure(self._rows.read(), join_measures()) | dict.fromkeys(_CHANGES, 0)
             n_observations = read_table(spark, data_dir, OBSERVATIONS).count()
@@ -91,10 +113,10 @@ class JoinedTable:
 
         cited = pending.where(present("encounter")).select(F.col("encounter").alias("id"))
         current = materialize(encounters.matching(cited.distinct()), "cited-encounters")
-        joined = join_records(Records(patients, current, pending))
-        is_current = present("shown") & F.equal_null("shown.revision_id", "revision_id")
-        stamped = joined.where(~is_current).withColumn("written_in", F.lit(refresh_no))
-        self._rows.upsert(stamped.select(*self._no_rows().columns))
+        if _any_due(pending, current):
+            joined = join_records(Records(patients, current, pending))
+            stamped = joined.where(~_is_current()).withColumn("written_in", F.lit(refresh_no))
+            self._rows.upsert(stamped.select(*self._no_rows().columns), surely_any=True)
         if (self._version(), encounters_at) != (last.rows_at, last.encounters_at):
             written = materialize(self._written_after(last), "written-rows")
             require_unique(written, ["row_id"], "the refreshed rows")
@@ -193,12 +215,14 @@ def refresh_joined_table(
     in ``refresh_report``. Fails if an id repeats, or if rows were gained or lost.
     """
     outputs = Outputs(spark, output_dir)
-    table, encounters = JoinedTable(outputs), CurrentEncounters(outputs)
+    session = lane_session(spark)
+    working = Outputs(session, outputs.path)
+    table, encounters = JoinedTable(working), CurrentEncounters(working)
     with scratch_scope(spark, "refresh"):
         table.start_from(data_dir)
         encounters.start_from(data_dir)
-        encounters.apply(read_table(spark, data_dir, ENCOUNTER_REVISIONS))
-        patients = read_table(spark, data_dir, PATIENTS)
+        encounters.apply(read_table(session, data_dir, ENCOUNTER_REVISIONS))
+        patients = read_table(session, data_dir, PATIENTS)
         require_unique(patients, ["id"], PATIENTS.name)
-        table.refresh(read_table(spark, data_dir, OBSERVATION_FEED), encounters, patients)
-    return table.read()
+        table.refresh(read_table(session, data_dir, OBSERVATION_FEED), encounters, patients)
+    return JoinedTable(outputs).read()

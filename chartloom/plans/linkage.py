@@ -20,7 +20,8 @@ from chartloom.operators.joins import (
     require_unique,
     right_bytes,
 )
-from chartloom.operators.lookup import back_in_buckets, bucket_salt, fits_broadcast, lookup
+from chartloom.operators.lanes import Links, in_lanes
+from chartloom.operators.lookup import LANE, back_in_buckets, bucket_salt, fits_broadcast, lookup
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartloom.sources.buckets import without_salt
 from chartloom.sources.folder import Records, read_records_to_join, read_table, read_to_join
@@ -33,6 +34,9 @@ logger = logging.getLogger(__name__)
 # The joins of ``join_records``, and the column that labels the outcome of each.
 INDICATORS = {"observations_encounters": "merge_obs_enc", "observations_patients": "merge_patient"}
 _OUTCOMES = ("n_matched", "n_unmatched")
+_LINKS = Links("encounter", "patient", parent_id="id", parent_owner="patient", owner_id="id")
+# What an observation measures, as opposed to whom, when and with what result.
+_LABELS = {"category", "code", "description", "units", "value_type"}
 
 
 def require_unique_ids(records: Records) -> None:
@@ -70,12 +74,30 @@ def _with_patients(rows: DataFrame, on: str, patients: DataFrame, keys: DataFram
     )
 
 
+def needs_lanes(records: Records) -> bool:
+    """Whether the observations must be shuffled to meet their encounters or their patients."""
+    patients, encounters, observations = records
+    if bucket_salt(observations) or bucket_salt(encounters) or LANE in observations.columns:
+        return False
+    sizes = (right_bytes(table, "id") for table in (encounters, patients))
+    return not all(fits_broadcast(patients.sparkSession, size) for size in sizes)
+
+
+def in_patient_lanes(records: Records, counted_in: str | None = None) -> Records:
+    """The records as ``in_lanes`` lays them out, so that ``join_records`` moves no further row."""
+    labels = [name for name in records.observations.columns if name in _LABELS]
+    return Records(*in_lanes(*records, _LINKS, labels, counted_in))
+
+
 def join_records(records: Records, keys_from: DataFrame | None = None) -> DataFrame:
     """Every observation with all columns of its encounter and its patient.
 
     The patient is the observation's own, so rows without an encounter still get demographics.
     The ids must have passed ``require_unique_ids``.
 
+    Unless both other tables can be broadcast, all three are shuffled once, by patient, and the wide
+    rows stay in the task that makes them.
+
     Bucketed observations stay where they lie even if the patients are too many to broadcast. The
     far fewer encounters then fetch their patients and hand them on. Only observations that have no
     encounter, or not its patient, are shuffled.
@@ -83,11 +105,13 @@ def join_records(records: Records, keys_from: DataFrame | None = None) -> DataFr
     Args:
         keys_from: A cheaper source of the observations' keys, in which hot ones are looked for.
     """
+    if needs_lanes(records):
+        records = in_patient_lanes(records)
     patients, encounters, observations = records
     spark, keys = patients.sparkSession, observations if keys_from is None else keys_from
     visited = _with_encounters(observations, encounters, keys)
     if not bucket_salt(observations) or fits_broadcast(spark, right_bytes(patients, "id")):
-        return _with_patients(visited, "patient_obs", patients, keys)
+        return _with_patients(visited, "patient_obs", patients, keys).drop(LANE)
 
     fetch = partial(_with_patients, on="patient", patients=patients, keys=encounters)
     handed_on = _with_encounters(observations, back_in_buckets(encounters, "id", fetch), keys)

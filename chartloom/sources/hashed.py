@@ -38,7 +38,8 @@ class HashedTable(StoredTable):
             wanted = n_partitions or math.ceil(rows.count() / ROWS_PER_PARTITION)
             n_partitions = min(max(wanted, 1), MAX_PARTITIONS)
             filesystem.make_folder(self.spark, f"{self._layout}/{n_partitions}")
-        self.replace(rows)
+        # Several partitions are already gathered by a shuffle of their own.
+        self.replace(rows, in_place=self._n_partitions() > 1)
 
     def partitions_of(self, rows: DataFrame) -> StoredTable:
         """A view for reading that has all of the partitions in which the keys of ``rows`` lie."""

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ class StoredTable:
         sorted_by: The column by which rows are stored and looked up; by default the first key.
         schema: The columns, if known; otherwise they come from the first write or the files.
         partition_by: Columns that become sub-folders of each write.
+        replacing: A condition that an upserted row meets whenever its key is already stored. The
+            keys of other rows need not be looked for in the first write.
     """
 
     def __init__(
@@ -48,6 +50,7 @@ class StoredTable:
         schema: T.StructType | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        replacing: Column | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -57,6 +60,7 @@ class StoredTable:
         self._schema = schema
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._replacing = replacing
 
     def current_commits(self) -> list[Commit]:
         """The finished writes that make up the table, oldest first."""
@@ -102,9 +106,16 @@ class StoredTable:
         """The rows that were recently written with this label."""
         return self.read_commit(self._labelled(label)[-1])
 
-    def replace(self, rows: DataFrame, label: str = "", **writer_options) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self.read_commit(self._write(rows, "full", label, **writer_options))
+    def replace(
+        self, rows: DataFrame, label: str = "", in_place: bool = False, **writer_options
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        With ``in_place``, a sorted table is only sorted within each file, which takes no shuffle.
+        Lookups then skip files by their Bloom filters rather than by their ranges.
+        """
+        commit = self._write(rows, "full", label, in_place=in_place, **writer_options)
+        return self.read_commit(commit)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, unless a write with this label has just finished."""
@@ -115,11 +126,17 @@ class StoredTable:
         """``append`` for rows of which there may be none, in which case nothing is written."""
         self._write_any(rows, "append", label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Insert rows or replace those with their keys, writing only ``rows``, if there are any."""
+    def upsert(self, rows: DataFrame, label: str = "", surely_any: bool = False) -> None:
+        """Insert rows or replace those with their keys, writing only ``rows``, if there are any.
+
+        Finding that out takes a scratch copy of them, which ``surely_any`` spares.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} was opened without keys, so it takes no upserts.")
-        self._write_any(rows, "upsert", label)
+        if not surely_any:
+            self._write_any(rows, "upsert", label)
+        elif not (label and self.has(label)):
+            self._write(rows, "upsert", label)
         self.fold_if_fragmented()
 
     def fold_if_fragmented(self) -> None:
@@ -164,7 +181,8 @@ class StoredTable:
             raise ValueError(f"{self.path} has taken upserts, so it must be opened with its keys.")
 
         base, changes = scan([first]), scan(later)
-        changed = changes.select(*self.keys)
+        replacements = changes if self._replacing is None else changes.where(self._replacing)
+        changed = replacements.select(*self.keys)
         unchanged = base.join(changed, self.keys, "anti") if narrow else without_keys(base, changed)
         if len(later) > 1:
             changes = first_per_group(changes, self.keys, [F.desc(COMMIT)]).drop("rank_no")
@@ -177,11 +195,18 @@ class StoredTable:
                     self._write(changes, kind, label)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str, since: int | None = None, **options
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        since: int | None = None,
+        in_place: bool = False,
+        **options,
     ) -> Commit:
         commit = self.commits.next_commit(kind, label, since)
         if self._order and commit.since < commit.number:
-            rows = rows.orderBy(*self._partition_by, *self._order)
+            sort = rows.sortWithinPartitions if in_place else rows.orderBy
+            rows = sort(*self._partition_by, *self._order)
             options["parquet.bloom.filter.adaptive.enabled"] = True
             options[f"parquet.bloom.filter.enabled#{self._order[0]}"] = True
         elif self._order:

@@ -185,6 +185,11 @@ def records_shuffled(spark: SparkSession):
     return _stage_total(spark, "shuffleWriteRecords")
 
 
+def bytes_shuffled(spark: SparkSession):
+    """For a block: a function that counts the bytes which its tasks have sent into shuffles."""
+    return _stage_total(spark, "shuffleWriteBytes")
+
+
 def sql_result(data_dir: str, name: str, argument: str | None = None) -> pd.DataFrame:
     return query(data_dir, expected_sql(name, argument)).to_pandas()
 
