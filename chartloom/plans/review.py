@@ -12,9 +12,10 @@ from chartloom.functions.times import utc_day
 from chartloom.operators.aggregates import first_per_group, frequencies
 from chartloom.operators.frames import constant_rows, repeat_rows, union_all
 from chartloom.operators.joins import UNMATCHED
+from chartloom.operators.lanes import lane_session
 from chartloom.operators.lookup import bucket_salt, lookup
 from chartloom.plans.lifespan import is_outside_life
-from chartloom.plans.linkage import join_records, require_unique_ids
+from chartloom.plans.linkage import in_patient_lanes, join_records, needs_lanes, require_unique_ids
 from chartloom.schemas import ANALYTE_LIMITS, OBSERVATIONS
 from chartloom.sources.buckets import shares_to_group
 from chartloom.sources.folder import Records, read_records_to_join, read_table
@@ -50,9 +51,13 @@ def _distinct_and_linked(records: Records) -> DataFrame:
     patients, encounters, observations = records
     visits = encounters.select("id", "patient", *bucket_salt(encounters))
     lives = patients.select("id", "birthdate", "deathdate")
-    equal_rows = observations.groupBy(*OBSERVATIONS.columns, *bucket_salt(observations))
-    counted = equal_rows.agg((F.count("*") - 1).alias("n_copies"))
-    linked = join_records(Records(lives, visits, counted), keys_from=observations)
+    narrow = Records(lives, visits, observations)
+    if needs_lanes(narrow):
+        counted = in_patient_lanes(narrow, counted_in="count")
+    else:
+        equal_rows = observations.groupBy(*OBSERVATIONS.columns, *bucket_salt(observations))
+        counted = Records(lives, visits, equal_rows.count())
+    linked = join_records(counted, observations).withColumn("n_copies", F.col("count") - 1)
     return linked.withColumnsRenamed({"patient_obs": "patient", "patient_enc": "visitor"})
 
 
@@ -90,7 +95,8 @@ def flag_observations(
     id repeats, or if the table has not exactly the rows of its input. In a folder from
     ``bucket_records``, most rows are counted and checked where they lie.
     """
-    records, outputs = read_records_to_join(spark, data_dir), Outputs(spark, output_dir)
+    records = read_records_to_join(lane_session(spark), data_dir)
+    outputs = Outputs(spark, output_dir)
     require_unique_ids(records)
     rows = flagged(records, read_table(spark, data_dir, ANALYTE_LIMITS))
     flags = {flag: F.count_if(flag) for flag in ("is_copy", *_checks())}
