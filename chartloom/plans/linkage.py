@@ -20,7 +20,7 @@ from chartloom.operators.joins import (
     require_unique,
     right_bytes,
 )
-from chartloom.operators.lanes import Links, in_lanes
+from chartloom.operators.lanes import Links, in_lanes, lane_session
 from chartloom.operators.lookup import LANE, back_in_buckets, bucket_salt, fits_broadcast, lookup
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartloom.sources.buckets import without_salt
@@ -156,7 +156,8 @@ def denormalize_observations(
     Fails if an id repeats, since that would multiply rows. The report is counted during the write.
     In a folder from ``bucket_records``, the observations are joined where they lie.
     """
-    records, outputs = read_records_to_join(spark, data_dir), Outputs(spark, output_dir)
+    records = read_records_to_join(lane_session(spark), data_dir)
+    outputs = Outputs(spark, output_dir)
     _, rows_before = run_together(
         spark, partial(require_unique_ids, records), records.observations.count
     )
