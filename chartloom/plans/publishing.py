@@ -29,6 +29,8 @@ from chartloom.sources.store import Outputs
 from chartloom.sources.writers import as_exported, write_export
 from chartloom.workspace import run_together
 
+# As plain text, a table takes over ten times the room of its Parquet files.
+MAX_PLAIN_ROWS = 1_000_000
 OBSERVATIONS_PER_BUCKET = 1_000_000
 # The most that Spark allows unless it is told otherwise.
 MAX_BUCKETS = 100_000
@@ -38,10 +40,11 @@ class RoundTripError(RuntimeError):
     """A written export does not load back as the table that it was written from."""
 
 
-def _publish(rows: DataFrame, folder: str, table: Table) -> DataFrame:
+def _publish(rows: DataFrame, folder: str, table: Table, compression: str | None) -> DataFrame:
     """Write and verify one table's files, and return each ``record_text`` as read from them."""
     path = f"{folder}/{table.name}"
-    write_export(rows, path, table)
+    compression = compression or ("gzip" if rows.count() > MAX_PLAIN_ROWS else "none")
+    write_export(rows, path, table, compression)
     files = CsvExport.from_files(rows.sparkSession, filesystem.literal_pattern(path), line_end="\n")
     export = files.with_multiline_records().with_lenient_times()
 
@@ -55,7 +58,10 @@ def _publish(rows: DataFrame, folder: str, table: Table) -> DataFrame:
 
 
 def publish_csv_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write the three tables as a CSV export, prove that it loads back, and list its records.
 
@@ -63,10 +69,14 @@ def publish_csv_export(
     from it. CSV cannot tell an empty text or a number that is not finite from null, so those come
     back as null. Other jobs need ``multilineCsv`` to read line breaks inside its fields, and
     ``lenientTimes`` for any fractions of a second.
+
+    A table of over a million rows is written as ``.csv.gz`` files, which the jobs read like plain
+    ones. A ``compression`` such as ``none`` or ``gzip`` holds for tables of any size.
     """
     tables = read_records(spark, data_dir).by_name()
     with new_edition(spark, f"{Outputs(spark, output_dir).path}/csv_export") as folder:
-        steps = (partial(_publish, tables[table.name], folder, table) for table in RECORD_TABLES)
+        publish = partial(_publish, compression=compression)
+        steps = (partial(publish, tables[table.name], folder, table) for table in RECORD_TABLES)
         records = run_together(spark, *steps)
     return stack_labelled("table_name", dict(zip(tables, records)))
 

@@ -22,6 +22,8 @@ PLAIN_CSV = {
 ENCODED_PARQUET = {"parquet.enable.dictionary": True, "compression": "zstd"}
 
 _LINES_PER_PART = 250_000
+# A compressed file is read by a single task, so none may be long.
+RECORDS_PER_COMPRESSED_FILE = 500_000
 
 
 def with_time_texts(df: DataFrame) -> DataFrame:
@@ -30,9 +32,12 @@ def with_time_texts(df: DataFrame) -> DataFrame:
     return df.withColumns({name: instant_text(name) for name in instants})
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write the rows as ``PLAIN_CSV`` to a path that does not exist yet."""
-    with_time_texts(df).write.options(**PLAIN_CSV).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write the rows as ``PLAIN_CSV``, in any ``compression``, to a path that does not exist."""
+    writer = with_time_texts(df).write.options(**PLAIN_CSV)
+    if compression != "none":
+        writer.options(compression=compression, maxRecordsPerFile=RECORDS_PER_COMPRESSED_FILE)
+    writer.csv(path)
 
 
 def as_exported(df: DataFrame) -> DataFrame:
@@ -42,11 +47,11 @@ def as_exported(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.when(check, F.col(name)) for name, check in checks.items()})
 
 
-def write_export(df: DataFrame, path: str, table: Table) -> None:
+def write_export(df: DataFrame, path: str, table: Table, compression: str = "none") -> None:
     """``write_csv`` for the rows of a table, under its headers and with numerals spelled out."""
     numerals = {name: plain_numeral(name) for name, kind in df.dtypes if kind == "double"}
     spelled = as_exported(df).withColumns(numerals).select(*table.columns)
-    write_csv(spelled.toDF(*table.headers().values()), path)
+    write_csv(spelled.toDF(*table.headers().values()), path, compression)
 
 
 def as_csv_files(export: CsvExport, lines_per_part: int = _LINES_PER_PART) -> DataFrame:

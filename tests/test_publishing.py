@@ -1,5 +1,6 @@
 """Records that are merged or exported for others. All of them are made up for the test."""
 
+import gzip
 import math
 import random
 import struct
@@ -15,6 +16,7 @@ from chartloom.plans.patients import duplicate_patient_groups
 from chartloom.plans.summary import clinical_summary
 from chartloom.schemas import ENCOUNTERS, OBSERVATIONS, RECORD_TABLES
 from chartloom.session import overridden
+from chartloom.sources import writers
 from chartloom.sources.editions import current_edition
 from chartloom.sources.export import MULTILINE_CSV
 from chartloom.sources.folder import read_table
@@ -60,6 +62,27 @@ def test_an_export_is_quoted_exactly_and_outlasts_a_failed_one(spark, tmp_path,
     assert empty.read_text() == ",".join(ENCOUNTERS.headers().values()) + "\n"
 
 
+def test_a_large_table_is_exported_in_short_compressed_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "MAX_PLAIN_ROWS", 1000)
+    monkeypatch.setattr(writers, "RECORDS_PER_COMPRESSED_FILE", 700)
+    data_dir = write_records(tmp_path, observations=[{"value_type": text} for text in FIELDS] * 200)
+    expected = [("observations", "," * 8 + field) for field in FIELDS.values()] * 200
+
+    def publish(**options) -> Path:
+        assert_rows(publishing.publish_csv_export(spark, data_dir, data_dir, **options), expected)
+        return Path(current_edition(spark, f"{data_dir}/csv_export").removeprefix("file:"))
+
+    (plain,) = publish(compression="none").glob("observations/*.csv")
+    export = publish()
+    packed = [path.read_bytes() for path in export.glob("observations/*.csv.gz")]
+    header = ",".join(OBSERVATIONS.headers().values()).encode()
+    assert [gzip.decompress(file).partition(b"\n")[0] for file in packed] == [header] * 3
+    assert sum(map(len, packed)) < plain.stat().st_size / 5
+    with overridden(spark, {MULTILINE_CSV: True}):
+        loaded = read_table(spark, str(export), OBSERVATIONS).select("value_type")
+    assert_rows(loaded, [(text or None,) for text in FIELDS] * 200)
+
+
 def test_numerals_have_the_fewest_decimals_that_read_back(spark):
     chance = random.Random(0)
     numbers = [0.0, -0.0, 1e-7, 1e7, 1e23, 2e-3, 2.0**-44, 5e-324, 0.1 + 0.2, math.inf, math.nan]
