@@ -21,7 +21,14 @@ from chartloom.operators.joins import (
     right_bytes,
 )
 from chartloom.operators.lanes import Links, in_lanes, lane_session
-from chartloom.operators.lookup import LANE, back_in_buckets, bucket_salt, fits_broadcast, lookup
+from chartloom.operators.lookup import (
+    BUCKET_SALT,
+    LANE,
+    back_in_buckets,
+    bucket_salt,
+    fits_broadcast,
+    lookup,
+)
 from chartloom.schemas import ENCOUNTER_REVISIONS, ENCOUNTERS, OBSERVATIONS, PATIENTS
 from chartloom.sources.buckets import without_salt
 from chartloom.sources.folder import Records, read_records_to_join, read_table, read_to_join
@@ -114,11 +121,14 @@ def join_records(records: Records, keys_from: DataFrame | None = None) -> DataFr
         return _with_patients(visited, "patient_obs", patients, keys).drop(LANE)
 
     fetch = partial(_with_patients, on="patient", patients=patients, keys=encounters)
-    handed_on = _with_encounters(observations, back_in_buckets(encounters, "id", fetch), keys)
+    visitors = back_in_buckets(encounters.select("id", "patient", BUCKET_SALT), "id", fetch)
     # A bare equality would become a further key of the join, which the buckets would not satisfy.
     is_same = F.coalesce(F.col("patient_obs") == F.col("patient_enc"), F.lit(False))
-    strays = _with_patients(visited.where(~is_same), "patient_obs", patients, keys)
-    return strays.unionByName(handed_on.where(is_same))
+    salted = _with_encounters(observations.withColumn("_own", F.col(BUCKET_SALT)), encounters, keys)
+    linked = salted.where(is_same).withColumnRenamed("_own", BUCKET_SALT)
+    handed_on = lookup(linked, visitors.drop("patient"), {"encounter": "id"})
+    strays = materialize(visited.where(~is_same), "stray-observations")
+    return _with_patients(strays, "patient_obs", patients, keys).unionByName(handed_on)
 
 
 def join_measures() -> dict[str, Column]:

@@ -165,9 +165,18 @@ def _stage_total(spark: SparkSession, figure: str) -> Iterator[Callable[[], int]
     def total() -> int:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
-        ran = (tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup(group))
-        return sum(getattr(stages.lastStageAttempt(each), figure)() for each in set().union(*ran))
 
+        def stage_ids(name: str) -> set[int]:
+            ran = (tracker.getJobInfo(job).stageIds for job in tracker.getJobIdsForGroup(name))
+            return set(filter(tracker.getStageInfo, set().union(*ran)))
+
+        # Spark forgets skipped stages first and then the oldest. While it knows one that ran before
+        # the block, it knows all that ran inside it.
+        assert stage_ids(f"before-{group}"), "Spark has forgotten stages that were to be measured."
+        return sum(getattr(stages.lastStageAttempt(each), figure)() for each in stage_ids(group))
+
+    context.setJobGroup(f"before-{group}", "marks the start of a measurement")
+    spark.range(0, 1, numPartitions=1).collect()
     context.setJobGroup(group, "measured by a test")
     try:
         yield total
